@@ -56,13 +56,13 @@ def fetch_archives(wanted: DataFrame, remote: Remote, landing: Landing) -> DataF
     A file gets its name only once it is whole, so a lost task or a second call does no harm.
     """
     files.make_folder(landing.spark, landing.location)
-    folder = files.qualified(landing.spark, landing.location)
+    folder_url = files.url_of(landing.spark, landing.location)
     path = landing.feed.path(F.col("sector"), F.col("period")).alias("path")
     landed = landing.archives().select("path", F.lit(PRESENT).alias("status"))
     worklist = materialize(wanted.select("sector", "period", path).distinct().join(landed, "path", "left"))
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+        system, root = fs.FileSystem.from_uri(folder_url)
 
         def one(sector: str, period: str, relative: str) -> tuple:
             if sector in ("", ".", "..") or relative.count("/") != 1:

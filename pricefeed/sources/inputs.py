@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pricefeed.operators.observations import accepted
 from pricefeed.schemas import INPUT_TABLES
@@ -17,3 +18,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted observations of `price_updates`, typed and in euros."""
     return accepted(read_input(spark, data_dir, "price_updates"))
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, however old their time stamps are."""
+    # By default a file stream passes over files a week older than the newest that it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

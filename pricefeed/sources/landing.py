@@ -4,15 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pricefeed.schemas import LANDED_FILES
 from pricefeed.sources import files
 from pricefeed.sources.feeds import DAILY, YEARLY, Feed
-from pricefeed.sources.inputs import input_path
+from pricefeed.sources.inputs import file_stream, input_path
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,44 +32,48 @@ class Landing:
 
     def files(self) -> DataFrame:
         """Every landed file: `feed`, `period` (null for a stray), relative `path` and `content`."""
-        return self._load(self.spark.read)
+        return self._labelled(self._matching("*"))
 
     def archives(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The archives of some periods, by default of all. Other files of a folder are not opened."""
         if periods is None:
             return self.files().where(F.col("period").isNotNull())
         names = [f"{self.feed.prefix}{period}.zip" for period in periods]
-        reader = self.spark.read
-        if not self._is_table():
-            reader = reader.option("pathGlobFilter", "{" + ",".join(names) + "}")
-        landed = self._load(reader)
+        landed = self._matching("{" + ",".join(names) + "}")
         if 0 < len(names) <= MOST_PUSHED_NAMES:
             landed = landed.where(reduce(or_, (F.col("path").endswith(name) for name in names)))
-        return landed.where(F.col("period").isin(list(periods)))
+        return self._labelled(landed).where(F.col("period").isin(list(periods)))
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The archives as a stream, each once, as they land."""
-        # By default a file stream passes over files a week older than the newest that it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._load(reader).where(F.col("period").isNotNull())
+        """The files (`path`, `content`) as a stream, each once. A folder's files of zero bytes never show."""
+        return self._load(file_stream(self.spark, max_files_per_batch))
 
     def _is_table(self) -> bool:
         return self.location.rstrip("/").endswith(".parquet")
 
+    def _labelled(self, landed: DataFrame) -> DataFrame:
+        period = self.feed.period_of(F.col("path")).alias("period")
+        return landed.select(F.lit(self.feed.name).alias("feed"), period, "path", "content")
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.option("recursiveFileLookup", True)
         if self._is_table():
-            landed, path = reader.schema(LANDED_FILES).parquet(self.location), F.col("path")
-        else:
-            landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.location)
-            path = self._relative(F.col("path"))
-        feed = F.lit(self.feed.name).alias("feed")
-        return landed.select(feed, self.feed.period_of(path).alias("period"), path.alias("path"), "content")
-
-    def _relative(self, path: Column) -> Column:
-        return F.substr(path, F.lit(len(files.qualified(self.spark, self.location)) + 2))
+            return reader.schema(LANDED_FILES).parquet(self.location).select("path", "content")
+        relative = F.substr("path", F.lit(len(files.qualified(self.spark, self.location)) + 2))
+        landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.location)
+        return landed.select(relative.alias("path"), "content")
+
+    def _matching(self, name_pattern: str) -> DataFrame:
+        """All rows of a table, or the files of a folder whose names match a glob."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if self._is_table():
+            return self._load(reader)
+
+        # Spark lists files of zero bytes but makes no rows of them, which would hide a broken delivery.
+        landed = self._load(reader.option("pathGlobFilter", name_pattern))
+        root = urlsplit(files.url_of(self.spark, self.location)).path
+        paths = [unquote(urlsplit(url).path).removeprefix(unquote(root) + "/") for url in landed.inputFiles()]
+        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        return landed.unionByName(listed.join(landed, "path", "left_anti").withColumn("content", F.lit(b"")))
 
 
 def daily_landing(spark: SparkSession, data_dir: str) -> Landing:

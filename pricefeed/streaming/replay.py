@@ -1,26 +1,15 @@
 """Run a stored history through a streaming job, to seed its tables or to rebuild them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricefeed.sources import files
+from pricefeed.sources.inputs import file_stream
 from pricefeed.streaming.base import StreamJob
 
 DELIVERIES = 3
 
 
-def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear anywhere under `inbox`, as a stream."""
-    # By default a file stream passes over files a week older than the newest that it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
-
-
 def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver `history` to `job` in order of the time column `arrival`, and return the job's result.
 
@@ -40,5 +29,5 @@ def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = D
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.rename(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
-            job.drain(read_inbox(spark, inbox, history.schema))
+            job.drain(file_stream(spark).schema(history.schema).parquet(inbox))
     return job.result()

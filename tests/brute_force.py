@@ -1,10 +1,11 @@
 """The feed's rules in plain, slow Python, to hold the Spark jobs against."""
 
 import io
+import math
 import re
 import zipfile
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from fractions import Fraction
@@ -186,3 +187,21 @@ def grouped(pairs: Iterable[tuple]) -> dict:
     for key, value in pairs:
         groups[key].append(value)
     return dict(groups)
+
+
+def km(here: tuple[float, float], there: tuple[float, float]) -> float:
+    north_a, east_a, north_b, east_b = map(math.radians, (*here, *there))
+    along, across = math.sin((north_a - north_b) / 2) ** 2, math.sin((east_a - east_b) / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(min(1, along + math.cos(north_a) * math.cos(north_b) * across)))
+
+
+def page_rank(nodes: Collection[int], edges: list[tuple[int, int, int]], passes: int) -> dict[int, float]:
+    outgoing = grouped((source, weight) for source, _, weight in edges)
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(passes):
+        stranded = sum(score for node, score in scores.items() if node not in outgoing)
+        updated = dict.fromkeys(nodes, (0.15 + 0.85 * stranded) / len(nodes))
+        for source, target, weight in edges:
+            updated[target] += 0.85 * scores[source] * weight / sum(outgoing[source])
+        scores = updated
+    return scores

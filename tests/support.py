@@ -9,13 +9,15 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import quoteattr
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricefeed.catalog import duckdb_statements
 from pricefeed.operators.observations import accepted
-from pricefeed.schemas import PRICE_UPDATES
+from pricefeed.schemas import INPUT_TABLES, PRICE_UPDATES
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -73,12 +75,26 @@ def write_files(folder: Path, contents: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
-def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(result, DataFrame):
-        return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        return list(zip(*(column.to_pylist() for column in result.columns)))
     return [tuple(row) for row in result]
 
 
+def stated_result(data_dir: str, query: str) -> pa.Table:
+    """What a query's DuckDB statement returns on the tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in INPUT_TABLES:
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+        return pa.table(connection.sql(duckdb_statements()[query]))
+
+
+def stated_rows(data_dir: str, query: str) -> list[tuple]:
+    return rows_of(stated_result(data_dir, query))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
