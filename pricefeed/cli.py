@@ -16,7 +16,7 @@ from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.loading import BadInput, LoadOptions, Outcome
 from pricefeed.jobs.warehouse import DEFAULT_TABLE_NAME, Warehouse
 from pricefeed.ledger.database import Database, SqlLedger
-from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock, Ledger, fixed_clock
+from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock, Ledger, TableLedger, fixed_clock
 from pricefeed.plans.worklists import CATCHUP_WINDOW_DAYS, served_days, year_range
 from pricefeed.session import build_session
 from pricefeed.sources import fetch
@@ -41,7 +41,7 @@ def _sql_ledger(spark: SparkSession) -> Ledger | None:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark))
+    return Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark), args.format)
 
 
 def _options(args: argparse.Namespace) -> LoadOptions:
@@ -97,8 +97,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the rows of the fact table that later runs have superseded."""
-    log.info("%d rows are left.", _warehouse(spark, args).facts.compact())
+    """Drop the rows of the fact table that later runs have superseded, and gather the ledger's small files."""
+    warehouse = Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark))
+    log.info("%d rows are left.", warehouse.facts.compact())
+    if isinstance(warehouse.ledger, TableLedger):
+        warehouse.ledger.compact()
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,12 +121,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    landing, warehouse, loading, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing, folder, loading, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     landing.add_argument("--landing", required=True, help="folder of <sector>/<archive>.zip, or a .parquet table")
     landing.add_argument("--prefix", help="what the archives' names have before the period, if not the usual")
     landing.add_argument("--now", type=datetime.fromisoformat, help="run as of this local time")
-    warehouse.add_argument("--warehouse", required=True, help="folder of the fact table, ledger and quarantine")
-    warehouse.add_argument("--table", default=DEFAULT_TABLE_NAME, help="the fact table's name in the catalog")
+    folder.add_argument("--warehouse", required=True, help="folder of the fact table, ledger and quarantine")
+    folder.add_argument("--table", default=DEFAULT_TABLE_NAME, help="the fact table's name in the catalog")
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[folder])
+    warehouse.add_argument("--format", help="append to an ordinary catalog table of this format, such as delta")
     loading.add_argument("--on-overlap", choices=[mode.value for mode in Overlap], default="append")
     loading.add_argument("--on-bad-input", choices=[mode.value for mode in BadInput], default="fail")
     loading.add_argument("--source-id", type=int, default=PUMP_PRICE_SOURCE)
@@ -153,7 +158,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--folder", required=True, help="where the stream keeps its tables and progress")
     watch.add_argument("--every", help='such as "5 minutes"; by default, stop once all landed files are in')
     watch.add_argument("--max-files", type=int, help="most archives per batch")
-    add(_compact, warehouse)
+    add(_compact, folder)
     add(_status, warehouse, showing)
     query = add(_query, showing)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="one of: %(choices)s")

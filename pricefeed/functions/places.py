@@ -1,11 +1,13 @@
 """Coordinates, postal areas and road types."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 # The feed states coordinates as plain decimal numbers of 1/100,000 degree.
 COORDINATE_FORMAT = r"\A-?\d+(?:\.\d+)?\z"
@@ -38,6 +40,24 @@ def chord_km(great_circle_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(great_circle_km / (2 * EARTH_RADIUS_KM))
 
 
+def are_within(point: Column, other: Column, great_circle_km: float) -> Column:
+    gaps = (point[axis] - other[axis] for axis in AXES)
+    return sum(gap * gap for gap in gaps) <= chord_km(great_circle_km) ** 2
+
+
+def cube_number(position: Iterable[Column], width_km: float) -> Column:
+    """One number for the cube at a whole-numbered `position` in a grid that encloses the Earth."""
+    per_axis = 2 * math.ceil(EARTH_RADIUS_KM / width_km) + 4
+    number = F.lit(0)
+    for step in position:
+        number = number * per_axis + step
+    return number
+
+
+def cube_of(point: Column, width_km: float) -> Column:
+    return cube_number((F.floor(point[axis] / width_km) for axis in AXES), width_km)
+
+
 def postal_area(postcode: Column) -> Column:
     """The first two digits of a five-digit postcode; null for anything else."""
     return F.when(postcode.rlike(POSTCODE_FORMAT), F.substring(postcode, 1, 2))

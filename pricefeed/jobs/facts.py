@@ -3,14 +3,16 @@
 from collections.abc import Callable, Collection
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricefeed.functions.times import local_time
 from pricefeed.ledger.runs import Run
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.schemas import FACTS
-from pricefeed.sources.tables import Step, Table, Version
+from pricefeed.sources import files
+from pricefeed.sources.tables import Step, Table, Version, conformed, no_rows
 
 
 class Overlap(str, Enum):
@@ -48,10 +50,27 @@ def latest_versions(facts: DataFrame) -> DataFrame:
     )
 
 
+def _holes(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` whose fuel and date are missing between the first and the last stored date."""
+    first, last = stored.agg(F.min("date"), F.max("date")).first()
+    return rows.where(F.col("date").between(first, last)).join(stored, list(DAY_KEY), "left_anti")
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _name_parts(name: str) -> list[str]:
+    if "." not in name:
+        raise ValueError(f"Name the fact table as schema.table, not as {name!r}.")
+    return [_quoted(part) for part in name.split(".")]
+
+
+def _ensure_schema(spark: SparkSession, name_parts: list[str], home: str) -> None:
+    location = home.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(name_parts[:-1])} LOCATION '{location}'")
+
+
 class FactTable(Table):
     """The fact table at its own `path`, partitioned by year.
 
@@ -61,9 +80,8 @@ class FactTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, name: str):
         super().__init__(spark, path, FACTS, partition=F.year("date"))
-        if "." not in name:
-            raise ValueError(f"Name the fact table as schema.table, not as {name!r}.")
         self.name = name
+        self._name_parts = _name_parts(name)
 
     def publish(self, rows: DataFrame, overlap: Overlap = Overlap.APPEND, step: Step | None = None) -> int:
         """Add a run's rows in one change, and return how many were added."""
@@ -72,7 +90,7 @@ class FactTable(Table):
         if overlap == Overlap.APPEND:
             return self.append(rows, step)
         if overlap == Overlap.FILL:
-            return self.append(self._holes(rows), step)
+            return self.append(_holes(self.read(), rows), step)
         self.upsert(rows, {Overlap.REPLACE: ["date"], Overlap.UPSERT: DAY_KEY}[overlap], step)
         return rows.count()
 
@@ -86,29 +104,17 @@ class FactTable(Table):
         partitions: Collection[str] | None = None,
         step: Step | None = None,
     ) -> int:
-        self._ensure_schema()
         row_count = super().rewrite(transform, partitions, step)
-        self._refresh_view()
+        self.register()
         return row_count
 
     def register(self) -> None:
-        """Enter the table in this session's catalog. Every change does so by itself."""
-        self._ensure_schema()
-        self._refresh_view()
-
-    def _holes(self, rows: DataFrame) -> DataFrame:
-        stored = self.read()
-        first, last = stored.agg(F.min("date"), F.max("date")).first()
-        return rows.where(F.col("date").between(first, last)).join(stored, list(DAY_KEY), "left_anti")
-
-    def _ensure_schema(self) -> None:
-        schema = ".".join(map(_quoted, self.name.split(".")[:-1]))
-        home = f"{self.path}/catalog".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{home}'")
-
-    def _refresh_view(self) -> None:
-        """Point the view at the latest version, once more if another job published in the meantime."""
-        view, shown = ".".join(map(_quoted, self.name.split("."))), None
+        """Point the catalog's view at the latest version, as every change does by itself.
+
+        This is done once more if another job has published in the meantime.
+        """
+        _ensure_schema(self.spark, self._name_parts, f"{self.path}/catalog")
+        view, shown = ".".join(self._name_parts), None
         while (latest := self.version()) != shown:
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(latest)}")
             shown = latest
@@ -119,3 +125,46 @@ class FactTable(Table):
             return f"SELECT {', '.join(nulls)} WHERE false"
         folders = f"{self.path}/data/{{{','.join(version.folders)}}}"
         return f"SELECT {', '.join(self.schema.names)} FROM parquet.{_quoted(folders)}"
+
+
+class CatalogFactTable:
+    """The fact table as an ordinary external table of the catalog, in a format such as "delta" or "parquet".
+
+    It suits a table that other tools share, or one that exists already; `path` is only for a new one.
+    Rows are only ever appended, and an append is as atomic as the format makes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str, table_format: str):
+        self.spark = spark
+        self.path = files.qualified(spark, path)
+        self.name = name
+        self.table_format = table_format
+        self.schema = StructType.fromDDL(FACTS)
+        self._name_parts = _name_parts(name)
+
+    def read(self) -> DataFrame:
+        """The rows under the library's types, whichever the table was created with."""
+        return conformed(self._stored(), self.schema)
+
+    def publish(self, rows: DataFrame, overlap: Overlap = Overlap.APPEND, step: Step | None = None) -> int:
+        """Append a run's rows, creating the schema and the table if need be, and return their number."""
+        if step or overlap not in (Overlap.APPEND, Overlap.FILL):
+            raise ValueError(f"{self.name} only takes appends; it cannot replace rows or resume a load.")
+        if overlap == Overlap.FILL:
+            rows = _holes(self.read(), rows)
+        name, written = ".".join(self._name_parts), Observation()
+        rows = conformed(rows, self._stored().schema).hint("rebalance").observe(written, F.count("*").alias("rows"))
+        location = {} if self.spark.catalog.tableExists(name) else {"path": self.path}
+        rows.write.saveAsTable(name, self.table_format, "append", **location)
+        return written.get["rows"]
+
+    def _stored(self) -> DataFrame:
+        name = ".".join(self._name_parts)
+        if not self.spark.catalog.tableExists(name):
+            _ensure_schema(self.spark, self._name_parts, f"{self.path}-catalog")
+            if not files.exists(self.spark, self.path):
+                return no_rows(self.spark, self.schema)
+            # A catalog that lives only as long as its session has to be told of the table again.
+            self.spark.catalog.createTable(name, self.path, self.table_format)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricefeed.operators.means import DAY_KEY, TOTALS_SCHEMA, price_totals, totals_of_totals, with_average
 from pricefeed.operators.observations import QUOTE_SCHEMA, last_quotes, priced
 from pricefeed.sources import files
-from pricefeed.sources.tables import Step, Table, hash_bucket
+from pricefeed.sources.tables import Step, Table
 from pricefeed.workspace import shared_folder, staged
 
 
@@ -63,14 +63,12 @@ class CurrentPrices:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, QUOTE_SCHEMA, partition=hash_bucket("station_id"))
+        self.table = Table(spark, path, QUOTE_SCHEMA)
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
         """Upsert typed observations, unless a batch of this name has been merged before."""
-        step = Step(batch_name)
-        if not self.table.includes(step):
-            batch = batch.select(*self.table.schema.names)
-            self.table.merge(batch, lambda stored: last_quotes(stored.unionByName(batch)), step)
+        batch = batch.select(*self.table.schema.names)
+        self.table.rewrite(lambda stored: last_quotes(stored.unionByName(batch)), step=Step(batch_name))
 
     def merge_by_quarter(self, observations: DataFrame) -> None:
         """Merge a history one quarter of `received_at` after the other, going on where a stop left off.

@@ -26,6 +26,7 @@ from pricefeed.operators.means import DAY_KEY, same_day_means
 from pricefeed.plans.worklists import CatchupPlan
 from pricefeed.sources.inputs import read_input, read_observations
 from pricefeed.sources.landing import daily_landing, yearly_landing
+from pricefeed.sources.tables import no_rows
 from pricefeed.workspace import materialize, scratch_folder
 
 REHEARSAL_SCHEMA = "pricefeed_rehearsals"
@@ -80,7 +81,7 @@ def single_day_load(spark: SparkSession, data_dir: str, day: date | None = None)
     try:
         return load_day(daily_landing(spark, data_dir), day, fixed_clock(datetime(2022, 1, 6, 6)))
     except LoadError:
-        return spark.createDataFrame([], "nom string, maj date, valeur double")
+        return no_rows(spark, "nom string, maj date, valeur double")
 
 
 def backfill_then_catchup(spark: SparkSession, data_dir: str) -> DataFrame:

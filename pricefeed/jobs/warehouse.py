@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.jobs.facts import FactTable
+from pricefeed.jobs.facts import CatalogFactTable, FactTable
 from pricefeed.ledger.runs import Ledger, TableLedger
 from pricefeed.operators.observations import is_malformed
 from pricefeed.sources.tables import Step, Table
@@ -29,23 +29,33 @@ class Quarantine:
 
     def keep(self, problems: DataFrame, run_id: str, step: Step | None = None) -> None:
         problems = problems.withColumn("run_id", F.lit(run_id))
-        self.archives.append(problems.where(F.col("reason").isin(*UNREADABLE)), step)
-        self.observations.append(problems.where(is_malformed()), step)
+        for table, belongs in [(self.archives, F.col("reason").isin(*UNREADABLE)), (self.observations, is_malformed())]:
+            if not problems.where(belongs).isEmpty():
+                table.append(problems.where(belongs), step)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    facts: FactTable
+    facts: FactTable | CatalogFactTable
     ledger: Ledger
     quarantine: Quarantine
 
     @classmethod
     def at(
-        cls, spark: SparkSession, folder: str, table_name: str = DEFAULT_TABLE_NAME, ledger: Ledger | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        table_name: str = DEFAULT_TABLE_NAME,
+        ledger: Ledger | None = None,
+        table_format: str | None = None,
     ) -> "Warehouse":
-        """All tables under one folder. Pass a `ledger` to keep the runs elsewhere, such as in a database."""
-        return cls(
-            FactTable(spark, f"{folder}/facts", table_name),
-            ledger or TableLedger(spark, f"{folder}/ledger"),
-            Quarantine(spark, f"{folder}/quarantine"),
-        )
+        """All tables under one folder.
+
+        Pass a `ledger` to keep the runs elsewhere, such as in a database, and a `table_format` to make
+        the fact table an ordinary table of the catalog.
+        """
+        if table_format:
+            facts = CatalogFactTable(spark, f"{folder}/facts-{table_format}", table_name, table_format)
+        else:
+            facts = FactTable(spark, f"{folder}/facts", table_name)
+        return cls(facts, ledger or TableLedger(spark, f"{folder}/ledger"), Quarantine(spark, f"{folder}/quarantine"))

@@ -39,6 +39,11 @@ def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_reliability(read_input(spark, data_dir, "run_events"))
 
 
+def run_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of failure behind thousands of error messages, with the sources they hit and the latest run."""
+    return reports.error_signatures(read_input(spark, data_dir, "run_events"))
+
+
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's spells of failed runs, and when it recovered."""
     return reports.failure_streaks(read_input(spark, data_dir, "run_events"))

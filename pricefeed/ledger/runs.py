@@ -113,3 +113,7 @@ class TableLedger(Ledger):
 
     def runs(self) -> DataFrame:
         return current_states(self.events.read())
+
+    def compact(self) -> int:
+        """Gather the one-event files that runs leave into a few, and return the number of events."""
+        return self.events.rewrite(lambda events: events.distinct())

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricefeed.market import indexes, robust_means, sketches, summaries
+from pricefeed.market import indexes, reliability, robust_means, sketches, summaries
 from pricefeed.operators.observations import QUOTE_LIFE_DAYS, accepted, stamped_between
 from pricefeed.sources.exports import export_by_year, read_export
 from pricefeed.sources.inputs import read_input, read_observations
@@ -53,6 +53,16 @@ def clipped_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust_means.clipped_means(read_observations(spark, data_dir))
 
 
+def daily_mean_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many daily means would still change after a wait of 1 to 29 days, to choose when to publish."""
+    return reliability.convergence(read_observations(spark, data_dir))
+
+
+def daily_mean_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station that sways each daily mean the most, and the mean without it, to explain an odd day."""
+    return reliability.most_influential_stations(read_observations(spark, data_dir))
+
+
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fuel's yearly price inflation on the same stations, across the change of unit."""
     return indexes.yearly_inflation(read_observations(spark, data_dir))

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.prices import mean_of
+from pricefeed.functions.prices import STEPS_PER_EURO, mean_of
 from pricefeed.functions.times import days_from
 from pricefeed.market.summaries import deviation_from_mean, spread_of_counts
 from pricefeed.operators.means import DAY_KEY, price_totals
@@ -16,7 +16,6 @@ from pricefeed.operators.sizing import GROUP_LIMIT, crowded_groups
 from pricefeed.workspace import materialize, materialize_with
 
 CLIP_DEVIATIONS = 3
-STEPS_PER_EURO = 10**9
 
 # Keeps a price that lies exactly on the limit from being lost to floating-point error.
 CLIP_SLACK = 1 + 1e-12

@@ -17,7 +17,7 @@ from pricefeed.models.premiums import (
     LARGEST_SURPRISE,
     closing_prices,
     market_levels,
-    median_of_previous,
+    with_recent_medians,
 )
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY, quotes
@@ -57,7 +57,7 @@ def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
         .join(places, "station_id", "left")
         .fillna("unknown", ["area", "road"])
         .withColumns({"premium": F.log("price") - F.col("market"), "week": week_of(F.col("date"))})
-        .withColumn("usual", median_of_previous(credible, 9))
+        .transform(with_recent_medians, credible, {"usual": 9})
         .withColumns({"own_sum": F.sum(credible).over(own_week), "own_reports": F.count(credible).over(own_week)}),
         "premiums",
     )

@@ -4,30 +4,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import week_of
-from pricefeed.operators.observations import SERIES_KEY, quotes
+from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import medians
-from pricefeed.operators.sizing import BROADCAST_LIMIT, broadcast_if_small
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.operators.sizing import BROADCAST_LIMIT, GROUP_LIMIT, broadcast_if_small, by_group_size
+from pricefeed.workspace import materialize, materialize_with, partitioned_by
 
 SWEEPS = 10
 WEEK_KEY = ["fuel_type", "week"]
 
 
-def price_factors(observations: DataFrame, sweeps: int = SWEEPS, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+def _weekly_cells(raw: DataFrame, short: bool) -> DataFrame:
+    weekly = quotes(accepted(raw), short).withColumn("week", week_of(F.col("date")))
+    prices = medians(weekly, [*SERIES_KEY, "week"], F.col("price").cast("double"), "price", small=short)
+    return prices.select(*SERIES_KEY, "week", F.log("price").alias("value"))
+
+
+def price_factors(
+    raw: DataFrame, sweeps: int = SWEEPS, broadcast_limit: int = BROADCAST_LIMIT, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """Fit log weekly median price = week effect + station effect, by alternating between the two.
 
     A `price_factor` of 1.05 means about 5% above the market. The cells, at most one per station, fuel
     and week, are shuffled by station once and cached; each sweep then moves only the week effects.
     """
-    weekly = quotes(observations).withColumn("week", week_of(F.col("date")))
-    cells = (
-        medians(weekly, [*SERIES_KEY, "week"], F.col("price"), "price")
-        .select(*SERIES_KEY, "week", F.log("price").alias("value"))
-        .repartition(*SERIES_KEY)
-        .sortWithinPartitions(*SERIES_KEY)
-        .persist()
-    )
-    try:
+    all_cells = by_group_size(raw.dropna(subset="station_id"), "station_id", _weekly_cells, group_limit)
+    with partitioned_by(all_cells, SERIES_KEY) as cells:
         plain_means = cells.groupBy(*WEEK_KEY).agg(F.avg("value").alias("week_effect"))
         weeks, week_count = materialize_with(plain_means, F.count("*"), "week-effects")
         station_effect = F.avg(F.col("value") - F.col("week_effect"))
@@ -48,5 +49,3 @@ def price_factors(observations: DataFrame, sweeps: int = SWEEPS, broadcast_limit
             .agg(F.count("*").alias("weeks"), F.exp(station_effect).alias("price_factor"))
         )
         return materialize(factors, "price-factors")
-    finally:
-        cells.unpersist()

@@ -1,13 +1,12 @@
-"""Linear models: fitted by Spark ML, saved as readable JSON, and applied as plain column expressions."""
+"""Linear models: fitted in one aggregation, saved as readable JSON, and applied as plain column expressions."""
 
 import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,9 @@ log = logging.getLogger(__name__)
 # Weights are saved to this many decimals, so that the order of floating-point sums leaves no trace.
 SAVED_DECIMALS = 8
 
+# Each feature's sum of squares is raised by this share, which keeps nearly equal features from cancelling.
+RIDGE = 1e-3
+
 # A price error counts up to this many euros, so that one typing error cannot decide a comparison.
 ERROR_CAP = 0.10
 
@@ -30,26 +32,19 @@ class LinearModel:
 
     @classmethod
     def least_squares(cls, rows: DataFrame, features: Sequence[str], target: Column) -> "LinearModel":
-        """Ridge regression in a single pass over `rows`."""
-        return cls._fit(LinearRegression(solver="normal", regParam=1e-5), rows, features, target)
-
-    @classmethod
-    def logistic(cls, rows: DataFrame, features: Sequence[str], target: Column) -> "LinearModel":
-        """Logistic regression; the model's `score` is then the log-odds."""
-        estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-        return cls._fit(estimator, rows, features, target)
-
-    @classmethod
-    def _fit(
-        cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], target: Column
-    ) -> "LinearModel":
-        """Without any example to learn from, all weights are 0."""
-        if rows.isEmpty():
-            return cls(0.0, dict.fromkeys(features, 0.0))
-        vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-        fitted = estimator.fit(rows.select(vector.alias("features"), target.cast("double").alias("label")))
-        weights = (round(float(weight), SAVED_DECIMALS) for weight in fitted.coefficients.toArray())
-        return cls(round(fitted.intercept, SAVED_DECIMALS), dict(zip(features, weights)))
+        """Ridge regression. Spark sums the products of the columns, and only these sums are fetched.
+
+        Without any example to learn from, all weights are 0.
+        """
+        columns = [F.lit(1.0), *(F.col(name).cast("double") for name in features), target.cast("double")]
+        sums = rows.agg(*(F.sum(left * right) for left, right in combinations_with_replacement(columns, 2))).first()
+        products, upper = np.zeros((len(columns), len(columns))), np.triu_indices(len(columns))
+        products[upper] = products.T[upper] = [total or 0.0 for total in sums]
+
+        penalty = np.diag([0, *RIDGE * products.diagonal()[1:-1]])
+        solution = np.linalg.lstsq(products[:-1, :-1] + penalty, products[:-1, -1], rcond=None)[0]
+        intercept, *weights = solution.round(SAVED_DECIMALS).tolist()
+        return cls(intercept, dict(zip(features, weights)))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "LinearModel":

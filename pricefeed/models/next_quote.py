@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.models.linear import LinearModel, bounded, capped_price_error, evaluated
-from pricefeed.models.premiums import closing_prices, market_levels, median_of_previous, station_days
+from pricefeed.models.premiums import closing_prices, market_levels, station_days, with_recent_medians
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY
 from pricefeed.workspace import materialize
@@ -44,17 +44,10 @@ def examples(observations: DataFrame) -> DataFrame:
         "last_price": F.log("baseline_price") - level,
         "correction": F.log("price") - level,
     }
+    days = closes.join(_market_history(closes), list(DAY_KEY)).withColumn("premium", F.log("price") - F.col("market"))
     return (
-        closes.join(_market_history(closes), list(DAY_KEY))
-        .withColumn("premium", F.log("price") - F.col("market"))
-        .withColumns(
-            {
-                "baseline_price": F.lag("price").over(station_days()),
-                "last_premium": F.lag(premium).over(station_days()),
-                "recent_premium": median_of_previous(premium, 3),
-                "usual_premium": median_of_previous(premium, 9),
-            }
-        )
+        with_recent_medians(days, premium, {"last_premium": 1, "recent_premium": 3, "usual_premium": 9})
+        .withColumn("baseline_price", F.lag("price").over(station_days()))
         .where(F.col("baseline_price").isNotNull())
         .withColumn("level", F.col("known_market") + usual)
         .withColumns({name: bounded(value, LARGEST_CORRECTION) for name, value in corrections.items()})

@@ -1,5 +1,7 @@
 """A station's price as the market's level of the day plus a premium of its own, both as logarithms."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,11 +27,18 @@ def closing_prices(observations: DataFrame) -> DataFrame:
     return materialize(closes.select(*SERIES_KEY, "date", F.col("price").cast("double")), "closing-prices")
 
 
-def median_of_previous(value: Column, days: int) -> Column:
-    """The median of `value` over the station's previous reporting days; null on its first."""
-    ordered = F.sort_array(F.collect_list(value).over(station_days().rowsBetween(-days, -1)))
-    size = F.size(ordered)
-    return (F.get(ordered, ((size - 1) / 2).cast("int")) + F.get(ordered, (size / 2).cast("int"))) / 2
+def with_recent_medians(closes: DataFrame, value: Column, lengths: Mapping[str, int]) -> DataFrame:
+    """Add named medians of `value` over so many of the station's previous reporting days; null on its first."""
+
+    def middle(ordered: str) -> Column:
+        size = F.size(ordered)
+        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+    recent = {
+        name: F.sort_array(F.collect_list(value).over(station_days().rowsBetween(-days, -1)))
+        for name, days in lengths.items()
+    }
+    return closes.withColumns(recent).withColumns({name: middle(name) for name in lengths})
 
 
 def market_levels(closes: DataFrame) -> DataFrame:

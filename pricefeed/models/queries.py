@@ -50,7 +50,7 @@ def station_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def station_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each station is for each fuel, once the market's weekly moves are taken out."""
-    return factors.price_factors(read_observations(spark, data_dir))
+    return factors.price_factors(read_input(spark, data_dir, "price_updates"))
 
 
 def price_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

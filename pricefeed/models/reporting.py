@@ -1,4 +1,8 @@
-"""Predict whether a station will report on a day, so that an unusual silence can be told from habit."""
+"""Predict whether a station will report on a day, so that an unusual silence can be told from habit.
+
+The chance is a learned blend of how often the station has reported: ever, on this weekday and of late.
+It is fitted for the squared error by which it is judged.
+"""
 
 from datetime import date, timedelta
 
@@ -6,19 +10,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import days_from
-from pricefeed.models.linear import LinearModel, evaluated
+from pricefeed.models.linear import LinearModel, bounded, evaluated
 from pricefeed.operators.observations import quotable
 from pricefeed.workspace import materialize_with
 
-FEATURES = ("habit", "weekday_habit", "last_7_days", "last_28_days", "silence", "is_saturday", "is_sunday")
+FEATURES = ("habit", "weekday_habit", "last_7_days", "last_28_days", "fading_habit", "saturday_habit", "sunday_habit")
+
+# No report and no silence is ever taken to be certain.
+SMALLEST_CHANCE = 0.001
 
 # A station that has been silent this long teaches nothing more, so the rest of its silence is not
 # spelled out day by day. Otherwise one quote wrongly stamped in 1970 would add fifty years of examples.
 LONGEST_TRAINING_SILENCE_DAYS = 120
 
 
-def _log_odds(reports: Column, days: Column) -> Column:
-    return F.log((reports + 0.5) / (days - reports + 0.5))
+def _share(reports: Column, days: Column) -> Column:
+    return (reports + 0.5) / (days + 2)
 
 
 def _station_calendars(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame:
@@ -50,43 +57,46 @@ def examples(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame
     """One row per station and day after its first quote. The features use earlier days only."""
     by_day = Window.partitionBy("station_id").orderBy("date")
     by_week = Window.partitionBy("station_id", "weekday").orderBy("date")
-    before = (Window.unboundedPreceding, -1)
+    so_far, own_report = (Window.unboundedPreceding, Window.currentRow), F.col("reported").cast("int")
     reports, days = F.col("reports_before"), F.col("days_before")
+    habit = _share(reports, days)
 
     def over_last(length: int) -> Column:
-        return _log_odds(reports - F.lag(reports, length, 0).over(by_day), F.least(days, F.lit(length)))
-
+        return _share(reports - F.lag(reports, length, 0).over(by_day), F.least(days, F.lit(length)))
+
+    history = {
+        "weekday": F.weekday("date"),
+        "reports_before": F.count_if("reported").over(by_day.rowsBetween(*so_far)) - own_report,
+        "days_before": F.row_number().over(by_day) - 1,
+        "silent_days": F.datediff("date", F.lag("quoted_on").over(by_day)),
+    }
+    features = {
+        "habit": habit,
+        "last_7_days": over_last(7),
+        "last_28_days": over_last(28),
+        # The more reports a silence has skipped, the likelier it is that the station has stopped.
+        "fading_habit": habit / (1 + (habit * F.col("silent_days") / 5) ** 2),
+        "saturday_habit": F.when(F.col("weekday") == 5, habit).otherwise(0.0),
+        "sunday_habit": F.when(F.col("weekday") == 6, habit).otherwise(0.0),
+    }
+    on_this_weekday = F.count_if("reported").over(by_week.rowsBetween(*so_far)) - own_report
     return (
         _station_calendars(observations, cutoff, last_day)
-        .withColumns(
-            {
-                "weekday": F.weekday("date"),
-                "reports_before": F.count_if("reported").over(by_day.rowsBetween(*before)),
-                "days_before": F.row_number().over(by_day) - 1,
-                "silence": F.log(F.datediff("date", F.lag("quoted_on").over(by_day))),
-            }
-        )
-        .withColumns({"habit": _log_odds(reports, days), "last_7_days": over_last(7), "last_28_days": over_last(28)})
-        .withColumns(
-            {
-                "weekday_habit": _log_odds(
-                    F.count_if("reported").over(by_week.rowsBetween(*before)), F.row_number().over(by_week) - 1
-                ),
-                "is_saturday": F.col("weekday") == 5,
-                "is_sunday": F.col("weekday") == 6,
-            }
-        )
+        .withColumns(history)
+        .withColumns(features)
+        .withColumn("weekday_habit", _share(on_this_weekday, F.row_number().over(by_week) - 1))
         .where(days > 0)
-        .select("station_id", "date", "reported", *FEATURES)
+        .select("station_id", "date", "reported", *(F.col(name).cast("float") for name in FEATURES))
     )
 
 
 def train(days: DataFrame) -> LinearModel:
-    return LinearModel.logistic(days, FEATURES, F.col("reported"))
+    return LinearModel.least_squares(days, FEATURES, F.col("reported"))
 
 
 def predict(days: DataFrame, model: LinearModel) -> DataFrame:
-    return days.select("station_id", "date", "reported", (1 / (1 + F.exp(-model.score()))).alias("probability"))
+    chance = 0.5 + bounded(model.score() - 0.5, 0.5 - SMALLEST_CHANCE)
+    return days.select("station_id", "date", "reported", chance.alias("probability"))
 
 
 def squared_error(probability: Column) -> Column:

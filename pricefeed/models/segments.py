@@ -11,6 +11,7 @@ from pricefeed.models.daily_forecast import daily_medians
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import quotes
 from pricefeed.operators.quantiles import medians
+from pricefeed.operators.sizing import by_group_size
 from pricefeed.sources import files
 from pricefeed.workspace import materialize
 
@@ -37,8 +38,13 @@ def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
 def station_profiles(observations: DataFrame) -> DataFrame:
     """Each station's median price relative to the day's, its days with a quote and its share of night quotes."""
     all_quotes = materialize(quotes(observations), "quotes")
-    against_market = all_quotes.join(daily_medians(all_quotes), list(DAY_KEY))
-    dearness = medians(against_market, ["station_id"], F.col("price") / F.col("median_price"), "relative_price")
+    market = materialize(daily_medians(all_quotes), "daily-medians")
+
+    def against_market(part: DataFrame, small: bool) -> DataFrame:
+        ratio = F.col("price") / F.col("median_price")
+        return medians(part.join(market, list(DAY_KEY)), ["station_id"], ratio, "relative_price", small=small)
+
+    dearness = by_group_size(all_quotes, "station_id", against_market)
     habits = all_quotes.groupBy("station_id").agg(
         F.count_distinct("date").alias("active_days"),
         (F.count_if(F.hour("updated_at") < NIGHT_ENDS_AT_HOUR) / F.count("*")).alias("night_share"),

@@ -7,7 +7,7 @@ one pass at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.workspace import materialize, materialize_with, partitioned_by
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,18 +62,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) -
     node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     passed_on = (damping * F.col("weight") / F.col("outgoing")).alias("passed_on")
-    routes = materialize(
-        edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", passed_on), "routes"
-    )
+    all_routes = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", passed_on)
 
     inflows, even_share = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / node_count
     inflow = F.coalesce("inflow", F.lit(0.0))
-    for _ in range(passes):
-        arriving = (
-            routes.join(inflows, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum((even_share + inflow) * F.col("passed_on")).alias("inflow"))
-        )
-        inflows, along_edges = materialize_with(arriving, F.sum("inflow"), "inflows")
-        even_share = (1 - (along_edges or 0.0)) / node_count
+    with partitioned_by(all_routes, ["node"]) as routes:
+        for _ in range(passes):
+            arriving = (
+                routes.join(inflows, "node", "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg((even_share * F.sum("passed_on") + F.sum(inflow * F.col("passed_on"))).alias("inflow"))
+            )
+            inflows, along_edges = materialize_with(arriving, F.sum("inflow"), "inflows")
+            even_share = (1 - (along_edges or 0.0)) / node_count
     return nodes.join(inflows, "node", "left").withColumn("score", even_share + inflow).drop("inflow")

@@ -33,6 +33,11 @@ def totals_of_totals() -> list[Column]:
     ]
 
 
+def mean_where(condition: Column) -> Column:
+    """An aggregate: the published mean of those rows of totals that meet `condition`."""
+    return rounded_mean(*(F.sum(F.when(condition, F.col(name))) for name in ("price_sum", "prices")))
+
+
 def price_totals(observations: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     return observations.groupBy(*keys).agg(*totals_of_observations())
 

@@ -12,7 +12,7 @@ A quote is the highest positive price that a known station set for one fuel at o
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.prices import PRICE_TYPE, UnitChange, in_euros, parse_amount, says_no_price
@@ -97,14 +97,19 @@ def quotable(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("station_id").isNotNull() & (F.col("price") > 0))
 
 
-def quotes(observations: DataFrame) -> DataFrame:
-    """One row per station, fuel and time: `updated_at`, `price` and `date`."""
-    return (
-        quotable(observations)
-        .groupBy(*SERIES_KEY, "updated_at")
-        .agg(F.max("price").alias("price"))
-        .withColumn("date", F.col("updated_at").cast("date"))
-    )
+def quotes(observations: DataFrame, short: bool = False) -> DataFrame:
+    """One row per station, fuel and time: `updated_at`, `price` and `date`.
+
+    If all series are known to be `short`, they are sorted whole, and later windows along them need no
+    shuffle of their own.
+    """
+    rows = quotable(observations).select(*SERIES_KEY, "updated_at", "price")
+    if short:
+        next_time = F.lead("updated_at").over(Window.partitionBy(*SERIES_KEY).orderBy("updated_at", "price"))
+        rows = rows.withColumn("outbid", next_time.eqNullSafe(F.col("updated_at"))).where("NOT outbid").drop("outbid")
+    else:
+        rows = rows.groupBy(*SERIES_KEY, "updated_at").agg(F.max("price").alias("price"))
+    return rows.withColumn("date", F.col("updated_at").cast("date"))
 
 
 def last_quotes(observations: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -14,10 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.functions.places import chord_km
+from pricefeed.functions.places import AXES, chord_km, cube_number, cube_of
 from pricefeed.workspace import materialize, materialize_with
 
-AXES = ("x", "y", "z")
 FEW_SITES = 64
 
 # After this many halvings a cube is nanometres wide, and its sites are taken one by one.
@@ -43,7 +42,8 @@ def neighbourhoods(points: DataFrame, radius_km: float, few_sites: int = FEW_SIT
     width = 2 * radius
     sites = points.select("site").distinct()
     members = sites.withColumn("block", _cube(width, level=0))
-    undecided = _cubes_in_reach(sites, radius, width)
+    reached = _block(0, [F.col(axis) for axis in AXES]).alias("block")
+    undecided = _cubes_in_reach(sites, radius, width).select("site", reached)
     all_members, all_reach = [], []
 
     for level in range(1, DEEPEST_LEVEL + 1):
@@ -62,6 +62,21 @@ def neighbourhoods(points: DataFrame, radius_km: float, few_sites: int = FEW_SIT
     return Neighbourhoods(reduce(DataFrame.unionByName, all_members), reduce(DataFrame.unionByName, all_reach))
 
 
+def with_cells(points: DataFrame, radius_km: float) -> DataFrame:
+    """Repeat each row for every occupied `cell` of the grid that its circle can reach, eight at most.
+
+    `is_home` marks the cell that holds the `site`. Joined on `cell`, the home rows and all rows bring
+    any two sites within the radius together exactly once. This suits joins that further keys narrow.
+    """
+    radius = chord_km(radius_km)
+    home, cell = cube_of(F.col("site"), 2 * radius), cube_number(map(F.col, AXES), 2 * radius)
+    return (
+        _cubes_in_reach(points, radius, 2 * radius)
+        .select(*points.columns, cell.alias("cell"), (cell == home).alias("is_home"))
+        .join(points.select(home.alias("cell")).distinct(), "cell", "left_semi")
+    )
+
+
 def _block(level: int, position: list[Column]) -> Column:
     coordinates = (value.cast("double").alias(axis) for axis, value in zip(AXES, position))
     return F.struct(F.lit(level).alias("level"), *coordinates)
@@ -72,10 +87,11 @@ def _cube(width: float, level: int) -> Column:
 
 
 def _cubes_in_reach(sites: DataFrame, radius: float, width: float) -> DataFrame:
+    """Repeat each row with the position, `x`, `y` and `z`, of every cube that its circle can reach."""
     for axis in AXES:
         lowest, highest = (F.floor((F.col("site")[axis] + offset) / width) for offset in (-radius, radius))
         sites = sites.withColumn(axis, F.explode(F.sequence(lowest, highest)))
-    return sites.select("site", _block(0, [F.col(axis) for axis in AXES]).alias("block"))
+    return sites
 
 
 def _split(members: DataFrame, width: float, level: int, few_sites: int) -> DataFrame:

@@ -49,13 +49,16 @@ def _keep(ranked: DataFrame, wanted: StretchFilter | None) -> DataFrame:
     return ranked.where(wanted(F.col("below"), F.col("weight"))) if wanted else ranked
 
 
+def _weight_up_to(end: int, keys: Sequence[str], order: str) -> Column:
+    return F.sum("weight").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end))
+
+
 def _weight_below(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("weight").over(so_far) - F.col("weight")
+    return _weight_up_to(Window.currentRow, keys, order) - F.col("weight")
 
 
 def _accumulate(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    total = F.sum("weight").over(Window.partitionBy(*keys))
+    total = _weight_up_to(Window.unboundedFollowing, keys, order)
     return counts.withColumns({"below": _weight_below(keys, order), "total": total})
 
 
@@ -80,27 +83,44 @@ def percentiles(
     The percentile for share q lies at position q * (total - 1) of the ascending values, interpolated
     linearly. Decimal values give exact decimal results.
     """
-    positions = {name: F.lit(Decimal(str(share))) * (F.col("total") - 1) for name, share in shares.items()}
+    return _interpolate(rank_values(counts, keys, _touching_any(shares), group_limit), keys, shares)
 
-    def touches(position: Column, below: Column, weight: Column) -> Column:
-        return (below - 1 < position) & (position < below + weight)
 
-    def wanted(below: Column, weight: Column) -> Column:
-        return reduce(or_, (touches(position, below, weight) for position in positions.values()))
+def _position(share: float) -> tuple[Column, int]:
+    """The position of a percentile as a whole number of steps, and the number of steps to one rank."""
+    steps, per_rank = Decimal(str(share)).as_integer_ratio()
+    return (F.col("total") - 1) * steps, per_rank
 
-    def interpolated(position: Column) -> Column:
-        beside = F.when(touches(position, F.col("below"), F.col("weight")), F.col("value"))
-        return F.min(beside) + (F.max(beside) - F.min(beside)) * (position % 1)
 
-    return (
-        rank_values(counts, keys, wanted, group_limit)
-        .groupBy(*keys, "total")
-        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
-    )
+def _touches(share: float, below: Column, weight: Column) -> Column:
+    position, per_rank = _position(share)
+    return ((below - 1) * per_rank < position) & (position < (below + weight) * per_rank)
+
+
+def _touching_any(shares: Mapping[str, float]) -> StretchFilter:
+    return lambda below, weight: reduce(or_, (_touches(share, below, weight) for share in shares.values()))
+
+
+def _interpolate(ranked: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    def percentile(share: float) -> Column:
+        position, per_rank = _position(share)
+        fraction = (position % per_rank).cast(f"decimal({len(str(per_rank))},0)") * (1 / Decimal(per_rank))
+        beside = F.when(_touches(share, F.col("below"), F.col("weight")), F.col("value"))
+        return F.min(beside) + (F.max(beside) - F.min(beside)) * fraction
+
+    return ranked.groupBy(*keys, "total").agg(*(percentile(share).alias(name) for name, share in shares.items()))
 
 
 def medians(
-    rows: DataFrame, keys: Sequence[str], value: Column, name: str, weight: Column | None = None
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, weight: Column | None = None, small: bool = False
 ) -> DataFrame:
-    """One row per group with a value: the median as column `name`, and `total`, the number of values."""
-    return percentiles(count_values(rows, keys, value, weight), keys, {name: 0.5})
+    """One row per group with a value: the median as column `name`, and `total`, the number of values.
+
+    Groups that the caller has measured to be `small` are sorted as they are, with no counting first.
+    """
+    half = {name: 0.5}
+    if not small:
+        return percentiles(count_values(rows, keys, value, weight), keys, half)
+    values = rows.select(*keys, value.alias("value"), (F.lit(1) if weight is None else weight).alias("weight"))
+    ranked = _accumulate(values.where(F.col("value").isNotNull()), keys, "value")
+    return _interpolate(_keep(ranked, _touching_any(half)), keys, half)

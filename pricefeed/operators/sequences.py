@@ -1,14 +1,16 @@
-"""Row-to-row logic along each key's timeline, without ever sorting a whole timeline in one task.
+"""Row-to-row logic along each key's timeline, without ever sorting a long timeline in one task.
 
 A window per station would send all rows of a station that floods the feed to one task. These
 operators cut every timeline into one-hour slices and work in two steps: first within each slice,
 then across the slices, where a key's task sees at most two rows per hour of its history.
+
+A caller who has measured that all timelines are `short` gets a single plain window instead.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import time_slot
@@ -20,25 +22,31 @@ def _sliced(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("slice", time_slot(F.col(time), SLICE_LENGTH))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str], short: bool = False
+) -> DataFrame:
     """Add `previous`: the `time` and `carried` columns of the key's row before, null for its first.
 
     Times must be distinct within a key.
     """
     row = F.struct(time, *carried)
-    within_slice = Window.partitionBy(*keys, "slice").orderBy(time)
+    if short:
+        return rows.withColumn("previous", F.lag(row).over(Window.partitionBy(*keys).orderBy(time)))
+
+    within_slice = Window.partitionBy("slice", *keys).orderBy(time)
     is_inner = F.lag(time).over(within_slice).isNotNull() & F.lead(time).over(within_slice).isNotNull()
-    # Inner rows stay in a lane of their slice. The ends of all slices meet in the null lane.
-    within_lane = Window.partitionBy(*keys, "lane").orderBy(time)
+    # Inner rows stay in their slice. The ends of all slices meet in the null slice.
     return (
         _sliced(rows, time)
-        .withColumns({"previous": F.lag(row).over(within_slice), "lane": F.when(is_inner, F.col("slice"))})
-        .withColumn("previous", F.coalesce("previous", F.lag(row).over(within_lane)))
-        .drop("slice", "lane")
+        .withColumns({"previous": F.lag(row).over(within_slice), "slice": F.when(is_inner, F.col("slice"))})
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(within_slice)))
+        .drop("slice")
     )
 
 
-def stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, short: bool = False
+) -> DataFrame:
     """Collapse each key's consecutive rows with equal `value` into one row.
 
     `order` starts with a time and must tell a key's rows apart. The result has the keys, the value,
@@ -46,64 +54,64 @@ def stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     row, and the `next` row after it, which is null at the end of the timeline.
     """
     row = F.struct(*order)
-    single_rows = _sliced(rows, order[0]).select(
-        *keys,
-        value,
-        F.col("slice").alias("lane"),
-        row.alias("first"),
-        row.alias("last"),
-        F.when(F.lit(False), row).alias("next"),
-        F.lit(1).cast("long").alias("length"),
+    pieces = rows.select(*keys, value, *order).withColumns(
+        {"first": row, "next": F.when(F.lit(False), row), "length": F.lit(1)}
     )
-    within_slices = _join_up(single_rows, keys, value)
-    # Only a slice's first and last stretch can go on in another slice; they meet in the null lane.
-    is_inner = (F.col("number") > 1) & F.col("next").isNotNull()
-    across_slices = _join_up(within_slices.withColumn("lane", F.when(is_inner, F.col("lane"))), keys, value)
-    return across_slices.drop("lane", "number")
-
-
-def _join_up(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Merge neighbouring pieces of one lane that have the same value, and `number` the results.
-
-    A piece that already knows its `next` row has ended, whatever follows it in the lane.
+    if short:
+        pieces = _join_up(pieces, keys, order, value)
+    else:
+        slice_key = ["slice", *keys]
+        pieces = _join_up(_sliced(pieces, order[0]), slice_key, order, value)
+        # Only a slice's first and last stretch can go on in another slice; they meet in the null slice.
+        is_inner = (F.col("number") > 1) & F.col("next").isNotNull()
+        pieces = _join_up(pieces.withColumn("slice", F.when(is_inner, F.col("slice"))), slice_key, order, value)
+    return pieces.select(*keys, value, "first", row.alias("last"), "next", "length")
+
+
+def _join_up(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Merge a key's neighbouring pieces that have the same value, and `number` the results.
+
+    The `order` columns of a piece are those of its last row. A piece that already knows its `next`
+    row has ended, whatever follows it.
     """
-    in_order = Window.partitionBy(*keys, "lane").orderBy("first")
+    in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = (
-        (F.row_number().over(in_order) == 1)
-        | F.lag("next").over(in_order).isNotNull()
-        | ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
-    )
-    return (
-        pieces.withColumns({"starts": starts, "next": F.coalesce("next", F.lead("first").over(in_order))})
-        .withColumn("number", F.count_if("starts").over(so_far))
-        .groupBy(*keys, "lane", "number", value)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "last").alias("next"),
-            F.sum("length").alias("length"),
-        )
-    )
-
-
-def not_overtaken(rows: DataFrame, keys: Sequence[str], time: str, arrival: str) -> DataFrame:
+    neighbours = {
+        "opening": F.first("first").over(so_far),
+        "following": F.lead("first").over(in_order),
+        "following_value": F.lead(value).over(in_order),
+        "position": F.sum("length").over(so_far),
+    }
+    goes_on = F.col("next").isNull() & F.col("following").isNotNull() & F.col(value).eqNullSafe(F.col("following_value"))
+    since_last_end = {
+        "first": F.coalesce(F.lag("following").over(in_order), "opening"),
+        "next": F.coalesce("next", "following"),
+        "length": F.col("position") - F.lag("position", default=0).over(in_order),
+        "number": F.row_number().over(in_order),
+    }
+    return pieces.withColumns(neighbours).where(~goes_on).withColumns(since_last_end).drop(*neighbours)
+
+
+def not_overtaken(rows: DataFrame, keys: Sequence[str], time: str, arrival: str, short: bool = False) -> DataFrame:
     """Keep the rows that arrived no later than every row of their key with a later `time`.
 
-    Keys must not be null, and times must be distinct within a key. `rows` is read twice.
+    Keys must not be null, and times must be distinct within a key. Long timelines are read twice.
     """
-    sliced = _sliced(rows, time)
-    slice_key = [*keys, "slice"]
-    later_slices = Window.partitionBy(*keys).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    later_rows = Window.partitionBy(*slice_key).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
-    deadlines = (
-        sliced.groupBy(*slice_key)
-        .agg(F.min(arrival).alias("earliest"))
-        .select(*slice_key, F.min("earliest").over(later_slices).alias("deadline"))
-    )
-    return (
-        sliced.join(deadlines, slice_key)
-        .withColumn("deadline", F.least("deadline", F.min(arrival).over(later_rows)))
-        .where(F.col(arrival) <= F.col("deadline"))
-        .select(*rows.columns)
-    )
+
+    def earliest_from_here_on(partition: Sequence[str]) -> Column:
+        later_rows = Window.partitionBy(*partition).orderBy(F.desc(time))
+        return F.min(arrival).over(later_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if short:
+        timed = rows.withColumn("deadline", earliest_from_here_on(keys))
+    else:
+        sliced, slice_key = _sliced(rows, time), ["slice", *keys]
+        later_slices = Window.partitionBy(*keys).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+        deadlines = (
+            sliced.groupBy(*slice_key)
+            .agg(F.min(arrival).alias("earliest"))
+            .select(*slice_key, F.min("earliest").over(later_slices).alias("deadline"))
+        )
+        timed = sliced.join(deadlines, slice_key)
+        timed = timed.withColumn("deadline", F.least("deadline", earliest_from_here_on(slice_key)))
+    return timed.where(F.col(arrival) <= F.col("deadline")).select(*rows.columns)

@@ -1,6 +1,6 @@
 """Choices of strategy that rest on a measured size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = 500_000
 GROUP_LIMIT = 100_000
 
+# Up to this many keys are named in a filter, which reaches the scan. More are joined.
+MOST_LISTED_KEYS = 1000
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Mark `rows` for a broadcast join if they are few; otherwise the join shuffles."""
@@ -20,6 +23,29 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMI
     return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
 
 
+def by_group_size(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[DataFrame, bool], DataFrame],
+    limit: int = GROUP_LIMIT,
+    most_listed: int = MOST_LISTED_KEYS,
+) -> DataFrame:
+    """The results of `work(rows of the small groups, True)` and `work(rows of the crowded groups, False)`.
+
+    The many small groups can so be handled plainly, and only the crowded ones pay for being split up.
+    Groups are counted first, so `key` should be cheap to read. It must not be null.
+    """
+    crowded = crowded_groups(rows, [key], limit)
+    listed = [row[0] for row in crowded.take(most_listed + 1)]
+    if not listed:
+        return work(rows, True)
+    if len(listed) <= most_listed:
+        small, large = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
+    else:
+        small, large = (rows.join(crowded, key, how) for how in ("left_anti", "left_semi"))
+    return work(small, True).unionByName(work(large, False))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan with too few splits. A large scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -82,11 +82,20 @@ def misread_units(observations: DataFrame, factor: int = UnitChange().divisor) -
     )
 
 
+def count_labels(raw: DataFrame) -> DataFrame:
+    """The number of `observations` of each fuel code and name that occur together."""
+    return raw.dropna(subset=["id", "nom"]).groupBy("id", "nom").agg(F.count("*").alias("observations"))
+
+
+def commonest(name: str) -> Column:
+    """An aggregate: the `name` with the most `observations`, and of equals the first."""
+    return F.min_by(name, F.struct(-F.col("observations"), name))
+
+
 def label_conflicts(raw: DataFrame) -> DataFrame:
     """Every fuel name seen under each fuel code: the usual one, another spelling of it, or a conflict."""
-    labelled = raw.where(F.col("id").isNotNull() & F.col("nom").isNotNull())
-    labels = materialize(labelled.groupBy("id", "nom").agg(F.count("*").alias("observations")), "labels")
-    usual = labels.groupBy("id").agg(F.min_by("nom", F.struct(-F.col("observations"), "nom")).alias("usual_nom"))
+    labels = materialize(count_labels(raw), "labels")
+    usual = labels.groupBy("id").agg(commonest("nom").alias("usual_nom"))
     name, usual_name = F.col("nom"), F.col("usual_nom")
     relation = (
         F.when(name == usual_name, "usual")

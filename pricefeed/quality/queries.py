@@ -1,9 +1,10 @@
 """Ready-made audits of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricefeed.operators.observations import rejected
-from pricefeed.quality import archives, facts, observations
+from pricefeed.quality import archives, deliveries, facts, observations, repairs
 from pricefeed.sources.inputs import read_input, read_observations
 from pricefeed.sources.landing import all_archives, all_landed_files, daily_landing, yearly_landing
 from pricefeed.workspace import materialize
@@ -30,12 +31,33 @@ def daily_vs_yearly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.compare_feeds(daily.archives(), yearly.archives())
 
 
+def sector_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sector's daily archive misses the morning's run or does not come at all."""
+    return deliveries.punctuality(daily_landing(spark, data_dir).deliveries())
+
+
+def morning_run_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means that a morning's run publishes without its late sectors, beside the final ones."""
+    return deliveries.morning_shortfall(daily_landing(spark, data_dir).deliveries())
+
+
+def archive_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily archives that are readable but hold under half of what their sector usually sends."""
+    return deliveries.volume_drops(daily_landing(spark, data_dir).deliveries())
+
+
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw observation that a load would drop or fail on, with the reason."""
     raw = read_input(spark, data_dir, "price_updates").drop("received_at")
     return materialize(rejected(raw), "rejected-observations")
 
 
+def repaired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected observations that have one clear reading, typed, with the attributes that were mended."""
+    mended = repairs.repaired(read_input(spark, data_dir, "price_updates"))
+    return mended.select("station_id", "fuel_type", "updated_at", F.col("price").cast("double"), "file_date", "repaired")
+
+
 def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each day's feed were usable, dropped, stamped on another day or repeated."""
     return observations.quality_by_day(read_input(spark, data_dir, "price_updates"))
@@ -56,6 +78,11 @@ def fuel_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.label_conflicts(read_input(spark, data_dir, "price_updates"))
 
 
+def daily_mean_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily means once stray spellings of a fuel are pooled under its usual name."""
+    return repairs.means_across_spellings(read_observations(spark, data_dir))
+
+
 def fact_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that each fuel lacks in the fact table."""
     return facts.missing_stretches(read_input(spark, data_dir, "daily_prices"))

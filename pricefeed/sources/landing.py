@@ -32,7 +32,7 @@ class Landing:
 
     def files(self) -> DataFrame:
         """Every landed file: `feed`, `period` (null for a stray), relative `path` and `content`."""
-        return self._labelled(self._matching("*"))
+        return self._labelled(self._matching("*")).drop("landed_at")
 
     def archives(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The archives of some periods, by default of all. Other files of a folder are not opened."""
@@ -42,25 +42,30 @@ class Landing:
         landed = self._matching("{" + ",".join(names) + "}")
         if 0 < len(names) <= MOST_PUSHED_NAMES:
             landed = landed.where(reduce(or_, (F.col("path").endswith(name) for name in names)))
-        return self._labelled(landed).where(F.col("period").isin(list(periods)))
+        return self._labelled(landed).where(F.col("period").isin(list(periods))).drop("landed_at")
+
+    def deliveries(self) -> DataFrame:
+        """All archives with `landed_at`. In a folder that is a file's last change, in the session's zone."""
+        return self._labelled(self._matching("*")).where(F.col("period").isNotNull())
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The files (`path`, `content`) as a stream, each once. A folder's files of zero bytes never show."""
-        return self._load(file_stream(self.spark, max_files_per_batch))
+        return self._load(file_stream(self.spark, max_files_per_batch)).drop("landed_at")
 
     def _is_table(self) -> bool:
         return self.location.rstrip("/").endswith(".parquet")
 
     def _labelled(self, landed: DataFrame) -> DataFrame:
         period = self.feed.period_of(F.col("path")).alias("period")
-        return landed.select(F.lit(self.feed.name).alias("feed"), period, "path", "content")
+        return landed.select(F.lit(self.feed.name).alias("feed"), period, "*")
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self._is_table():
-            return reader.schema(LANDED_FILES).parquet(self.location).select("path", "content")
+            return reader.schema(LANDED_FILES).parquet(self.location)
         relative = F.substr("path", F.lit(len(files.qualified(self.spark, self.location)) + 2))
         landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.location)
-        return landed.select(relative.alias("path"), "content")
+        landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
+        return landed.select(relative.alias("path"), landed_at, "content")
 
     def _matching(self, name_pattern: str) -> DataFrame:
         """All rows of a table, or the files of a folder whose names match a glob."""
@@ -73,7 +78,8 @@ class Landing:
         root = urlsplit(files.url_of(self.spark, self.location)).path
         paths = [unquote(urlsplit(url).path).removeprefix(unquote(root) + "/") for url in landed.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return landed.unionByName(listed.join(landed, "path", "left_anti").withColumn("content", F.lit(b"")))
+        hollow = listed.join(landed, "path", "left_anti").withColumn("content", F.lit(b""))
+        return landed.unionByName(hollow, allowMissingColumns=True)
 
 
 def daily_landing(spark: SparkSession, data_dir: str) -> Landing:

@@ -21,9 +21,14 @@ from pricefeed.sources import files
 PARTITION_COLUMN = "part"
 
 
-def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """A partition expression for tables without a time in their key. A large bucket spans many files."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Spark knows to be empty, and so optimizes away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, picked by name and cast to its types."""
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
 class Step(NamedTuple):
@@ -66,8 +71,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The published state with this number, by default the latest. Number 0 is the empty table."""
         if number is None:
-            names = files.names_in(self.spark, f"{self.path}/versions")
-            number = max((int(name) for name in names if name.isdigit()), default=0)
+            number = self._latest_number()
         if number == 0:
             return Version()
         return Version(**files.read_json(self.spark, f"{self.path}/versions/{number}/version.json"))
@@ -130,15 +134,24 @@ class Table:
             base = self._propose(Version(base.number + 1, change_id, folders, steps))
         return row_count
 
+    def _latest_number(self) -> int:
+        """Numbers have no gaps, so a few growing and shrinking strides find the last without a listing."""
+        number, stride = 0, 1
+        while stride:
+            if files.exists(self.spark, f"{self.path}/versions/{number + stride}"):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, change_id: str) -> tuple[list[str], int]:
         target = f"{self.path}/data/{change_id}"
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        rows = conformed(rows, self.schema)
         written = Observation()
         if self.partition is None:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(target)

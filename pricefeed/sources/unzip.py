@@ -10,9 +10,9 @@ import hashlib
 import io
 import lzma
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from xml.parsers import expat
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 BAD_ZIP = "bad_zip"
 NO_DOCUMENT = "no_document"
@@ -23,6 +23,7 @@ UNREADABLE = (BAD_ZIP, NO_DOCUMENT, BAD_XML)
 CHUNK_BYTES = 1 << 20
 PRICE_TAG = "prix"
 STATION_DEPTH = 2
+PRICE_DEPTH = 3
 
 # Depending on where a file is damaged, the standard library reports it as any of these.
 ZIP_ERRORS = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, OverflowError)
@@ -33,65 +34,70 @@ def document_name(path: str) -> str:
     return path.rpartition("/")[2].removesuffix(".zip") + ".xml"
 
 
-def _intact_zip(content: bytes) -> ZipFile | None:
-    """The opened zip if all its members unpack and match their checksums."""
-    try:
-        archive = ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(CHUNK_BYTES):
-                    pass
-    except ZIP_ERRORS:
-        return None
-    return archive
+def _chunks(archive: ZipFile, member: ZipInfo | str) -> Iterator[bytes]:
+    with archive.open(member) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            yield chunk
+
+
+def _last_chunk(archive: ZipFile, member: ZipInfo) -> bytes:
+    """Unpack a member to its end, which tests its checksum."""
+    chunk = b""
+    for chunk in _chunks(archive, member):
+        pass
+    return chunk
 
 
 def _new_parser() -> expat.XMLParserType:
     return expat.ParserCreate(namespace_separator=":")
 
 
-def _feed(parser: expat.XMLParserType, archive: ZipFile, path: str, rows: list) -> Iterator:
-    """Run the document through `parser`, passing on what its handlers add to `rows` chunk by chunk."""
-    with archive.open(document_name(path)) as stream:
-        at_end = False
-        while not at_end:
-            chunk = stream.read(CHUNK_BYTES)
-            at_end = not chunk
-            parser.Parse(chunk, at_end)
-            yield from rows
-            rows.clear()
+def _parse(path: str, content: bytes, parser: expat.XMLParserType, rows: list) -> Generator[tuple, None, str | None]:
+    """Pass on what the handlers of `parser` add to `rows`, or else return why the archive is unreadable.
 
-
-def _fault(archive: ZipFile | None, path: str) -> str | None:
-    """Why an archive is unreadable. A quick pass without handlers settles it before any row is given."""
-    if archive is None:
+    No row is given before the whole archive has proved sound. A document of several chunks is
+    therefore read through once without handlers first.
+    """
+    name, document = document_name(path), None
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        for member in archive.infolist():
+            ending = _last_chunk(archive, member)
+            if member.filename == name:
+                document = ending
+    except ZIP_ERRORS:
         return BAD_ZIP
-    if document_name(path) not in archive.namelist():
+    if document is None:
         return NO_DOCUMENT
+
     try:
-        list(_feed(_new_parser(), archive, path, []))
+        if len(document) == archive.getinfo(name).file_size:
+            parser.Parse(document, True)
+        else:
+            for reader in (_new_parser(), parser):
+                for chunk in _chunks(archive, name):
+                    reader.Parse(chunk)
+                    yield from rows
+                    rows.clear()
+                reader.Parse(b"", True)
     except XML_ERRORS:
         return BAD_XML
+    yield from rows
     return None
 
 
 def price_rows(path: str, content: bytes) -> Iterator[tuple]:
     """(None, ordinal, station, attributes) per price element, or one row that names the fault."""
-    archive = _intact_zip(content)
-    if fault := _fault(archive, path):
-        yield fault, None, None, None
-        return
-
     rows, depth, ordinal, station = [], 0, 0, None
 
     def enter(tag: str, attributes: dict[str, str]) -> None:
         nonlocal depth, ordinal, station
         depth += 1
-        if depth == STATION_DEPTH:
-            station = attributes.get("id")
-        elif depth == STATION_DEPTH + 1 and tag == PRICE_TAG:
+        if depth == PRICE_DEPTH and tag == PRICE_TAG:
             ordinal += 1
             rows.append((None, ordinal, station, attributes))
+        elif depth == STATION_DEPTH:
+            station = attributes.get("id")
 
     def leave(_: str) -> None:
         nonlocal depth
@@ -99,9 +105,9 @@ def price_rows(path: str, content: bytes) -> Iterator[tuple]:
 
     parser = _new_parser()
     parser.StartElementHandler, parser.EndElementHandler = enter, leave
-    yield from _feed(parser, archive, path, rows)
-    if not ordinal:
-        yield EMPTY, None, None, None
+    fault = yield from _parse(path, content, parser, rows)
+    if fault or not ordinal:
+        yield fault or EMPTY, None, None, None
 
 
 def station_rows(path: str, content: bytes) -> Iterator[tuple]:
@@ -110,10 +116,6 @@ def station_rows(path: str, content: bytes) -> Iterator[tuple]:
     The list has the station's other descendants in document order, each with the tags that lead to
     it and the text before its first child.
     """
-    archive = _intact_zip(content)
-    if _fault(archive, path):
-        return
-
     rows, tags, details, station, text = [], [], [], {}, None
     ordinal = prices = 0
 
@@ -121,10 +123,10 @@ def station_rows(path: str, content: bytes) -> Iterator[tuple]:
         nonlocal details, station, prices, text
         tags.append(tag)
         text = None
-        if len(tags) <= STATION_DEPTH:
-            station, details, prices = attributes, [], 0
-        elif len(tags) == STATION_DEPTH + 1 and tag == PRICE_TAG:
+        if len(tags) == PRICE_DEPTH and tag == PRICE_TAG:
             prices += 1
+        elif len(tags) <= STATION_DEPTH:
+            station, details, prices = attributes, [], 0
         else:
             text = []
             details.append(("/".join(tags[STATION_DEPTH:]), text))
@@ -144,17 +146,22 @@ def station_rows(path: str, content: bytes) -> Iterator[tuple]:
     parser = _new_parser()
     parser.buffer_text = True
     parser.StartElementHandler, parser.CharacterDataHandler, parser.EndElementHandler = enter, read, leave
-    yield from _feed(parser, archive, path, rows)
+    return _parse(path, content, parser, rows)
 
 
 def member_rows(_: str, content: bytes) -> Iterator[tuple]:
     """(member number, name, size, SHA-256, chunk number, bytes) per chunk of each file in an intact zip."""
-    archive = _intact_zip(content)
-    for number, member in enumerate(archive.infolist() if archive else [], start=1):
-        if member.is_dir():
-            continue
-        with archive.open(member) as stream:
-            digest, size = hashlib.file_digest(stream, "sha256").hexdigest(), stream.tell()
+
+    def measure(member: ZipInfo) -> tuple[str, int]:
         with archive.open(member) as stream:
-            for offset in range(0, max(size, 1), CHUNK_BYTES):
-                yield number, member.filename, size, digest, offset // CHUNK_BYTES, stream.read(CHUNK_BYTES)
+            return hashlib.file_digest(stream, "sha256").hexdigest(), stream.tell()
+
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        members = [(member, *measure(member)) for member in archive.infolist()]
+    except ZIP_ERRORS:
+        return
+    for number, (member, digest, size) in enumerate(members, start=1):
+        if not member.is_dir():
+            for chunk_no, chunk in enumerate(_chunks(archive, member) if size else [b""]):
+                yield number, member.filename, size, digest, chunk_no, chunk

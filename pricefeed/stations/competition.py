@@ -1,17 +1,16 @@
 """Stations and the competitors around them: price comparison, local markets and price leaders."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.places import EARTH_RADIUS_KM, chord_km
+from pricefeed.functions.places import are_within, chord_km, cube_of
 from pricefeed.functions.prices import PRICE_SUM_TYPE, mean_of
 from pricefeed.functions.times import duration, time_slot
 from pricefeed.operators.graphs import connected_components, page_rank
 from pricefeed.operators.observations import SERIES_KEY
-from pricefeed.operators.proximity import AXES, FEW_SITES, Neighbourhoods, neighbourhoods
+from pricefeed.operators.proximity import FEW_SITES, neighbourhoods, with_cells
 from pricefeed.operators.quantiles import count_values, rank_values
 from pricefeed.stations.descriptions import located_stations
 from pricefeed.stations.histories import successive_quotes
@@ -67,12 +66,7 @@ def compare_with_neighbours(
 
 def _patch(radius_km: float) -> Column:
     """Number cubes so small that any two sites in one of them are within the radius."""
-    width = chord_km(radius_km) / 1.75
-    per_axis = 2 * math.ceil(EARTH_RADIUS_KM / width) + 2
-    number = F.lit(0)
-    for axis in AXES:
-        number = number * per_axis + F.floor(F.col("site")[axis] / width)
-    return number
+    return cube_of(F.col("site"), chord_km(radius_km) / 1.75)
 
 
 def markets(snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM, few_sites: int = FEW_SITES) -> DataFrame:
@@ -98,7 +92,7 @@ def markets(snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM, few_
     return labelled.join(named, "component").drop("component")
 
 
-def followed_changes(observations: DataFrame, stations: DataFrame, around: Neighbourhoods) -> DataFrame:
+def followed_changes(raw: DataFrame, stations: DataFrame, radius_km: float = COMPETITION_RADIUS_KM) -> DataFrame:
     """How many price changes (`weight`) of a `source` came soon after a like one by its neighbour `target`.
 
     Time is cut into slots as long as a follower may take. A leader is reduced to one row per slot: its
@@ -106,7 +100,7 @@ def followed_changes(observations: DataFrame, stations: DataFrame, around: Neigh
     most once, and only if that neighbour moved the same fuel the same way at about that time.
     """
     changes = materialize(
-        successive_quotes(observations)
+        successive_quotes(raw)
         .where(F.col("price") != F.col("previous.price"))
         .select(
             *SERIES_KEY,
@@ -116,7 +110,8 @@ def followed_changes(observations: DataFrame, stations: DataFrame, around: Neigh
         ),
         "price-changes",
     )
-    move = ["fuel_type", "is_rise", "slot"]
+    cells = materialize(with_cells(stations, radius_km), "cells")
+    move = ["slot", "is_rise", "fuel_type"]
     leads = (
         changes.withColumn("slots_ago", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("slot", F.col("slot") + F.col("slots_ago"))
@@ -125,28 +120,27 @@ def followed_changes(observations: DataFrame, stations: DataFrame, around: Neigh
             F.min(F.when(F.col("slots_ago") == 0, F.col("updated_at"))).alias("first_in_slot"),
             F.max(F.when(F.col("slots_ago") == 1, F.col("updated_at"))).alias("last_before_slot"),
         )
-        .join(stations.join(around.members, "site").drop("site"), "station_id")
-        .withColumnRenamed("station_id", "target")
+        .join(cells.where("is_home").drop("is_home"), "station_id")
+        .withColumnsRenamed({"station_id": "target", "site": "target_site"})
     )
     follows = (F.col("first_in_slot") < F.col("updated_at")) | (
         F.col("last_before_slot") >= F.col("updated_at") - duration(FOLLOWS_WITHIN)
     )
     return (
-        changes.join(stations.join(around.reach, "site").drop("site"), "station_id")
+        changes.join(cells, "station_id")
         .withColumnRenamed("station_id", "source")
-        .join(leads, ["block", *move])
+        .join(leads, ["cell", *move])
         .where(follows & (F.col("source") != F.col("target")))
+        .where(are_within(F.col("site"), F.col("target_site"), radius_km))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
 
 
-def price_leaders(
-    observations: DataFrame, snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM
-) -> DataFrame:
+def price_leaders(raw: DataFrame, snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM) -> DataFrame:
     """Rank located stations by PageRank over who follows whose price changes, and count their followers."""
     stations = materialize(located_stations(snapshots), "sites")
-    edges = materialize(followed_changes(observations, stations, neighbourhoods(stations, radius_km)), "followings")
+    edges = materialize(followed_changes(raw, stations, radius_km), "followings")
     scores = page_rank(stations.select(F.col("station_id").alias("node")), edges, RANK_PASSES, RANK_DAMPING)
     followers = edges.groupBy(F.col("target").alias("node")).count()
     return scores.join(followers, "node", "left").select(

@@ -1,4 +1,8 @@
-"""What each station charged and when. Functions take accepted, typed observations."""
+"""What each station charged and when.
+
+Functions that follow quotes in time take raw observations, which lets them find the stations that
+flood the feed from one column, before any text is parsed. The others take accepted, typed ones.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -8,10 +12,11 @@ from pyspark.sql import functions as F
 
 from pricefeed.functions.times import microseconds_between, month_of
 from pricefeed.operators.means import DAY_KEY
-from pricefeed.operators.observations import SERIES_KEY, quotes
+from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import count_values, medians, percentiles
 from pricefeed.operators.sequences import stretches, with_previous
-from pricefeed.workspace import materialize
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.workspace import materialize, materialize_with
 
 SHORTEST_SILENCE_DAYS = 14
 
@@ -22,14 +27,22 @@ SMALLEST_SPREAD = Decimal("0.05")
 FEWEST_QUOTES = 5
 
 
-def successive_quotes(observations: DataFrame) -> DataFrame:
+def successive_quotes(raw: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Every quote with the `previous` one of its station and fuel."""
-    return with_previous(quotes(observations), SERIES_KEY, "updated_at", ["price"])
 
+    def follow(part: DataFrame, short: bool) -> DataFrame:
+        return with_previous(quotes(accepted(part), short), SERIES_KEY, "updated_at", ["price"], short)
+
+    return by_group_size(raw.dropna(subset="station_id"), "station_id", follow, group_limit)
 
-def validity_intervals(observations: DataFrame) -> DataFrame:
+
+def validity_intervals(raw: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """One row per stretch of unchanged price, valid from its first quote until the next price's first."""
-    return stretches(quotes(observations), SERIES_KEY, ["updated_at"], "price").select(
+
+    def collapse(part: DataFrame, short: bool) -> DataFrame:
+        return stretches(quotes(accepted(part), short), SERIES_KEY, ["updated_at"], "price", short)
+
+    return by_group_size(raw.dropna(subset="station_id"), "station_id", collapse, group_limit).select(
         *SERIES_KEY,
         F.col("first.updated_at").alias("valid_from"),
         F.col("next.updated_at").alias("valid_to"),
@@ -38,7 +51,7 @@ def validity_intervals(observations: DataFrame) -> DataFrame:
     )
 
 
-def monthly_prices(observations: DataFrame) -> DataFrame:
+def monthly_prices(raw: DataFrame) -> DataFrame:
     """Opening, highest, lowest, closing and time-weighted price per station, fuel and month.
 
     Each quote accounts for the part of its month in which the price before it held, and the closing
@@ -54,7 +67,7 @@ def monthly_prices(observations: DataFrame) -> DataFrame:
     closing, closing_held = F.max_by(price, "updated_at"), microseconds_between(F.max("updated_at"), month_ends)
     weighted = (F.sum(price_before * held_before) + closing * closing_held) / (F.sum(held_before) + closing_held)
     return (
-        successive_quotes(observations)
+        successive_quotes(raw)
         .withColumn("month_start", month_of(F.col("updated_at")))
         .groupBy(*SERIES_KEY, "month_start")
         .agg(
@@ -68,12 +81,12 @@ def monthly_prices(observations: DataFrame) -> DataFrame:
     )
 
 
-def change_profile(observations: DataFrame) -> DataFrame:
+def change_profile(raw: DataFrame) -> DataFrame:
     """How often prices rise, fall or stay per fuel, weekday (1 is Monday) and hour, and by how much."""
     keys = ["fuel_type", "day_of_week", "hour_of_day"]
     change = F.col("price") - F.col("previous.price")
     comparisons = (
-        successive_quotes(observations)
+        successive_quotes(raw)
         .where(F.col("previous").isNotNull())
         .withColumns(
             {
@@ -119,6 +132,35 @@ def silences(observations: DataFrame, last_day: date, shortest_days: int = SHORT
     )
 
 
+def turnover(raw: DataFrame) -> DataFrame:
+    """Per month of `file_date`: the stations listed, the new and the returning ones, and those just gone.
+
+    A station has dropped out in the first month without it. No text is read.
+    """
+    month = F.col("month_start")
+    before = F.lag(month).over(Window.partitionBy("station_id").orderBy(month))
+    counts = (
+        raw.dropna(subset="station_id")
+        .select("station_id", month_of(F.col("file_date")).alias("month_start"))
+        .distinct()
+        .withColumn("before", before)
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("active"),
+            F.count_if(F.col("before").isNull()).alias("joined"),
+            F.count_if(F.col("before") < F.add_months(month, -1)).alias("returned"),
+        )
+    )
+    counts, last_month = materialize_with(counts, F.max(month).cast("string"), "station-months")
+    carried = counts.select(F.add_months(month, 1).alias("month_start"), F.col("active").alias("active_before"))
+    stayed = F.col("active") - F.col("joined") - F.col("returned")
+    return (
+        counts.join(carried.where(month <= last_month), "month_start", "full")
+        .fillna(0)
+        .select(*counts.columns, (F.col("active_before") - stayed).alias("dropped_out"))
+    )
+
+
 def outliers(observations: DataFrame) -> DataFrame:
     """The quotes that lie far from their fuel's median of the day, measured in median absolute deviations."""
     all_quotes = materialize(quotes(observations), "quotes")

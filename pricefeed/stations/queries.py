@@ -15,6 +15,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "station_snapshots")
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "price_updates")
+
+
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the repeated station descriptions as a versioned table with validity dates."""
     return materialize(descriptions.station_versions(_snapshots(spark, data_dir)), "station-versions")
@@ -22,17 +26,17 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each station's prices with from and to times, for looking up the price at any moment."""
-    return materialize(histories.validity_intervals(read_observations(spark, data_dir)), "price-history")
+    return materialize(histories.validity_intervals(_updates(spark, data_dir)), "price-history")
 
 
 def station_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's opening, highest, lowest, closing and time-weighted price per fuel and month."""
-    return histories.monthly_prices(read_observations(spark, data_dir))
+    return histories.monthly_prices(_updates(spark, data_dir))
 
 
 def price_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which weekdays and hours stations raise or cut prices, and by how much."""
-    return histories.change_profile(read_observations(spark, data_dir))
+    return histories.change_profile(_updates(spark, data_dir))
 
 
 def station_silences(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -40,6 +44,11 @@ def station_silences(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
     return histories.silences(read_observations(spark, data_dir), day)
 
 
+def station_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stations join, return to and drop out of the feed each month, which shifts what a mean covers."""
+    return histories.turnover(_updates(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes far from their fuel's price of the day, such as typing errors and wrong units."""
     return histories.outliers(read_observations(spark, data_dir))
@@ -52,13 +61,13 @@ def area_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheapest_stations(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The three cheapest stations for each fuel in each postal area on `day`."""
-    prices = areas.prices_on_display(read_input(spark, data_dir, "price_updates"), day)
+    prices = areas.prices_on_display(_updates(spark, data_dir), day)
     return areas.cheapest_by_area(prices, _snapshots(spark, data_dir))
 
 
 def neighbour_price_comparison(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Each station's price on `day` against those of its competitors within 5 km."""
-    prices = areas.prices_on_display(read_input(spark, data_dir, "price_updates"), day)
+    prices = areas.prices_on_display(_updates(spark, data_dir), day)
     return competition.compare_with_neighbours(prices, _snapshots(spark, data_dir))
 
 
@@ -69,4 +78,4 @@ def local_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_leader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose price changes their neighbours follow, directly or through others."""
-    return competition.price_leaders(read_observations(spark, data_dir), _snapshots(spark, data_dir))
+    return competition.price_leaders(_updates(spark, data_dir), _snapshots(spark, data_dir))

@@ -1,13 +1,16 @@
 """Alerts on sudden price jumps."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.operators.observations import QUOTE_SCHEMA, SERIES_KEY, accepted, last_quotes, quotable
+from pricefeed.functions.times import local_time
+from pricefeed.operators.observations import QUOTE_SCHEMA, SERIES_KEY, accepted, quotable
 from pricefeed.operators.sequences import not_overtaken, with_previous
-from pricefeed.sources.tables import Step, Table, hash_bucket
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
 from pricefeed.workspace import staged
 
@@ -19,8 +22,8 @@ class PriceJumpAlerts(StreamJob):
 
     Raw observations must arrive in order of `received_at`, with no `received_at` split over batches.
     A price becomes known only if it was set later than all that came before it. The known prices are
-    kept in a table and compared by windows over slices of time, where a stateful function would have
-    to sort all of a busy station's rows in one task.
+    kept in a table and compared by windows, where a stateful function would have to sort all of a busy
+    station's rows in one task.
     """
 
     ALERTS = (
@@ -28,40 +31,36 @@ class PriceJumpAlerts(StreamJob):
         "received_at timestamp_ntz, previous_at timestamp_ntz, previous_price double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, share: Decimal = JUMP_SHARE):
+    def __init__(
+        self, spark: SparkSession, folder: str, share: Decimal = JUMP_SHARE, group_limit: int = GROUP_LIMIT
+    ):
         super().__init__(spark, folder)
-        self.known = Table(spark, f"{folder}/known", QUOTE_SCHEMA, hash_bucket("station_id"))
+        self.known = Table(spark, f"{folder}/known", QUOTE_SCHEMA)
         self.alerts = Table(spark, f"{folder}/alerts", self.ALERTS)
         self.share = share
+        self.group_limit = group_limit
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        # The known prices join the batch as if they had arrived before everything in it.
+        known = self.known.read().withColumn("received_at", local_time(datetime.min))
         first_seen = F.min(F.struct("received_at", (-F.col("price")).alias("negated"))).alias("first")
         candidates = (
-            quotable(accepted(batch))
+            known.unionByName(quotable(accepted(batch)).select(*known.columns))
             .groupBy(*SERIES_KEY, "updated_at")
             .agg(first_seen)
             .select(*SERIES_KEY, "updated_at", (-F.col("first.negated")).alias("price"), "first.received_at")
         )
-        with staged(candidates) as arrived:
+        with staged(candidates) as timelines:
             # Alerts go first: if the batch is repeated, they must come from the prices known before it.
-            self.alerts.append(self._jumps(arrived), step)
-            self.known.merge(
-                arrived, lambda stored: last_quotes(stored.unionByName(arrived.drop("received_at"))), step
-            )
+            self.alerts.append(by_group_size(timelines, "station_id", self._jumps, self.group_limit), step)
+            latest = F.max("updated_at").alias("updated_at"), F.max_by("price", "updated_at").alias("price")
+            self.known.rewrite(lambda _: timelines.groupBy(*SERIES_KEY).agg(*latest), step=step)
 
-    def _jumps(self, arrived: DataFrame) -> DataFrame:
-        known = self.known.read()
-        known_times = known.select(*SERIES_KEY, F.col("updated_at").alias("known_at"))
-        newer = (
-            arrived.join(known_times, list(SERIES_KEY), "left")
-            .where(F.col("known_at").isNull() | (F.col("updated_at") > F.col("known_at")))
-            .drop("known_at")
-        )
-        becoming_known = not_overtaken(newer, SERIES_KEY, "updated_at", "received_at")
-        timeline = becoming_known.unionByName(known, allowMissingColumns=True)
+    def _jumps(self, timelines: DataFrame, short: bool) -> DataFrame:
+        becoming_known = not_overtaken(timelines, SERIES_KEY, "updated_at", "received_at", short)
         before = F.col("previous.price")
         return (
-            with_previous(timeline, SERIES_KEY, "updated_at", ["price"])
+            with_previous(becoming_known, SERIES_KEY, "updated_at", ["price"], short)
             .where(F.abs(F.col("price") - before) > before * self.share)
             .withColumns({"previous_at": F.col("previous.updated_at"), "previous_price": before})
         )

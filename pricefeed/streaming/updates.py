@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.functions.times import month_of
+from pricefeed.functions.times import month_of, parse_time
 from pricefeed.operators.observations import QUOTE_SCHEMA, accepted, priced
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import staged
 
 
 class DistinctUpdates(StreamJob):
@@ -24,10 +23,12 @@ class DistinctUpdates(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         columns = self.updates.schema.names
-        with staged(priced(accepted(batch)).select(*columns).distinct()) as arrived:
-            seen = self.updates.read(self.updates.partitions_of(arrived))
-            is_repeat = [arrived[name].eqNullSafe(seen[name]) for name in columns]
-            self.updates.append(arrived.join(seen, is_repeat, "left_anti"), step)
+        months = self.updates.partitions_of(batch.select(parse_time(F.col("maj")).alias("updated_at")))
+        arrived = priced(accepted(batch)).select(*columns, F.lit(True).alias("is_new"))
+        seen = self.updates.read(months).withColumn("is_new", F.lit(False))
+        # One grouping drops both the repeats within the batch and those of earlier batches.
+        distinct = arrived.unionByName(seen).groupBy(*columns).agg(F.bool_and("is_new").alias("is_new"))
+        self.updates.append(distinct.where("is_new"), step)
 
     def result(self) -> DataFrame:
         return self.updates.read().withColumn("price", F.col("price").cast("double"))

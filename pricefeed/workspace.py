@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -51,6 +51,16 @@ def materialize_with(rows: DataFrame, measure: Column, label: str = "step") -> t
     return stored, observation.get["measure"]
 
 
+@contextmanager
+def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Store `rows`, then shuffle, sort and cache them once for all passes of a loop."""
+    cached = materialize(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a block, so that a long-lived stream leaves nothing behind."""

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricefeed.errors import EmptyFactTableError, FaultyArchiveError, MissingArchiveError
 from pricefeed.functions.prices import UnitChange
@@ -198,6 +199,33 @@ def test_jobs_can_keep_their_ledger_in_a_database(spark, yearly, tmp_path):
     assert_same_rows(outcomes(warehouse), [("FAILED", 0), ("OK", 2)])
 
 
+def test_an_ordinary_catalog_table_is_created_and_found_again(spark, yearly, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path), "catalog_tests.created", table_format="parquet")
+    with pytest.raises(MissingArchiveError):
+        run_backfill(yearly, warehouse, 2020, 2022, CLOCK)
+    assert means(warehouse).isEmpty()
+    assert run_backfill(yearly, warehouse, 2021, 2022, CLOCK).run.rows_written == 2
+
+    spark.sql("DROP TABLE catalog_tests.created")
+    assert run_backfill(yearly, warehouse, 2021, 2022, CLOCK, LoadOptions(Overlap.FILL)).run.rows_written == 0
+    with pytest.raises(ValueError, match="only takes appends"):
+        run_backfill(yearly, warehouse, 2021, 2022, CLOCK, LoadOptions(Overlap.REPLACE))
+    days = [date(2021, 12, 31), date(2022, 1, 1)]
+    assert_same_rows(spark.table("catalog_tests.created"), [("A", day, 1.5, 4, NOW, NOW) for day in days])
+
+
+def test_the_daily_job_takes_over_an_existing_table_with_other_types(spark, daily, tmp_path):
+    spark.sql(f"CREATE SCHEMA inherited LOCATION '{tmp_path}/inherited'")
+    zoned = {name: F.col(name).cast("timestamp") for name in ("date", "trigger_date_time", "execution_date_time")}
+    old = frame(spark, [(*row, 4, EARLIER, EARLIER) for row in OLD_ROWS], FACTS)
+    old.withColumns(zoned).write.saveAsTable("inherited.daily", "orc")
+
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "inherited.daily", table_format="orc")
+    run_daily(daily, warehouse, CLOCK)
+    assert_same_rows(warehouse.facts.read(), [*rows_of(old), (*NEW_ROW, 4, NOW, NOW)])
+    assert_same_rows(outcomes(warehouse), [("OK", 1)])
+
+
 def test_a_resumed_backfill_skips_finished_years_and_publishes_once(yearly, new_warehouse, tmp_path):
     def job():
         return ResumableBackfill(yearly, new_warehouse, 2021, 2022, str(tmp_path / "progress"))

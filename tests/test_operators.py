@@ -10,18 +10,23 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.places import point_in_space
+from pricefeed.functions.places import are_within, point_in_space
 from pricefeed.operators.graphs import connected_components, page_rank
-from pricefeed.operators.proximity import neighbourhoods
-from pricefeed.operators.quantiles import count_values, percentiles, rank_values
+from pricefeed.operators.proximity import neighbourhoods, with_cells
+from pricefeed.operators.quantiles import count_values, medians, percentiles, rank_values
 from pricefeed.operators.sequences import not_overtaken, stretches, with_previous
-from pricefeed.operators.sizing import GROUP_LIMIT
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
 from tests import brute_force as plain
 from tests.support import assert_same_rows, frame, rows_of
 
 TIMELINE = "key int, time timestamp_ntz, value int, arrival int"
 
 
+@pytest.fixture(params=[False, True], ids=["sliced", "short"])
+def short(request):
+    return request.param
+
+
 def samples():
     rng = random.Random(0)
     return {
@@ -57,27 +62,45 @@ def test_percentiles_and_ranks_are_exact(spark, group_limit):
     )
 
 
-def test_previous_rows_match_a_plain_window(spark):
+def test_medians_of_groups_that_are_known_to_be_small(spark):
+    rows = [(name, value) for name, values in samples().items() for value in [*values, None]]
+    found = medians(frame(spark, rows, "name string, number double"), ["name"], F.col("number"), "middle", small=True)
+    expected = [(name, len(values), float(np.median(values))) for name, values in samples().items()]
+    assert_same_rows(found, expected, tolerance=1e-12)
+
+
+def test_previous_rows_match_a_plain_window(spark, short):
     rows = frame(spark, timeline(), TIMELINE)
     previous = F.lag(F.struct("time", "value")).over(Window.partitionBy("key").orderBy("time"))
-    assert_same_rows(with_previous(rows, ["key"], "time", ["value"]), rows.withColumn("previous", previous))
+    assert_same_rows(with_previous(rows, ["key"], "time", ["value"], short), rows.withColumn("previous", previous))
 
 
-def test_stretches_match_a_plain_scan(spark):
+def test_stretches_match_a_plain_scan(spark, short):
     expected = []
     for key, rows in groupby(timeline(), lambda row: row[0]):
         runs = [(value, [{"time": row[1]} for row in run]) for value, run in groupby(rows, lambda row: row[2])]
         for (value, run), (_, following) in pairwise([*runs, (None, [None])]):
             expected.append((key, value, run[0], run[-1], following[0], len(run)))
-    found = stretches(frame(spark, timeline(), TIMELINE), ["key"], ["time"], "value")
+    found = stretches(frame(spark, timeline(), TIMELINE), ["key"], ["time"], "value", short)
     assert_same_rows(found.select("key", "value", "first", "last", "next", "length"), expected)
 
 
-def test_overtaken_rows_are_left_out(spark):
+def test_overtaken_rows_are_left_out(spark, short):
     rows = timeline()
     expected = [row for row in rows if all(row[3] <= other[3] for other in rows if other[0] == row[0] and other[1] > row[1])]
     assert 0 < len(expected) < len(rows)
-    assert_same_rows(not_overtaken(frame(spark, rows, TIMELINE), ["key"], "time", "arrival"), expected)
+    assert_same_rows(not_overtaken(frame(spark, rows, TIMELINE), ["key"], "time", "arrival", short), expected)
+
+
+@pytest.mark.parametrize(
+    "limit, most_listed, crowded", [(400, 2, set()), (9, 2, {1, 2}), (9, 1, {1, 2})], ids=["none", "listed", "joined"]
+)
+def test_each_group_is_worked_on_once_by_its_size(spark, limit, most_listed, crowded):
+    def mark(part, is_small):
+        return part.withColumn("is_small", F.lit(is_small))
+
+    marked = by_group_size(frame(spark, timeline(), TIMELINE), "key", mark, limit, most_listed)
+    assert_same_rows(marked, [(*row, row[0] not in crowded) for row in timeline()])
 
 
 def sited(spark, places):
@@ -85,18 +108,34 @@ def sited(spark, places):
     return points.select("id", point_in_space(F.col("north"), F.col("east")).alias("site"))
 
 
-@pytest.mark.parametrize("few_sites", [1000, 3], ids=["site_by_site", "split_cubes"])
-def test_neighbourhoods_hold_each_near_site_exactly_once(spark, few_sites):
+def hard_places():
+    """A town with one crowded spot, the pole and the date line."""
     rng = random.Random(0)
     places = [(48 + rng.uniform(0, 0.2), 2 + rng.uniform(0, 0.2)) for _ in range(150)] + [(48.1, 2.1)] * 20
     places += [(rng.uniform(89.9, 90), rng.uniform(-180, 180)) for _ in range(40)]
     places += [(rng.uniform(-0.05, 0.05), rng.choice([-1, 1]) * rng.uniform(179.95, 180)) for _ in range(40)]
-    points = sited(spark, places)
+    return places
+
+
+def near_pairs(places):
+    numbered = list(enumerate(places))
+    return [(a, b) for a, here in numbered for b, there in numbered if plain.km(here, there) <= 5]
+
+
+@pytest.mark.parametrize("few_sites", [1000, 3], ids=["site_by_site", "split_cubes"])
+def test_neighbourhoods_hold_each_near_site_exactly_once(spark, few_sites):
+    points = sited(spark, hard_places())
     around = neighbourhoods(points, 5.0, few_sites)
     members = points.join(around.members, "site").select("block", F.col("id").alias("other"))
     pairs = points.join(around.reach, "site").join(members, "block").select("id", "other")
-    numbered = list(enumerate(places))
-    assert_same_rows(pairs, [(a, b) for a, here in numbered for b, there in numbered if plain.km(here, there) <= 5])
+    assert_same_rows(pairs, near_pairs(hard_places()))
+
+
+def test_near_sites_meet_in_exactly_one_cell(spark):
+    cells = with_cells(sited(spark, hard_places()), 5.0)
+    homes = cells.where("is_home").select("cell", F.col("id").alias("other"), F.col("site").alias("other_site"))
+    pairs = cells.join(homes, "cell").where(are_within(F.col("site"), F.col("other_site"), 5.0))
+    assert_same_rows(pairs.select("id", "other"), near_pairs(hard_places()))
 
 
 def test_a_crowd_is_not_spelled_out_pair_by_pair(spark):

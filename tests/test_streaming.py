@@ -1,9 +1,12 @@
 """Streams that fail in the middle of a batch and are restarted."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricefeed.operators.sizing import GROUP_LIMIT
 from pricefeed.sources.inputs import file_stream, read_input
 from pricefeed.sources.tables import Table
 from pricefeed.streaming.archives import ArchiveIngest
@@ -76,10 +79,12 @@ def test_late_observations_are_set_aside_once(spark, awkward_dir, tmp_path, monk
     assert_same_rows(late, [(*row[:2], row[-1]) for row in expected if row[-1]])
 
 
-def test_a_crash_neither_loses_nor_repeats_an_alert(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 65], ids=["no_crowd", "crowded_stations"])
+def test_a_crash_neither_loses_nor_repeats_an_alert(spark, awkward_dir, tmp_path, monkeypatch, group_limit):
     rows = read_input(spark, awkward_dir, "price_updates")
     is_early = F.col("received_at").cast("date") <= "2022-01-01"
-    job = run_with_a_crash(spark, PriceJumpAlerts, rows, is_early, tmp_path, monkeypatch)
+    alerts = partial(PriceJumpAlerts, group_limit=group_limit)
+    job = run_with_a_crash(spark, alerts, rows, is_early, tmp_path, monkeypatch)
     assert_same_rows(job.result(), stated_rows(awkward_dir, "stream_price_jumps"))
 
 
