@@ -44,9 +44,3 @@ def by_group_size(
     else:
         small, large = (rows.join(crowded, key, how) for how in ("left_anti", "left_semi"))
     return work(small, True).unionByName(work(large, False))
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan with too few splits. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

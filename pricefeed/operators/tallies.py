@@ -23,7 +23,7 @@ def tally_archives(archives: DataFrame, feed: Feed, units: UnitChange = UnitChan
     `archive` and `archive_day`. Yearly archives are pooled, and count for whatever days they hold.
     """
     archive_day = day_of_period(F.col("period")) if feed.is_daily else F.lit(None).cast("date")
-    rows = classify(scan_archives(archives.select("path", archive_day.alias("archive_day"), "content")), units)
+    rows = classify(scan_archives(archives.withColumn("archive_day", archive_day), ["archive_day"]), units)
 
     counts = F.col("reason").isNull()
     if feed.is_daily:

@@ -31,9 +31,8 @@ def validate_files(landed: DataFrame) -> DataFrame:
         "malformed": F.count_if(is_malformed()),
     }
     status = F.coalesce("fault", F.when(F.col("malformed") > 0, "malformed").otherwise("ok"))
-    archives = landed.where(F.col("period").isNotNull()).drop("period")
     checked = (
-        classify(scan_archives(archives))
+        classify(scan_archives(landed.where(F.col("period").isNotNull()), ["feed"]))
         .groupBy("feed", "path", "fault")
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(
@@ -85,7 +84,7 @@ def attribute_usage(archives: DataFrame) -> DataFrame:
     period = ["feed", "period"]
     # The first attribute of an element, or its lack of any, stands for the element itself.
     usage = materialize(
-        price_attributes(archives)
+        price_attributes(archives, period)
         .select(*period, F.posexplode_outer("attributes").alias("position", "attribute", "value"))
         .groupBy(*period, "attribute")
         .agg(
@@ -113,8 +112,8 @@ def attribute_usage(archives: DataFrame) -> DataFrame:
 def compare_feeds(daily_archives: DataFrame, yearly_archives: DataFrame) -> DataFrame:
     """The mean of each fuel and day by the daily and by the yearly feed, over the days of the daily one."""
     first, last = _days_covered(daily_archives).first()
-    daily = accepted(raw_observations(daily_archives.drop("feed")))
-    yearly = raw_observations(yearly_archives.select("path", "content"))
+    daily = accepted(raw_observations(daily_archives, ["period"]))
+    yearly = raw_observations(yearly_archives)
     yearly = stamped_between(yearly, first, last) if first else yearly.where(F.lit(False))
 
     def means(observations: DataFrame, side: str) -> DataFrame:

@@ -67,7 +67,7 @@ def volume_drops(deliveries: DataFrame, share: float = SMALLEST_USUAL_SHARE) ->
     """
     recent = Window.partitionBy(sector_of(F.col("path"))).orderBy("period").rowsBetween(-RECENT_ARCHIVES, -1)
     return (
-        scan_archives(deliveries.select("path", "period", "content"))
+        scan_archives(deliveries, ["period"])
         .where(F.col("fault").isNull() | (F.col("fault") == EMPTY))
         .groupBy("path", "period")
         .agg(F.count("ordinal").alias("observations"))

@@ -1,38 +1,47 @@
 """Scans that turn archives (`path`, `content`) into rows of observations, stations or members.
 
-A zip cannot be split, so the unit of parallelism is the archive. Rows leave Python in Arrow batches
-of bounded size, and all other columns of the archive are repeated on them.
+A small archive is read by one task. A large one is only unzipped by one task, which is the cheap
+part; its document is cut into pieces that the whole cluster tokenizes. Rows leave Python in Arrow
+batches of bounded size, with their archive's `path` and any `carried` columns. A `size` column, as
+a folder's listing gives it, spares opening the files to weigh them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from pricefeed.functions.places import parse_degrees
 from pricefeed.operators.observations import RAW_COLUMNS
-from pricefeed.operators.sizing import spread
 from pricefeed.sources import unzip
+from pricefeed.workspace import materialize
 
 TEXT_ROWS_PER_BATCH = 8192
-CHUNKS_PER_BATCH = 64
+CHUNKS_PER_BATCH = 16
+
+# An archive of this many packed bytes keeps a task busy for a few seconds. Larger ones are cut up.
+LARGEST_WHOLE_ARCHIVE = 4 << 20
+PACKED_BYTES_PER_TASK = 64 << 20
+
+# Archives are dealt out anew if one split of the scan holds this many times a core's fair share.
+MOST_FAIR_SHARES = 1.5
+
+Reader = Callable[[str, bytes], Iterator[tuple]]
 
 PRICE_ELEMENT = "fault string, ordinal bigint, station string"
 STATION_ELEMENT = (
-    "ordinal bigint, attributes map<string,string>, observations bigint, "
+    "fault string, ordinal bigint, attributes map<string,string>, observations bigint, "
     "details array<struct<tags:string,text:string>>"
 )
 MEMBER_CHUNK = "member_no int, member_name string, size_bytes bigint, sha256 string, chunk_no int, bytes binary"
 
 
-def _expand(
-    archives: DataFrame, read: Callable[[str, bytes], Iterator[tuple]], row_schema: str, batch_size: int
-) -> DataFrame:
+def _expand(archives: DataFrame, read: Reader, row_schema: str, batch_size: int = TEXT_ROWS_PER_BATCH) -> DataFrame:
     """Replace the `content` of each archive by the rows that `read(path, content)` yields."""
     carried = archives.drop("content").schema
     added = StructType.fromDDL(row_schema)
@@ -56,33 +65,90 @@ def _expand(
             if rows:
                 yield assemble(batch, rows, counts)
 
-    return spread(archives, "path").mapInArrow(expand, StructType(carried.fields + added.fields))
+    return archives.mapInArrow(expand, StructType(carried.fields + added.fields))
+
+
+def _weigh(archives: DataFrame) -> tuple[bool, int]:
+    """Whether the scan shares out the small archives unevenly, and the packed bytes of all large ones."""
+    size, is_large = F.col("size"), F.col("size") > LARGEST_WHOLE_ARCHIVE
+    splits = archives.select(F.spark_partition_id().alias("split"), size).groupBy("split")
+    heaviest, small, large = (
+        splits.agg(F.sum(F.when(~is_large, size)).alias("small"), F.sum(F.when(is_large, size)).alias("large"))
+        .agg(F.max("small"), F.sum("small"), F.sum("large"))
+        .fillna(0)
+        .first()
+    )
+    return heaviest * _cores(archives) > MOST_FAIR_SHARES * small, large
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _read_documents(archives: DataFrame, carried: Sequence[str], read: Reader, row_schema: str) -> DataFrame:
+    """The rows that `read` finds in each archive's document. They begin with `fault` and `ordinal`."""
+    if "size" not in archives.columns:
+        archives = archives.withColumn("size", F.length("content"))
+    is_uneven, large_bytes = _weigh(archives)
+    is_large = F.col("size") > LARGEST_WHOLE_ARCHIVE
+    small, large = (archives.where(side).select("path", *carried, "content") for side in (~is_large, is_large))
+    rows = _expand(small.repartition(_cores(archives), "path") if is_uneven else small, read, row_schema)
+    if not large_bytes:
+        return rows
+    tasks = max(_cores(archives), large_bytes // PACKED_BYTES_PER_TASK)
+    return rows.unionByName(_read_in_pieces(large, read, row_schema, tasks))
+
 
+def _read_in_pieces(archives: DataFrame, read: Reader, row_schema: str, tasks: int) -> DataFrame:
+    """Read the pieces of the documents side by side, and number their rows through.
 
-def scan_archives(archives: DataFrame) -> DataFrame:
+    An archive with an unreadable piece, or without any row, is read again whole to learn the truth.
+    """
+    pieces = _expand(archives, unzip.document_pieces, "piece int, content binary", CHUNKS_PER_BATCH)
+    rows = materialize(_expand(pieces.repartition(tasks, "path", "piece"), read, row_schema), "piece-rows")
+
+    archive = Window.partitionBy("path")
+    offsets = (
+        rows.groupBy("path", "piece")
+        .agg(F.count("ordinal").alias("rows"), F.count_if(F.col("fault").isin(*unzip.UNREADABLE)).alias("faults"))
+        .withColumn("is_sound", (F.sum("faults").over(archive) == 0) & (F.sum("rows").over(archive) > 0))
+        .withColumn("rows_before", F.sum("rows").over(archive.orderBy("piece")) - F.col("rows"))
+        .where("is_sound")
+    )
+    offsets = materialize(offsets.select("path", "piece", "rows_before"), "piece-offsets")
+    reread = _expand(archives.join(offsets, "path", "left_anti"), read, row_schema)
+    return reread.unionByName(
+        rows.where(F.col("ordinal").isNotNull())
+        .join(offsets, ["path", "piece"])
+        .withColumn("ordinal", F.col("rows_before") + F.col("ordinal"))
+        .drop("piece", "rows_before")
+    )
+
+
+def _readable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("fault").isNull()).drop("fault")
+
+
+def scan_archives(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per raw observation, and one with a `fault` for each archive that yields none.
 
     An observation is a `prix` element directly inside a child of the root. `ordinal` is its place in
     the document and `station` its parent's id.
     """
     attributes = ",".join(f"{name}:string" for name in RAW_COLUMNS)
-    rows = _expand(
-        archives, unzip.price_rows, f"{PRICE_ELEMENT}, attributes struct<{attributes}>", TEXT_ROWS_PER_BATCH
-    )
+    rows = _read_documents(archives, carried, unzip.price_rows, f"{PRICE_ELEMENT}, attributes struct<{attributes}>")
     return rows.select("*", "attributes.*").drop("attributes")
 
 
-def raw_observations(archives: DataFrame) -> DataFrame:
+def raw_observations(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The raw observations of the readable archives, complete or not."""
-    return scan_archives(archives).where(F.col("fault").isNull()).drop("fault")
+    return _readable(scan_archives(archives, carried))
 
 
-def price_attributes(archives: DataFrame) -> DataFrame:
+def price_attributes(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Like `raw_observations`, but with a map of all `attributes`, whatever their names."""
-    rows = _expand(
-        archives, unzip.price_rows, f"{PRICE_ELEMENT}, attributes map<string,string>", TEXT_ROWS_PER_BATCH
-    )
-    return rows.where(F.col("fault").isNull()).drop("fault")
+    row_schema = f"{PRICE_ELEMENT}, attributes map<string,string>"
+    return _readable(_read_documents(archives, carried, unzip.price_rows, row_schema))
 
 
 def station_descriptions(archives: DataFrame) -> DataFrame:
@@ -95,8 +161,7 @@ def station_descriptions(archives: DataFrame) -> DataFrame:
         return F.nullif(F.get(texts(tag), 0), F.lit("")).alias(tag)
 
     attributes = F.col("attributes")
-    stations = _expand(archives.select("path", "content"), unzip.station_rows, STATION_ELEMENT, TEXT_ROWS_PER_BATCH)
-    return stations.select(
+    return _readable(_read_documents(archives, (), unzip.station_rows, STATION_ELEMENT)).select(
         "path",
         "ordinal",
         attributes["id"].alias("station"),
@@ -111,12 +176,12 @@ def station_descriptions(archives: DataFrame) -> DataFrame:
     )
 
 
-def unpack_members(archives: DataFrame) -> DataFrame:
+def unpack_members(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The unpacked `bytes` of every file in the intact zips, in numbered chunks of at most 1 MiB.
 
     Chunks keep rows small, however large a member is. Joined in order, they give it back exactly.
     """
-    return _expand(archives, unzip.member_rows, MEMBER_CHUNK, CHUNKS_PER_BATCH)
+    return _expand(archives.select("path", *carried, "content"), unzip.member_rows, MEMBER_CHUNK, CHUNKS_PER_BATCH)
 
 
 def list_members(chunks: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class Landing:
     feed: Feed
 
     def files(self) -> DataFrame:
-        """Every landed file: `feed`, `period` (null for a stray), relative `path` and `content`."""
+        """Every landed file: `feed`, `period` (null for a stray), relative `path`, `size` and `content`."""
         return self._labelled(self._matching("*")).drop("landed_at")
 
     def archives(self, periods: Sequence[str] | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ class Landing:
         return self._labelled(self._matching("*")).where(F.col("period").isNotNull())
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files (`path`, `content`) as a stream, each once. A folder's files of zero bytes never show."""
+        """The files (`path`, `size`, `content`) as a stream, each once. A folder's empty files never show."""
         return self._load(file_stream(self.spark, max_files_per_batch)).drop("landed_at")
 
     def _is_table(self) -> bool:
@@ -61,11 +61,12 @@ class Landing:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self._is_table():
-            return reader.schema(LANDED_FILES).parquet(self.location)
+            landed = reader.schema(LANDED_FILES).parquet(self.location)
+            return landed.select("path", "landed_at", F.length("content").cast("bigint").alias("size"), "content")
         relative = F.substr("path", F.lit(len(files.qualified(self.spark, self.location)) + 2))
         landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.location)
         landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
-        return landed.select(relative.alias("path"), landed_at, "content")
+        return landed.select(relative.alias("path"), landed_at, F.col("length").alias("size"), "content")
 
     def _matching(self, name_pattern: str) -> DataFrame:
         """All rows of a table, or the files of a folder whose names match a glob."""
@@ -78,7 +79,7 @@ class Landing:
         root = urlsplit(files.url_of(self.spark, self.location)).path
         paths = [unquote(urlsplit(url).path).removeprefix(unquote(root) + "/") for url in landed.inputFiles()]
         listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        hollow = listed.join(landed, "path", "left_anti").withColumn("content", F.lit(b""))
+        hollow = listed.join(landed, "path", "left_anti").withColumns({"size": F.lit(0), "content": F.lit(b"")})
         return landed.unionByName(hollow, allowMissingColumns=True)
 
 

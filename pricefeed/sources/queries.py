@@ -9,14 +9,13 @@ from pricefeed.workspace import materialize
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unpacked files of every intact archive, and list them with sizes and checksums."""
-    chunks = archives.unpack_members(all_archives(spark, data_dir).drop("period"))
+    chunks = archives.unpack_members(all_archives(spark, data_dir), ["feed"])
     return archives.list_members(materialize(chunks, "archive-members"))
 
 
 def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw observations of both feeds as one table, each traceable to its place in a file."""
-    landed = all_archives(spark, data_dir).select("path", "content")
-    return materialize(archives.raw_observations(landed), "raw-observations")
+    return materialize(archives.raw_observations(all_archives(spark, data_dir)), "raw-observations")
 
 
 def extract_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import io
 import lzma
 import zlib
+from collections import Counter
 from collections.abc import Generator, Iterator
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile, ZipInfo
@@ -21,6 +22,7 @@ EMPTY = "empty"
 UNREADABLE = (BAD_ZIP, NO_DOCUMENT, BAD_XML)
 
 CHUNK_BYTES = 1 << 20
+LARGEST_PIECE_BYTES = 32 << 20
 PRICE_TAG = "prix"
 STATION_DEPTH = 2
 PRICE_DEPTH = 3
@@ -111,7 +113,7 @@ def price_rows(path: str, content: bytes) -> Iterator[tuple]:
 
 
 def station_rows(path: str, content: bytes) -> Iterator[tuple]:
-    """(ordinal, attributes, number of prices, [(tags, text)]) per station of a readable archive.
+    """(None, ordinal, attributes, number of prices, [(tags, text)]) per station, or one row that names the fault.
 
     The list has the station's other descendants in document order, each with the tags that lead to
     it and the text before its first child.
@@ -139,14 +141,66 @@ def station_rows(path: str, content: bytes) -> Iterator[tuple]:
         nonlocal ordinal, text
         if len(tags) == STATION_DEPTH and tag != PRICE_TAG:
             ordinal += 1
-            rows.append((ordinal, station, prices, [(name, "".join(parts)) for name, parts in details]))
+            rows.append((None, ordinal, station, prices, [(name, "".join(parts)) for name, parts in details]))
         tags.pop()
         text = None
 
     parser = _new_parser()
     parser.buffer_text = True
     parser.StartElementHandler, parser.CharacterDataHandler, parser.EndElementHandler = enter, read, leave
-    return _parse(path, content, parser, rows)
+    if fault := (yield from _parse(path, content, parser, rows)):
+        yield fault, None, None, None, None
+
+
+def _outline(opening: bytes) -> tuple[int, bytes, bytes]:
+    """From a document's first chunk: where its stations begin, their usual end tag and that of the root."""
+    parser, open_tags, stations = expat.ParserCreate(), [], []
+
+    def enter(tag: str, _: dict[str, str]) -> None:
+        open_tags.append(tag)
+        if len(open_tags) == STATION_DEPTH:
+            stations.append((parser.CurrentByteIndex, tuple(open_tags)))
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: open_tags.pop()
+    parser.Parse(opening)
+    (root, station), _ = Counter(tags for _, tags in stations).most_common(1)[0]
+    return stations[0][0], f"</{station}>".encode(), f"</{root}>".encode()
+
+
+def document_pieces(path: str, content: bytes) -> Iterator[tuple]:
+    """(number, zip) per piece of a document that is cut after a station about once per chunk.
+
+    Every piece repeats the prolog and the root, so it reads like an archive of its own. The cuts are
+    found by a byte search, which a comment can mislead; they were right if all pieces are well formed.
+    An archive that cannot be cut ends in an unreadable piece.
+    """
+    name = document_name(path)
+
+    def packed(document: bytes) -> bytes:
+        with ZipFile(buffer := io.BytesIO(), "w") as piece:
+            piece.writestr(name, document)
+        return buffer.getvalue()
+
+    def cut() -> Iterator[bytes]:
+        try:
+            archive, head, pending = ZipFile(io.BytesIO(content)), None, b""
+            for member in archive.infolist():
+                if member is not archive.getinfo(name):
+                    _last_chunk(archive, member)
+            for chunk in _chunks(archive, name):
+                if head is None:
+                    begin, station_end, root_end = _outline(chunk)
+                    head, chunk = chunk[:begin], chunk[begin:]
+                stations, end, pending = (pending + chunk).rpartition(station_end)
+                if end:
+                    yield packed(head + stations + end + root_end)
+                elif len(pending) > LARGEST_PIECE_BYTES:
+                    raise ValueError("A station is too large for one piece.")
+            yield packed((head or b"") + pending)
+        except (*ZIP_ERRORS, *XML_ERRORS):
+            yield b""
+
+    return enumerate(cut())
 
 
 def member_rows(_: str, content: bytes) -> Iterator[tuple]:

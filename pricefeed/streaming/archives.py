@@ -38,7 +38,7 @@ class ArchiveIngest(StreamJob):
         self.feed = feed
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        archives = batch.withColumn("period", self.feed.period_of(F.col("path"))).where(F.col("period").isNotNull())
+        archives = batch.withColumn("period", self.feed.period_of(F.col("path"))).dropna(subset="period")
         with (
             self.ledger.entry(Run.start(self.clock), self.clock) as run,
             staged(tally_archives(archives, self.feed)) as tally,

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import astuple
 from datetime import date, timedelta
+from zipfile import ZIP_STORED
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from pricefeed.quality import queries as audits
 from pricefeed.sources import queries as extractions
 from pricefeed.sources import unzip
-from pricefeed.sources.archives import raw_observations, scan_archives, unpack_members
+from pricefeed.sources.archives import raw_observations, scan_archives, station_descriptions, unpack_members
 from pricefeed.sources.feeds import DAILY, Feed
 from pricefeed.sources.landing import Landing, daily_landing
 from tests import brute_force as plain
@@ -65,6 +66,45 @@ def test_a_document_that_breaks_at_its_very_end_gives_no_observation(spark):
     assert rows_of(scanned.select("path", "fault", "ordinal")) == [(PATH, "bad_xml", None)]
 
 
+def long_document(inside_station="", prices=True, codec="latin-1", declared="ISO-8859-1"):
+    """About three chunks of stations, under a prolog and a root that each piece needs."""
+    price = '<prix nom="&fuel;" id="{0}" maj="m" valeur="{0}" n:note="é"/>' * 2 * prices
+    station = f'<pdv id="{{0}}"><ville>{"é" * 3000}</ville>{inside_station}{price}</pdv>\n'
+    prolog = f'<?xml version="1.0" encoding="{declared}"?><!DOCTYPE r [<!ENTITY fuel "Gazole">]>'
+    stations = "".join(station.format(number) for number in range(1000))
+    return f'{prolog}<n:r xmlns:n="n"><prix/>{stations}<relais/></n:r><!-- end -->'.encode(codec)
+
+
+def test_a_long_document_is_cut_into_pieces_that_read_like_the_whole():
+    whole = archive_of(PATH, long_document())
+    pieces = [content for _, content in unzip.document_pieces(PATH, whole)]
+    assert len(pieces) > 3 and max(map(len, pieces)) < 1.1 * unzip.CHUNK_BYTES
+    rows = [row for piece in pieces for row in unzip.price_rows(PATH, piece) if row[0] != unzip.EMPTY]
+    assert [row[2:] for row in rows] == [row[2:] for row in unzip.price_rows(PATH, whole)]
+
+
+@pytest.mark.parametrize("scan", [scan_archives, station_descriptions])
+def test_reading_every_archive_in_pieces_changes_no_row(spark, awkward_dir, monkeypatch, scan):
+    """Most of these archives are damaged, or made to mislead the search for cuts, on purpose."""
+    name = unzip.document_name(PATH)
+    contents = {
+        "sound": archive_of(PATH, long_document()),
+        "comments": archive_of(PATH, long_document(f"<!-- </pdv> {' ' * 9000}-->")),
+        "nested": archive_of(PATH, long_document(f"<pdv></pdv>{' ' * 9000}")),
+        "wide": archive_of(PATH, long_document(codec="utf-16", declared="UTF-16")),
+        "priceless": archive_of(PATH, long_document(prices=False)),
+        "unclosed": archive_of(PATH, long_document()[:-20]),
+        "two_roots": archive_of(PATH, long_document().replace(b"<pdv id=\"500\"", b"</n:r><n:r xmlns:n='n'><pdv")),
+        "blank": archive_of(PATH, b""),
+        "bad_note": zipped([(name, long_document()), ("note", b"checksum")], ZIP_STORED).replace(b"checksum", b"CHECKSUM"),
+    }
+    files = [(f"{sector}/{PATH.split('/')[1]}", content) for sector, content in contents.items()]
+    archives = frame(spark, files + [(file.path, file.content) for file in both_feeds(awkward_dir)], ARCHIVES)
+    read_whole = rows_of(scan(archives))
+    monkeypatch.setattr("pricefeed.sources.archives.LARGEST_WHOLE_ARCHIVE", 0)
+    assert_same_rows(scan(archives), read_whole)
+
+
 @pytest.mark.parametrize("encoding", ["no-such-encoding", "Shift_JIS", "UTF-8"])
 def test_a_document_that_cannot_be_decoded_is_bad_xml(encoding):
     xml = f'<?xml version="1.0" encoding="{encoding}"?><r><s><prix nom="É"/></s></r>'.encode("latin-1")
