@@ -1,14 +1,18 @@
 """Finds the ready-made queries, and the plain DuckDB statements that say what some of them return."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 from importlib import import_module, resources
+from typing import Any, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 PACKAGES = ("jobs", "plans", "sources", "quality", "ledger", "market", "stations", "streaming", "models")
 
-Query = Callable[[SparkSession, str], DataFrame]
+TEXT_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
+Query = Callable[..., DataFrame]
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -22,6 +26,20 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
+def parse_parameters(query: Query, assignments: Iterable[str]) -> dict[str, Any]:
+    """Read texts such as "day=2022-05-31" as values for a query's optional parameters."""
+    readers = {
+        parameter.name: TEXT_READERS[kind]
+        for parameter in inspect.signature(query).parameters.values()
+        for kind in get_args(parameter.annotation) or [parameter.annotation]
+        if parameter.default is not parameter.empty and kind in TEXT_READERS
+    }
+    texts = {name: text for name, _, text in (assignment.partition("=") for assignment in assignments)}
+    if unknown := sorted(texts.keys() - readers.keys()):
+        raise ValueError(f"{query.__name__} does not take {unknown}; it takes {list(readers)}.")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def duckdb_statements() -> dict[str, str]:
     """By query name, the statement in its package's `sql` folder, over views named like the input tables.
 

@@ -1,37 +1,54 @@
 """The command line: `python -m pricefeed <command>`."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.catalog import ready_made_queries
+from pricefeed.catalog import parse_parameters, ready_made_queries
 from pricefeed.errors import LoadError
 from pricefeed.jobs.backfill import ResumableBackfill, run_backfill
-from pricefeed.jobs.daily import load_day, run_daily
+from pricefeed.jobs.daily import load_day, run_daily, run_reload
 from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.loading import BadInput, LoadOptions, Outcome
 from pricefeed.jobs.warehouse import DEFAULT_TABLE_NAME, Warehouse
 from pricefeed.ledger.database import Database, SqlLedger
 from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock, Ledger, TableLedger, fixed_clock
+from pricefeed.ledger.states import STUCK_AFTER
 from pricefeed.plans.worklists import CATCHUP_WINDOW_DAYS, served_days, year_range
+from pricefeed.schemas import PRICE_UPDATES, RUN_EVENTS
 from pricefeed.session import build_session
-from pricefeed.sources import fetch
+from pricefeed.sources import fetch, flatten
 from pricefeed.sources.feeds import DAILY, YEARLY, Feed, day_period, year_period
+from pricefeed.sources.inputs import file_stream
 from pricefeed.sources.landing import Landing
 from pricefeed.streaming.archives import ArchiveIngest
+from pricefeed.streaming.jumps import PriceJumpAlerts
+from pricefeed.streaming.means import LiveDailyMeans
+from pricefeed.streaming.runs import RunMonitor
+from pricefeed.streaming.sessions import UpdateSessions
+from pricefeed.streaming.updates import DistinctUpdates
 
 log = logging.getLogger("pricefeed")
 
+# The jobs of the `stream` command, and the schema of the files that each reads.
+STREAMS = {
+    "means": (LiveDailyMeans, PRICE_UPDATES),
+    "updates": (DistinctUpdates, PRICE_UPDATES),
+    "jumps": (PriceJumpAlerts, PRICE_UPDATES),
+    "sessions": (UpdateSessions, PRICE_UPDATES),
+    "runs": (RunMonitor, RUN_EVENTS),
+}
 
-def _clock(args: argparse.Namespace) -> Clock:
+
+def _clock(args: Namespace) -> Clock:
     return fixed_clock(args.now) if args.now else datetime.now
 
 
-def _landing(spark: SparkSession, args: argparse.Namespace, feed: Feed) -> Landing:
+def _landing(spark: SparkSession, args: Namespace, feed: Feed) -> Landing:
     return Landing(spark, args.landing, Feed(feed.name, args.prefix or feed.prefix, feed.is_daily))
 
 
@@ -40,11 +57,11 @@ def _sql_ledger(spark: SparkSession) -> Ledger | None:
     return SqlLedger(spark, database) if database else None
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark), args.format)
 
 
-def _options(args: argparse.Namespace) -> LoadOptions:
+def _options(args: Namespace) -> LoadOptions:
     return LoadOptions(
         Overlap(args.on_overlap), BadInput(args.on_bad_input), source_id=args.source_id, triggered_at=args.triggered_at
     )
@@ -54,13 +71,18 @@ def _report(outcome: Outcome) -> None:
     log.info("Run %s wrote %d rows.", outcome.run.run_id, outcome.run.rows_written)
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load the days that the fact table lacks, up to yesterday."""
     landing, warehouse = _landing(spark, args, DAILY), _warehouse(spark, args)
     _report(run_daily(landing, warehouse, _clock(args), _options(args), args.window_days))
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace the days to which a sector has delivered since they were loaded."""
+    _report(run_reload(_landing(spark, args, DAILY), _warehouse(spark, args), _clock(args), _options(args)))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of years from the yearly archives."""
     job = _landing(spark, args, YEARLY), _warehouse(spark, args), *args.years
     if args.progress:
@@ -69,12 +91,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         _report(run_backfill(*job, _clock(args), _options(args)))
 
 
-def _day(spark: SparkSession, args: argparse.Namespace) -> None:
+def _day(spark: SparkSession, args: Namespace) -> None:
     """Show the means of one day, by default yesterday, without publishing them."""
     load_day(_landing(spark, args, DAILY), args.day, _clock(args)).orderBy("nom").show(100, truncate=False)
 
 
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Download the recent daily archives, or those of some years, that have not landed yet."""
     if args.years:
         feed, periods = YEARLY, [year_period(year) for year in year_range(*args.years)]
@@ -88,81 +110,134 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
         raise LoadError(f"{failure.path} could not be fetched. {failure.error}")
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _flatten(spark: SparkSession, args: Namespace) -> None:
+    """Write the daily archives as the tables of price updates and station snapshots that queries read."""
+    flatten.write_tables(_landing(spark, args, DAILY), args.data)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
     """Fold daily archives into a table of means as they land."""
     landing = _landing(spark, args, DAILY)
     job = ArchiveIngest(spark, args.folder, _sql_ledger(spark), _clock(args), landing.feed)
-    for query in job.start(landing.arrivals(args.max_files), args.every):
-        query.awaitTermination()
+    job.run(landing.arrivals(args.max_files), args.every)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the Parquet files of price updates or run events that appear in a folder."""
+    job_type, schema = STREAMS[args.job]
+    source = file_stream(spark, args.max_files).schema(schema).parquet(args.source)
+    job_type(spark, args.folder).run(source, args.every)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Drop the rows of the fact table that later runs have superseded, and gather the ledger's small files."""
-    warehouse = Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark))
+    warehouse = _warehouse(spark, args)
     log.info("%d rows are left.", warehouse.facts.compact())
     if isinstance(warehouse.ledger, TableLedger):
         warehouse.ledger.compact()
 
 
-def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sweep(spark: SparkSession, args: Namespace) -> None:
+    """Close as failed the ledger entries that dead runs have left open."""
+    _warehouse(spark, args).ledger.close_abandoned(datetime.now(), timedelta(hours=args.after_hours))
+
+
+def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the latest means and the latest runs."""
     warehouse = _warehouse(spark, args)
     warehouse.facts.read().orderBy(F.desc("date"), "fuel_type").show(args.rows)
     warehouse.ledger.runs().orderBy(F.desc("start_date_time")).show(args.rows, truncate=60)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    query = ready_made_queries()[args.name]
+    result = query(spark, args.data, **parse_parameters(query, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    landing, folder, loading, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    landing.add_argument("--landing", required=True, help="folder of <sector>/<archive>.zip, or a .parquet table")
-    landing.add_argument("--prefix", help="what the archives' names have before the period, if not the usual")
-    landing.add_argument("--now", type=datetime.fromisoformat, help="run as of this local time")
-    folder.add_argument("--warehouse", required=True, help="folder of the fact table, ledger and quarantine")
-    folder.add_argument("--table", default=DEFAULT_TABLE_NAME, help="the fact table's name in the catalog")
-    warehouse = argparse.ArgumentParser(add_help=False, parents=[folder])
-    warehouse.add_argument("--format", help="append to an ordinary catalog table of this format, such as delta")
-    loading.add_argument("--on-overlap", choices=[mode.value for mode in Overlap], default="append")
-    loading.add_argument("--on-bad-input", choices=[mode.value for mode in BadInput], default="fail")
-    loading.add_argument("--source-id", type=int, default=PUMP_PRICE_SOURCE)
-    loading.add_argument("--triggered-at", type=datetime.fromisoformat, help="when the scheduler fired")
-    showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
-
-    parser = argparse.ArgumentParser(prog="pricefeed", description="Load and analyse feeds of pump prices.")
+def _landing_options(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="folder of <sector>/<archive>.zip, or a .parquet table")
+    command.add_argument("--prefix", help="what the archives' names have before the period, if not the usual")
+    command.add_argument("--now", type=datetime.fromisoformat, help="run as of this local time")
+
+
+def _warehouse_options(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of the fact table, ledger and quarantine")
+    command.add_argument("--table", default=DEFAULT_TABLE_NAME, help="the fact table's name in the catalog")
+
+
+def _format_option(command: ArgumentParser) -> None:
+    command.add_argument("--format", help="use an ordinary catalog table of this format, such as delta")
+
+
+def _run_options(command: ArgumentParser) -> None:
+    command.add_argument("--on-bad-input", choices=[mode.value for mode in BadInput], default=BadInput.FAIL.value)
+    command.add_argument("--source-id", type=int, default=PUMP_PRICE_SOURCE)
+    command.add_argument("--triggered-at", type=datetime.fromisoformat, help="when the scheduler fired")
+
+
+def _overlap_option(command: ArgumentParser) -> None:
+    command.add_argument("--on-overlap", choices=[mode.value for mode in Overlap])
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("--folder", required=True, help="where the stream keeps its tables and progress")
+    command.add_argument("--every", help='such as "5 minutes"; by default, stop once all landed files are in')
+    command.add_argument("--max-files", type=int, help="most files per batch")
+
+
+def _rows_option(command: ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="pricefeed", description="Load and analyse feeds of pump prices.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), parents=shared, help=run.__doc__)
-        command.set_defaults(run=run)
+    def add(run: Callable, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, format=None, on_overlap=Overlap.APPEND.value)
+        for add_options in options:
+            add_options(command)
         return command
 
+    load = _landing_options, _warehouse_options, _run_options
     years = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
-    add(_daily, landing, warehouse, loading).add_argument("--window-days", type=int, default=CATCHUP_WINDOW_DAYS)
-    backfill = add(_backfill, landing, warehouse, loading)
-    backfill.add_argument("--years", required=True, **years)
-    backfill.add_argument("--progress", help="save finished years in this folder, and resume from it")
-    add(_day, landing).add_argument("--day", type=date.fromisoformat)
-    download = add(_fetch, landing)
+
+    download = add(_fetch, _landing_options)
     download.add_argument("--url", required=True, help="template that may use {sector}, {period} and {path}")
     download.add_argument("--sectors", nargs="+", default=["all"])
     download.add_argument("--years", **years)
     download.add_argument("--tasks", type=int, default=fetch.Remote.tasks, help="how many tasks download at once")
-    watch = add(_watch, landing)
-    watch.add_argument("--folder", required=True, help="where the stream keeps its tables and progress")
-    watch.add_argument("--every", help='such as "5 minutes"; by default, stop once all landed files are in')
-    watch.add_argument("--max-files", type=int, help="most archives per batch")
-    add(_compact, folder)
-    add(_status, warehouse, showing)
-    query = add(_query, showing)
+
+    backfill = add(_backfill, *load, _format_option, _overlap_option)
+    backfill.add_argument("--years", required=True, **years)
+    backfill.add_argument("--progress", help="save finished years in this folder, and resume from it")
+
+    daily = add(_daily, *load, _format_option, _overlap_option)
+    daily.add_argument("--window-days", type=int, default=CATCHUP_WINDOW_DAYS)
+
+    add(_reload, *load)
+    add(_day, _landing_options).add_argument("--day", type=date.fromisoformat)
+    add(_flatten, _landing_options).add_argument("--data", required=True, help="folder for the new tables")
+    add(_watch, _landing_options, _stream_options)
+
+    stream = add(_stream, _stream_options)
+    stream.add_argument("job", choices=list(STREAMS))
+    stream.add_argument("--source", required=True, help="folder in which the files appear")
+
+    add(_compact, _warehouse_options)
+    add(_sweep, _warehouse_options).add_argument("--after-hours", type=float, default=STUCK_AFTER / timedelta(hours=1))
+    add(_status, _warehouse_options, _format_option, _rows_option)
+
+    query = add(_query, _rows_option)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as day=2022-05-31")
     query.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     return parser
 

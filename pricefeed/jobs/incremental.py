@@ -7,7 +7,7 @@ from pricefeed.operators.means import DAY_KEY, TOTALS_SCHEMA, price_totals, tota
 from pricefeed.operators.observations import QUOTE_SCHEMA, last_quotes, priced
 from pricefeed.sources import files
 from pricefeed.sources.tables import Step, Table
-from pricefeed.workspace import shared_folder, staged
+from pricefeed.workspace import materialize, scratch_folder, scratch_scope
 
 
 class RestatedMeans:
@@ -23,23 +23,24 @@ class RestatedMeans:
 
     def merge(self, observations: DataFrame, load_number: int) -> None:
         """Fold in one load. Numbers must rise; a load whose number has been seen is ignored."""
-        with staged(price_totals(priced(observations))) as late:
-
-            def restate(stored: DataFrame) -> DataFrame:
-                touched = stored.join(late, list(DAY_KEY), "left_semi").drop("added")
-                restated = (
-                    touched.unionByName(late.withColumn("added", F.col("prices")), allowMissingColumns=True)
-                    .groupBy(*DAY_KEY)
-                    .agg(
-                        *totals_of_totals(),
-                        F.max("average_price").alias("previous_price"),
-                        F.sum("added").alias("added"),
-                        F.lit(load_number).alias("load_number"),
-                    )
-                )
-                return stored.join(late, list(DAY_KEY), "left_anti").unionByName(with_average(restated))
-
-            self.table.merge(late, restate, Step("load", load_number))
+        with scratch_scope(self.table.spark):
+            late = materialize(price_totals(priced(observations)))
+            self.table.merge(late, lambda stored: self._restate(stored, late, load_number), Step("load", load_number))
+
+    @staticmethod
+    def _restate(stored: DataFrame, late: DataFrame, load_number: int) -> DataFrame:
+        touched = stored.join(late, list(DAY_KEY), "left_semi").drop("added")
+        restated = (
+            touched.unionByName(late.withColumn("added", F.col("prices")), allowMissingColumns=True)
+            .groupBy(*DAY_KEY)
+            .agg(
+                *totals_of_totals(),
+                F.max("average_price").alias("previous_price"),
+                F.sum("added").alias("added"),
+                F.lit(load_number).alias("load_number"),
+            )
+        )
+        return stored.join(late, list(DAY_KEY), "left_anti").unionByName(with_average(restated))
 
     def latest_restatement(self) -> DataFrame:
         """Every mean before (`first_price`) and after the latest load, and what that load did to it."""
@@ -78,7 +79,8 @@ class CurrentPrices:
         spark = self.table.spark
         quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
         batches = last_quotes(observations.withColumn("quarter", quarter), per=["quarter"])
-        with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        with scratch_scope(spark):
+            folder = scratch_folder(spark, "quarters")
             batches.write.partitionBy("quarter").parquet(f"{folder}/batches")
             for name in files.names_in(spark, f"{folder}/batches"):
                 if name.startswith("quarter="):

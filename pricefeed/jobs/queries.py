@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricefeed.errors import LoadError
 from pricefeed.functions.times import local_time
 from pricefeed.jobs.backfill import ResumableBackfill, run_backfill, run_rebuild
-from pricefeed.jobs.daily import catch_up, load_day, run_daily
+from pricefeed.jobs.daily import catch_up, load_day, run_daily, run_reload
 from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.incremental import CurrentPrices, RestatedMeans
 from pricefeed.jobs.loading import BadInput, LoadOptions, run_load
@@ -112,6 +112,13 @@ def daily_catchup_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def late_archive_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after reloading just the days to which a sector has delivered since their last run."""
+    warehouse = _copied_warehouse(spark, data_dir, "reloaded")
+    run_reload(daily_landing(spark, data_dir), warehouse, BACKFILL_CLOCK, LoadOptions(on_bad_input=BadInput.QUARANTINE))
+    return warehouse.facts.read()
+
+
 def backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after 2018 through 2020 are merged in by fuel and date, with bad input set aside."""
     warehouse = _copied_warehouse(spark, data_dir, "upserted")
@@ -196,12 +203,12 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read().join(versions, keys).select(*facts.schema.names, "versions")
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_observations(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the accepted observations as a typed table with all prices in euros."""
     typed = read_observations(spark, data_dir).select(
         "station_id", "fuel_type", "updated_at", "date", F.col("price").cast("double")
     )
-    return materialize(typed, "clean-observations")
+    return materialize(typed, "clean-observations", table_path)
 
 
 def daily_mean_same_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricefeed.ledger import reports
 from pricefeed.ledger.database import Database, SqlLedger
+from pricefeed.ledger.runs import TableLedger
 from pricefeed.ledger.states import all_runs
 from pricefeed.sources.inputs import read_input
-from pricefeed.workspace import materialize
+from pricefeed.workspace import materialize, scratch_folder
 
 
-def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_current_state(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the current state of every run of both ledgers as one table."""
     runs = all_runs(read_input(spark, data_dir, "run_events"), read_input(spark, data_dir, "backfill_runs"))
-    return materialize(runs, "run-states")
+    return materialize(runs, "run-states", table_path)
 
 
 def ledger_sql_sync(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -54,6 +55,15 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = datetim
     return reports.source_freshness(read_input(spark, data_dir, "run_events"), now)
 
 
+def abandoned_run_sweep(spark: SparkSession, data_dir: str, now: datetime = datetime(2022, 7, 1)) -> DataFrame:
+    """Close the runs that have been open for over a day in a copy of the ledger, and return the new events."""
+    ledger = TableLedger(spark, scratch_folder(spark, "swept-ledger"))
+    ledger.record(read_input(spark, data_dir, "run_events"))
+    before = ledger.events.version()
+    ledger.close_abandoned(now)
+    return ledger.events.written_since(before)
+
+
 def fact_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose rows are missing from the fact table, doubled, or there although the run failed."""
     tables = (read_input(spark, data_dir, name) for name in ("daily_prices", "run_events", "backfill_runs"))

@@ -5,19 +5,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import EPOCH, local_time
-from pricefeed.ledger.states import FAILED, OPEN, SUCCEEDED, current_states
+from pricefeed.ledger.states import FAILED, OPEN, STUCK_AFTER, SUCCEEDED, current_states, is_stuck
 from pricefeed.schemas import RUN_EVENTS
 from pricefeed.sources.tables import Table
 
 # The number under which the pump-price feed is known in the ledger and the fact table.
 PUMP_PRICE_SOURCE = 4
 
+ABANDONED = "abandoned"
+ABANDONED_MESSAGE = "The run never closed its entry. It may have published its rows."
+
 Clock = Callable[[], datetime]
 
 
@@ -68,6 +71,18 @@ class Ledger(ABC):
     def close(self, run: Run, ended_at: datetime, error: Exception | None = None) -> None:
         self.record(self._event(run, 2, SUCCEEDED if error is None else FAILED, ended_at, error))
 
+    def close_abandoned(self, now: datetime, stuck_after: timedelta = STUCK_AFTER) -> None:
+        """Close as failed the entries that dead processes left open. No live run may be `stuck_after` old."""
+        closing = {
+            "seq": F.col("seq") + 1,
+            "end_date_time": local_time(now),
+            "status": F.lit(FAILED),
+            "nb_rows": F.lit(0).cast("bigint"),
+            "error_message": F.lit(ABANDONED_MESSAGE),
+            "error_type": F.lit(ABANDONED),
+        }
+        self.record(self.runs().where(is_stuck(now, stuck_after)).withColumns(closing))
+
     @contextmanager
     def entry(self, run: Run, clock: Clock) -> Iterator[Run]:
         """Keep an entry open during a block. An error is recorded and then passed on.

@@ -1,15 +1,25 @@
 """The state of each run, from events that may repeat and arrive in any order."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.functions.times import local_time
+
 OPEN = "WIP"
 SUCCEEDED = "OK"
 FAILED = "FAILED"
 CLOSED = [SUCCEEDED, FAILED]
 
+STUCK_AFTER = timedelta(hours=24)
+
+
+def is_stuck(now: datetime, stuck_after: timedelta = STUCK_AFTER) -> Column:
+    """Whether a run has been open for longer than any run takes."""
+    return (F.col("status") == OPEN) & (F.col("start_date_time") < local_time(now - stuck_after))
+
 
 def current_states(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per `run_id` with the `columns`, by default all, of its event with the highest `seq`."""

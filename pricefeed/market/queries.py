@@ -83,10 +83,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.monthly_quantiles(read_observations(spark, data_dir))
 
 
-def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_stations(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store a small summary per fuel and day, and estimate from them the stations of 1 and of 30 days."""
-    stored = materialize(sketches.daily_station_sketches(read_observations(spark, data_dir)), "station-sketches")
-    return sketches.reporting_stations(stored)
+    daily = sketches.daily_station_sketches(read_observations(spark, data_dir))
+    return sketches.reporting_stations(materialize(daily, "station-sketches", table_path))
 
 
 def approx_busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

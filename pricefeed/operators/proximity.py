@@ -63,7 +63,7 @@ def neighbourhoods(points: DataFrame, radius_km: float, few_sites: int = FEW_SIT
 
 
 def with_cells(points: DataFrame, radius_km: float) -> DataFrame:
-    """Repeat each row for every occupied `cell` of the grid that its circle can reach, eight at most.
+    """Repeat each row for every `cell` of the grid in which it may have a neighbour, eight at most.
 
     `is_home` marks the cell that holds the `site`. Joined on `cell`, the home rows and all rows bring
     any two sites within the radius together exactly once. This suits joins that further keys narrow.
@@ -73,7 +73,9 @@ def with_cells(points: DataFrame, radius_km: float) -> DataFrame:
     return (
         _cubes_in_reach(points, radius, 2 * radius)
         .select(*points.columns, cell.alias("cell"), (cell == home).alias("is_home"))
-        .join(points.select(home.alias("cell")).distinct(), "cell", "left_semi")
+        .join(_bounding_boxes(points.withColumn("cell", home), ["cell"]), "cell")
+        .where(_box_is_touched(radius))
+        .select(*points.columns, "cell", "is_home")
     )
 
 
@@ -105,21 +107,33 @@ def _split(members: DataFrame, width: float, level: int, few_sites: int) -> Data
     )
 
 
-def _parts_in_reach(undecided: DataFrame, members: DataFrame, radius: float) -> DataFrame:
-    """Hold each site against the bounding boxes of the parts of its undecided blocks."""
-    boxes = members.groupBy("parent", "block").agg(
+def _bounding_boxes(points: DataFrame, keys: list[str]) -> DataFrame:
+    return points.groupBy(*keys).agg(
         *(F.min(F.col("site")[axis]).alias(f"low_{axis}") for axis in AXES),
         *(F.max(F.col("site")[axis]).alias(f"high_{axis}") for axis in AXES),
     )
-    nearest = farthest = F.lit(0.0)
-    for axis in AXES:
-        before = F.col(f"low_{axis}") - F.col("site")[axis]
-        beyond = F.col("site")[axis] - F.col(f"high_{axis}")
-        gap, span = F.greatest(before, beyond, F.lit(0.0)), F.least(before, beyond)
-        nearest, farthest = nearest + gap * gap, farthest + span * span
+
+
+def _gaps_to_box() -> list[tuple[Column, Column]]:
+    """Along each axis, how far the site lies before its row's box and how far beyond it."""
+    return [(F.col(f"low_{axis}") - F.col("site")[axis], F.col("site")[axis] - F.col(f"high_{axis}")) for axis in AXES]
+
+
+def _box_is_touched(radius: float) -> Column:
+    nearest = (F.greatest(*gaps, F.lit(0.0)) for gaps in _gaps_to_box())
+    return sum(gap * gap for gap in nearest) <= radius**2
+
+
+def _box_is_covered(radius: float) -> Column:
+    farthest = (F.least(*gaps) for gaps in _gaps_to_box())
+    return sum(gap * gap for gap in farthest) <= radius**2
+
+
+def _parts_in_reach(undecided: DataFrame, members: DataFrame, radius: float) -> DataFrame:
+    """Hold each site against the bounding boxes of the parts of its undecided blocks."""
     return (
         undecided.withColumnRenamed("block", "parent")
-        .join(boxes, "parent")
-        .where(nearest <= radius**2)
-        .select("site", "block", (farthest <= radius**2).alias("inside"))
+        .join(_bounding_boxes(members, ["parent", "block"]), "parent")
+        .where(_box_is_touched(radius))
+        .select("site", "block", _box_is_covered(radius).alias("inside"))
     )

@@ -1,46 +1,52 @@
 """Row-to-row logic along each key's timeline, without ever sorting a long timeline in one task.
 
 A window per station would send all rows of a station that floods the feed to one task. These
-operators cut every timeline into one-hour slices and work in two steps: first within each slice,
-then across the slices, where a key's task sees at most two rows per hour of its history.
+operators sort the rows across the cluster, cut them into slices of a fixed number of rows, and work
+in two steps: within each slice, and across the slices, where a key's task sees two rows per slice at most.
 
 A caller who has measured that all timelines are `short` gets a single plain window instead.
+Keys must not be null, and the ordering columns must tell a key's rows apart.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.times import time_slot
+from pricefeed.operators.sizing import GROUP_LIMIT
+from pricefeed.workspace import materialize
 
-SLICE_LENGTH = timedelta(hours=1)
+ROWS_PER_SLICE = GROUP_LIMIT
 
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("slice", time_slot(F.col(time), SLICE_LENGTH))
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `slice` number that rises along `order`. The rows are stored so that all readers agree on it."""
+    number = F.call_function("div", F.monotonically_increasing_id(), F.lit(ROWS_PER_SLICE))
+    return materialize(rows.orderBy(*order).withColumn("slice", number), "slices")
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str], short: bool = False
 ) -> DataFrame:
-    """Add `previous`: the `time` and `carried` columns of the key's row before, null for its first.
-
-    Times must be distinct within a key.
-    """
+    """Add `previous`: the `time` and `carried` columns of the key's row before, null for its first."""
     row = F.struct(time, *carried)
+
+    def row_before(partition: Sequence[str]) -> Column:
+        return F.lag(row).over(Window.partitionBy(*partition).orderBy(time))
+
     if short:
-        return rows.withColumn("previous", F.lag(row).over(Window.partitionBy(*keys).orderBy(time)))
+        return rows.withColumn("previous", row_before(keys))
 
-    within_slice = Window.partitionBy("slice", *keys).orderBy(time)
-    is_inner = F.lag(time).over(within_slice).isNotNull() & F.lead(time).over(within_slice).isNotNull()
-    # Inner rows stay in their slice. The ends of all slices meet in the null slice.
+    sliced, slice_key = _sliced(rows, [*keys, time]), ["slice", *keys]
+    handovers = (
+        sliced.groupBy(*slice_key)
+        .agg(*(F.max_by(name, time).alias(name) for name in [time, *carried]))
+        .select(*slice_key, row_before(keys).alias("handover"))
+    )
     return (
-        _sliced(rows, time)
-        .withColumns({"previous": F.lag(row).over(within_slice), "slice": F.when(is_inner, F.col("slice"))})
-        .withColumn("previous", F.coalesce("previous", F.lag(row).over(within_slice)))
-        .drop("slice")
+        sliced.withColumn("previous", row_before(slice_key))
+        .join(handovers, slice_key)
+        .select(*rows.columns, F.coalesce("previous", "handover").alias("previous"))
     )
 
 
@@ -49,19 +55,16 @@ def stretches(
 ) -> DataFrame:
     """Collapse each key's consecutive rows with equal `value` into one row.
 
-    `order` starts with a time and must tell a key's rows apart. The result has the keys, the value,
-    the `length` in rows and three structs of the `order` columns: the stretch's `first` and `last`
-    row, and the `next` row after it, which is null at the end of the timeline.
+    The result has the keys, the value, the `length` in rows and three structs of the `order` columns:
+    the stretch's `first` and `last` row, and the `next` row after it, which is null at the end.
     """
-    row = F.struct(*order)
-    pieces = rows.select(*keys, value, *order).withColumns(
-        {"first": row, "next": F.when(F.lit(False), row), "length": F.lit(1)}
-    )
+    row, rows = F.struct(*order), rows.select(*keys, value, *order)
+    as_piece = {"first": row, "next": F.when(F.lit(False), row), "length": F.lit(1)}
     if short:
-        pieces = _join_up(pieces, keys, order, value)
+        pieces = _join_up(rows.withColumns(as_piece), keys, order, value)
     else:
         slice_key = ["slice", *keys]
-        pieces = _join_up(_sliced(pieces, order[0]), slice_key, order, value)
+        pieces = _join_up(_sliced(rows, [*keys, *order]).withColumns(as_piece), slice_key, order, value)
         # Only a slice's first and last stretch can go on in another slice; they meet in the null slice.
         is_inner = (F.col("number") > 1) & F.col("next").isNotNull()
         pieces = _join_up(pieces.withColumn("slice", F.when(is_inner, F.col("slice"))), slice_key, order, value)
@@ -82,7 +85,8 @@ def _join_up(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], value
         "following_value": F.lead(value).over(in_order),
         "position": F.sum("length").over(so_far),
     }
-    goes_on = F.col("next").isNull() & F.col("following").isNotNull() & F.col(value).eqNullSafe(F.col("following_value"))
+    keeps_value = F.col(value).eqNullSafe(F.col("following_value"))
+    goes_on = F.col("next").isNull() & F.col("following").isNotNull() & keeps_value
     since_last_end = {
         "first": F.coalesce(F.lag("following").over(in_order), "opening"),
         "next": F.coalesce("next", "following"),
@@ -93,10 +97,7 @@ def _join_up(pieces: DataFrame, keys: Sequence[str], order: Sequence[str], value
 
 
 def not_overtaken(rows: DataFrame, keys: Sequence[str], time: str, arrival: str, short: bool = False) -> DataFrame:
-    """Keep the rows that arrived no later than every row of their key with a later `time`.
-
-    Keys must not be null, and times must be distinct within a key. Long timelines are read twice.
-    """
+    """Keep the rows that arrived no later than every row of their key with a later `time`."""
 
     def earliest_from_here_on(partition: Sequence[str]) -> Column:
         later_rows = Window.partitionBy(*partition).orderBy(F.desc(time))
@@ -105,7 +106,7 @@ def not_overtaken(rows: DataFrame, keys: Sequence[str], time: str, arrival: str,
     if short:
         timed = rows.withColumn("deadline", earliest_from_here_on(keys))
     else:
-        sliced, slice_key = _sliced(rows, time), ["slice", *keys]
+        sliced, slice_key = _sliced(rows, [*keys, time]), ["slice", *keys]
         later_slices = Window.partitionBy(*keys).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
         deadlines = (
             sliced.groupBy(*slice_key)

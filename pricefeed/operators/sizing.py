@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.workspace import materialize_with
+
 # Row counts up to which narrow rows may be copied to every executor, or handled by one task.
 BROADCAST_LIMIT = 500_000
 GROUP_LIMIT = 100_000
@@ -42,5 +44,6 @@ def by_group_size(
     if len(listed) <= most_listed:
         small, large = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
     else:
+        crowded = broadcast_if_small(*materialize_with(crowded, F.count("*"), "crowded-keys"))
         small, large = (rows.join(crowded, key, how) for how in ("left_anti", "left_semi"))
     return work(small, True).unionByName(work(large, False))

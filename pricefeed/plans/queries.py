@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricefeed.errors import EmptyFactTableError
 from pricefeed.plans import worklists
+from pricefeed.sources import files
 from pricefeed.sources.feeds import day_period, year_period
-from pricefeed.sources.inputs import read_input
+from pricefeed.sources.inputs import input_path, read_input
 from pricefeed.sources.landing import daily_landing, yearly_landing
 
 
@@ -17,6 +19,8 @@ def catchup_dates(
     last_run_day: date = date(2022, 2, 5),
 ) -> DataFrame:
     """The days and file names that the daily job would fetch, for each day on which it might restart."""
+    if not files.exists(spark, input_path(data_dir, "daily_prices")):
+        raise EmptyFactTableError(worklists.NOTHING_LOADED)
     return worklists.catchup_calendar(read_input(spark, data_dir, "daily_prices"), first_run_day, last_run_day)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.errors import EmptyFactTableError
 from pricefeed.functions.times import days_from
-from pricefeed.sources.feeds import DAILY, period_of_day, sector_of
+from pricefeed.sources.feeds import DAILY, day_of_period, period_of_day, sector_of
 from pricefeed.sources.landing import Landing
 
 # How many past days the source still serves as daily archives.
@@ -55,6 +55,14 @@ def plan_catchup(facts: DataFrame, today: date, window_days: int = CATCHUP_WINDO
     return CatchupPlan(days)
 
 
+def outdated_days(facts: DataFrame, deliveries: DataFrame) -> list[date]:
+    """The loaded days for which a daily archive has landed since the start of their latest run."""
+    loaded = facts.groupBy("date").agg(F.max("execution_date_time").alias("loaded_at"))
+    landed = deliveries.groupBy(day_of_period(F.col("period")).alias("date")).agg(F.max("landed_at").alias("landed_at"))
+    outdated = landed.join(loaded, "date").where(F.col("landed_at") > F.col("loaded_at"))
+    return sorted(outdated.agg(F.collect_set("date")).first()[0])
+
+
 def catchup_calendar(
     facts: DataFrame, first_run_day: date, last_run_day: date, window_days: int = CATCHUP_WINDOW_DAYS
 ) -> DataFrame:

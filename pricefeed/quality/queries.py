@@ -10,9 +10,9 @@ from pricefeed.sources.landing import all_archives, all_landed_files, daily_land
 from pricefeed.workspace import materialize
 
 
-def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_validation(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store a report of what, if anything, is wrong with each landed file."""
-    return materialize(archives.validate_files(all_landed_files(spark, data_dir)), "validation-report")
+    return materialize(archives.validate_files(all_landed_files(spark, data_dir)), "validation-report", table_path)
 
 
 def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +46,17 @@ def archive_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.volume_drops(daily_landing(spark, data_dir).deliveries())
 
 
-def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_observations(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store every raw observation that a load would drop or fail on, with the reason."""
     raw = read_input(spark, data_dir, "price_updates").drop("received_at")
-    return materialize(rejected(raw), "rejected-observations")
+    return materialize(rejected(raw), "rejected-observations", table_path)
 
 
 def repaired_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected observations that have one clear reading, typed, with the attributes that were mended."""
     mended = repairs.repaired(read_input(spark, data_dir, "price_updates"))
-    return mended.select("station_id", "fuel_type", "updated_at", F.col("price").cast("double"), "file_date", "repaired")
+    price = F.col("price").cast("double")
+    return mended.select("station_id", "fuel_type", "updated_at", price, "file_date", "repaired")
 
 
 def feed_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def price_attributes(archives: DataFrame, carried: Sequence[str] = ()) -> DataFr
     return _readable(_read_documents(archives, carried, unzip.price_rows, row_schema))
 
 
-def station_descriptions(archives: DataFrame) -> DataFrame:
+def station_descriptions(archives: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per station element of the readable archives, with its address and services."""
 
     def texts(tags: str) -> Column:
@@ -161,8 +161,9 @@ def station_descriptions(archives: DataFrame) -> DataFrame:
         return F.nullif(F.get(texts(tag), 0), F.lit("")).alias(tag)
 
     attributes = F.col("attributes")
-    return _readable(_read_documents(archives, (), unzip.station_rows, STATION_ELEMENT)).select(
+    return _readable(_read_documents(archives, carried, unzip.station_rows, STATION_ELEMENT)).select(
         "path",
+        *carried,
         "ordinal",
         attributes["id"].alias("station"),
         parse_degrees(attributes["latitude"]).alias("latitude"),

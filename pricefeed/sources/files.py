@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +38,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def listed_urls(scan: DataFrame) -> DataFrame:
+    """The `url` of every file that Spark has listed for a scan, without fetching the list into Python."""
+    spark = scan.sparkSession
+    urls = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(urls, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(texts.toDF(), spark).toDF("url")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -62,7 +70,7 @@ def write_new_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(bytearray(json.dumps(content, indent=1).encode()))
 
 
-def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+def new_folder(spark: SparkSession, parent: str, label: str) -> str:
     folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     make_folder(spark, folder)
     return folder
@@ -70,7 +78,7 @@ def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 def transient_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new name inside `parent`, to be removed when the application ends."""
-    folder = _new_folder(spark, parent, label)
+    folder = new_folder(spark, parent, label)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
     return folder
@@ -79,7 +87,7 @@ def transient_folder(spark: SparkSession, parent: str, label: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name inside `parent`, to be removed when the block ends."""
-    folder = _new_folder(spark, parent, "staged")
+    folder = new_folder(spark, parent, "scope")
     try:
         yield folder
     finally:

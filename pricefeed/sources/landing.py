@@ -6,7 +6,6 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -76,9 +75,9 @@ class Landing:
 
         # Spark lists files of zero bytes but makes no rows of them, which would hide a broken delivery.
         landed = self._load(reader.option("pathGlobFilter", name_pattern))
-        root = urlsplit(files.url_of(self.spark, self.location)).path
-        paths = [unquote(urlsplit(url).path).removeprefix(unquote(root) + "/") for url in landed.inputFiles()]
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        root = unquote(urlsplit(files.url_of(self.spark, self.location)).path)
+        full_path = F.url_decode(F.replace(F.parse_url("url", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+        listed = files.listed_urls(landed).select(F.substr(full_path, F.lit(len(root) + 2)).alias("path"))
         hollow = listed.join(landed, "path", "left_anti").withColumns({"size": F.lit(0), "content": F.lit(b"")})
         return landed.unionByName(hollow, allowMissingColumns=True)
 

@@ -2,22 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricefeed.sources import archives
-from pricefeed.sources.landing import all_archives, yearly_landing
+from pricefeed.sources import archives, flatten
+from pricefeed.sources.landing import all_archives, daily_landing, yearly_landing
 from pricefeed.workspace import materialize
 
 
-def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_members(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the unpacked files of every intact archive, and list them with sizes and checksums."""
     chunks = archives.unpack_members(all_archives(spark, data_dir), ["feed"])
-    return archives.list_members(materialize(chunks, "archive-members"))
+    return archives.list_members(materialize(chunks, "archive-members", table_path))
 
 
-def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_observations(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the raw observations of both feeds as one table, each traceable to its place in a file."""
-    return materialize(archives.raw_observations(all_archives(spark, data_dir)), "raw-observations")
+    return materialize(archives.raw_observations(all_archives(spark, data_dir)), "raw-observations", table_path)
 
 
 def extract_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that the yearly archives describe, with their services."""
     return archives.station_descriptions(yearly_landing(spark, data_dir).archives())
+
+
+def flatten_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily archives as rows of `price_updates`, so that every report can run on a feed of zips."""
+    return flatten.price_updates(daily_landing(spark, data_dir))
+
+
+def flatten_station_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of the daily archives as rows of `station_snapshots`, one per station and day."""
+    return flatten.station_snapshots(daily_landing(spark, data_dir))

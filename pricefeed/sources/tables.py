@@ -87,6 +87,12 @@ class Table:
         """The rows in the folders that changes after `earlier` have added."""
         return self._scan(sorted(set(self.version().folders).difference(earlier.folders)))
 
+    def superseded_folders(self, versions_kept: int = 1) -> list[str]:
+        """The folders that only versions before the last `versions_kept` use. Their owner may remove them."""
+        oldest_kept = self.version(max(self._latest_number() - max(versions_kept, 1) + 1, 0))
+        once_used = {name for number in range(1, oldest_kept.number) for name in self.version(number).folders}
+        return [f"{self.path}/data/{name}" for name in sorted(once_used.difference(oldest_kept.folders))]
+
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions in which `rows` belong, or None, meaning all, if the table has none."""
         if self.partition is None:

@@ -126,10 +126,13 @@ def followed_changes(raw: DataFrame, stations: DataFrame, radius_km: float = COM
     follows = (F.col("first_in_slot") < F.col("updated_at")) | (
         F.col("last_before_slot") >= F.col("updated_at") - duration(FOLLOWS_WITHIN)
     )
+    # Spark sorts fastest on the first key, so the join leads with one that tells nearly all rows apart.
+    digest = F.xxhash64("cell", *move)
     return (
         changes.join(cells, "station_id")
         .withColumnRenamed("station_id", "source")
-        .join(leads, ["cell", *move])
+        .withColumn("digest", digest)
+        .join(leads.withColumn("digest", digest), ["digest", "cell", *move])
         .where(follows & (F.col("source") != F.col("target")))
         .where(are_within(F.col("site"), F.col("target_site"), radius_km))
         .groupBy("source", "target")

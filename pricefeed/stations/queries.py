@@ -19,14 +19,14 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "price_updates")
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store the repeated station descriptions as a versioned table with validity dates."""
-    return materialize(descriptions.station_versions(_snapshots(spark, data_dir)), "station-versions")
+    return materialize(descriptions.station_versions(_snapshots(spark, data_dir)), "station-versions", table_path)
 
 
-def price_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_validity_intervals(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store each station's prices with from and to times, for looking up the price at any moment."""
-    return materialize(histories.validity_intervals(_updates(spark, data_dir)), "price-history")
+    return materialize(histories.validity_intervals(_updates(spark, data_dir)), "price-history", table_path)
 
 
 def station_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:

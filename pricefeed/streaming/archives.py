@@ -12,7 +12,7 @@ from pricefeed.operators.tallies import tallied_problems, tallied_totals, tally_
 from pricefeed.sources.feeds import DAILY, Feed
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import staged
+from pricefeed.workspace import materialize
 
 
 class ArchiveIngest(StreamJob):
@@ -39,10 +39,8 @@ class ArchiveIngest(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         archives = batch.withColumn("period", self.feed.period_of(F.col("path"))).dropna(subset="period")
-        with (
-            self.ledger.entry(Run.start(self.clock), self.clock) as run,
-            staged(tally_archives(archives, self.feed)) as tally,
-        ):
+        with self.ledger.entry(Run.start(self.clock), self.clock) as run:
+            tally = materialize(tally_archives(archives, self.feed))
             self.quarantine.keep(tallied_problems(tally), run.run_id, step)
             totals = tallied_totals(tally)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricefeed.sources import files
 from pricefeed.sources.tables import Step
+from pricefeed.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -21,7 +22,7 @@ class StreamJob(ABC):
         """Fold one batch into the tables.
 
         After a failure Spark hands over the last batch again. Every write must therefore name `step`,
-        so that a table which already has the batch ignores it.
+        so that a table which already has the batch ignores it. Scratch tables end with the batch.
         """
 
     @abstractmethod
@@ -32,18 +33,19 @@ class StreamJob(ABC):
         """Process `source` every `interval`, such as "1 minute", or else until nothing is left."""
         return [self._launch(source.writeStream.foreachBatch(self._on_batch), "tables", interval)]
 
-    def drain(self, source: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        queries = self.start(source)
+    def run(self, source: DataFrame, interval: str | None = None) -> None:
+        """Like `start`, but wait for the end. If one of the job's queries fails, all are stopped."""
+        queries = running = self.start(source, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.apply(batch, Step("batch", number))
+        with scratch_scope(self.spark):
+            self.apply(batch, Step("batch", number))
 
     def _launch(self, writer: DataStreamWriter, name: str, interval: str | None) -> StreamingQuery:
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -9,7 +9,7 @@ from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import accepted, priced
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import staged
+from pricefeed.workspace import materialize
 
 DAYS_KEPT_OPEN = 3
 
@@ -42,9 +42,9 @@ class LiveDailyMeans(StreamJob):
         return [self._launch(means, "means", interval), self._launch(late, "late", interval)]
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        with staged(batch) as totals:
-            means = totals.withColumn("average_price", rounded_mean(F.col("price_sum"), F.col("observations")))
-            self.means.upsert(means, DAY_KEY, step)
+        totals = materialize(batch)
+        means = totals.withColumn("average_price", rounded_mean(F.col("price_sum"), F.col("observations")))
+        self.means.upsert(means, DAY_KEY, step)
 
     def result(self) -> DataFrame:
         return self.means.read()

@@ -1,6 +1,7 @@
 """The streaming jobs, run over the history in a data folder with a stop and restart after every batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricefeed.sources.inputs import read_input
 from pricefeed.streaming.archives import ArchiveIngest
@@ -16,34 +17,34 @@ from pricefeed.workspace import scratch_folder
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means that result from picking up each daily archive as it lands."""
     job = ArchiveIngest(spark, scratch_folder(spark, "archive-ingest"))
-    return replay(read_input(spark, data_dir, "daily_archives"), "landed_at", job)
+    return replay(read_input(spark, data_dir, "daily_archives"), F.col("landed_at"), job)
 
 
 def stream_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily means, with each day closed after three more and later arrivals set aside."""
     job = LiveDailyMeans(spark, scratch_folder(spark, "live-means"))
-    return replay(read_input(spark, data_dir, "price_updates"), "received_at", job)
+    return replay(read_input(spark, data_dir, "price_updates"), F.col("received_at"), job)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price update once, however much later its repeats arrive."""
     job = DistinctUpdates(spark, scratch_folder(spark, "distinct-updates"))
-    return replay(read_input(spark, data_dir, "price_updates"), "received_at", job)
+    return replay(read_input(spark, data_dir, "price_updates"), F.col("received_at"), job)
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a newly received price is more than 10% away from the last known one."""
     job = PriceJumpAlerts(spark, scratch_folder(spark, "price-jumps"))
-    return replay(read_input(spark, data_dir, "price_updates"), "received_at", job)
+    return replay(read_input(spark, data_dir, "price_updates"), F.col("received_at"), job)
 
 
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's repricing sessions, and how many fuels were changed together in them."""
     job = UpdateSessions(spark, scratch_folder(spark, "update-sessions"))
-    return replay(read_input(spark, data_dir, "price_updates"), "received_at", job)
+    return replay(read_input(spark, data_dir, "price_updates"), F.col("received_at"), job)
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's opening paired with its closing, to spot slow, open and orphaned runs."""
     job = RunMonitor(spark, scratch_folder(spark, "run-monitor"))
-    return replay(read_input(spark, data_dir, "run_events"), "start_date_time", job)
+    return replay(read_input(spark, data_dir, "run_events"), F.greatest("start_date_time", "end_date_time"), job)

@@ -1,6 +1,6 @@
 """Run a stored history through a streaming job, to seed its tables or to rebuild them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.sources import files
@@ -10,14 +10,14 @@ from pricefeed.streaming.base import StreamJob
 DELIVERIES = 3
 
 
-def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver `history` to `job` in order of the time column `arrival`, and return the job's result.
+def replay(history: DataFrame, arrival: Column, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+    """Deliver `history` to `job` in order of the time `arrival`, and return the job's result.
 
     The rows are split, unchanged, into equal spans of days. The job is started for each delivery and
     stops after it, so all but the first resume from saved progress.
     """
     spark = history.sparkSession
-    day = F.unix_date(F.col(arrival).cast("date"))
+    day = F.unix_date(arrival.cast("date"))
     first, last = history.agg(F.min(day), F.max(day)).first()
     if first is None:
         return job.result()
@@ -29,5 +29,5 @@ def replay(history: DataFrame, arrival: str, job: StreamJob, deliveries: int = D
     for number in range(deliveries):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.rename(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
-            job.drain(file_stream(spark).schema(history.schema).parquet(inbox))
+            job.run(file_stream(spark).schema(history.schema).parquet(inbox))
     return job.result()

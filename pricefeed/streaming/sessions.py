@@ -9,7 +9,7 @@ from pricefeed.functions.times import duration, month_of, time_slot
 from pricefeed.operators.observations import accepted
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import staged
+from pricefeed.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 AT_MONTH_BORDER = "border"
@@ -48,11 +48,11 @@ class UpdateSessions(StreamJob):
             )
             .drop("slot")
         )
-        with staged(half_hours) as pieces:
-            months = pieces.agg(F.collect_set(_month(F.col("session_start")))).first()[0]
-            self.sessions.rewrite(
-                lambda stored: _join_pieces(stored.unionByName(pieces)), {*months, AT_MONTH_BORDER}, step
-            )
+        pieces = materialize(half_hours)
+        months = pieces.agg(F.collect_set(_month(F.col("session_start")))).first()[0]
+        self.sessions.rewrite(
+            lambda stored: _join_pieces(stored.unionByName(pieces)), {*months, AT_MONTH_BORDER}, step
+        )
 
     def result(self) -> DataFrame:
         return self.sessions.read().withColumn("fuels", F.size("fuel_types").cast("bigint")).drop("fuel_types")

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,8 @@ from pricefeed.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
+    """Make a new, empty folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    if scope := _scope_folder.get():
+        return files.new_folder(spark, scope, label)
     return files.transient_folder(spark, shared_folder(spark), label)
 
 
@@ -39,9 +44,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Compute `rows` once and cut their lineage. Later plans also learn their true size."""
-    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+def materialize(rows: DataFrame, label: str = "step", path: str | None = None) -> DataFrame:
+    """Compute `rows` once and cut their lineage. Later plans also learn their true size.
+
+    The table goes to a scratch folder, unless it is given a new `path` of its own.
+    """
+    return store(rows, path or f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
 def materialize_with(rows: DataFrame, measure: Column, label: str = "step") -> tuple[DataFrame, Any]:
@@ -62,8 +70,11 @@ def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Materialize `rows` for the length of a block, so that a long-lived stream leaves nothing behind."""
-    spark = rows.sparkSession
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, so that a long-lived stream leaves none behind."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield store(rows, f"{folder}/rows")
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

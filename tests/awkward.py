@@ -72,7 +72,8 @@ def _price_updates(rng: random.Random) -> list[tuple]:
     for _ in range(4000):
         time = rng.choice(BORDERS) + timedelta(minutes=30 * rng.randint(-30, 30), microseconds=rng.choice([0, 0, 0, 1]))
         price = _price_text(time, rng.choice([750, 1350, 1500, 1500, 1500, 1501, 1650, 1651, 3000]))
-        received = datetime.combine(time.date(), datetime.min.time()) + timedelta(days=rng.choice([-2, 1, 1, 3, 4, 200]))
+        delay = timedelta(days=rng.choice([-2, 1, 1, 3, 4, 200]))
+        received = datetime.combine(time.date(), datetime.min.time()) + delay
         rows.append(update(rng.choice([None, *STATIONS]), rng.choice(FUELS), time, price, received))
     for minute in range(0, 3000, 7):
         time = datetime(2021, 12, 31) + timedelta(minutes=minute)
@@ -128,11 +129,15 @@ def _run_events(rng: random.Random) -> list[tuple]:
     rows = []
     for run_id in run_ids:
         source = rng.choice([4, 4, 4, 4, 5, rng.randint(6, 30)])
-        start = rng.choice(starts) + rng.choice([timedelta(0), timedelta(seconds=0.5), timedelta(minutes=rng.randint(-90, 90))])
+        start = rng.choice(starts)
+        start += rng.choice([timedelta(0), timedelta(seconds=0.5), timedelta(minutes=rng.randint(-90, 90))])
         for seq in rng.sample(range(-1, 6), rng.randint(1, 3)):
             status = rng.choice(["WIP", "OK", "OK", "FAILED", "FAILED", "ok"])
-            end = OPEN_END if status == "WIP" else start + timedelta(minutes=rng.choice([1, 15, 70]), microseconds=rng.randint(0, 1))
-            error = (rng.choice(messages), rng.choice([None, "", "KeyError", "OSError"])) if status == "FAILED" else (None, None)
+            end, error = OPEN_END, (None, None)
+            if status != "WIP":
+                end = start + timedelta(minutes=rng.choice([1, 15, 70]), microseconds=rng.randint(0, 1))
+            if status == "FAILED":
+                error = rng.choice(messages), rng.choice([None, "", "KeyError", "OSError"])
             rows.append((run_id, seq, source, start, start, end, status, rng.randint(0, 2), *error))
     rows += rng.choices(rows, k=60)
     rng.shuffle(rows)
@@ -174,7 +179,8 @@ def _spoiled(paths: list[str], rng: random.Random, day: date) -> dict[str, bytes
 
 
 def _landed(files: dict[str, bytes], rng: random.Random) -> list[tuple]:
-    return [(path, datetime(2022, 1, 1) + timedelta(days=rng.randint(0, 60)), content) for path, content in files.items()]
+    new_year = datetime(2022, 1, 1)
+    return [(path, new_year + timedelta(days=rng.randint(0, 60)), content) for path, content in files.items()]
 
 
 def _daily_archives(rng: random.Random) -> list[tuple]:
@@ -186,7 +192,8 @@ def _daily_archives(rng: random.Random) -> list[tuple]:
     spoiled_day = date(2021, 12, 23)
     files |= _spoiled([daily_path(f"spoiled{number}", spoiled_day) for number in range(8)], rng, spoiled_day)
     good = daily_path("nord", date(2022, 1, 5))
-    strays = [good + ".tmp", good + "\n", f"deep/{good}", good[4:], good[5:], good.replace("0105", "0230"), yearly_path("nord", 2021)]
+    strays = [good + ".tmp", good + "\n", f"deep/{good}", good[4:], good[5:]]
+    strays += [good.replace("0105", "0230"), yearly_path("nord", 2021)]
     return _landed(files | dict.fromkeys(strays, files[good]), rng)
 
 
@@ -194,7 +201,7 @@ def _yearly_archives(rng: random.Random) -> list[tuple]:
     files = {}
     for year in range(2018, 2023):
         for sector in ("nord", "est"):
-            days = [date(year, month, day) + timedelta(days=rng.randint(-9, 9)) for month, day in [(1, 5), (12, 20)] * 20]
+            days = [day + timedelta(days=rng.randint(-9, 9)) for day in [date(year, 1, 5), date(year, 12, 20)] * 20]
             files[yearly_path(sector, year)] = archive_of(yearly_path(sector, year), document(_listed(rng, days)))
     files |= _spoiled([yearly_path(f"spoiled{number}", 2018) for number in range(8)], rng, date(2018, 5, 5))
     stations = """<liste><prix nom="top"/><relais id="1" latitude="-4500000.5" longitude="1e5" cp=""><adresse/>

@@ -172,7 +172,8 @@ def catch_up(data_dir: str, facts: list[tuple], now: datetime) -> list[tuple] |
 @cache
 def priced_updates(data_dir: str) -> list[tuple[int | None, str, datetime, Fraction]]:
     rows = ((row[0], Observation(*row[1:5])) for row in table(data_dir, "price_updates"))
-    return [(station, one.nom, one.time, one.price) for station, one in rows if not one.reason and one.price is not None]
+    accepted = ((station, one.nom, one.time, one.price) for station, one in rows if not one.reason)
+    return [row for row in accepted if row[-1] is not None]
 
 
 @cache

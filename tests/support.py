@@ -5,6 +5,7 @@ import math
 import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import quoteattr
@@ -42,7 +43,8 @@ def document(observations: Iterable[Sequence[str | None]], encoding: str = "ISO-
     elements = []
     for texts in observations:
         named = zip(("nom", "id", "maj", "valeur"), texts, strict=True)
-        elements.append("<prix " + " ".join(f"{name}={quoteattr(text)}" for name, text in named if text is not None) + "/>")
+        attributes = " ".join(f"{name}={quoteattr(text)}" for name, text in named if text is not None)
+        elements.append(f"<prix {attributes}/>")
     body = f'<?xml version="1.0" encoding="{encoding}"?><liste><pdv id="7">{"".join(elements)}</pdv></liste>'
     return body.encode(encoding, "xmlcharrefreplace")
 
@@ -83,6 +85,12 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stated_result(data_dir: str, query: str) -> pa.Table:
     """What a query's DuckDB statement returns on the tables of a folder."""
     with duckdb.connect() as connection:

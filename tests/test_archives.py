@@ -86,7 +86,7 @@ def test_a_long_document_is_cut_into_pieces_that_read_like_the_whole():
 @pytest.mark.parametrize("scan", [scan_archives, station_descriptions])
 def test_reading_every_archive_in_pieces_changes_no_row(spark, awkward_dir, monkeypatch, scan):
     """Most of these archives are damaged, or made to mislead the search for cuts, on purpose."""
-    name = unzip.document_name(PATH)
+    with_note = zipped([(unzip.document_name(PATH), long_document()), ("note", b"checksum")], ZIP_STORED)
     contents = {
         "sound": archive_of(PATH, long_document()),
         "comments": archive_of(PATH, long_document(f"<!-- </pdv> {' ' * 9000}-->")),
@@ -96,7 +96,7 @@ def test_reading_every_archive_in_pieces_changes_no_row(spark, awkward_dir, monk
         "unclosed": archive_of(PATH, long_document()[:-20]),
         "two_roots": archive_of(PATH, long_document().replace(b"<pdv id=\"500\"", b"</n:r><n:r xmlns:n='n'><pdv")),
         "blank": archive_of(PATH, b""),
-        "bad_note": zipped([(name, long_document()), ("note", b"checksum")], ZIP_STORED).replace(b"checksum", b"CHECKSUM"),
+        "bad_note": with_note.replace(b"checksum", b"CHECKSUM"),
     }
     files = [(f"{sector}/{PATH.split('/')[1]}", content) for sector, content in contents.items()]
     archives = frame(spark, files + [(file.path, file.content) for file in both_feeds(awkward_dir)], ARCHIVES)
@@ -132,7 +132,7 @@ def test_unpacked_chunks_give_back_each_member_exactly(spark):
 
 def test_a_landing_folder_reads_like_its_table(spark, awkward_dir, tmp_path):
     files = {file.path: file.content for file in plain.landed(awkward_dir, "daily") if file.path[0] != "/"}
-    folder = Landing(spark, write_files(tmp_path / "landing zone é", files), DAILY)
+    folder = Landing(spark, write_files(tmp_path / "landing zone+é", files), DAILY)
     table = daily_landing(spark, awkward_dir)
     assert_same_rows(folder.files().select("path", "content"), files.items())
     for periods in (None, [], ["20211223", "20220105"]):

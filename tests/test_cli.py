@@ -4,11 +4,13 @@ import pytest
 
 from pricefeed.cli import main
 from pricefeed.jobs.facts import latest_versions
-from pricefeed.jobs.queries import backfill_then_catchup, daily_load_quarantine
+from pricefeed.jobs.queries import backfill_then_catchup, daily_load_quarantine, daily_mean_same_day
 from pricefeed.quality.queries import fact_gaps
+from pricefeed.sources.inputs import read_input
 from pricefeed.streaming.archives import ArchiveIngest
+from pricefeed.streaming.runs import RunMonitor
 from tests import brute_force as plain
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, stated_rows, write_files
 
 
 @pytest.fixture
@@ -34,6 +36,8 @@ def test_fetch_backfill_catch_up_and_compact(spark, awkward_dir, published, tmp_
 
     assert main(["compact", *warehouse], spark) == 0
     assert_same_rows(spark.table("cli_tests.facts"), latest_versions(expected).drop("versions"))
+    assert main(["sweep", *warehouse], spark) == 0
+    assert main(["reload", *landing, *warehouse, "--on-bad-input", "quarantine"], spark) == 0
     assert main(["status", *warehouse], spark) == 0
     assert "Run a backfill first" in capsys.readouterr().out
     assert main(["day", *landing, "--day", "2022-01-05"], spark) == 0
@@ -46,6 +50,30 @@ def test_watching_a_folder_gives_the_means_of_a_batch_load(spark, awkward_dir, p
     assert_same_rows(ArchiveIngest(spark, folder).result(), daily_load_quarantine(spark, awkward_dir).drop("archives"))
 
 
+def test_a_stream_reads_a_folder_a_few_files_at_a_time(spark, awkward_dir, tmp_path):
+    source, folder = str(tmp_path / "events"), str(tmp_path / "stream")
+    read_input(spark, awkward_dir, "run_events").repartition(3).write.parquet(source)
+    assert main(["stream", "runs", "--source", source, "--folder", folder, "--max-files", "2"], spark) == 0
+    assert_same_rows(RunMonitor(spark, folder).result(), stated_rows(awkward_dir, "stream_run_monitor"))
+
+
+def test_flattened_archives_give_the_means_of_a_batch_load(spark, awkward_dir, published, tmp_path):
+    tables = str(tmp_path / "tables")
+    assert main(["flatten", "--landing", str(published), "--data", tables], spark) == 0
+    assert_same_rows(daily_mean_same_day(spark, tables), daily_load_quarantine(spark, awkward_dir).drop("archives"))
+    assert main(["query", "station_history", "--data", tables], spark) == 0
+
+
+def test_a_query_takes_parameters(spark, awkward_dir, tmp_path, capsys):
+    data = ["--data", awkward_dir]
+    assert main(["query", "single_day_load", *data, "--set", "day=2022-01-09"], spark) == 0
+    assert "2022-01-09" in capsys.readouterr().out
+    assert main(["query", "station_history", *data, "--set", f"table_path={tmp_path}/kept"], spark) == 0
+    assert not spark.read.parquet(f"{tmp_path}/kept").isEmpty()
+    with pytest.raises(ValueError, match="it takes \\['day'\\]"):
+        main(["query", "cheapest_stations", *data, "--set", "radius=3"], spark)
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     assert main(["query", "fact_gaps", "--data", awkward_dir, "--output", str(tmp_path / "gaps")], spark) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "gaps")), fact_gaps(spark, awkward_dir))

@@ -1,6 +1,6 @@
 """The ledger in a SQL database. The database is embedded in the test's own process."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -29,6 +29,18 @@ def test_runs_of_one_second_keep_their_own_outcomes(ledger):
     )
 
 
+def test_a_sweep_closes_only_long_open_runs_and_only_once(ledger):
+    day_later = fixed_clock(CLOCK() + timedelta(days=1))
+    ledger.open(Run.start(CLOCK, run_id="dead"))
+    ledger.open(Run.start(day_later, run_id="running"))
+    for _ in range(2):
+        ledger.close_abandoned(day_later() + timedelta(seconds=1))
+    assert_same_rows(
+        ledger.runs().select("run_id", "seq", "status", "error_type"),
+        [("dead", 2, "FAILED", "abandoned"), ("running", 1, "WIP", None)],
+    )
+
+
 def test_events_may_come_in_any_order_and_more_than_once(spark, ledger, awkward_dir):
     events = read_input(spark, awkward_dir, "run_events")
     ledger.record(events.where("seq = 2"))

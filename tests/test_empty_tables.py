@@ -1,15 +1,21 @@
-"""Every query copes with input tables that have no rows."""
+"""Every query copes with input tables that have no rows, and plans nothing that would not scale."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricefeed.catalog import ready_made_queries
 from pricefeed.errors import EmptyFactTableError
 from pricefeed.schemas import INPUT_TABLES
 from tests.awkward import write_table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 QUERIES = ready_made_queries()
 
+# Joins without a key, Python called row by row, and windows over a whole table.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specified|[^,]* NULLS)"
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -20,13 +26,23 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"catchup_dates", "failed_run_isolation"}))
-def test_no_input_gives_no_rows(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == []
+def test_no_input_gives_no_rows(spark, empty_dir, monkeypatch, name):
+    write, steps = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **named):
+        steps.append(plan_of(writer._df))
+        write(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    result = QUERIES[name](spark, empty_dir)
+    assert not re.search(UNSCALABLE, "\n".join([*steps, plan_of(result)]))
+    assert rows_of(result) == []
 
 
-def test_planning_asks_for_a_backfill(spark, empty_dir):
-    with pytest.raises(EmptyFactTableError):
-        QUERIES["catchup_dates"](spark, empty_dir)
+def test_planning_asks_for_a_backfill(spark, empty_dir, tmp_path):
+    for without_facts in (empty_dir, str(tmp_path)):
+        with pytest.raises(EmptyFactTableError):
+            QUERIES["catchup_dates"](spark, without_facts)
 
 
 def test_every_run_fails_and_is_recorded(spark, empty_dir):

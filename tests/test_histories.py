@@ -1,5 +1,6 @@
-"""Price histories when some stations count as flooding the feed and others do not."""
+"""Timelines when some stations or sources count as crowded and others do not."""
 
+from pricefeed.ledger.reports import failure_streaks
 from pricefeed.sources.inputs import read_input
 from pricefeed.stations.histories import successive_quotes, validity_intervals
 from tests.support import assert_same_rows, stated_rows
@@ -7,11 +8,16 @@ from tests.support import assert_same_rows, stated_rows
 ROWS_OF_A_TYPICAL_STATION = 145
 
 
-def test_busy_stations_get_the_same_intervals(spark, awkward_dir):
+def test_busy_stations_get_the_same_intervals(spark, awkward_dir, tiny_slices):
     intervals = validity_intervals(read_input(spark, awkward_dir, "price_updates"), ROWS_OF_A_TYPICAL_STATION)
     assert_same_rows(intervals, stated_rows(awkward_dir, "price_validity_intervals"), tolerance=1e-12)
 
 
-def test_busy_stations_get_the_same_previous_quotes(spark, awkward_dir):
+def test_busy_stations_get_the_same_previous_quotes(spark, awkward_dir, tiny_slices):
     raw = read_input(spark, awkward_dir, "price_updates")
     assert_same_rows(successive_quotes(raw, ROWS_OF_A_TYPICAL_STATION), successive_quotes(raw))
+
+
+def test_busy_sources_get_the_same_failure_streaks(spark, awkward_dir, tiny_slices):
+    streaks = failure_streaks(read_input(spark, awkward_dir, "run_events"), group_limit=10)
+    assert_same_rows(streaks, stated_rows(awkward_dir, "run_failure_streaks"))

@@ -1,5 +1,6 @@
 """The jobs on landing folders of real zip files."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pricefeed.errors import EmptyFactTableError, FaultyArchiveError, MissingArchiveError
 from pricefeed.functions.prices import UnitChange
 from pricefeed.jobs.backfill import ResumableBackfill, run_backfill
-from pricefeed.jobs.daily import load_day, run_daily
+from pricefeed.jobs.daily import load_day, run_daily, run_reload
 from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.incremental import CurrentPrices, RestatedMeans
 from pricefeed.jobs.loading import BadInput, LoadOptions
@@ -81,7 +82,8 @@ def yearly(spark, tmp_path):
         2021: [("A", "1", "2021-12-31 23:59:59", "1450")],
         2022: [("A", "2", "2021-12-31 10:00:00", "1551"), ("A", "1", "2022-01-01 00:00:00", "1.5")],
     }
-    files = {yearly_path("nord", year): archive_of(yearly_path("nord", year), document(listed[year])) for year in listed}
+    documents = {yearly_path("nord", year): document(observations) for year, observations in listed.items()}
+    files = {path: archive_of(path, xml) for path, xml in documents.items()}
     return Landing(spark, write_files(tmp_path / "yearly", files), YEARLY)
 
 
@@ -171,6 +173,18 @@ def test_quarantine_keeps_the_evidence_and_publishes_the_rest(daily, warehouse,
     ]
 
 
+def test_a_late_sector_is_picked_up_by_one_reload(daily, warehouse, tmp_path):
+    run_daily(daily, warehouse, CLOCK)
+    late = archive_of(OTHER_SECTOR, document([("A", "1", "2022-06-30 10:00:00", "2.1")]))
+    write_files(tmp_path / "daily", {OTHER_SECTOR: late})
+    for path, days_later in [(daily_path("nord", DAY), -1), (OTHER_SECTOR, 3)]:
+        os.utime(tmp_path / "daily" / path, (0, (NOW + timedelta(days=days_later)).timestamp()))
+
+    next_week = fixed_clock(NOW + timedelta(days=7))
+    assert [run_reload(daily, warehouse, next_week).run.rows_written for _ in range(2)] == [1, 0]
+    assert_same_rows(means(warehouse), [OLD_ROWS[2], ("A", DAY, 1.8)])
+
+
 def test_one_day_is_yesterday_unless_named(daily):
     assert rows_of(load_day(daily, clock=CLOCK)) == rows_of(load_day(daily, DAY)) == [NEW_ROW]
 

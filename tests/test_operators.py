@@ -23,7 +23,7 @@ TIMELINE = "key int, time timestamp_ntz, value int, arrival int"
 
 
 @pytest.fixture(params=[False, True], ids=["sliced", "short"])
-def short(request):
+def short(request, tiny_slices):
     return request.param
 
 
@@ -54,7 +54,9 @@ def test_percentiles_and_ranks_are_exact(spark, group_limit):
     counts = count_values(frame(spark, rows, "name string, number double"), ["name"], F.col("number"))
     shares = {"least": 0, "low": 0.1, "middle": 0.5, "high": 0.975, "most": 1}
 
-    expected = [(name, len(values), *np.quantile(values, [*shares.values()]).tolist()) for name, values in groups.items()]
+    expected = [
+        (name, len(values), *np.quantile(values, [*shares.values()]).tolist()) for name, values in groups.items()
+    ]
     assert_same_rows(percentiles(counts, ["name"], shares, group_limit), expected, tolerance=1e-12)
     assert_same_rows(
         rank_values(counts, ["name"], group_limit=group_limit).select("name", "value", "below"),
@@ -87,7 +89,9 @@ def test_stretches_match_a_plain_scan(spark, short):
 
 def test_overtaken_rows_are_left_out(spark, short):
     rows = timeline()
-    expected = [row for row in rows if all(row[3] <= other[3] for other in rows if other[0] == row[0] and other[1] > row[1])]
+    expected = [
+        row for row in rows if all(row[3] <= other[3] for other in rows if other[0] == row[0] and other[1] > row[1])
+    ]
     assert 0 < len(expected) < len(rows)
     assert_same_rows(not_overtaken(frame(spark, rows, TIMELINE), ["key"], "time", "arrival", short), expected)
 
@@ -104,7 +108,8 @@ def test_each_group_is_worked_on_once_by_its_size(spark, limit, most_listed, cro
 
 
 def sited(spark, places):
-    points = frame(spark, [(number, *place) for number, place in enumerate(places)], "id int, north double, east double")
+    numbered = [(number, *place) for number, place in enumerate(places)]
+    points = frame(spark, numbered, "id int, north double, east double")
     return points.select("id", point_in_space(F.col("north"), F.col("east")).alias("site"))
 
 
@@ -148,7 +153,8 @@ def test_components_of_long_chains_hubs_and_rings(spark):
     rng = random.Random(0)
     shuffled, ordered = rng.sample(range(-100, 200), 300), list(range(1000, 1300))
     hub, ring = list(range(2000, 2100)), [3002, 3000, 3001]
-    links = [*pairwise(shuffled), *pairwise(ordered), *((2099, spoke) for spoke in hub), *pairwise(ring * 2), (5000, 5000)]
+    spokes = [(2099, spoke) for spoke in hub]
+    links = [*pairwise(shuffled), *pairwise(ordered), *spokes, *pairwise(ring * 2), (5000, 5000)]
     expected = [(node, min(nodes)) for nodes in (shuffled, ordered, hub, ring) for node in nodes]
     assert_same_rows(connected_components(frame(spark, links, "node bigint, other bigint")), expected)
 

@@ -33,7 +33,7 @@ def run_with_a_crash(spark, job_type, rows, is_early, folder, monkeypatch):
 
     def drain():
         job = job_type(spark, str(folder / "job"))
-        job.drain(file_stream(spark).schema(rows.schema).parquet(inbox))
+        job.run(file_stream(spark).schema(rows.schema).parquet(inbox))
         return job
 
     rows.where(is_early).write.parquet(f"{inbox}/first")
@@ -80,6 +80,7 @@ def test_late_observations_are_set_aside_once(spark, awkward_dir, tmp_path, monk
 
 
 @pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 65], ids=["no_crowd", "crowded_stations"])
+@pytest.mark.usefixtures("tiny_slices")
 def test_a_crash_neither_loses_nor_repeats_an_alert(spark, awkward_dir, tmp_path, monkeypatch, group_limit):
     rows = read_input(spark, awkward_dir, "price_updates")
     is_early = F.col("received_at").cast("date") <= "2022-01-01"

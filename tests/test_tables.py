@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pricefeed.errors import ConcurrentWriteError
@@ -13,7 +14,7 @@ from pricefeed.jobs.facts import FactTable
 from pricefeed.sources import files
 from pricefeed.sources.exports import export_by_year, read_export
 from pricefeed.sources.tables import Step, Table
-from pricefeed.workspace import shared_folder, staged
+from pricefeed.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "key bigint, label string"
@@ -59,6 +60,24 @@ def test_a_write_that_fails_half_way_changes_nothing(spark, table):
     assert_same_rows(table.read(), labelled(spark, (0, 8), "old"))
 
 
+def test_tasks_that_fail_and_run_again_neither_double_nor_miscount_rows(spark, table):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    rows = labelled(spark, (0, 40), "a")
+    assert table.append(rows.mapInArrow(fail_at_first, SCHEMA)) == 40
+    assert_same_rows(table.read(), rows)
+
+
+def test_replaced_folders_are_listed_once_no_kept_version_needs_them(spark, table):
+    for label in ("first", "second", "third"):
+        table.upsert(labelled(spark, (0, 1), label), ["key"])
+    assert table.superseded_folders(versions_kept=3) == []
+    assert rows_of(spark.read.parquet(*table.superseded_folders(versions_kept=2))) == [(0, "first")]
+
+
 def test_a_stop_just_before_publishing_changes_nothing(spark, table, monkeypatch):
     table.append(labelled(spark, (0, 2), "old"))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -110,11 +129,13 @@ def test_an_export_has_one_ordered_file_per_year_and_replaces_the_last(spark, tm
         assert header == "date,price" and lines == sorted(lines)
 
 
-def test_staged_rows_lie_in_the_shared_folder_and_are_removed_afterwards(spark):
-    with staged(spark.range(3, numPartitions=1)) as rows:
-        (path,) = rows.inputFiles()
+def test_the_rows_of_a_scope_lie_in_the_shared_folder_and_are_removed_afterwards(spark):
+    before = materialize(spark.range(2))
+    with scratch_scope(spark):
+        (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
         assert files.qualified(spark, path).startswith(files.qualified(spark, shared_folder(spark)))
     assert not files.exists(spark, path)
+    assert before.count() == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
