@@ -1,9 +1,10 @@
 """Scans that turn archives (`path`, `content`) into rows of observations, stations or members.
 
-A small archive is read by one task. A large one is only unzipped by one task, which is the cheap
-part; its document is cut into pieces that the whole cluster tokenizes. Rows leave Python in Arrow
-batches of bounded size, with their archive's `path` and any `carried` columns. A `size` column, as
-a folder's listing gives it, spares opening the files to weigh them.
+As a rule, each archive is read by one task and nothing is shuffled. One that would hold up all the
+others is only unzipped by one task, which is the cheap part; its document is cut into pieces that
+the whole cluster tokenizes. Rows leave Python in Arrow batches of bounded size, with their archive's
+`path` and any `carried` columns. A `size` column, as a folder's listing gives it, spares opening the
+files to weigh them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,14 +19,15 @@ from pyspark.sql.types import StructType
 
 from pricefeed.functions.places import parse_degrees
 from pricefeed.operators.observations import RAW_COLUMNS
+from pricefeed.operators.sizing import broadcast_if_small
 from pricefeed.sources import unzip
-from pricefeed.workspace import materialize
+from pricefeed.workspace import materialize, materialize_with
 
 TEXT_ROWS_PER_BATCH = 8192
 CHUNKS_PER_BATCH = 16
 
-# An archive of this many packed bytes keeps a task busy for a few seconds. Larger ones are cut up.
-LARGEST_WHOLE_ARCHIVE = 4 << 20
+# An archive of this many packed bytes keeps a task busy for a few seconds, and is never worth cutting up.
+SMALL_ARCHIVE_BYTES = 4 << 20
 PACKED_BYTES_PER_TASK = 64 << 20
 
 # Archives are dealt out anew if one split of the scan holds this many times a core's fair share.
@@ -68,35 +70,33 @@ def _expand(archives: DataFrame, read: Reader, row_schema: str, batch_size: int
     return archives.mapInArrow(expand, StructType(carried.fields + added.fields))
 
 
-def _weigh(archives: DataFrame) -> tuple[bool, int]:
-    """Whether the scan shares out the small archives unevenly, and the packed bytes of all large ones."""
-    size, is_large = F.col("size"), F.col("size") > LARGEST_WHOLE_ARCHIVE
-    splits = archives.select(F.spark_partition_id().alias("split"), size).groupBy("split")
-    heaviest, small, large = (
-        splits.agg(F.sum(F.when(~is_large, size)).alias("small"), F.sum(F.when(is_large, size)).alias("large"))
-        .agg(F.max("small"), F.sum("small"), F.sum("large"))
-        .fillna(0)
-        .first()
-    )
-    return heaviest * _cores(archives) > MOST_FAIR_SHARES * small, large
+def _weigh(archives: DataFrame) -> tuple[int, int, int]:
+    """The packed bytes of all archives, of the scan's heaviest split and of the largest archive."""
+    splits = archives.select(F.spark_partition_id().alias("split"), "size").groupBy("split")
+    weights = splits.agg(F.sum("size").alias("bytes"), F.max("size").alias("largest"))
+    return weights.agg(F.sum("bytes"), F.max("bytes"), F.max("largest")).fillna(0).first()
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _largest_read_whole(fair_share: int) -> int:
+    return max(SMALL_ARCHIVE_BYTES, fair_share)
 
 
 def _read_documents(archives: DataFrame, carried: Sequence[str], read: Reader, row_schema: str) -> DataFrame:
     """The rows that `read` finds in each archive's document. They begin with `fault` and `ordinal`."""
     if "size" not in archives.columns:
         archives = archives.withColumn("size", F.length("content"))
-    is_uneven, large_bytes = _weigh(archives)
-    is_large = F.col("size") > LARGEST_WHOLE_ARCHIVE
-    small, large = (archives.where(side).select("path", *carried, "content") for side in (~is_large, is_large))
-    rows = _expand(small.repartition(_cores(archives), "path") if is_uneven else small, read, row_schema)
-    if not large_bytes:
+    total, heaviest_split, largest = _weigh(archives)
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    limit = _largest_read_whole(total // cores)
+
+    is_large = F.col("size") > limit
+    whole, large = (archives.where(side).select("path", *carried, "content") for side in (~is_large, is_large))
+    if heaviest_split > MOST_FAIR_SHARES * total / cores:
+        whole = whole.repartition(cores, "path")
+    rows = _expand(whole, read, row_schema)
+    if largest <= limit:
         return rows
-    tasks = max(_cores(archives), large_bytes // PACKED_BYTES_PER_TASK)
-    return rows.unionByName(_read_in_pieces(large, read, row_schema, tasks))
+    return rows.unionByName(_read_in_pieces(large, read, row_schema, max(cores, total // PACKED_BYTES_PER_TASK)))
 
 
 def _read_in_pieces(archives: DataFrame, read: Reader, row_schema: str, tasks: int) -> DataFrame:
@@ -113,16 +113,19 @@ def _read_in_pieces(archives: DataFrame, read: Reader, row_schema: str, tasks: i
         .agg(F.count("ordinal").alias("rows"), F.count_if(F.col("fault").isin(*unzip.UNREADABLE)).alias("faults"))
         .withColumn("is_sound", (F.sum("faults").over(archive) == 0) & (F.sum("rows").over(archive) > 0))
         .withColumn("rows_before", F.sum("rows").over(archive.orderBy("piece")) - F.col("rows"))
-        .where("is_sound")
     )
-    offsets = materialize(offsets.select("path", "piece", "rows_before"), "piece-offsets")
-    reread = _expand(archives.join(offsets, "path", "left_anti"), read, row_schema)
-    return reread.unionByName(
+    is_failure = ~F.col("is_sound") & (F.col("piece") == 0)
+    offsets, failures = materialize_with(offsets, F.count_if(is_failure), "piece-offsets")
+    numbered = (
         rows.where(F.col("ordinal").isNotNull())
-        .join(offsets, ["path", "piece"])
+        .join(offsets.where("is_sound").select("path", "piece", "rows_before"), ["path", "piece"])
         .withColumn("ordinal", F.col("rows_before") + F.col("ordinal"))
         .drop("piece", "rows_before")
     )
+    if not failures:
+        return numbered
+    failed = broadcast_if_small(offsets.where(is_failure).select("path"), failures)
+    return numbered.unionByName(_expand(archives.join(failed, "path", "left_semi"), read, row_schema))
 
 
 def _readable(rows: DataFrame) -> DataFrame:

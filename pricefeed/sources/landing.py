@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pricefeed.errors import MissingArchiveError
 from pricefeed.schemas import LANDED_FILES
 from pricefeed.sources import files
 from pricefeed.sources.feeds import DAILY, YEARLY, Feed
@@ -72,6 +73,8 @@ class Landing:
         reader = self.spark.read.option("recursiveFileLookup", True)
         if self._is_table():
             return self._load(reader)
+        if not files.exists(self.spark, self.location):
+            raise MissingArchiveError(f"There is no landing folder at {self.location}.")
 
         # Spark lists files of zero bytes but makes no rows of them, which would hide a broken delivery.
         landed = self._load(reader.option("pathGlobFilter", name_pattern))

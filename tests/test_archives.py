@@ -101,7 +101,7 @@ def test_reading_every_archive_in_pieces_changes_no_row(spark, awkward_dir, monk
     files = [(f"{sector}/{PATH.split('/')[1]}", content) for sector, content in contents.items()]
     archives = frame(spark, files + [(file.path, file.content) for file in both_feeds(awkward_dir)], ARCHIVES)
     read_whole = rows_of(scan(archives))
-    monkeypatch.setattr("pricefeed.sources.archives.LARGEST_WHOLE_ARCHIVE", 0)
+    monkeypatch.setattr("pricefeed.sources.archives._largest_read_whole", lambda fair_share: -1)
     assert_same_rows(scan(archives), read_whole)
 
 

@@ -148,6 +148,12 @@ def test_a_day_without_any_archive_fails_the_run(daily, warehouse):
     assert_same_rows(means(warehouse), OLD_ROWS)
 
 
+def test_a_missing_landing_folder_fails_the_run_plainly(spark, warehouse, tmp_path):
+    with pytest.raises(MissingArchiveError, match="no landing folder"):
+        run_daily(Landing(spark, str(tmp_path / "nowhere"), DAILY), warehouse, CLOCK)
+    assert_same_rows(outcomes(warehouse), [("FAILED", 0)])
+
+
 def test_the_daily_job_asks_for_a_backfill_first(daily, new_warehouse):
     with pytest.raises(EmptyFactTableError, match="backfill"):
         run_daily(daily, new_warehouse, CLOCK)
