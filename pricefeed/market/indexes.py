@@ -7,6 +7,7 @@ from pricefeed.functions.prices import mean_of
 from pricefeed.functions.times import month_of, week_of
 from pricefeed.operators.observations import SERIES_KEY, last_quotes, quotes
 from pricefeed.operators.quantiles import count_values, medians, rank_values
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize
 
 # A weekly price that changes by more than this factor is taken for an error.
@@ -96,7 +97,7 @@ def _price_pairs(observations: DataFrame, fewest_pairs: int) -> DataFrame:
     station_day = ["station_id", "date"]
     closes = materialize(last_quotes(observations, per=["date"]).drop("updated_at"), "closing-prices")
     frequent = closes.groupBy("fuel_type").count().where(F.col("count") >= fewest_pairs)
-    closes = closes.join(frequent, "fuel_type", "left_semi")
+    closes = closes.join(lookup_table(frequent), "fuel_type", "left_semi")
     first, second = (
         closes.withColumnsRenamed({"fuel_type": f"fuel_{side}", "price": f"price_{side}"}) for side in "ab"
     )

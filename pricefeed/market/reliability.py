@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricefeed.functions.prices import PRICE_SUM_TYPE, STEPS_PER_EURO, mean_of, rounded_mean
 from pricefeed.operators.means import DAY_KEY, mean_where, price_totals
 from pricefeed.operators.observations import priced
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize
 
 WAITS_IN_DAYS = (1, 2, 3, 7, 14, 29)
@@ -56,7 +57,7 @@ def most_influential_stations(observations: DataFrame) -> DataFrame:
     strongest_first = Window.partitionBy(*DAY_KEY).orderBy(F.desc("pull"), "station_id")
     return (
         by_station.where(F.col("station_id").isNotNull())
-        .join(days, list(DAY_KEY))
+        .join(lookup_table(days), list(DAY_KEY))
         .where(own_count < day_count)
         .withColumn("pull", pull)
         .withColumn("place", F.row_number().over(strongest_first))

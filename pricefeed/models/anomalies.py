@@ -22,6 +22,7 @@ from pricefeed.models.premiums import (
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY, quotes
 from pricefeed.operators.quantiles import count_values, medians, rank_values
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.stations.descriptions import latest_snapshots
 from pricefeed.workspace import materialize, store
 
@@ -40,7 +41,7 @@ def _steady_market(closes: DataFrame) -> DataFrame:
     """Market levels, with the median of the days around in place of one that a lone wrong price has set."""
     around = F.percentile("market", 0.5).over(Window.partitionBy("fuel_type").orderBy("date").rowsBetween(-3, 3))
     steady = F.when(F.abs(F.col("market") - around) > LARGEST_SURPRISE, around).otherwise(F.col("market"))
-    return materialize(market_levels(closes).withColumn("market", steady), "market-levels")
+    return lookup_table(market_levels(closes).withColumn("market", steady), "market-levels")
 
 
 def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     others_sum = F.coalesce(F.col("area_sum") - F.coalesce("own_sum", F.lit(0.0)), F.lit(0.0))
     area_premium = others_sum / (F.col("area_reports") - F.col("own_reports") + AREA_PRIOR_REPORTS)
     is_newcomer, on_motorway = F.col("usual").isNull(), F.col("road") == "motorway"
-    return days.join(areas, area_key).select(
+    return days.join(lookup_table(areas), area_key).select(
         *SERIES_KEY,
         "date",
         "market",
@@ -84,7 +85,7 @@ def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
 def score_quotes(observations: DataFrame, snapshots: DataFrame, model_dir: str) -> DataFrame:
     """Every quote with its `expected_price` and `score`. The weights and typical misses are saved."""
     spark, all_quotes = observations.sparkSession, materialize(quotes(observations), "quotes")
-    days = materialize(examples(all_quotes, snapshots), "examples")
+    days = examples(all_quotes, snapshots)
     ordinary = days.where(F.abs("premium") <= LARGEST_PREMIUM)
     LinearModel.least_squares(ordinary, FEATURES, F.col("premium")).save(spark, model_dir)
     expected_premium = bounded(LinearModel.load(spark, model_dir).score(), LARGEST_PREMIUM)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricefeed.functions.times import week_of
 from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import medians
-from pricefeed.operators.sizing import BROADCAST_LIMIT, GROUP_LIMIT, broadcast_if_small, by_group_size
+from pricefeed.operators.sizing import BROADCAST_LIMIT, GROUP_LIMIT, broadcast_if_small, by_group_size, total_bytes
 from pricefeed.workspace import materialize, materialize_with, partitioned_by
 
 SWEEPS = 10
@@ -30,11 +30,11 @@ def price_factors(
     all_cells = by_group_size(raw.dropna(subset="station_id"), "station_id", _weekly_cells, group_limit)
     with partitioned_by(all_cells, SERIES_KEY) as cells:
         plain_means = cells.groupBy(*WEEK_KEY).agg(F.avg("value").alias("week_effect"))
-        weeks, week_count = materialize_with(plain_means, F.count("*"), "week-effects")
+        weeks, size = materialize_with(plain_means, total_bytes(plain_means), "week-effects")
         station_effect = F.avg(F.col("value") - F.col("week_effect"))
 
         def cells_with(week_effects: DataFrame) -> DataFrame:
-            return cells.join(broadcast_if_small(week_effects, week_count, broadcast_limit), WEEK_KEY)
+            return cells.join(broadcast_if_small(week_effects, size, broadcast_limit), WEEK_KEY)
 
         for _ in range(sweeps - 1):
             weeks = (

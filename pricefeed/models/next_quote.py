@@ -14,6 +14,7 @@ from pricefeed.models.linear import LinearModel, bounded, capped_price_error, ev
 from pricefeed.models.premiums import closing_prices, market_levels, station_days, with_recent_medians
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize
 
 FEATURES = ("last_departure", "recent_departure", "last_price", "trend_3_days", "trend_10_days")
@@ -31,7 +32,7 @@ def _market_history(closes: DataFrame) -> DataFrame:
     history = market_levels(closes).withColumns(
         {"known_market": known, "trend_3_days": trend(3), "trend_10_days": trend(10)}
     )
-    return materialize(history, "market-levels")
+    return lookup_table(history, "market-levels")
 
 
 def examples(observations: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pricefeed.models.linear import bounded
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY, last_quotes
 from pricefeed.operators.quantiles import medians
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize
 
 # Gaps to the market beyond these are errors rather than pricing, and count only this far.
@@ -47,7 +48,7 @@ def market_levels(closes: DataFrame) -> DataFrame:
     The day's median is dear on a day when dear stations report. That is corrected by how far the
     reporting stations stand, on average, from their own past gap to the median.
     """
-    middles = materialize(medians(closes, DAY_KEY, F.log("price"), "middle").drop("total"), "daily-medians")
+    middles = lookup_table(medians(closes, DAY_KEY, F.log("price"), "middle").drop("total"), "daily-medians")
     gap = F.log("price") - F.col("middle")
     past_gap = F.avg(bounded(gap, LARGEST_PREMIUM)).over(station_days().rowsBetween(Window.unboundedPreceding, -1))
     credible = F.when(F.abs("surprise") <= LARGEST_SURPRISE, F.col("surprise"))

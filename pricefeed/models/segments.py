@@ -11,7 +11,7 @@ from pricefeed.models.daily_forecast import daily_medians
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import quotes
 from pricefeed.operators.quantiles import medians
-from pricefeed.operators.sizing import by_group_size
+from pricefeed.operators.sizing import by_group_size, lookup_table
 from pricefeed.sources import files
 from pricefeed.workspace import materialize
 
@@ -38,7 +38,7 @@ def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
 def station_profiles(observations: DataFrame) -> DataFrame:
     """Each station's median price relative to the day's, its days with a quote and its share of night quotes."""
     all_quotes = materialize(quotes(observations), "quotes")
-    market = materialize(daily_medians(all_quotes), "daily-medians")
+    market = lookup_table(daily_medians(all_quotes), "daily-medians")
 
     def against_market(part: DataFrame, small: bool) -> DataFrame:
         ratio = F.col("price") / F.col("median_price")

@@ -2,22 +2,35 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.workspace import materialize_with
 
-# Row counts up to which narrow rows may be copied to every executor, or handled by one task.
-BROADCAST_LIMIT = 500_000
+# This many bytes may be copied to every executor, and this many rows of a group handled by one task.
+BROADCAST_LIMIT = 32 << 20
 GROUP_LIMIT = 100_000
 
+BYTES_PER_VALUE = 16
+
 # Up to this many keys are named in a filter, which reaches the scan. More are joined.
 MOST_LISTED_KEYS = 1000
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Mark `rows` for a broadcast join if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= limit else rows
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory the flat `rows` take, however long their texts are."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return F.coalesce(F.sum(sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))), F.lit(0))
+
+
+def broadcast_if_small(rows: DataFrame, size: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Mark `rows` for a broadcast join if their `total_bytes` allow it; otherwise Spark chooses the join."""
+    return F.broadcast(rows) if size <= limit else rows
+
+
+def lookup_table(rows: DataFrame, label: str = "lookup") -> DataFrame:
+    """Store and measure the small side of a join, so that the large side need not be shuffled by a hot key."""
+    return broadcast_if_small(*materialize_with(rows, total_bytes(rows), label))
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT) -> DataFrame:
@@ -44,6 +57,6 @@ def by_group_size(
     if len(listed) <= most_listed:
         small, large = rows.where(~F.col(key).isin(listed)), rows.where(F.col(key).isin(listed))
     else:
-        crowded = broadcast_if_small(*materialize_with(crowded, F.count("*"), "crowded-keys"))
+        crowded = lookup_table(crowded, "crowded-keys")
         small, large = (rows.join(crowded, key, how) for how in ("left_anti", "left_semi"))
     return work(small, True).unionByName(work(large, False))

@@ -11,6 +11,7 @@ from pricefeed.functions.names import spelling_key
 from pricefeed.functions.times import parse_time
 from pricefeed.operators.means import price_totals, totals_of_totals, with_average
 from pricefeed.operators.observations import RAW_COLUMNS, accepted, rejected
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.quality.observations import commonest, count_labels
 from pricefeed.workspace import materialize
 
@@ -45,7 +46,7 @@ def repaired(raw: DataFrame, zone: str = FEED_TIME_ZONE) -> DataFrame:
         "valeur": _plain_number(F.col("valeur")),
     }
     changed = (F.when(~mended[name].eqNullSafe(F.col(name)), name) for name in RAW_COLUMNS)
-    candidates = rejected(raw).join(usual_names, "id", "left")
+    candidates = rejected(raw).join(lookup_table(usual_names), "id", "left")
     return accepted(candidates.withColumns({"repaired": F.concat_ws(",", *changed), **mended}).drop("usual_nom"))
 
 

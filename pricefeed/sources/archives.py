@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pricefeed.functions.places import parse_degrees
 from pricefeed.operators.observations import RAW_COLUMNS
-from pricefeed.operators.sizing import broadcast_if_small
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.sources import unzip
 from pricefeed.workspace import materialize, materialize_with
 
@@ -124,7 +124,7 @@ def _read_in_pieces(archives: DataFrame, read: Reader, row_schema: str, tasks: i
     )
     if not failures:
         return numbered
-    failed = broadcast_if_small(offsets.where(is_failure).select("path"), failures)
+    failed = lookup_table(offsets.where(is_failure).select("path"))
     return numbered.unionByName(_expand(archives.join(failed, "path", "left_semi"), read, row_schema))
 
 

@@ -15,7 +15,7 @@ from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import count_values, medians, percentiles
 from pricefeed.operators.sequences import stretches, with_previous
-from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, lookup_table
 from pricefeed.workspace import materialize, materialize_with
 
 SHORTEST_SILENCE_DAYS = 14
@@ -174,7 +174,7 @@ def outliers(observations: DataFrame) -> DataFrame:
     scaled_gap = (F.col("price") - F.col("median_price")) * Z_SCORE_FACTOR
     spread = F.greatest("spread", F.lit(SMALLEST_SPREAD))
     return (
-        all_quotes.join(days, list(DAY_KEY))
+        all_quotes.join(lookup_table(days), list(DAY_KEY))
         .where(F.abs(scaled_gap) > spread * OUTLIER_SCORE)
         .select(
             *SERIES_KEY,

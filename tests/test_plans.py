@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricefeed.catalog import ready_made_queries
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.sources.inputs import read_input
 from pricefeed.sources.landing import daily_landing
 from pricefeed.stations.histories import monthly_prices, validity_intervals
@@ -58,3 +60,13 @@ def test_a_recent_top_list_skips_old_rows_and_is_cut_before_its_shuffle(spark, s
 @pytest.mark.parametrize("history", [validity_intervals, monthly_prices])
 def test_ordinary_stations_are_shuffled_once(spark, small_dir, history):
     assert count_of("Exchange", plan_of(history(read_input(spark, small_dir, "price_updates")))) == 1
+
+
+@pytest.mark.parametrize("name_length, is_broadcast", [(10, True), (1 << 20, False)])
+def test_a_lookup_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, name_length, is_broadcast):
+    names = lookup_table(spark.range(40).withColumn("name", F.repeat(F.lit("x"), name_length)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert ("BroadcastHashJoin" in plan_of(spark.range(100).join(names, "id"))) == is_broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
