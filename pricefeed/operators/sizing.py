@@ -33,6 +33,14 @@ def lookup_table(rows: DataFrame, label: str = "lookup") -> DataFrame:
     return broadcast_if_small(*materialize_with(rows, total_bytes(rows), label))
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, so that Spark can split a hot key of the other side.
+
+    It does that only if both sides come straight from a shuffle, so the aggregate's partitioning is given up.
+    """
+    return per_key.hint("rebalance")
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT) -> DataFrame:
     """The keys of the groups with more rows than one task should take."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
