@@ -128,7 +128,9 @@ def _spans(new_turns: Column, budget: int, history: int) -> Column:
         room = budget - F.when(turn.offset > 0, system_tokens).otherwise(0)
         earliest = F.greatest(turn.offset - F.least(F.lit(history), room - turn.tokens), system_tokens)
         since = F.least(turn.offset, F.array_min(F.filter(F.col("turns.offset"), lambda offset: offset >= earliest)))
-        return bind(since, lambda at: F.struct(at.alias("since"), turn.offset.alias("start"), (at + room).alias("limit")))
+        return bind(
+            since, lambda at: F.struct(at.alias("since"), turn.offset.alias("start"), (at + room).alias("limit"))
+        )
 
     def take(spans: Column, turn: Column) -> Column:
         fits = turn.offset + turn.tokens <= F.try_element_at(spans, F.lit(-1)).limit

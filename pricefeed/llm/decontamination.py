@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import beside, bind, row_key, stored_result
+from pricefeed.llm.frames import beside, bind, row_key
 from pricefeed.operators.sizing import lookup_table
-from pricefeed.workspace import materialize_with
+from pricefeed.workspace import materialize_with, stored_result
 
 TOKEN = r"[\p{L}\p{M}]++|\d++(?:[.,]\d++){0,8}|[%$€£°]"
 NAME_SHAPE = r"^\p{Lu}\p{M}*\p{Ll}"
@@ -37,7 +37,9 @@ UNIT_NOUNS = (
     "gram kilogram ounce ton liter litre gallon cup second minute hour day week month year degree"
 ).split()
 PRONOUNS = "he she him her his hers himself herself".split()
-SENTENCE_OPENERS = "a an the this that it if in on at of for to and but how what which who why when where is there".split()
+SENTENCE_OPENERS = (
+    "a an the this that it if in on at of for to and but how what which who why when where is there"
+).split()
 
 NUMBER, UNIT, NAME, PRONOUN = range(4)
 
@@ -129,15 +131,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
 
     def build() -> DataFrame:
         distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-        items = _with_template(distinct, "item_id", F.xxhash64("text").alias("item")).withColumn("length", F.size("values"))
-        items = items.where(F.col("length") >= FEWEST_ITEM_TOKENS).withColumn("width", F.least("length", F.lit(rule.window)))
+        items = (
+            _with_template(distinct, "item_id", F.xxhash64("text").alias("item"))
+            .withColumn("length", F.size("values"))
+            .where(F.col("length") >= FEWEST_ITEM_TOKENS)
+            .withColumn("width", F.least("length", F.lit(rule.window)))
+        )
         items, widths = materialize_with(items, F.collect_set("width"), "items")
 
         templates = _with_template(documents, row_key())
         windows = _with_window_starts(templates.withColumn("width", F.explode(F.lit(sorted(widths) or [rule.window]))))
-        keyed = windows.select(
-            "row", "at", _window_key(rule.window).alias("key"), F.slice("values", F.col("at") + 1, F.col("width")).alias("found")
-        )
+        found = F.slice("values", F.col("at") + 1, F.col("width"))
+        keyed = windows.select("row", "at", _window_key(rule.window).alias("key"), found.alias("found"))
         matches = keyed.join(lookup_table(_item_windows(items, rule.window), "item-windows"), "key")
         return _best_matches(_consistent_alignments(matches, items, rule), items, rule)
 
@@ -149,9 +154,9 @@ def _consistent_alignments(matches: DataFrame, items: DataFrame, rule: LeakRule)
     item_tokens = items.select("item", F.posexplode(F.arrays_zip("codes", "values")).alias("place", "token")).select(
         "item", "place", F.col("token.codes").alias("code"), F.col("token.values").alias("value")
     )
-    paired = matches.select("*", F.posexplode("found").alias("step", "filling")).select(
-        "row", "item", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("item_at") + F.col("step")).alias("place"), "filling"
-    )
+    shift, place = F.col("at") - F.col("item_at"), F.col("item_at") + F.col("step")
+    tokens = matches.select("*", F.posexplode("found").alias("step", "filling"))
+    paired = tokens.select("row", "item", shift.alias("shift"), place.alias("place"), "filling")
     is_slot, is_name = F.col("code") != F.col("value"), F.col("code") == NAME
 
     def distinct(condition: Column, *columns: str) -> Column:
@@ -181,4 +186,5 @@ def _best_matches(alignments: DataFrame, items: DataFrame, rule: LeakRule) -> Da
         .where((F.col("covered") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share))
     )
     best = F.min(F.struct(-F.col("coverage"), "changed_slots", "item_id", "coverage"))
-    return leaked.groupBy("row").agg(best.alias("best")).select("row", "best.item_id", "best.coverage", "best.changed_slots")
+    chosen = leaked.groupBy("row").agg(best.alias("best"))
+    return chosen.select("row", "best.item_id", "best.coverage", "best.changed_slots")

@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import flat_lists, list_array
-from pricefeed.llm.frames import stored_result
 from pricefeed.operators.graphs import connected_components
 from pricefeed.operators.sizing import lookup_table
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.workspace import materialize, materialize_with, stored_result
 
 LINES = 48
 # Half a window, in distances of a pair at the threshold. It sets near and unrelated pairs furthest apart.
@@ -60,7 +59,9 @@ def calibrate(n_vectors: int, threshold: float, recall: float, cell_vectors: int
     sign_bits = math.ceil(math.log2(max(n_vectors / cell_vectors, 1)))
     separated = 1 - (1 - math.acos(threshold) / math.pi) ** sign_bits
     splits = math.ceil(math.log(allowed) / math.log(separated)) if separated else 1
-    return CollisionPlan(threshold, WINDOW_RADIUS * math.sqrt(2 - 2 * threshold), least_collisions, sign_bits, splits, seed)
+    return CollisionPlan(
+        threshold, WINDOW_RADIUS * math.sqrt(2 - 2 * threshold), least_collisions, sign_bits, splits, seed
+    )
 
 
 def embedding_classes(
@@ -86,7 +87,9 @@ def embedding_classes(
 
         plan = calibrate(n_vectors, threshold, recall, cell_vectors, seed)
         tiles = _tiles(distinct, plan, CROWDING * cell_vectors).groupBy("split", "cell", "low", "high")
-        found = materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, other long, links long"))
+        found = materialize(
+            tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, other long, links long")
+        )
         originals = (
             distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(found.select("node", "other")), "node", "left")
@@ -126,7 +129,9 @@ def _tiles(vectors: DataFrame, plan: CollisionPlan, stripe_vectors: int) -> Data
                 cells = codes.ravel() + (dimension << plan.sign_bits)
                 yield rows.append_column("cells", list_array(cells, np.full(len(rows), plan.splits)))
 
-    located = materialize(vectors.mapInArrow(with_cells, f"{vectors.schema.toNullable().toDDL()}, cells array<long>"), "cells")
+    located = materialize(
+        vectors.mapInArrow(with_cells, f"{vectors.schema.toNullable().toDDL()}, cells array<long>"), "cells"
+    )
     members = located.select("*", F.posexplode("cells").alias("split", "cell"))
     sizes = members.groupBy("split", "cell").agg(F.ceil(F.count("*") / stripe_vectors).alias("stripes"))
     striped = members.join(lookup_table(sizes.where(F.col("stripes") > 1), "crowded-cells"), ["split", "cell"], "left")

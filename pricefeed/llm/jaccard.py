@@ -40,10 +40,9 @@ from pricefeed.llm.arrays import (
     scramble,
     span_hashes,
 )
-from pricefeed.llm.frames import stored_result
 from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
 from pricefeed.operators.graphs import connected_components
-from pricefeed.workspace import materialize
+from pricefeed.workspace import materialize, stored_result
 
 # Prefixes are long enough for this many common shingles, which is also the size of the enumerated subsets.
 OVERLAP = 2

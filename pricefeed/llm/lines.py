@@ -20,8 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import beside, bind, numbered, prefix_sums, ranked, row_key, stored_result, unpacked
-from pricefeed.workspace import materialize
+from pricefeed.llm.frames import beside, bind, numbered, prefix_sums, ranked, row_key, unpacked
+from pricefeed.workspace import materialize, stored_result
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -56,13 +56,19 @@ def _repeated_stretches(documents: DataFrame, min_lines: int) -> DataFrame:
     """The lines of all stretches: their id as `name`, `place` in corpus order, and the stretch's `length` and `end`."""
 
     def described(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.hash(line).alias("check")))
+        return F.when(
+            line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.hash(line).alias("check"))
+        )
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    exploded = documents.select(row_key(), "text").select("row", F.posexplode(F.array_compact(F.transform(trimmed, described))))
+    exploded = documents.select(row_key(), "text").select(
+        "row", F.posexplode(F.array_compact(F.transform(trimmed, described)))
+    )
     lines = materialize(exploded.select("row", "pos", "col.*"), "lines")
     repeated = lines.groupBy("hash", "check").count().where(F.col("count") > 1).drop("count")
-    named = lines.join(ranked(repeated, ["hash", "check"], "name"), ["hash", "check"]).select("row", "pos", "number", "name")
+    named = lines.join(ranked(repeated, ["hash", "check"], "name"), ["hash", "check"]).select(
+        "row", "pos", "number", "name"
+    )
 
     in_order = Window.partitionBy("row").orderBy("pos")
     stretch = Window.partitionBy("row", "stretch")
@@ -120,7 +126,9 @@ def with_common_prefixes(suffixes: DataFrame, longest: int) -> DataFrame:
             ahead = pairs.withColumn("ahead", F.col(side) + F.col("common"))
             pairs = ahead.join(names.toDF("ahead", f"{side}_name"), "ahead", "left")
         agree = (F.col("common") + width <= F.col("most")) & (F.col("place_name") == F.col("other_name"))
-        pairs = pairs.withColumn("common", F.col("common") + F.when(agree, width).otherwise(0)).select(neighbours.columns)
+        pairs = pairs.withColumn("common", F.col("common") + F.when(agree, width).otherwise(0)).select(
+            neighbours.columns
+        )
     return neighbours.where(F.col("common").isNotNull()).unionByName(pairs).select("slot", "place", "common")
 
 

@@ -99,7 +99,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how much of it lies in repeated strings of 200 bytes, and a digest of the rest."""
-    shortened = remove_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200)
+    shortened = remove_repeated_strings(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200
+    )
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     return shortened.select(
         "doc_id",

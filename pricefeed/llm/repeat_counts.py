@@ -100,8 +100,9 @@ def _answers(questions: pa.Table) -> pa.Table:
     placed = residues.astype(np.uint64) << HALF | np.arange(len(residues), dtype=np.uint32)
     placed.sort()
     order, bounds = placed.astype(np.uint32), run_bounds(placed >> HALF)
+    sums = np.diff(offsets_of(_unpack(questions["counts"], np.uint16)[0][order])[bounds])
     totals = np.empty(len(residues), np.int64)
-    totals[order] = np.repeat(np.diff(offsets_of(_unpack(questions["counts"], np.uint16)[0][order])[bounds]), np.diff(bounds))
+    totals[order] = np.repeat(sums, np.diff(bounds))
     repeated = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(repeated, asked)
     slots = np.uint64(questions["bucket"][0].as_py()) << HALF | residues[repeated]

@@ -36,10 +36,10 @@ from pricefeed.llm.arrays import (
     scramble,
     span_hashes,
 )
-from pricefeed.llm.frames import beside, bind, row_key, shuffle_width, stored_result, unpacked
+from pricefeed.llm.frames import beside, bind, row_key, shuffle_width, unpacked
 from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
 from pricefeed.operators.sizing import lookup_table
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.workspace import materialize, materialize_with, stored_result
 
 ANCHOR_BYTES = 32
 MOST_WINDOWS_PER_SEGMENT = 4096
@@ -133,7 +133,9 @@ def _anchors(data: np.ndarray, width: int) -> np.ndarray:
 
 def _repeated_spans(segments: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     """Spans (`row`, `start`, `stop`) that cover just the repeated windows. They may overlap."""
-    loads = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(F.sum("length").alias("load"))
+    loads = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(
+        F.sum("length").alias("load")
+    )
     # Split into single windows, a segment grows by less than the width of one.
     is_crowded = F.col("load") > shard_bytes
     loads, total = materialize_with(loads, F.sum(F.col("load") * F.when(is_crowded, width).otherwise(1)), "loads")

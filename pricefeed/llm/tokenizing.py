@@ -44,7 +44,9 @@ class Encoder:
         """The place of each word among the remembered ones, to which the new ones are added."""
         if len(self._words) > MOST_REMEMBERED_WORDS:
             # The frequent words are among those met first.
-            self._words, self._word_ids = (known[: MOST_REMEMBERED_WORDS // 2] for known in (self._words, self._word_ids))
+            self._words, self._word_ids = (
+                known[: MOST_REMEMBERED_WORDS // 2] for known in (self._words, self._word_ids)
+            )
         n_known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._word_ids = pa.concat_arrays([self._word_ids, self._ids(encoded.dictionary[n_known:])])

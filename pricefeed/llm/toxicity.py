@@ -94,7 +94,9 @@ def train_toxicity_model(
 
         votes = materialize(_votes(texts, voters).join(known, "doc_id", "left"), "votes")
         patterns = votes.groupBy("votes", "target").count().orderBy("votes", "target").toArrow()
-        label_model = fit_label_model(*(patterns[name].to_numpy() for name in ("votes", "count", "target")), len(voters))
+        label_model = fit_label_model(
+            *(patterns[name].to_numpy() for name in ("votes", "count", "target")), len(voters)
+        )
 
         @F.arrow_udf("double")
         def posterior(cast: pa.Array) -> pa.Array:
@@ -137,7 +139,9 @@ def _fit_classifier(found: TermCounts, targets: np.ndarray, n_terms: int) -> tup
     squares, bias_squares = np.ones_like(weights), 1.0
     for _ in range(DESCENT_STEPS):
         errors = _chances(found, features, weights, bias) - targets
-        slopes = SPARSITY + np.stack([np.bincount(found.terms, part * errors[found.rows], n_terms) for part in features])
+        slopes = SPARSITY + np.stack(
+            [np.bincount(found.terms, part * errors[found.rows], n_terms) for part in features]
+        )
         squares, bias_squares = squares + slopes**2, bias_squares + errors.sum() ** 2
         weights = np.maximum(weights - STEP_SIZE * slopes / np.sqrt(squares), 0)
         bias -= STEP_SIZE * errors.sum() / np.sqrt(bias_squares)

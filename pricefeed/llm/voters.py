@@ -36,7 +36,9 @@ SEED_VOTERS = (
     Voter("contempt", CONTEMPT),
     Voter("profanity", PROFANITY),
     Voter("dense abuse", INSULTS + CONTEMPT + PROFANITY, dense=True),
-    Voter("name calling", pattern=r"(?i)\byou(?: are|'re)? (?:such |so )?(?:an? )?(?:idiot|stupid|dumb|ugly|joke|waste)"),
+    Voter(
+        "name calling", pattern=r"(?i)\byou(?: are|'re)? (?:such |so )?(?:an? )?(?:idiot|stupid|dumb|ugly|joke|waste)"
+    ),
     Voter("threats", pattern=r"(?i)\b(?:kill yourself|(?:kill|hurt|hate) you|go to hell|shut up|drop dead)\b"),
     Voter("masked profanity", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2}hole)"),
     Voter("shouting", pattern=r"[A-Z]{3,} [A-Z]{3,}!{2,}"),

@@ -27,7 +27,9 @@ def documents(spark: SparkSession, rows: Sequence[tuple[int | None, str | None]]
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def invented_words(generator: random.Random, count: int) -> list[str]:

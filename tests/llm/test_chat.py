@@ -58,7 +58,10 @@ def test_windows_repeat_the_system_turn_and_history_outside_the_mask(spark):
     def written(*numbers: int) -> str:
         return "".join(f"<|im_start|>{roles[number]}\ntext{number}<|im_end|>\n" for number in numbers)
 
-    assert [(window.text, window.n_repeated) for window in windows] == [(written(0, 1, 2, 3), 0), (written(0, 3, 4, 5), 2)]
+    assert [(window.text, window.n_repeated) for window in windows] == [
+        (written(0, 1, 2, 3), 0),
+        (written(0, 3, 4, 5), 2),
+    ]
     masked = [[window.text[start : start + length] for start, length in window.loss_spans] for window in windows]
     assert masked == [["text2"], ["text4"]]
 

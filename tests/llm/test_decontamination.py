@@ -9,7 +9,14 @@ QUESTION = (
     "How much flour does {0} still have after {1} has gone home?"
 )
 ORIGINAL = QUESTION.format("Tom", "Maria", 12, 5, "kg")
-ITEMS = [(2, ORIGINAL), (1, ORIGINAL), (3, "name the longest river here"), (4, None), (5, "yes"), (6, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [
+    (2, ORIGINAL),
+    (1, ORIGINAL),
+    (3, "name the longest river here"),
+    (4, None),
+    (5, "yes"),
+    (6, "1 2 3 4 5 6 7 8 9"),
+]
 ITEM_SCHEMA = "item_id long, text string"
 
 # Each text, with the item that it holds and how many slots differ.

@@ -30,7 +30,12 @@ def test_links_and_classes_match_brute_force_through_crowded_cells(spark):
     expected = [(vec_id, linked[vec_id].sum(), least, least == vec_id) for vec_id, least in classes.items()]
 
     unusable = [None, [], [0.0] * 32, [0.0] * 32, [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(vectors.tolist()), *enumerate(unusable, 1000), (0, vectors[0].tolist()), (None, vectors[0].tolist())]
+    rows = [
+        *enumerate(vectors.tolist()),
+        *enumerate(unusable, 1000),
+        (0, vectors[0].tolist()),
+        (None, vectors[0].tolist()),
+    ]
     rows += [(2000, [1.0, 2.0]), (2001, [2.0, 4.1])]
     expected += [(vec_id, 0, vec_id, True) for vec_id in [*range(1000, 1008), None]]
     expected += [(2000, 1, 2000, True), (2001, 1, 2000, False)]

@@ -3,9 +3,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import SHUFFLE_CLEANUP_SETTING, numbered, prefix_sums, stored_result
+from pricefeed.llm.frames import numbered, prefix_sums
 from pricefeed.sources import files
-from pricefeed.workspace import materialize, shared_folder
+from pricefeed.workspace import SHUFFLE_CLEANUP_SETTING, materialize, shared_folder, stored_result
 
 
 @pytest.fixture
@@ -17,7 +17,9 @@ def many_partitions(spark):
 
 def test_numbers_and_sums_run_on_across_partitions(spark, many_partitions):
     rows = spark.range(200).select((F.col("id") * 37 % 200).alias("value"))
-    assert sorted(numbered(rows, [F.desc("value")], "place").collect()) == [(value, 199 - value) for value in range(200)]
+    assert sorted(numbered(rows, [F.desc("value")], "place").collect()) == [
+        (value, 199 - value) for value in range(200)
+    ]
     summed = prefix_sums(rows, ["value"], {"before": F.col("value")})
     assert sorted(summed.collect()) == list(enumerate(accumulate(range(199), initial=0)))
 

@@ -19,7 +19,10 @@ MENU = "<div>" + "".join(f'<div><a href="/{number}">Section {number}</a></div>'
     [
         (f"{MENU}<div><h1>Flood</h1><p>{LONG}</p><p>Short.</p></div><div>(c) Paper</div>", f"Flood {LONG} Short."),
         (f"<table><tr><td>{MENU}<td>{LONG}<br>End.</table><p>Imprint</p>", f"{LONG} End."),
-        (f"{MENU}<div><h1>T</h1><div><p>{LONG}<p>{LONG}</div>{MENU}<div><p>{LONG}</div></div>", f"T {LONG} {LONG} {LONG}"),
+        (
+            f"{MENU}<div><h1>T</h1><div><p>{LONG}<p>{LONG}</div>{MENU}<div><p>{LONG}</div></div>",
+            f"T {LONG} {LONG} {LONG}",
+        ),
         (f'<article><p>Brief.</article><div id="userComments"><article><p>{LONG}</article></div>', "Brief."),
         (f"<header>Site</header><article><header><h1>T</h1></header><p>{LONG}</p>{MENU}</article>", f"T {LONG}"),
         (f'<article><p>A<div class="ad">Buy</div><form>Mail</form><aside>See</aside><p hidden>x<p>{LONG}', f"A {LONG}"),
@@ -36,7 +39,13 @@ def test_layouts(page, expected):
     assert main_text(page) == expected
 
 
-@given(strategies.lists(strategies.sampled_from("<p> </p> <a~href=x> </a> <li> <b> </b> <div> </div> <![ <article> <nav> <br> x &# <".split())))
+@given(
+    strategies.lists(
+        strategies.sampled_from(
+            "<p> </p> <a~href=x> </a> <li> <b> </b> <div> </div> <![ <article> <nav> <br> x &# <".split()
+        )
+    )
+)
 def test_tag_soup_never_fails(pieces):
     text = main_text("".join(pieces).replace("~", " "))
     assert text == " ".join(text.split())

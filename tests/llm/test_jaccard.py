@@ -17,7 +17,11 @@ def brute_force(rows: list[tuple], shingle_words: int, threshold: float) -> Coun
 
     sets, ratio = [(doc_id, shingles(text)) for doc_id, text in rows], Fraction(str(threshold))
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
-    links = [(a, b) for (a, one), (b, other) in combinations(named, 2) if one & other and len(one & other) >= ratio * len(one | other)]
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(named, 2)
+        if one & other and len(one & other) >= ratio * len(one | other)
+    ]
     classes = least_reachable(dict(named), links)
     return Counter((doc_id, len(own), classes.get(doc_id)) for doc_id, own in sets)
 
@@ -38,13 +42,21 @@ def drifting_copies() -> list[tuple]:
     generator.shuffle(texts)
     long = " ".join(invented_words(generator, 20_000))
     odd = [None, None, "", " \n", "A b", "a\tB ", "É", "é", "a b", long, long + " more"]
-    return [*enumerate(texts + odd), (None, "a b"), (7, texts[7]), (8, "same id other text"), (999, "same id other text")]
+    return [
+        *enumerate(texts + odd),
+        (None, "a b"),
+        (7, texts[7]),
+        (8, "same id other text"),
+        (999, "same id other text"),
+    ]
 
 
 @pytest.mark.parametrize("shingle_words, threshold, boundary", [(4, 0.85, None), (5, 0.8, 0), (2, 0.6, 45)])
 def test_classes_are_exact_wherever_the_boundary_lies(spark, shingle_words, threshold, boundary):
     rows = drifting_copies()
-    classes = jaccard.jaccard_classes(documents(spark, rows), shingle_words, threshold, boundary, stripe_shingles=20_000)
+    classes = jaccard.jaccard_classes(
+        documents(spark, rows), shingle_words, threshold, boundary, stripe_shingles=20_000
+    )
     assert Counter(map(tuple, classes.collect())) == brute_force(rows, shingle_words, threshold)
 
 
@@ -57,7 +69,9 @@ def test_a_large_group_of_near_copies_needs_only_a_link_each_and_one_stays(spark
     base = " ".join(invented_words(random.Random(1), 60))
     rows = [(doc_id, f"{base} ending{doc_id}") for doc_id in range(1, 2001)] + [(0, None), (0, None), (None, base)]
     n_links, components = [], jaccard.connected_components
-    monkeypatch.setattr(jaccard, "connected_components", lambda links: n_links.append(links.count()) or components(links))
+    monkeypatch.setattr(
+        jaccard, "connected_components", lambda links: n_links.append(links.count()) or components(links)
+    )
     corpus = documents(spark, rows)
     kept = jaccard.drop_near_duplicates(corpus)
     assert Counter(row.doc_id for row in kept.collect()) == {0: 1, 1: 1, None: 1} and kept.columns == corpus.columns
@@ -66,7 +80,9 @@ def test_a_large_group_of_near_copies_needs_only_a_link_each_and_one_stays(spark
 
 def test_sets_are_light_only_while_subsets_are_cheaper_than_scans():
     sizes = Row("largest", "shingles", "postings", "subsets", "scan_steps")
-    small, medium, large = sizes(8, 800, 300, 300, 9_000), sizes(40, 4000, 800, 2800, 2_000), sizes(900, 900, 137, 9316, 1e9)
+    small, medium, large = sizes(8, 800, 300, 300, 9_000), sizes(40, 4000, 800, 2800, 2_000), sizes(
+        900, 900, 137, 9316, 1e9
+    )
     assert jaccard.cheapest_boundary([small, medium, large]) == 8
     assert jaccard.cheapest_boundary([small, sizes(40, 4000, 800, 2800, 1e6), large]) == 40
 

@@ -49,14 +49,27 @@ def test_odd_texts_match_brute_force_even_if_anchors_are_split(spark, width, sha
 
     passage, twice = prose(200).replace("é", "e"), prose(50)
     texts = [f"{prose(9)}<{passage[at:][: width + extra]}>" for at, extra in ((0, -1), (300, 0), (600, 1))] + [passage]
-    texts += [prose(generator.randint(0, 30)) + passage[generator.randint(900, 1000) :][:300] + prose(5) for _ in range(40)]
+    texts += [
+        prose(generator.randint(0, 30)) + passage[generator.randint(900, 1000) :][:300] + prose(5) for _ in range(40)
+    ]
     texts += [None, "", "a" * width, "b" * (width + 1), "\0" * 9000, "héhé " * 2000, twice + prose(3) + twice]
     texts += ["é" + "q" * (width - 1), "©" + "q" * (width - 1), prose(20_000) + twice, passage[:20], passage[20:width]]
-    rows = [*enumerate(texts), *[(500, prose(60))] * 2, (501, prose(60)), (501, twice), (None, twice), (None, prose(60))]
+    rows = [
+        *enumerate(texts),
+        *[(500, prose(60))] * 2,
+        (501, prose(60)),
+        (501, twice),
+        (None, twice),
+        (None, prose(60)),
+    ]
     corpus = documents(spark, rows)
     result = remove_repeated_strings(corpus, width, shard_bytes)
-    found = Counter((row.doc_id, row.text, tuple(map(tuple, row.removed_spans)), bytes(row.kept)) for row in result.collect())
-    assert found == Counter(row + outcome for row, outcome in zip(rows, brute_force([row[1] for row in rows], width), strict=True))
+    found = Counter(
+        (row.doc_id, row.text, tuple(map(tuple, row.removed_spans)), bytes(row.kept)) for row in result.collect()
+    )
+    assert found == Counter(
+        row + outcome for row, outcome in zip(rows, brute_force([row[1] for row in rows], width), strict=True)
+    )
     assert result.columns == [*corpus.columns, "removed_spans", "kept"]
 
 

@@ -12,7 +12,23 @@ from pricefeed.llm import queries, tokenizing
 from pricefeed.llm.token_store import pack_planes, read_id_range, read_tokens, unpack_planes, write_tokens
 from tests.llm.support import documents, table_rows
 
-AWKWARD_PIECES = [" ", "\n", "\x0b", "\x1c", " ", "́", "e", "Σ", "'s", "İ", "J̌", "<|endoftext|>", "7", ".", "😀"]
+AWKWARD_PIECES = [
+    " ",
+    "\n",
+    "\x0b",
+    "\x1c",
+    "\xa0",
+    "\u0301",
+    "e",
+    "Σ",
+    "'s",
+    "İ",
+    "J\u030c",
+    "<|endoftext|>",
+    "7",
+    ".",
+    "😀",
+]
 
 
 def vocabulary(name: str = queries.TOKENIZER_FILE) -> str:

@@ -1,7 +1,5 @@
 """The abusive sentences here are made up for the tests."""
 
-import os
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,11 +31,13 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     assert ((model.posterior(cast) >= 0.5) == truth).mean() > 0.98
 
 
-def test_held_out_documents_are_classified_well(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_documents_are_classified_well(spark, tables_root):
+    data_dir = str(tables_root / "sf0.1")
     labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
     result = queries.toxicity_scores(spark, data_dir).collect()
-    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in labels]).T
+    truth, predicted = np.array(
+        [(labels[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in labels]
+    ).T
     assert predicted[truth == 1].mean() >= 0.85 and truth[predicted == 1].mean() >= 0.9
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)
 
@@ -49,7 +49,8 @@ def test_without_labels_the_seeds_teach_new_words_and_odd_rows_get_scores(spark)
     corpus = documents(spark, rows)
     model = train_toxicity_model(corpus, frame(spark, [(1, None), (None, 1), (999, 1)], LABEL_SCHEMA))
     kept = drop_toxic(corpus, model)
-    assert [(row.doc_id, row.text) for row in kept.collect()] == rows[:200] + rows[240:] and kept.columns == corpus.columns
+    assert [(row.doc_id, row.text) for row in kept.collect()] == rows[:200] + rows[240:]
+    assert kept.columns == corpus.columns
     unseen, empty = (row.score for row in with_toxicity(documents(spark, [(1, "zorblat"), (2, None)]), model).collect())
     assert unseen > empty > 0
 
