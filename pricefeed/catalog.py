@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 PACKAGES = ("jobs", "plans", "sources", "quality", "ledger", "market", "stations", "streaming", "models")
 
-TEXT_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+TEXT_READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 Query = Callable[..., DataFrame]
 

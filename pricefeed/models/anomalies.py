@@ -95,7 +95,7 @@ def score_quotes(observations: DataFrame, snapshots: DataFrame, model_dir: str)
     typical_miss = F.greatest(F.col("miss") * MEDIAN_TO_DEVIATION, F.lit(SMALLEST_TYPICAL_MISS))
     typical_misses = store(misses.select(*kind, typical_miss.alias("typical_miss")), f"{model_dir}/typical_misses")
 
-    expectations = days.join(typical_misses, kind).select(
+    expectations = days.join(lookup_table(typical_misses, "typical-misses"), kind).select(
         *SERIES_KEY, "date", (F.col("market") + expected_premium).alias("expected"), "typical_miss"
     )
     return all_quotes.join(expectations, [*SERIES_KEY, "date"]).select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricefeed.models import anomalies, daily_forecast, factors, next_quote, regimes, reporting, segments
 from pricefeed.sources.inputs import read_input, read_observations
-from pricefeed.workspace import scratch_folder
+from pricefeed.workspace import scratch_folder, stored_result
 
 TRAINING_CUTOFF = date(2022, 4, 1)
 
@@ -58,8 +58,12 @@ def price_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.price_regimes(read_observations(spark, data_dir))
 
 
-def learned_anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learned_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, lowest_score: float = anomalies.REVIEW_SCORE
+) -> DataFrame:
     """The quotes that a person should look at, ranked by how far they are from the station's expected price."""
     model_dir = model_dir or scratch_folder(spark, "anomalies")
-    snapshots = read_input(spark, data_dir, "station_snapshots")
-    return anomalies.review_queue(anomalies.score_quotes(read_observations(spark, data_dir), snapshots, model_dir))
+    inputs = read_observations(spark, data_dir), read_input(spark, data_dir, "station_snapshots")
+    return stored_result(
+        spark, "review-queue", lambda: anomalies.review_queue(anomalies.score_quotes(*inputs, model_dir), lowest_score)
+    )

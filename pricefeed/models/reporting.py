@@ -4,7 +4,7 @@ The chance is a learned blend of how often the station has reported: ever, on th
 It is fitted for the squared error by which it is judged.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,28 +14,28 @@ from pricefeed.models.linear import LinearModel, bounded, evaluated
 from pricefeed.operators.observations import quotable
 from pricefeed.workspace import materialize_with
 
-FEATURES = ("habit", "weekday_habit", "last_7_days", "last_28_days", "fading_habit", "saturday_habit", "sunday_habit")
+RECENT_SPANS = (7, 28, 365)
+FEATURES = (
+    "habit",
+    "weekday_habit",
+    *(f"last_{length}_days" for length in RECENT_SPANS),
+    "fading_habit",
+    "saturday_habit",
+    "sunday_habit",
+)
 
 # No report and no silence is ever taken to be certain.
 SMALLEST_CHANCE = 0.001
 
-# A station that has been silent this long teaches nothing more, so the rest of its silence is not
-# spelled out day by day. Otherwise one quote wrongly stamped in 1970 would add fifty years of examples.
-LONGEST_TRAINING_SILENCE_DAYS = 120
-
 
 def _share(reports: Column, days: Column) -> Column:
     return (reports + 0.5) / (days + 2)
 
 
 def _station_calendars(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame:
-    """The days from the first quote on of each station known before `cutoff`, and whether it `reported`."""
+    """Every day from the first quote on of each station known before `cutoff`, and whether it `reported`."""
     in_order = Window.partitionBy("station_id").orderBy("quoted_on")
-    quoted_on, until = F.col("quoted_on"), F.col("until")
-    last_example = F.least(
-        until, F.date_add(quoted_on, LONGEST_TRAINING_SILENCE_DAYS), F.lit(cutoff - timedelta(days=1))
-    )
-    spans = F.array(days_from(quoted_on, last_example), days_from(F.greatest(quoted_on, F.lit(cutoff)), until))
+    quoted_on = F.col("quoted_on")
     return (
         quotable(observations)
         .where(F.col("date") <= last_day)
@@ -48,7 +48,7 @@ def _station_calendars(observations: DataFrame, cutoff: date, last_day: date) ->
             }
         )
         .where(F.col("known_since") < cutoff)
-        .select("station_id", quoted_on, F.explode(F.flatten(F.array_compact(spans))).alias("date"))
+        .select("station_id", quoted_on, F.explode(days_from(quoted_on, F.col("until"))).alias("date"))
         .withColumn("reported", F.col("date") == quoted_on)
     )
 
@@ -59,7 +59,6 @@ def examples(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame
     by_week = Window.partitionBy("station_id", "weekday").orderBy("date")
     so_far, own_report = (Window.unboundedPreceding, Window.currentRow), F.col("reported").cast("int")
     reports, days = F.col("reports_before"), F.col("days_before")
-    habit = _share(reports, days)
 
     def over_last(length: int) -> Column:
         return _share(reports - F.lag(reports, length, 0).over(by_day), F.least(days, F.lit(length)))
@@ -70,10 +69,11 @@ def examples(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame
         "days_before": F.row_number().over(by_day) - 1,
         "silent_days": F.datediff("date", F.lag("quoted_on").over(by_day)),
     }
+    # One quote wrongly stamped in 1970 thins out a station's whole history, but not its last year.
+    habit = over_last(max(RECENT_SPANS))
     features = {
-        "habit": habit,
-        "last_7_days": over_last(7),
-        "last_28_days": over_last(28),
+        "habit": _share(reports, days),
+        **{f"last_{length}_days": over_last(length) for length in RECENT_SPANS},
         # The more reports a silence has skipped, the likelier it is that the station has stopped.
         "fading_habit": habit / (1 + (habit * F.col("silent_days") / 5) ** 2),
         "saturday_habit": F.when(F.col("weekday") == 5, habit).otherwise(0.0),
