@@ -1,25 +1,24 @@
 """Daily means that frequent senders, silent stations and typing errors distort less than the published one."""
 
+import math
+from bisect import bisect_left, bisect_right
 from datetime import date
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.prices import STEPS_PER_EURO, mean_of
 from pricefeed.functions.times import days_from
-from pricefeed.market.summaries import deviation_from_mean, spread_of_counts
 from pricefeed.operators.means import DAY_KEY, price_totals
 from pricefeed.operators.observations import QUOTE_LIFE_DAYS, SERIES_KEY, last_quotes, priced
 from pricefeed.operators.quantiles import count_values
-from pricefeed.operators.sizing import GROUP_LIMIT, crowded_groups
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.operators.sizing import GROUP_LIMIT, crowded_groups, lookup_table
+from pricefeed.workspace import materialize
 
 CLIP_DEVIATIONS = 3
 
-# Keeps a price that lies exactly on the limit from being lost to floating-point error.
-CLIP_SLACK = 1 + 1e-12
-
 
 def station_weighted_means(observations: DataFrame) -> DataFrame:
     """Per fuel and day, the mean in which each station counts once, beside the mean of all updates."""
@@ -87,7 +86,8 @@ def clipped_means(observations: DataFrame, group_limit: int = GROUP_LIMIT) -> Da
     """Per fuel and day, drop the prices over three standard deviations from the mean until none is left.
 
     Equal prices are counted together first. A day with at most `group_limit` distinct prices is then
-    finished by one task. Any other day is clipped by the whole cluster, one pass at a time.
+    finished by one task. Any other day is clipped by the whole cluster, one pass at a time. Both ways
+    apply the same rule in exact whole numbers.
     """
     counts = count_values(priced(observations), DAY_KEY, F.col("price"))
     crowded = crowded_groups(counts, DAY_KEY, group_limit)
@@ -97,27 +97,30 @@ def clipped_means(observations: DataFrame, group_limit: int = GROUP_LIMIT) -> Da
     return _clip_in_tasks(small).unionByName(_clip_in_passes(large))
 
 
+def _whole_price() -> Column:
+    return (F.col("value") * STEPS_PER_EURO).cast("bigint")
+
+
+def _kept_range(count: int, total: int, squares: int, lowest: int, highest: int) -> tuple[int, int]:
+    """The least and the greatest whole number that a pass keeps, from the sums and extremes of the prices."""
+    scaled_variance = count * (count * squares - total * total)
+    reach = math.isqrt(CLIP_DEVIATIONS**2 * scaled_variance // max(count - 1, 1))
+    return max(lowest, -((reach - total) // count)), min(highest, (total + reach) // count)
+
+
 def _clip_sorted(prices: list[int], weights: list[int]) -> tuple[int, int, int, float]:
-    """(kept, discarded, passes, mean) for ascending whole-number prices, in exact arithmetic."""
-    size = count = sum(weights)
-    total = sum(price * weight for price, weight in zip(prices, weights))
-    squares = sum(price * price * weight for price, weight in zip(prices, weights))
-    low, high, passes = 0, len(prices) - 1, 0
+    """(kept, discarded, passes, mean) for ascending whole-number prices."""
+    running = [
+        list(accumulate((weight * price**power for price, weight in zip(prices, weights)), initial=0))
+        for power in range(3)
+    ]
+    first, stop, passes = 0, len(prices), 0
     while True:
-        limit, far_off = CLIP_DEVIATIONS**2 * count * (count * squares - total * total), []
-        while (count * prices[low] - total) ** 2 * (count - 1) > limit:
-            far_off.append(low)
-            low += 1
-        while (count * prices[high] - total) ** 2 * (count - 1) > limit:
-            far_off.append(high)
-            high -= 1
-        if not far_off:
-            return count, size - count, passes, total / (count * STEPS_PER_EURO)
-        passes += 1
-        for index in far_off:
-            count -= weights[index]
-            total -= weights[index] * prices[index]
-            squares -= weights[index] * prices[index] ** 2
+        count, total, squares = (sums[stop] - sums[first] for sums in running)
+        low, high = _kept_range(count, total, squares, prices[first], prices[stop - 1])
+        if (low, high) == (prices[first], prices[stop - 1]):
+            return count, sum(weights) - count, passes, total / (count * STEPS_PER_EURO)
+        first, stop, passes = bisect_left(prices, low), bisect_right(prices, high), passes + 1
 
 
 def _clip_in_tasks(counts: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _clip_in_tasks(counts: DataFrame) -> DataFrame:
         results = [_clip_sorted(day[0].tolist(), day[1].tolist()) for day in zip(prices, weights)]
         return pd.DataFrame(results, columns=["kept", "discarded", "rounds", "mean_price"])
 
-    entry = F.struct((F.col("value") * STEPS_PER_EURO).cast("bigint").alias("price"), "weight")
+    entry = F.struct(_whole_price().alias("price"), "weight")
     return (
         counts.groupBy(*DAY_KEY)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -135,29 +138,57 @@ def _clip_in_tasks(counts: DataFrame) -> DataFrame:
     )
 
 
+def _kept_ranges(kept: DataFrame) -> DataFrame:
+    """Per day the `count` and `total` of the prices, the range from `low` to `high` that stays, and if any go."""
+
+    @F.pandas_udf("low bigint, high bigint")
+    def kept_range(days: pd.DataFrame) -> pd.DataFrame:
+        ranges = []
+        for day in days.itertuples(index=False):
+            count, total, lowest, highest, large, mixed, small = map(int, day)
+            squares = (large * STEPS_PER_EURO + 2 * mixed) * STEPS_PER_EURO + small
+            ranges.append(_kept_range(count, total, squares, lowest, highest))
+        return pd.DataFrame(ranges, columns=["low", "high"])
+
+    def weighted_sum(value: Column) -> Column:
+        return F.sum(value.cast("decimal(19,0)") * F.col("weight").cast("decimal(18,0)"))
+
+    # A sum of squares could outgrow the widest decimal, so it is taken in parts: of whole euros and of the rest.
+    euros, rest = F.call_function("div", F.col("price"), F.lit(STEPS_PER_EURO)), F.col("price") % STEPS_PER_EURO
+    sums = {
+        "count": F.sum("weight"),
+        "total": weighted_sum(F.col("price")),
+        "lowest": F.min("price"),
+        "highest": F.max("price"),
+        "large": weighted_sum(euros * euros),
+        "mixed": weighted_sum(euros * rest),
+        "small": weighted_sum(rest * rest),
+    }
+    days = kept.groupBy(*DAY_KEY).agg(*(value.alias(name) for name, value in sums.items()))
+    loses_prices = (F.col("range.low") > F.col("lowest")) | (F.col("range.high") < F.col("highest"))
+    ranged = days.withColumn("range", kept_range(F.struct(*sums)))
+    return ranged.select(*DAY_KEY, "count", "total", "range.*", loses_prices.alias("loses_prices"))
+
+
 def _clip_in_passes(counts: DataFrame) -> DataFrame:
-    limit = CLIP_DEVIATIONS * CLIP_SLACK * F.sqrt(F.coalesce("variance", F.lit(0.0)))
-    loses_prices = F.col("widest") > limit
-    kept = counts.withColumn("rounds", F.lit(0))
-    while True:
-        spreads, unsettled_days = materialize_with(spread_of_counts(kept), F.count_if(loses_prices), "spreads")
-        if not unsettled_days:
-            break
+    kept = counts.select(*DAY_KEY, _whole_price().alias("price"), "weight", F.lit(0).alias("rounds"))
+    while not (ranges := lookup_table(_kept_ranges(kept), "kept-ranges")).where("loses_prices").isEmpty():
         kept = materialize(
-            kept.join(spreads, list(DAY_KEY))
-            .where(F.abs(deviation_from_mean()) <= limit)
-            .select(*counts.columns, (F.col("rounds") + loses_prices.cast("int")).alias("rounds"))
+            kept.join(ranges, list(DAY_KEY))
+            .where(F.col("price").between(F.col("low"), F.col("high")))
+            .withColumn("rounds", F.col("rounds") + F.col("loses_prices").cast("int"))
+            .select(kept.columns)
         )
     sizes = counts.groupBy(*DAY_KEY).agg(F.sum("weight").alias("size"))
     passes = kept.groupBy(*DAY_KEY).agg(F.max("rounds").alias("rounds"))
     return (
-        spreads.join(sizes, list(DAY_KEY))
-        .join(passes, list(DAY_KEY))
+        sizes.join(passes, list(DAY_KEY))
+        .join(ranges, list(DAY_KEY))
         .select(
             *DAY_KEY,
-            F.col("prices").alias("kept"),
-            (F.col("size") - F.col("prices")).alias("discarded"),
+            F.col("count").alias("kept"),
+            (F.col("size") - F.col("count")).alias("discarded"),
             "rounds",
-            mean_of(F.col("price_sum"), F.col("prices")).alias("mean_price"),
+            (mean_of(F.col("total"), F.col("count")) / STEPS_PER_EURO).alias("mean_price"),
         )
     )

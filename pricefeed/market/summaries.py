@@ -96,7 +96,7 @@ def deviation_from_mean() -> Column:
 
 
 def spread_of_counts(counts: DataFrame) -> DataFrame:
-    """From price counts per fuel and day: the totals, the sample `variance` and the `widest` deviation."""
+    """From price counts per fuel and day: the totals and the sample `variance`."""
     totals = counts.groupBy(*DAY_KEY).agg(
         F.sum(times_count(F.col("value"), F.col("weight"))).cast(PRICE_SUM_TYPE).alias("price_sum"),
         F.sum("weight").alias("prices"),
@@ -106,10 +106,7 @@ def spread_of_counts(counts: DataFrame) -> DataFrame:
         counts.join(totals, list(DAY_KEY))
         .withColumn("deviation", deviation_from_mean())
         .groupBy(*totals.columns)
-        .agg(
-            F.try_divide(F.sum(F.col("weight") * deviation * deviation), F.col("prices") - 1).alias("variance"),
-            F.max(F.abs(deviation)).alias("widest"),
-        )
+        .agg(F.try_divide(F.sum(F.col("weight") * deviation * deviation), F.col("prices") - 1).alias("variance"))
     )
 
 

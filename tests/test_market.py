@@ -52,6 +52,13 @@ def test_a_price_exactly_three_deviations_away_is_kept(spark, group_limit):
     assert_same_rows(means, [("tie", 19, 0, 0, 1.7), ("out", 18, 2, 1, 1.7), ("one", 1, 0, 0, 1.7)], tolerance=1e-12)
 
 
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 0], ids=["in_tasks", "in_passes"])
+def test_a_price_past_three_deviations_by_less_than_a_double_can_tell_is_dropped(spark, group_limit):
+    prices = ["0"] * 17 + ["-900000000", "900000000.000001"]
+    observations = observations_of(spark, [update(1, "A", NOON, price) for price in prices])
+    assert rows_of(clipped_means(observations, group_limit).drop("date")) == [("A", 17, 2, 2, 0.0)]
+
+
 def test_quantile_estimates_are_real_prices_of_nearly_the_right_rank(spark, data_dir):
     updates = plain.priced_updates(data_dir)
     months = plain.grouped(((fuel, time.date().replace(day=1)), float(price)) for _, fuel, time, price in updates)
