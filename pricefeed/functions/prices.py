@@ -15,6 +15,9 @@ PRICE_SUM_TYPE = "decimal(32,9)"
 STEPS_PER_EURO = 10**9
 PUBLISHED_DECIMALS = 3
 
+# No fuel has been sold for less or more euros than these.
+PLAUSIBLE_PRICES = Decimal("0.2"), Decimal("5")
+
 # The two well-formed spellings of a price: a plain decimal number, or "nan" for no price.
 NUMBER_FORMAT = r"\A *-?\d{1,9}(?:\.\d{1,6})? *\z"
 NO_PRICE_FORMAT = r"\A *(?i:nan) *\z"
@@ -41,6 +44,10 @@ def says_no_price(text: Column) -> Column:
     return text.rlike(NO_PRICE_FORMAT)
 
 
+def is_plausible(price: Column) -> Column:
+    return price.between(*PLAUSIBLE_PRICES)
+
+
 def in_euros(amount: Column, time: Column, units: UnitChange = UnitChange()) -> Column:
     """Put an amount on today's scale, going by the time at which it was set."""
     rescaled = (amount * F.lit(1 / Decimal(units.divisor))).cast(PRICE_TYPE)

@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.names import spelling_key
-from pricefeed.functions.prices import UnitChange, mean_of
+from pricefeed.functions.prices import PLAUSIBLE_PRICES, UnitChange, mean_of
 from pricefeed.functions.times import month_of
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import INCOMPLETE, RAW_COLUMNS, SERIES_KEY, classify, is_malformed, priced
 from pricefeed.workspace import materialize
 
 # The range of euros per litre within which a price is believable.
-LOWEST_PLAUSIBLE_PRICE = Decimal("0.2")
-HIGHEST_PLAUSIBLE_PRICE = Decimal("5")
-
 
 def quality_by_day(raw: DataFrame) -> DataFrame:
     """Account for every raw row of each `file_date`: six kinds that add up to the total, and repeats."""
@@ -61,7 +58,7 @@ def misread_units(observations: DataFrame, factor: int = UnitChange().divisor) -
     price = F.col("price")
 
     def plausible_times(scale: Decimal) -> Column:
-        return price.between(LOWEST_PLAUSIBLE_PRICE * scale, HIGHEST_PLAUSIBLE_PRICE * scale)
+        return price.between(*(bound * scale for bound in PLAUSIBLE_PRICES))
 
     def sum_where(condition: Column) -> Column:
         return F.sum(F.when(condition, price).otherwise(0)).cast("double")

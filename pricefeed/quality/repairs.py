@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.functions.names import spelling_key
+from pricefeed.functions.prices import PRICE_TYPE, UnitChange, in_euros, is_plausible, parse_amount, says_no_price
 from pricefeed.functions.times import parse_time
 from pricefeed.operators.means import price_totals, totals_of_totals, with_average
-from pricefeed.operators.observations import RAW_COLUMNS, accepted, rejected
+from pricefeed.operators.observations import RAW_COLUMNS, rejected
 from pricefeed.operators.sizing import lookup_table
 from pricefeed.quality.observations import commonest, count_labels
 from pricefeed.workspace import materialize
@@ -20,11 +21,20 @@ FEED_TIME_ZONE = "Europe/Paris"
 # A time followed by its offset from UTC, and the decorations with which people type a price.
 ZONED_TIME = r"\A(.{19,26})(Z|[+-](?:0\d|1[0-4]):[0-5]\d)\z"
 CURRENCY_SIGN = r" *€ *\z"
-THOUSANDS_SPACE = r"(?<=\d) (?=\d{3}(?!\d))"
+THOUSANDS_MARK = r"(?<=\d)[ ,](?=\d{3}(?!\d))"
 
 
-def _plain_number(text: Column) -> Column:
-    return F.replace(F.regexp_replace(text, f"{CURRENCY_SIGN}|{THOUSANDS_SPACE}", ""), F.lit(","), F.lit("."))
+def _plausible_readings(text: Column) -> Column:
+    """The distinct plausible prices in euros that `text` can mean.
+
+    A comma may mark decimals or thousands. A euro sign settles the unit; without one, a sender who strays from
+    the format may have used either of the feed's units, whatever the year.
+    """
+    bare = F.regexp_replace(text, CURRENCY_SIGN, "")
+    spellings = F.regexp_replace(bare, THOUSANDS_MARK, ""), F.replace(bare, F.lit(","), F.lit("."))
+    amounts = [parse_amount(spelling) for spelling in spellings]
+    rescaled = (F.when(bare == text, (amount / UnitChange().divisor).cast(PRICE_TYPE)) for amount in amounts)
+    return F.array_distinct(F.filter(F.array(*amounts, *rescaled), is_plausible))
 
 
 def _local_time_text(text: Column, zone: str) -> Column:
@@ -35,19 +45,38 @@ def _local_time_text(text: Column, zone: str) -> Column:
 def repaired(raw: DataFrame, zone: str = FEED_TIME_ZONE) -> DataFrame:
     """The rejected rows that are accepted once mended, as typed observations with their `repaired` attributes.
 
-    A missing name is taken from the code, and a missing code is excused. A price may have a decimal
-    comma, spaced thousands or a euro sign. A time with an offset is moved to the feed's own `zone`.
+    A missing name is taken from the code, and a missing code is excused. A time with an offset is moved to
+    the feed's own `zone`. A price may have a comma, spaced thousands, a euro sign or the other unit. Unless
+    it is "nan", it must have exactly one plausible reading, or else the row stays rejected.
     """
     usual_names = count_labels(raw).groupBy("id").agg(commonest("nom").alias("usual_nom"))
     mended = {
-        "nom": F.coalesce("nom", "usual_nom"),
-        "id": F.coalesce("id", F.lit("")),
-        "maj": _local_time_text(F.col("maj"), zone),
-        "valeur": _plain_number(F.col("valeur")),
+        "fuel_type": F.coalesce("nom", "usual_nom"),
+        "updated_at": parse_time(_local_time_text(F.col("maj"), zone)),
+        "readings": _plausible_readings(F.col("valeur")),
     }
-    changed = (F.when(~mended[name].eqNullSafe(F.col(name)), name) for name in RAW_COLUMNS)
-    candidates = rejected(raw).join(lookup_table(usual_names), "id", "left")
-    return accepted(candidates.withColumns({"repaired": F.concat_ws(",", *changed), **mended}).drop("usual_nom"))
+    price = F.get("readings", 0)
+    changes = {
+        "nom": F.col("nom").isNull(),
+        "id": F.col("id").isNull(),
+        "maj": parse_time(F.col("maj")).isNull(),
+        "valeur": ~price.eqNullSafe(in_euros(parse_amount(F.col("valeur")), F.col("updated_at"))),
+    }
+    return (
+        rejected(raw)
+        .join(lookup_table(usual_names), "id", "left")
+        .withColumns(mended)
+        .dropna(subset=["fuel_type", "updated_at"])
+        .where((F.size("readings") == 1) | says_no_price(F.col("valeur")))
+        .select(
+            *(name for name in raw.columns if name not in RAW_COLUMNS),
+            F.concat_ws(",", *(F.when(changed, name) for name, changed in changes.items())).alias("repaired"),
+            "fuel_type",
+            "updated_at",
+            F.col("updated_at").cast("date").alias("date"),
+            price.alias("price"),
+        )
+    )
 
 
 def means_across_spellings(observations: DataFrame) -> DataFrame:

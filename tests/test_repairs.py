@@ -16,8 +16,14 @@ SOUND = [("Gazole", "1", NOON_TEXT, "1.5")] * 2 + [("gazole", "1", NOON_TEXT, "1
 MENDABLE = {
     (None, "1", NOON_TEXT, "1.5"): ("Gazole", NOON, "1.5", "nom"),
     ("GPL", None, NOON_TEXT, "0.8"): ("GPL", NOON, "0.8", "id"),
-    ("E10", "5", NOON_TEXT, "1,659 €"): ("E10", NOON, "1.659", "valeur"),
-    ("E10", "5", "2021-01-05 12:00:00", "1 659"): ("E10", NOON.replace(year=2021), "1.659", "valeur"),
+    **{
+        ("E10", "5", f"{year}-01-05 12:00:00", price): ("E10", NOON.replace(year=year), "1.659", "valeur")
+        for year in (2021, 2022)
+        for price in ("1.659 €", "1,659 €", "1,659", "1 659")
+    },
+    (None, "1", NOON_TEXT, "1500"): ("Gazole", NOON, "1.5", "nom,valeur"),
+    ("E10", "5", "2021-01-05T11:00:00Z", "1500"): ("E10", NOON.replace(year=2021), "1.5", "maj"),
+    ("E10", "5", "2021-01-05T11:00:00Z", "1.5"): ("E10", NOON.replace(year=2021), "1.5", "maj,valeur"),
     ("E10", "5", "2022-01-05T11:00:00Z", "1.5"): ("E10", NOON, "1.5", "maj"),
     ("E10", "5", "2022-07-05T04:30:00.25-05:30", "1"): ("E10", datetime(2022, 7, 5, 12, 0, 0, 250_000), "1", "maj"),
     (None, "1", "2021-12-31T23:30:00Z", "1,5"): ("Gazole", datetime(2022, 1, 1, 0, 30), "1.5", "nom,maj,valeur"),
@@ -28,6 +34,7 @@ HOPELESS = [
     ("E10", "5", None, "1.5"),
     *(("E10", "5", time, "1.5") for time in ["hier", "2022-02-30T08:00:00Z", f"{NOON_TEXT}+25:00", ""]),
     *(("E10", "5", NOON_TEXT, price) for price in [None, "", "n/d", "1.659,5", "1 65", "1 6590", "€"]),
+    *(("E10", None, NOON_TEXT, price) for price in ["1 659 €", "16,59", "0", "-1.5"]),
 ]
 
 
@@ -38,6 +45,8 @@ def test_only_rejected_rows_with_one_reading_are_won_back(spark):
 
 
 def test_the_sample_feed_has_every_kind_of_repair(spark, sample_dir):
-    kinds = dict(rows_of(repaired_observations(spark, sample_dir).groupBy("repaired").count()))
+    mended = repaired_observations(spark, sample_dir)
+    assert mended.where("price NOT BETWEEN 0.2 AND 5").isEmpty()
+    kinds = dict(rows_of(mended.groupBy("repaired").count()))
     assert {"nom", "id", "maj", "valeur"} <= kinds.keys() and "" not in kinds
     assert sum(kinds.values()) < rejected(read_input(spark, sample_dir, "price_updates")).count()
