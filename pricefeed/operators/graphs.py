@@ -4,6 +4,8 @@ Every pass is written to the shared folder, which keeps plans short and lets a l
 one pass at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,26 +55,36 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("points") & (F.col("links") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    passes: int,
+    damping: float,
+    spread: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add to distinct `node`s their `score` over edges (`source`, `target`, `weight`). Scores sum to 1.
 
     A score is an even share, the same for all nodes, plus what flows in along edges. Whatever does
     not flow along an edge is shared evenly, so nodes without outgoing edges need no step of their own.
+
+    Edges that are too many to list may be given as one per source, with a null target. In each pass, `spread`
+    then gets the `amount` that each such `node` sends per unit of weight, and returns the amounts that arrive.
     """
     node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    passed_on = (damping * F.col("weight") / F.col("outgoing")).alias("passed_on")
+    is_listed = F.col("target").isNotNull()
+    passed_on = (damping * F.when(is_listed, F.col("weight")).otherwise(1) / F.col("outgoing")).alias("passed_on")
     all_routes = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", passed_on)
 
     inflows, even_share = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / node_count
     inflow = F.coalesce("inflow", F.lit(0.0))
     with partitioned_by(all_routes, ["node"]) as routes:
         for _ in range(passes):
-            arriving = (
-                routes.join(inflows, "node", "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg((even_share * F.sum("passed_on") + F.sum(inflow * F.col("passed_on"))).alias("inflow"))
-            )
-            inflows, along_edges = materialize_with(arriving, F.sum("inflow"), "inflows")
+            sent = routes.join(inflows, "node", "left").withColumn("amount", (even_share + inflow) * F.col("passed_on"))
+            arriving = sent.where(is_listed).select(F.col("target").alias("node"), "amount")
+            if spread:
+                arriving = arriving.unionByName(spread(sent.where(~is_listed).select("node", "amount")))
+            summed = arriving.groupBy("node").agg(F.sum("amount").alias("inflow"))
+            inflows, along_edges = materialize_with(summed, F.sum("inflow"), "inflows")
             even_share = (1 - (along_edges or 0.0)) / node_count
     return nodes.join(inflows, "node", "left").withColumn("score", even_share + inflow).drop("inflow")

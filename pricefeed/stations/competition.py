@@ -1,25 +1,19 @@
-"""Stations and the competitors around them: price comparison, local markets and price leaders."""
-
-from datetime import timedelta
+"""Stations and the competitors around them: price comparison and local markets."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.places import are_within, chord_km, cube_of
+from pricefeed.functions.places import chord_km, cube_of
 from pricefeed.functions.prices import PRICE_SUM_TYPE, mean_of
-from pricefeed.functions.times import duration, time_slot
-from pricefeed.operators.graphs import connected_components, page_rank
+from pricefeed.operators.graphs import connected_components
 from pricefeed.operators.observations import SERIES_KEY
-from pricefeed.operators.proximity import FEW_SITES, neighbourhoods, with_cells
+from pricefeed.operators.proximity import FEW_SITES, neighbourhoods
 from pricefeed.operators.quantiles import count_values, rank_values
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.stations.descriptions import located_stations
-from pricefeed.stations.histories import successive_quotes
 from pricefeed.workspace import materialize
 
 COMPETITION_RADIUS_KM = 5.0
-FOLLOWS_WITHIN = timedelta(hours=12)
-RANK_PASSES = 20
-RANK_DAMPING = 0.85
 
 
 def compare_with_neighbours(
@@ -89,63 +83,4 @@ def markets(snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM, few_
     named = labelled.groupBy("component").agg(
         F.min("station_id").alias("market_id"), F.count("*").alias("market_size")
     )
-    return labelled.join(named, "component").drop("component")
-
-
-def followed_changes(raw: DataFrame, stations: DataFrame, radius_km: float = COMPETITION_RADIUS_KM) -> DataFrame:
-    """How many price changes (`weight`) of a `source` came soon after a like one by its neighbour `target`.
-
-    Time is cut into slots as long as a follower may take. A leader is reduced to one row per slot: its
-    first change in that slot and its last in the one before. A change then meets each neighbour at
-    most once, and only if that neighbour moved the same fuel the same way at about that time.
-    """
-    changes = materialize(
-        successive_quotes(raw)
-        .where(F.col("price") != F.col("previous.price"))
-        .select(
-            *SERIES_KEY,
-            "updated_at",
-            (F.col("price") > F.col("previous.price")).alias("is_rise"),
-            time_slot(F.col("updated_at"), FOLLOWS_WITHIN).alias("slot"),
-        ),
-        "price-changes",
-    )
-    cells = materialize(with_cells(stations, radius_km), "cells")
-    move = ["slot", "is_rise", "fuel_type"]
-    leads = (
-        changes.withColumn("slots_ago", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("slot", F.col("slot") + F.col("slots_ago"))
-        .groupBy("station_id", *move)
-        .agg(
-            F.min(F.when(F.col("slots_ago") == 0, F.col("updated_at"))).alias("first_in_slot"),
-            F.max(F.when(F.col("slots_ago") == 1, F.col("updated_at"))).alias("last_before_slot"),
-        )
-        .join(cells.where("is_home").drop("is_home"), "station_id")
-        .withColumnsRenamed({"station_id": "target", "site": "target_site"})
-    )
-    follows = (F.col("first_in_slot") < F.col("updated_at")) | (
-        F.col("last_before_slot") >= F.col("updated_at") - duration(FOLLOWS_WITHIN)
-    )
-    # Spark sorts fastest on the first key, so the join leads with one that tells nearly all rows apart.
-    digest = F.xxhash64("cell", *move)
-    return (
-        changes.join(cells, "station_id")
-        .withColumnRenamed("station_id", "source")
-        .withColumn("digest", digest)
-        .join(leads.withColumn("digest", digest), ["digest", "cell", *move])
-        .where(follows & (F.col("source") != F.col("target")))
-        .where(are_within(F.col("site"), F.col("target_site"), radius_km))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def price_leaders(raw: DataFrame, snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM) -> DataFrame:
-    """Rank located stations by PageRank over who follows whose price changes, and count their followers."""
-    stations = materialize(located_stations(snapshots), "sites")
-    edges = materialize(followed_changes(raw, stations, radius_km), "followings")
-    scores = page_rank(stations.select(F.col("station_id").alias("node")), edges, RANK_PASSES, RANK_DAMPING)
-    followers = edges.groupBy(F.col("target").alias("node")).count()
-    return scores.join(followers, "node", "left").select(
-        F.col("node").alias("station_id"), F.coalesce("count", F.lit(0)).alias("followers"), "score"
-    )
+    return labelled.join(lookup_table(named, "markets"), "component").drop("component")

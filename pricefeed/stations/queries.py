@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefeed.sources.inputs import read_input, read_observations
-from pricefeed.stations import areas, competition, descriptions, histories
+from pricefeed.stations import areas, competition, descriptions, histories, leaders
 from pricefeed.workspace import materialize
 
 REPORT_DAY = date(2022, 6, 30)
@@ -78,4 +78,4 @@ def local_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_leader_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations whose price changes their neighbours follow, directly or through others."""
-    return competition.price_leaders(_updates(spark, data_dir), _snapshots(spark, data_dir))
+    return leaders.price_leaders(_updates(spark, data_dir), _snapshots(spark, data_dir))

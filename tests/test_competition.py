@@ -2,14 +2,16 @@
 
 from bisect import bisect_left
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
+from pricefeed.schemas import PRICE_UPDATES, STATION_SNAPSHOTS
 from pricefeed.sources.inputs import read_input
-from pricefeed.stations import competition, queries
+from pricefeed.stations import competition, leaders, queries
 from pricefeed.stations.areas import prices_on_display
+from pricefeed.workspace import store
 from tests import brute_force as plain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, update
 
 
 def located(data_dir):
@@ -21,7 +23,7 @@ def located(data_dir):
     }
 
 
-def test_price_leader_rank(spark, data_dir):
+def expected_ranks(data_dir):
     places = located(data_dir)
     changes = plain.grouped(
         ((*after[:2], after[3] > before[3]), after[2])
@@ -38,8 +40,36 @@ def test_price_leader_rank(spark, data_dir):
     edges = [(*pair, weight) for pair, weight in weights.items() if weight]
     followers = Counter(leader for _, leader, _ in edges)
     assert edges
-    expected = [(station, followers[station], score) for station, score in plain.page_rank(places, edges, 20).items()]
-    assert_same_rows(queries.price_leader_rank(spark, data_dir), expected, tolerance=1e-10)
+    return [(station, followers[station], score) for station, score in plain.page_rank(places, edges, 20).items()]
+
+
+def test_price_leader_rank(spark, data_dir):
+    assert_same_rows(queries.price_leader_rank(spark, data_dir), expected_ranks(data_dir), tolerance=1e-10)
+
+
+def test_running_sums_over_crowds_give_the_same_ranks(spark, awkward_dir):
+    tables = (read_input(spark, awkward_dir, name) for name in ("price_updates", "station_snapshots"))
+    assert_same_rows(leaders.price_leaders(*tables, crowd=2), expected_ranks(awkward_dir), tolerance=1e-10)
+
+
+def test_the_rows_stored_for_a_crowd_grow_about_linearly(spark, monkeypatch):
+    def stored_rows(n_stations):
+        start, sizes = datetime(2022, 6, 1), []
+        quotes = [update(n, "A", start + timedelta(day, n), f"1.{day}") for n in range(n_stations) for day in (1, 2)]
+        snapshots = [(n, start.date(), 45.0, 2.0, *[None] * 5) for n in range(n_stations)]
+
+        def store_and_count(rows, path):
+            stored = store(rows, path)
+            sizes.append(stored.count())
+            return stored
+
+        monkeypatch.setattr("pricefeed.workspace.store", store_and_count)
+        ranks = leaders.price_leaders(frame(spark, quotes, PRICE_UPDATES), frame(spark, snapshots, STATION_SNAPSHOTS))
+        assert_same_rows(ranks.drop("score"), [(n, n_stations - 1 - n) for n in range(n_stations)])
+        return sum(sizes)
+
+    monkeypatch.setattr(leaders, "RANK_PASSES", 2)
+    assert stored_rows(2000) < 6 * stored_rows(500)
 
 
 def test_treating_every_place_as_a_crowd_changes_no_result(spark, awkward_dir):
