@@ -56,10 +56,12 @@ def plan_catchup(facts: DataFrame, today: date, window_days: int = CATCHUP_WINDO
 
 
 def outdated_days(facts: DataFrame, deliveries: DataFrame) -> list[date]:
-    """The loaded days for which a daily archive has landed since the start of their latest run."""
+    """The days within the table's span that have a daily archive, and no rows or only rows from before it landed."""
+    first, last = facts.agg(F.min("date"), F.max("date")).first()
     loaded = facts.groupBy("date").agg(F.max("execution_date_time").alias("loaded_at"))
     landed = deliveries.groupBy(day_of_period(F.col("period")).alias("date")).agg(F.max("landed_at").alias("landed_at"))
-    outdated = landed.join(loaded, "date").where(F.col("landed_at") > F.col("loaded_at"))
+    is_behind = F.col("loaded_at").isNull() | (F.col("landed_at") > F.col("loaded_at"))
+    outdated = landed.where(F.col("date").between(first, last)).join(loaded, "date", "left").where(is_behind)
     return sorted(outdated.agg(F.collect_set("date")).first()[0])
 
 

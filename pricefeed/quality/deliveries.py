@@ -31,12 +31,16 @@ def _hours_late(due_after: timedelta) -> Column:
 
 
 def punctuality(deliveries: DataFrame, due_after: timedelta = DUE_AFTER) -> DataFrame:
-    """Per sector: its archives, those that missed their run, and the days it skipped. No file is opened."""
+    """Per sector: its archives, those that missed their run, and the days it skipped. No file is opened.
+
+    A sector owes every day from its own first through the last that any sector has delivered.
+    """
     day, late = day_of_period(F.col("period")), _hours_late(due_after)
+    last_day = F.lit(deliveries.agg(F.max(day)).first()[0])
     return deliveries.groupBy(sector_of(F.col("path")).alias("sector")).agg(
         F.count("*").alias("archives"),
         F.count_if(late > 0).alias("late_archives"),
-        (F.datediff(F.max(day), F.min(day)) + 1 - F.count("*")).alias("skipped_days"),
+        (F.datediff(last_day, F.min(day)) + 1 - F.count("*")).alias("skipped_days"),
         F.max(F.when(late > 0, late)).alias("most_hours_late"),
     )
 

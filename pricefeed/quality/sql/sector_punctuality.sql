@@ -5,6 +5,6 @@ WITH archives AS (
     FROM daily_archives
 )
 SELECT sector, count(*) AS archives, count(*) FILTER (hours_late > 0) AS late_archives,
-    date_diff('day', min(day), max(day)) + 1 - count(*) AS skipped_days,
+    date_diff('day', min(day), (SELECT max(day) FROM archives)) + 1 - count(*) AS skipped_days,
     max(hours_late) FILTER (hours_late > 0) AS most_hours_late
 FROM archives WHERE day IS NOT NULL GROUP BY sector

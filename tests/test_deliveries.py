@@ -56,3 +56,11 @@ def test_a_file_in_a_folder_landed_when_it_was_last_written_by_the_local_clock(s
     half_past_seven_in_paris = datetime(2022, 6, 2, 5, 30, tzinfo=UTC).timestamp()
     os.utime(tmp_path / path, (half_past_seven_in_paris, half_past_seven_in_paris))
     assert rows_of(deliveries.punctuality(landing.deliveries())) == [("nord", 1, 1, 0, 1.5)]
+
+
+def test_a_sector_that_stops_for_good_skips_every_later_day(spark, tmp_path):
+    delivered = {"nord": range(6), "stopped": [0, 2], "newcomer": [4, 5]}
+    paths = [daily_path(sector, DAY + timedelta(days=day)) for sector, days in delivered.items() for day in days]
+    landing = Landing(spark, write_files(tmp_path, dict.fromkeys(paths, b"x")), DAILY)
+    skipped = deliveries.punctuality(landing.deliveries()).select("sector", "skipped_days")
+    assert dict(rows_of(skipped)) == {"nord": 0, "stopped": 4, "newcomer": 0}
