@@ -30,8 +30,7 @@ def daily_means_wide_export(spark: SparkSession, data_dir: str, export_dir: str
     """Export the daily means as CSV, with a column per fuel and a folder per year, and read them back."""
     export_dir = export_dir or scratch_folder(spark, "daily-means-export")
     days = summaries.means_by_fuel_column(read_observations(spark, data_dir))
-    export_by_year(days, export_dir)
-    return read_export(spark, export_dir, days.schema)
+    return read_export(spark, export_by_year(days, export_dir), days.schema)
 
 
 def station_weighted_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,42 +8,28 @@ from pyspark.sql.types import StructType
 
 from pricefeed.sources import files
 
-EDITION_PREFIX = "edition-"
-
-
-def _latest_edition(spark: SparkSession, folder: str) -> int:
-    names = (name for name in files.names_in(spark, folder) if name.startswith(EDITION_PREFIX))
-    return max((int(name.removeprefix(EDITION_PREFIX)) for name in names), default=0)
-
-
-def _edition_path(folder: str, number: int) -> str:
-    return f"{folder}/{EDITION_PREFIX}{number:06d}"
-
 
 def export_by_year(days: DataFrame, folder: str) -> str:
-    """Publish a table with one row per `date` as `<folder>/edition-<n>/year=<yyyy>/*.csv`.
+    """Publish a table with one row per `date` as `<folder>/current/year=<yyyy>/*.csv`, and return that stable path.
 
-    Each year is one file in date order, with a header. A new edition appears only when it is
-    complete and replaces the one before as a whole; that one stays on disk for anyone still reading
-    it. Returns the new edition's path.
+    Each year is one file in date order, with a header. A new export takes the path only when it is complete, and
+    replaces the one before as a whole, so no stale year is left. That one is set aside under `<folder>/_replaced`.
     """
-    spark = days.sparkSession
-    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    spark, current, name = days.sparkSession, f"{folder}/current", uuid.uuid4().hex
     (
         days.withColumn("year", F.year("date"))
         .repartition("year")
         .sortWithinPartitions("year", "date")
         .write.partitionBy("year")
-        .csv(draft, header=True)
+        .csv(f"{folder}/_draft-{name}", header=True)
     )
-    edition = _edition_path(folder, _latest_edition(spark, folder) + 1)
-    files.rename(spark, draft, edition)
-    return edition
+    if files.exists(spark, current):
+        files.make_folder(spark, f"{folder}/_replaced")
+        files.rename(spark, current, f"{folder}/_replaced/{name}")
+    files.rename(spark, f"{folder}/_draft-{name}", current)
+    return current
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the current edition. A header or value that does not fit `schema` is an error."""
-    edition = _edition_path(folder, _latest_edition(spark, folder))
-    return spark.read.csv(
-        edition, schema, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True
-    )
+def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows at the `path` of an export. A header or value that does not fit `schema` is an error."""
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
