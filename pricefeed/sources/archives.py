@@ -3,8 +3,8 @@
 As a rule, each archive is read by one task and nothing is shuffled. One that would hold up all the
 others is only unzipped by one task, which is the cheap part; its document is cut into pieces that
 the whole cluster tokenizes. Rows leave Python in Arrow batches of bounded size, with their archive's
-`path` and any `carried` columns. A `size` column, as a folder's listing gives it, spares opening the
-files to weigh them.
+`path` and any `carried` columns. Archives are weighed by file metadata or a `size` column, so their
+bytes are read once.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,6 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -70,11 +71,28 @@ def _expand(archives: DataFrame, read: Reader, row_schema: str, batch_size: int
     return archives.mapInArrow(expand, StructType(carried.fields + added.fields))
 
 
-def _weigh(archives: DataFrame) -> tuple[int, int, int]:
-    """The packed bytes of all archives, of the scan's heaviest split and of the largest archive."""
-    splits = archives.select(F.spark_partition_id().alias("split"), "size").groupBy("split")
-    weights = splits.agg(F.sum("size").alias("bytes"), F.max("size").alias("largest"))
-    return weights.agg(F.sum("bytes"), F.max("bytes"), F.max("largest")).fillna(0).first()
+def _extent(archives: DataFrame) -> Column:
+    """The stored `bytes` among which each archive lies, and a size that it is at `most`.
+
+    Rows straight from a file scan tell both from the file's metadata, so that no `content` is read.
+    """
+    try:
+        file = archives.metadataColumn("_metadata")
+        parts = file["file_path"], file["file_block_start"], file["file_block_length"], file["file_size"]
+    except AnalysisException:
+        parts = F.col("path"), F.lit(0), F.col("size"), F.col("size")
+    return F.struct(*(part.alias(name) for part, name in zip(parts, ("file", "start", "bytes", "most"))))
+
+
+def _weigh(archives: DataFrame, extent: Column) -> tuple[int, int, int]:
+    """The stored bytes of all archives and of the scan's heaviest split, and a bound on the largest archive."""
+    weights = (
+        archives.select(F.spark_partition_id().alias("split"), extent.alias("extent"))
+        .groupBy("split")
+        .agg(F.collect_set("extent").alias("extents"), F.max("extent.most").alias("most"))
+        .withColumn("bytes", F.aggregate("extents.bytes", F.lit(0).cast("bigint"), lambda total, more: total + more))
+    )
+    return weights.agg(F.sum("bytes"), F.max("bytes"), F.max("most")).fillna(0).first()
 
 
 def _largest_read_whole(fair_share: int) -> int:
@@ -85,16 +103,18 @@ def _read_documents(archives: DataFrame, carried: Sequence[str], read: Reader, r
     """The rows that `read` finds in each archive's document. They begin with `fault` and `ordinal`."""
     if "size" not in archives.columns:
         archives = archives.withColumn("size", F.length("content"))
-    total, heaviest_split, largest = _weigh(archives)
+    extent = _extent(archives)
+    total, heaviest_split, largest = _weigh(archives, extent)
     cores = archives.sparkSession.sparkContext.defaultParallelism
     limit = _largest_read_whole(total // cores)
 
-    is_large = F.col("size") > limit
+    # The first test skips whole files, so only one that outweighs a core's fair share is searched.
+    is_large = (extent["most"] > limit) & (F.col("size") > limit)
     whole, large = (archives.where(side).select("path", *carried, "content") for side in (~is_large, is_large))
     if heaviest_split > MOST_FAIR_SHARES * total / cores:
         whole = whole.repartition(cores, "path")
     rows = _expand(whole, read, row_schema)
-    if largest <= limit:
+    if largest <= limit or large.isEmpty():
         return rows
     return rows.unionByName(_read_in_pieces(large, read, row_schema, max(cores, total // PACKED_BYTES_PER_TASK)))
 

@@ -4,10 +4,11 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import takewhile
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,12 +39,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def listed_urls(scan: DataFrame) -> DataFrame:
-    """The `url` of every file that Spark has listed for a scan, without fetching the list into Python."""
-    spark = scan.sparkSession
-    urls = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    texts = spark._jsparkSession.createDataset(urls, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(texts.toDF(), spark).toDF("url")
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files of zero bytes that match a glob. The listing is sorted in the JVM, so only these reach Python."""
+    system, location = _locate(spark, pattern)
+    if not (listing := system.globStatus(location)):
+        return []
+    java = spark._jvm.java
+    entries = spark.sparkContext._gateway.new_array(java.lang.Object, len(listing))
+    java.lang.System.arraycopy(listing, 0, entries, 0, len(listing))
+    get_length = entries[0].getClass().getMethod("getLen", None)
+    length = getattr(spark._jvm, "org.apache.commons.lang3.function.MethodInvokers").asFunction(get_length)
+    java.util.Arrays.sort(entries, java.util.Comparator.comparing(length))
+    empty = takewhile(lambda entry: entry.getLen() == 0, entries)
+    return [entry.getPath().toString() for entry in empty if entry.isFile()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,8 +15,10 @@ from pricefeed.schemas import LANDED_FILES
 from pricefeed.sources import files
 from pricefeed.sources.feeds import DAILY, YEARLY, Feed
 from pricefeed.sources.inputs import file_stream, input_path
+from pricefeed.sources.tables import no_rows
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTED_FILES = "path string, landed_at timestamp_ntz, size bigint, content binary"
 
 # Parquet evaluates a chain of alternatives recursively, so long lists are filtered after the scan.
 MOST_PUSHED_NAMES = 64
@@ -32,24 +34,24 @@ class Landing:
 
     def files(self) -> DataFrame:
         """Every landed file: `feed`, `period` (null for a stray), relative `path`, `size` and `content`."""
-        return self._labelled(self._matching("*")).drop("landed_at")
+        return self._labelled(self._matching()).drop("landed_at")
 
     def archives(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The archives of some periods, by default of all. Other files of a folder are not opened."""
         if periods is None:
             return self.files().where(F.col("period").isNotNull())
         names = [f"{self.feed.prefix}{period}.zip" for period in periods]
-        landed = self._matching("{" + ",".join(names) + "}")
+        landed = self._matching(names) if names else no_rows(self.spark, LISTED_FILES)
         if 0 < len(names) <= MOST_PUSHED_NAMES:
             landed = landed.where(reduce(or_, (F.col("path").endswith(name) for name in names)))
         return self._labelled(landed).where(F.col("period").isin(list(periods))).drop("landed_at")
 
     def deliveries(self) -> DataFrame:
         """All archives with `landed_at`. In a folder that is a file's last change, in the session's zone."""
-        return self._labelled(self._matching("*")).where(F.col("period").isNotNull())
+        return self._labelled(self._matching()).where(F.col("period").isNotNull())
 
     def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files (`path`, `size`, `content`) as a stream, each once. A folder's empty files never show."""
+        """The files (`path`, `size`, `content`) as a stream, each once. A folder's `empty_files` never show."""
         return self._load(file_stream(self.spark, max_files_per_batch)).drop("landed_at")
 
     def _is_table(self) -> bool:
@@ -59,30 +61,38 @@ class Landing:
         period = self.feed.period_of(F.col("path")).alias("period")
         return landed.select(F.lit(self.feed.name).alias("feed"), period, "*")
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, pattern: str = "") -> DataFrame:
         if self._is_table():
             landed = reader.schema(LANDED_FILES).parquet(self.location)
             return landed.select("path", "landed_at", F.length("content").cast("bigint").alias("size"), "content")
         relative = F.substr("path", F.lit(len(files.qualified(self.spark, self.location)) + 2))
-        landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(self.location)
+        landed = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(f"{self.location}/{pattern}")
         landed_at = F.col("modificationTime").cast("timestamp_ntz").alias("landed_at")
         return landed.select(relative.alias("path"), landed_at, F.col("length").alias("size"), "content")
 
-    def _matching(self, name_pattern: str) -> DataFrame:
-        """All rows of a table, or the files of a folder whose names match a glob."""
+    def _matching(self, names: Sequence[str] | None = None) -> DataFrame:
+        """All rows of a table. Of a folder all files, or just those that the sectors have under `names`."""
         reader = self.spark.read.option("recursiveFileLookup", True)
         if self._is_table():
             return self._load(reader)
         if not files.exists(self.spark, self.location):
             raise MissingArchiveError(f"There is no landing folder at {self.location}.")
 
-        # Spark lists files of zero bytes but makes no rows of them, which would hide a broken delivery.
-        landed = self._load(reader.option("pathGlobFilter", name_pattern))
-        root = unquote(urlsplit(files.url_of(self.spark, self.location)).path)
-        full_path = F.url_decode(F.replace(F.parse_url("url", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        listed = files.listed_urls(landed).select(F.substr(full_path, F.lit(len(root) + 2)).alias("path"))
-        hollow = listed.join(landed, "path", "left_anti").withColumns({"size": F.lit(0), "content": F.lit(b"")})
-        return landed.unionByName(hollow, allowMissingColumns=True)
+        pattern = "*/*" if names is None else f"*/{{{','.join(names)}}}"
+        try:
+            landed = self._load(reader, "" if names is None else pattern)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return no_rows(self.spark, LISTED_FILES)
+        return landed.unionByName(self.empty_files(pattern))
+
+    def empty_files(self, pattern: str = "*/*") -> DataFrame:
+        """A folder's files of zero bytes. Spark's scans make no rows of them, which would hide a broken delivery."""
+        root, nothing = files.qualified(self.spark, self.location), no_rows(self.spark, LISTED_FILES)
+        if self._is_table() or not (found := files.empty_files(self.spark, f"{root}/{pattern}")):
+            return nothing
+        return self.spark.createDataFrame([(path[len(root) + 1 :], None, 0, b"") for path in found], nothing.schema)
 
 
 def daily_landing(spark: SparkSession, data_dir: str) -> Landing:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.catalog import ready_made_queries
 from pricefeed.operators.sizing import lookup_table
+from pricefeed.sources.archives import scan_archives
 from pricefeed.sources.inputs import read_input
 from pricefeed.sources.landing import daily_landing
 from pricefeed.stations.histories import monthly_prices, validity_intervals
@@ -51,6 +52,14 @@ def test_the_names_of_wanted_archives_reach_the_scan(spark, small_dir):
     assert "20220105.zip" in filters_pushed(plan_of(daily_landing(spark, small_dir).archives(["20220105"])))
 
 
+def test_archives_are_weighed_without_reading_their_content(spark, small_dir, monkeypatch):
+    archives, plans = daily_landing(spark, small_dir).archives(["20220105"]), []
+    first = type(archives).first
+    monkeypatch.setattr(type(archives), "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+    scan_archives(archives)
+    assert [columns_read(plan) for plan in plans] == [{"path"}]
+
+
 def test_a_recent_top_list_skips_old_rows_and_is_cut_before_its_shuffle(spark, small_dir):
     plan = plan_of(QUERIES["cheapest_stations"](spark, small_dir))
     assert "GreaterThanOrEqual(maj,2022-06-01)" in filters_pushed(plan)
