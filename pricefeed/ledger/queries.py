@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricefeed.ledger import reports
-from pricefeed.ledger.database import Database, SqlLedger
+from pricefeed.ledger.database import SqlLedger
 from pricefeed.ledger.runs import TableLedger
 from pricefeed.ledger.states import all_runs
 from pricefeed.sources.inputs import read_input
+from pricefeed.sources.jdbc import Database
 from pricefeed.workspace import materialize, scratch_folder
 
 

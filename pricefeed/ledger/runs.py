@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -18,6 +18,8 @@ from pricefeed.sources.tables import Table
 # The number under which the pump-price feed is known in the ledger and the fact table.
 PUMP_PRICE_SOURCE = 4
 
+STILL_OPEN = {"status": OPEN, "nb_rows": 0, "error_message": None, "error_type": None}
+
 ABANDONED = "abandoned"
 ABANDONED_MESSAGE = "The run never closed its entry. It may have published its rows."
 
@@ -53,23 +55,57 @@ class Run:
 
 
 class Ledger(ABC):
-    """Entries are matched by run id, so runs that start in the same second stay apart."""
+    """Where jobs record their runs."""
 
-    spark: SparkSession
+    @abstractmethod
+    def open(self, run: Run) -> None:
+        """Record that `run` has started."""
 
     @abstractmethod
-    def record(self, events: DataFrame) -> None:
-        """Store run events."""
+    def close(self, run: Run, ended_at: datetime, error: Exception | None = None) -> None:
+        """Record that `run` has succeeded, or has failed with `error`."""
 
     @abstractmethod
     def runs(self) -> DataFrame:
         """The current state of every run."""
 
+    @contextmanager
+    def entry(self, run: Run, clock: Clock) -> Iterator[Run]:
+        """Keep an entry open during a block. An error is passed on, and fails the run unless it has published.
+
+        The ledger and the fact table share no transaction: a process that dies after publishing
+        leaves its rows in the table and its entry open.
+        """
+        self.open(run)
+        try:
+            yield run
+        except Exception as error:
+            self.close(run, clock(), None if run.rows_written else error)
+            raise
+        self.close(run, clock())
+
+
+def outcome_of(run: Run, error: Exception | None) -> dict[str, str | int | None]:
+    """The values with which a run's entry is closed."""
+    if error is None:
+        return {"status": SUCCEEDED, "nb_rows": run.rows_written, "error_message": None, "error_type": None}
+    return {"status": FAILED, "nb_rows": 0, "error_message": str(error), "error_type": str(type(error))}
+
+
+class EventLedger(Ledger):
+    """Entries are matched by run id, so runs that start in the same second stay apart."""
+
+    spark: SparkSession
+
+    @abstractmethod
+    def record(self, events: DataFrame) -> None:
+        """Store run events."""
+
     def open(self, run: Run) -> None:
-        self.record(self._event(run, 1, OPEN, EPOCH))
+        self.record(self._event(run, 1, EPOCH, STILL_OPEN))
 
     def close(self, run: Run, ended_at: datetime, error: Exception | None = None) -> None:
-        self.record(self._event(run, 2, SUCCEEDED if error is None else FAILED, ended_at, error))
+        self.record(self._event(run, 2, ended_at, outcome_of(run, error)))
 
     def close_abandoned(self, now: datetime, stuck_after: timedelta = STUCK_AFTER) -> None:
         """Close as failed the entries that dead processes left open. No live run may be `stuck_after` old."""
@@ -83,25 +119,7 @@ class Ledger(ABC):
         }
         self.record(self.runs().where(is_stuck(now, stuck_after)).withColumns(closing))
 
-    @contextmanager
-    def entry(self, run: Run, clock: Clock) -> Iterator[Run]:
-        """Keep an entry open during a block. An error is recorded and then passed on.
-
-        The ledger and the fact table share no transaction: a process that dies after publishing
-        leaves its rows in the table and its entry open.
-        """
-        self.open(run)
-        try:
-            yield run
-        except Exception as error:
-            self.close(run, clock(), error)
-            raise
-        self.close(run, clock())
-
-    def _event(
-        self, run: Run, seq: int, status: str, ended_at: datetime, error: Exception | None = None
-    ) -> DataFrame:
-        message, error_type = (None, None) if error is None else (str(error), str(type(error)))
+    def _event(self, run: Run, seq: int, ended_at: datetime, state: Mapping[str, str | int | None]) -> DataFrame:
         return self.spark.range(1, numPartitions=1).select(
             F.lit(run.run_id).alias("run_id"),
             F.lit(seq).alias("seq"),
@@ -109,14 +127,13 @@ class Ledger(ABC):
             local_time(run.triggered_at).alias("trigger_date_time"),
             local_time(run.started_at).alias("start_date_time"),
             local_time(ended_at).alias("end_date_time"),
-            F.lit(status).alias("status"),
-            F.lit(run.rows_written if status == SUCCEEDED else 0).cast("bigint").alias("nb_rows"),
-            F.lit(message).cast("string").alias("error_message"),
-            F.lit(error_type).cast("string").alias("error_type"),
+            F.lit(state["status"]).alias("status"),
+            F.lit(state["nb_rows"]).cast("bigint").alias("nb_rows"),
+            *(F.lit(state[name]).cast("string").alias(name) for name in ("error_message", "error_type")),
         )
 
 
-class TableLedger(Ledger):
+class TableLedger(EventLedger):
     """A ledger kept as an append-only Parquet table of events."""
 
     def __init__(self, spark: SparkSession, path: str):

@@ -1,14 +1,19 @@
 """The ledger in a SQL database. The database is embedded in the test's own process."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql.types import StructType
 
-from pricefeed.ledger.database import Database, SqlLedger
+from pricefeed.ledger.database import SqlLedger
+from pricefeed.ledger.inherited import InheritedLedger
 from pricefeed.ledger.runs import Run, fixed_clock
 from pricefeed.ledger.states import current_states
+from pricefeed.schemas import RUN_EVENTS
 from pricefeed.sources.inputs import read_input
-from tests.support import assert_same_rows
+from pricefeed.sources.jdbc import Database
+from tests.support import assert_same_rows, rows_of
 
 CLOCK = fixed_clock(datetime(2022, 7, 1, 6))
 
@@ -51,18 +56,51 @@ def test_events_may_come_in_any_order_and_more_than_once(spark, ledger, awkward_
 
 
 def test_rows_that_a_repeated_task_staged_twice_are_staged_anew(ledger, monkeypatch):
-    load, attempts = ledger._load_new_table, []
+    load, attempts = Database.append, []
 
-    def load_twice_at_first(rows, table):
+    def load_twice_at_first(database, rows, table):
         attempts.append(table)
-        load(rows.union(rows) if len(attempts) == 1 else rows, table)
+        load(database, rows.union(rows) if len(attempts) == 1 else rows, table)
 
-    monkeypatch.setattr(ledger, "_load_new_table", load_twice_at_first)
+    monkeypatch.setattr(Database, "append", load_twice_at_first)
     ledger.open(Run.start(CLOCK))
     assert len(attempts) == 2
     assert ledger.runs().count() == 1
 
 
+def test_a_failed_load_leaves_no_staging_table(spark, ledger, monkeypatch):
+    monkeypatch.setattr(Database, "append", Mock(side_effect=OSError("lost on purpose")))
+    with pytest.raises(OSError):
+        ledger.open(Run.start(CLOCK))
+    assert not ledger.database.has_table(spark, Database.append.call_args.args[1])
+
+
+def test_the_tables_of_sql_server_keep_microseconds_and_long_texts():
+    definition = Database("jdbc:sqlserver://ledger.invalid").table_definition("runs", StructType.fromDDL(RUN_EVENTS))
+    assert '"end_date_time" DATETIME2(6)' in definition and '"error_message" NVARCHAR(MAX)' in definition
+    assert definition.count("DATETIME") == definition.count("DATETIME2(6)") == 3
+
+
+def test_an_inherited_ledger_closes_one_row_even_among_its_twins(spark):
+    database, start, epoch = Database.embedded(spark), CLOCK(), datetime(1970, 1, 1)
+    with database.transaction(spark) as transaction:
+        transaction.execute(
+            "CREATE TABLE old_runs (status VARCHAR(9), source_id INT, trigger_date_time TIMESTAMP, "
+            "start_date_time TIMESTAMP, end_date_time TIMESTAMP, nb_rows INT, error_message VARCHAR(99))"
+        )
+    ledger = InheritedLedger(spark, database, "old_runs")
+    assert rows_of(ledger.runs()) == []
+    for source_id in (4, 5):
+        ledger.open(Run.start(CLOCK, source_id))
+    with ledger.entry(Run.start(CLOCK), CLOCK) as run:
+        run.rows_written = 7
+    with pytest.raises(KeyError), ledger.entry(Run.start(CLOCK), CLOCK):
+        raise KeyError("id")
+    expected = [(4, epoch, "WIP", 0, None), (5, epoch, "WIP", 0, None), (4, start, "OK", 7, None)]
+    expected += [(4, start, "FAILED", 0, "'id'")]
+    assert_same_rows(ledger.runs(), [(source_id, start, start, *rest, None) for source_id, *rest in expected])
+
+
 def test_the_connection_comes_from_the_session_and_hides_its_password(spark):
     # The address and the password are made up for this test.
     settings = {"spark.pricefeed.ledger.url": "jdbc:example://ledger.invalid", "spark.pricefeed.ledger.password": "xyz"}
