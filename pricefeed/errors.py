@@ -17,5 +17,13 @@ class FaultyArchiveError(LoadError):
     """A wanted archive is unreadable, holds no observation or holds a malformed one."""
 
 
+class DownloadError(LoadError):
+    """A wanted archive could not be fetched whole from the site that serves it."""
+
+
+class UnfinishedBackfillError(LoadError):
+    """A backfill was stopped before its last year. Starting it again resumes it."""
+
+
 class ConcurrentWriteError(Exception):
     """Another writer changed the rows that a rewrite was based on. The rewrite had no effect."""

@@ -1,8 +1,10 @@
 """The fact table: one mean price per fuel and day, with the lineage of the run that wrote it."""
 
+import logging
 from collections.abc import Callable, Collection
 from enum import Enum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,10 @@ from pricefeed.schemas import FACTS
 from pricefeed.sources import files
 from pricefeed.sources.tables import Step, Table, Version, conformed, no_rows
 
+log = logging.getLogger(__name__)
+
+VIEW_COMMENT = "The published rows of a pricefeed fact table"
+
 
 class Overlap(str, Enum):
     """What a load does about days that the table already has."""
@@ -75,7 +81,8 @@ class FactTable(Table):
     """The fact table at its own `path`, partitioned by year.
 
     SQL users find it in the catalog as `name` (`schema.table`). The entry is a view of the published
-    folders, so it can show neither half a run nor replaced rows.
+    folders, so it can show neither half a run nor replaced rows. A name that something else holds is
+    refused before any row is written, and once the rows are published, nothing fails the change.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str):
@@ -91,8 +98,9 @@ class FactTable(Table):
             return self.append(rows, step)
         if overlap == Overlap.FILL:
             return self.append(_holes(self.read(), rows), step)
+        row_count = rows.count()
         self.upsert(rows, {Overlap.REPLACE: ["date"], Overlap.UPSERT: DAY_KEY}[overlap], step)
-        return rows.count()
+        return row_count
 
     def compact(self) -> int:
         """Drop the rows that later runs have superseded, and return how many rows are left."""
@@ -104,19 +112,36 @@ class FactTable(Table):
         partitions: Collection[str] | None = None,
         step: Step | None = None,
     ) -> int:
+        self._claim_name()
         row_count = super().rewrite(transform, partitions, step)
-        self.register()
+        try:
+            self._update_view()
+        except Exception:
+            log.exception("The rows are published, but %s shows them only after the next change.", self.name)
         return row_count
 
     def register(self) -> None:
-        """Point the catalog's view at the latest version, as every change does by itself.
-
-        This is done once more if another job has published in the meantime.
-        """
-        _ensure_schema(self.spark, self._name_parts, f"{self.path}/catalog")
-        view, shown = ".".join(self._name_parts), None
+        """Point the catalog's view at the latest version, as every change does by itself."""
+        self._claim_name()
+        self._update_view()
+
+    def _claim_name(self) -> None:
+        view = ".".join(self._name_parts)
+        if not self.spark.catalog.tableExists(view):
+            _ensure_schema(self.spark, self._name_parts, f"{self.path}/catalog")
+            try:
+                self.spark.sql(f"CREATE VIEW {view} COMMENT '{VIEW_COMMENT}' AS {self._select(self.version())}")
+            except AnalysisException as error:
+                if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                    raise
+        if self.spark.catalog.getTable(view).description != VIEW_COMMENT:
+            raise ValueError(f"{self.name} is taken by another table or view. Choose another name, or give its format.")
+
+    def _update_view(self) -> None:
+        """Altering the view never hides it from readers. It is done again if another job has published meanwhile."""
+        shown = None
         while (latest := self.version()) != shown:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._select(latest)}")
+            self.spark.sql(f"ALTER VIEW {'.'.join(self._name_parts)} AS {self._select(latest)}")
             shown = latest
 
     def _select(self, version: Version) -> str:

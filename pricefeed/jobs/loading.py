@@ -1,4 +1,4 @@
-"""The steps that all loads share: read the wanted archives, deal with bad input, publish the means."""
+"""The steps that all loads share: fetch and read the wanted archives, deal with bad input, publish the means."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,17 +8,19 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.errors import FaultyArchiveError, MissingArchiveError
+from pricefeed.errors import DownloadError, FaultyArchiveError, MissingArchiveError
 from pricefeed.functions.prices import UnitChange
 from pricefeed.jobs.facts import Overlap, with_lineage
 from pricefeed.jobs.warehouse import Warehouse
 from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock, Run
 from pricefeed.operators.means import with_average
-from pricefeed.operators.tallies import tallied_problems, tallied_totals, tally_archives
+from pricefeed.operators.tallies import read_archives
 from pricefeed.plans.worklists import CatchupPlan
+from pricefeed.sources import fetch
+from pricefeed.sources.feeds import year_period
 from pricefeed.sources.landing import Landing
 from pricefeed.sources.tables import Step
-from pricefeed.workspace import materialize
+from pricefeed.sources.unzip import BAD_ZIP
 
 
 class BadInput(str, Enum):
@@ -32,7 +34,10 @@ class BadInput(str, Enum):
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How a load behaves. A scheduler may pass its own `run_id` and the time at which it fired."""
+    """How a load behaves. A scheduler may pass its own `run_id` and the time at which it fired.
+
+    With a `site`, the load first downloads the periods that it wants, as part of its recorded run.
+    """
 
     on_overlap: Overlap = Overlap.APPEND
     on_bad_input: BadInput = BadInput.FAIL
@@ -40,6 +45,7 @@ class LoadOptions:
     source_id: int = PUMP_PRICE_SOURCE
     triggered_at: datetime | None = None
     run_id: str | None = None
+    site: fetch.Site | None = None
 
     def start_run(self, clock: Clock) -> Run:
         return Run.start(clock, self.source_id, self.triggered_at, self.run_id)
@@ -62,11 +68,31 @@ def read_strictly(landing: Landing, periods: Sequence[str] | None, units: UnitCh
         if missing := sorted(set(periods).difference(landed)):
             raise MissingArchiveError(f"No {landing.feed.name} archive has landed for {', '.join(missing)}.")
 
-    tally = materialize(tally_archives(archives, landing.feed, units), "tally")
-    if problem := tallied_problems(tally).orderBy("path", "ordinal").first():
+    reading = read_archives(archives, landing.feed, units)
+    if reading.reasons:
+        problem = reading.problems.orderBy("path", "ordinal").first()
         place = f" in observation {problem.ordinal}" if problem.ordinal else ""
         raise FaultyArchiveError(f"{problem.path} is faulty: {problem.reason}{place}.")
-    return tallied_totals(tally)
+    return reading.totals
+
+
+def download(
+    landing: Landing, periods: Sequence[str], warehouse: Warehouse, run: Run, options: LoadOptions, anew: bool = False
+) -> None:
+    """Fetch what the site of `options` serves for `periods`. A year that is still running is always fetched anew.
+
+    An answer that is no intact zip counts as bad input. A transfer that fails raises in any case.
+    """
+    renewed = periods if anew else [year_period(run.started_at.year)]
+    report = fetch.fetch_periods(options.site, landing, periods, renewed)
+    fatal = [fetch.FAILED] if options.on_bad_input == BadInput.QUARANTINE else [fetch.FAILED, fetch.BROKEN]
+    statuses = set(report.agg(F.collect_set("status")).first()[0])
+    if statuses.intersection(fatal):
+        failure = report.where(F.col("status").isin(fatal)).orderBy("path").first()
+        raise DownloadError(f"{failure.path} could not be fetched. {failure.error}")
+    if fetch.BROKEN in statuses:
+        broken = report.where(F.col("status") == fetch.BROKEN).withColumn("reason", F.lit(BAD_ZIP))
+        warehouse.quarantine.keep(broken, {BAD_ZIP}, run.run_id)
 
 
 def read_totals(
@@ -77,12 +103,14 @@ def read_totals(
     options: LoadOptions,
     step: Step | None = None,
 ) -> DataFrame:
-    """The totals per fuel and day of some periods, or of all for None, with bad input treated as set."""
+    """The totals per fuel and day of some periods, or of all landed ones for None, with bad input treated as set."""
+    if options.site and periods is not None:
+        download(landing, periods, warehouse, run, options)
     if options.on_bad_input == BadInput.FAIL:
         return read_strictly(landing, periods, options.units)
-    tally = materialize(tally_archives(landing.archives(periods), landing.feed, options.units), "tally")
-    warehouse.quarantine.keep(tallied_problems(tally), run.run_id, step)
-    return tallied_totals(tally)
+    reading = read_archives(landing.archives(periods), landing.feed, options.units)
+    warehouse.quarantine.keep(reading.problems, reading.reasons, run.run_id, step)
+    return reading.totals
 
 
 def publish_totals(

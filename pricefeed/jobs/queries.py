@@ -20,7 +20,7 @@ from pricefeed.jobs.daily import catch_up, load_day, run_daily, run_reload
 from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.incremental import CurrentPrices, RestatedMeans
 from pricefeed.jobs.loading import BadInput, LoadOptions, run_load
-from pricefeed.jobs.warehouse import Warehouse
+from pricefeed.jobs.rehearsals import copied_warehouse, rehearsal_warehouse
 from pricefeed.ledger.runs import fixed_clock
 from pricefeed.operators.means import DAY_KEY, same_day_means
 from pricefeed.plans.worklists import CatchupPlan
@@ -29,26 +29,13 @@ from pricefeed.sources.landing import daily_landing, yearly_landing
 from pricefeed.sources.tables import no_rows
 from pricefeed.workspace import materialize, scratch_folder
 
-REHEARSAL_SCHEMA = "pricefeed_rehearsals"
-
 DAILY_CLOCK = fixed_clock(datetime(2022, 1, 20, 6))
 BACKFILL_CLOCK = fixed_clock(datetime(2022, 7, 1, 9))
 
 
-def _new_warehouse(spark: SparkSession, table: str) -> Warehouse:
-    return Warehouse.at(spark, scratch_folder(spark, table), f"{REHEARSAL_SCHEMA}.{table}")
-
-
-def _copied_warehouse(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
-    """A warehouse whose fact table starts as a copy of the folder's `daily_prices`."""
-    warehouse = _new_warehouse(spark, table)
-    warehouse.facts.append(read_input(spark, data_dir, "daily_prices"))
-    return warehouse
-
-
 def daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the daily job has appended the days it lacked, or has failed."""
-    warehouse = _copied_warehouse(spark, data_dir, "caught_up")
+    warehouse = copied_warehouse(spark, data_dir, "caught_up")
     with suppress(LoadError):
         run_daily(daily_landing(spark, data_dir), warehouse, DAILY_CLOCK)
     return spark.table(warehouse.facts.name)
@@ -56,7 +43,7 @@ def daily_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a backfill has appended 2019 through 2022, or has failed."""
-    warehouse = _copied_warehouse(spark, data_dir, "backfilled")
+    warehouse = copied_warehouse(spark, data_dir, "backfilled")
     with suppress(LoadError):
         run_backfill(yearly_landing(spark, data_dir), warehouse, 2019, 2022, BACKFILL_CLOCK)
     return spark.table(warehouse.facts.name)
@@ -64,7 +51,7 @@ def yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_catchup_after_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the daily job appends after a long stop, with the days that it has to leave unfilled."""
-    warehouse = _copied_warehouse(spark, data_dir, "restarted")
+    warehouse = copied_warehouse(spark, data_dir, "restarted")
     before, plan = warehouse.facts.version(), CatchupPlan(days=[])
     with suppress(LoadError):
         plan = run_daily(daily_landing(spark, data_dir), warehouse, fixed_clock(datetime(2022, 2, 1, 6))).plan
@@ -86,7 +73,7 @@ def single_day_load(spark: SparkSession, data_dir: str, day: date | None = None)
 
 def backfill_then_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first deployment: a backfill creates the fact table, and two daily runs go on from its end."""
-    warehouse = _new_warehouse(spark, "first_deployment")
+    warehouse = rehearsal_warehouse(spark, "first_deployment")
     with suppress(LoadError):
         run_backfill(yearly_landing(spark, data_dir), warehouse, 2019, 2021, fixed_clock(datetime(2022, 1, 2, 9)))
     for morning in (datetime(2022, 1, 10, 6), datetime(2022, 1, 11, 6)):
@@ -97,7 +84,7 @@ def backfill_then_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_catchup_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily runs that replace their days: one stops before closing its entry, and its rerun doubles nothing."""
-    landing, warehouse = daily_landing(spark, data_dir), _copied_warehouse(spark, data_dir, "replaced")
+    landing, warehouse = daily_landing(spark, data_dir), copied_warehouse(spark, data_dir, "replaced")
     options = LoadOptions(on_overlap=Overlap.REPLACE)
     with suppress(LoadError):
         run_daily(landing, warehouse, fixed_clock(datetime(2022, 1, 10, 6)), options)
@@ -113,15 +100,15 @@ def daily_catchup_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_archive_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after reloading just the days to which a sector has delivered since their last run."""
-    warehouse = _copied_warehouse(spark, data_dir, "reloaded")
+    """The fact table after reloading just the days that a late archive adds to, or that it alone can fill."""
+    warehouse = copied_warehouse(spark, data_dir, "reloaded")
     run_reload(daily_landing(spark, data_dir), warehouse, BACKFILL_CLOCK, LoadOptions(on_bad_input=BadInput.QUARANTINE))
     return warehouse.facts.read()
 
 
 def backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after 2018 through 2020 are merged in by fuel and date, with bad input set aside."""
-    warehouse = _copied_warehouse(spark, data_dir, "upserted")
+    warehouse = copied_warehouse(spark, data_dir, "upserted")
     options = LoadOptions(Overlap.UPSERT, BadInput.QUARANTINE)
     run_backfill(yearly_landing(spark, data_dir), warehouse, 2018, 2020, BACKFILL_CLOCK, options)
     return warehouse.facts.read()
@@ -129,7 +116,7 @@ def backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all daily archives, quarantining what is broken; each mean comes with the evidence left for it."""
-    warehouse = _new_warehouse(spark, "all_days")
+    warehouse = rehearsal_warehouse(spark, "all_days")
     options = LoadOptions(on_bad_input=BadInput.QUARANTINE)
     outcome = run_load(daily_landing(spark, data_dir), warehouse, clock=BACKFILL_CLOCK, options=options)
     published = warehouse.facts.read().join(outcome.totals, list(DAY_KEY))
@@ -138,7 +125,7 @@ def daily_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill 2018 through 2022 with a stop after 2020; the restart reads only the last two years."""
-    warehouse = _new_warehouse(spark, "resumed")
+    warehouse = rehearsal_warehouse(spark, "resumed")
     landing, progress_path = yearly_landing(spark, data_dir), scratch_folder(spark, "backfill-progress")
     options = LoadOptions(on_bad_input=BadInput.QUARANTINE)
     start_job = partial(ResumableBackfill, landing, warehouse, 2018, 2022, progress_path, options)
@@ -150,7 +137,7 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_run_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four runs in turn on one table: the ledger's account of each, and the table's size after it."""
-    warehouse = _copied_warehouse(spark, data_dir, "four_runs")
+    warehouse = copied_warehouse(spark, data_dir, "four_runs")
     daily = partial(run_daily, daily_landing(spark, data_dir), warehouse)
     backfill = partial(run_backfill, yearly_landing(spark, data_dir), warehouse)
     jobs = [
@@ -173,11 +160,15 @@ def failed_run_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_job_appends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after the daily job and a backfill of 2019 and 2020 have appended to it at once."""
-    warehouse = _copied_warehouse(spark, data_dir, "shared")
+    """The fact table after the daily job and a backfill of 2019 through 2022 have appended to it at once.
+
+    The daily job plans from one version of the table, so the result is that of one job after the other: if the
+    backfill has moved the latest date past today by then, the daily job finds nothing to do.
+    """
+    warehouse = copied_warehouse(spark, data_dir, "shared")
     jobs = [
         partial(run_daily, daily_landing(spark, data_dir), warehouse, DAILY_CLOCK),
-        partial(run_backfill, yearly_landing(spark, data_dir), warehouse, 2019, 2020, BACKFILL_CLOCK),
+        partial(run_backfill, yearly_landing(spark, data_dir), warehouse, 2019, 2022, BACKFILL_CLOCK),
     ]
     with ThreadPoolExecutor(len(jobs)) as pool:
         for running in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
@@ -188,7 +179,7 @@ def concurrent_job_appends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the yearly archives can add to the holes of the fact table; nothing else is touched."""
-    warehouse = _copied_warehouse(spark, data_dir, "repaired")
+    warehouse = copied_warehouse(spark, data_dir, "repaired")
     before, options = warehouse.facts.version(), LoadOptions(Overlap.FILL, BadInput.QUARANTINE)
     run_load(yearly_landing(spark, data_dir), warehouse, clock=BACKFILL_CLOCK, options=options)
     return warehouse.facts.written_since(before)
@@ -196,7 +187,7 @@ def fact_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten with only the latest run's rows, and how many `versions` each had."""
-    facts = _copied_warehouse(spark, data_dir, "compacted").facts
+    facts = copied_warehouse(spark, data_dir, "compacted").facts
     keys = ["source_id", *DAY_KEY]
     versions = facts.read().groupBy(*keys).agg(F.count("*").alias("versions"))
     facts.compact()
@@ -218,7 +209,7 @@ def daily_mean_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_mean_all_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new fact table built from all flattened observations by the backfill's rule."""
-    warehouse = _new_warehouse(spark, "rebuilt")
+    warehouse = rehearsal_warehouse(spark, "rebuilt")
     options = LoadOptions(triggered_at=datetime(2022, 7, 1, 9, 0, 0, 750_000))
     clock = fixed_clock(datetime(2022, 7, 1, 9, 0, 7, 900_000))
     run_rebuild(read_input(spark, data_dir, "price_updates"), warehouse, clock, options)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.jobs.facts import CatalogFactTable, FactTable
 from pricefeed.ledger.runs import Ledger, TableLedger
-from pricefeed.operators.observations import is_malformed
+from pricefeed.operators.observations import BAD_PRICE, BAD_TIME
 from pricefeed.sources.tables import Step, Table
 from pricefeed.sources.unzip import UNREADABLE
 
@@ -27,11 +27,12 @@ class Quarantine:
         self.archives = Table(spark, f"{folder}/archives", QUARANTINED_ARCHIVES)
         self.observations = Table(spark, f"{folder}/observations", QUARANTINED_OBSERVATIONS)
 
-    def keep(self, problems: DataFrame, run_id: str, step: Step | None = None) -> None:
+    def keep(self, problems: DataFrame, reasons: set[str], run_id: str, step: Step | None = None) -> None:
+        """Store `problems`. The caller knows which `reasons` occur, so a table that gets nothing is not touched."""
         problems = problems.withColumn("run_id", F.lit(run_id))
-        for table, belongs in [(self.archives, F.col("reason").isin(*UNREADABLE)), (self.observations, is_malformed())]:
-            if not problems.where(belongs).isEmpty():
-                table.append(problems.where(belongs), step)
+        for table, belonging in [(self.archives, UNREADABLE), (self.observations, (BAD_PRICE, BAD_TIME))]:
+            if reasons.intersection(belonging):
+                table.append(problems.where(F.col("reason").isin(*belonging)), step)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ makes sure that every observation is checked before those of other days are drop
 pushed down by the optimizer would not.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,20 @@ from pricefeed.operators.means import DAY_KEY, totals_of_observations, totals_of
 from pricefeed.operators.observations import RAW_COLUMNS, classify, is_malformed
 from pricefeed.sources.archives import scan_archives
 from pricefeed.sources.feeds import Feed, day_of_period
+from pricefeed.workspace import materialize_with
+
+
+class Reading(NamedTuple):
+    """What some archives hold: `totals` per fuel and day, `problems`, and the `reasons` that occur among those."""
+
+    totals: DataFrame
+    problems: DataFrame
+    reasons: set[str]
+
+
+def read_archives(archives: DataFrame, feed: Feed, units: UnitChange = UnitChange()) -> Reading:
+    tally, reasons = materialize_with(tally_archives(archives, feed, units), F.collect_set("problem.reason"), "tally")
+    return Reading(tallied_totals(tally), tallied_problems(tally), set(reasons))
 
 
 def tally_archives(archives: DataFrame, feed: Feed, units: UnitChange = UnitChange()) -> DataFrame:

@@ -1,30 +1,34 @@
 """Download archives into a landing folder, spread over the executors."""
 
 import os
+import re
 import shutil
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import BinaryIO
 from urllib.error import ContentTooShortError, HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 from urllib.request import urlopen
+from zipfile import BadZipFile
 
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.sources import files
+from pricefeed.sources import files, unzip
 from pricefeed.sources.landing import Landing
 from pricefeed.workspace import materialize
 
 PRESENT = "present"
 DOWNLOADED = "downloaded"
 UNAVAILABLE = "unavailable"
+BROKEN = "broken"
 FAILED = "failed"
 
 REPORT_SCHEMA = "sector string, period string, path string, status string, size_bytes bigint, error string"
@@ -34,8 +38,8 @@ REPORT_SCHEMA = "sector string, period string, path string, status string, size_
 class Remote:
     """Where a feed is published, and how hard it may be pressed.
 
-    `url` is a template that may use `{sector}`, `{period}` and `{path}`. At most `tasks` times
-    `connections` requests are open at once.
+    `url` is a template that may use `{sector}`, `{period}` and `{path}`. It names a web site, or a mirror on a
+    file system that all executors reach. At most `tasks` times `connections` requests are open at once.
     """
 
     url: str
@@ -49,37 +53,62 @@ class Remote:
         return self.url.format(sector=quote(sector), period=period, path=quote(path))
 
 
-def fetch_archives(wanted: DataFrame, remote: Remote, landing: Landing) -> DataFrame:
-    """Download the archives of `wanted` (`sector`, `period`) that have not landed yet.
+@dataclass(frozen=True)
+class Site:
+    """A `remote`, and the `sectors` to ask it for, as a table with the column `sector`."""
+
+    remote: Remote
+    sectors: DataFrame
+
+
+def file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address, for use inside a task, and the path on it. Arrow knows `s3a` as `s3`."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", url))
+
 
-    Returns one row per wanted archive with its `status`: present, downloaded, unavailable or failed.
-    A file gets its name only once it is whole, so a lost task or a second call does no harm.
+def fetch_periods(site: Site, landing: Landing, periods: Sequence[str], renewed: Sequence[str] = ()) -> DataFrame:
+    """`fetch_archives` for all sectors of a site."""
+    wanted = site.sectors.withColumn("period", F.explode(F.lit(list(periods)).cast("array<string>")))
+    return fetch_archives(wanted, site.remote, landing, renewed)
+
+
+def fetch_archives(wanted: DataFrame, remote: Remote, landing: Landing, renewed: Sequence[str] = ()) -> DataFrame:
+    """Download the archives of `wanted` (`sector`, `period`) that have not landed, or whose period is `renewed`.
+
+    Returns one row per wanted archive with its `status`: present, downloaded, unavailable, broken (the site sent
+    something that is no intact zip) or failed. A file gets its name, and takes the place of an earlier copy, only
+    once it is whole and intact, so a lost task or a second call does no harm.
     """
     files.make_folder(landing.spark, landing.location)
     folder_url = files.url_of(landing.spark, landing.location)
     path = landing.feed.path(F.col("sector"), F.col("period")).alias("path")
-    landed = landing.archives().select("path", F.lit(PRESENT).alias("status"))
-    worklist = materialize(wanted.select("sector", "period", path).distinct().join(landed, "path", "left"))
+    settled = sorted(set(wanted.agg(F.collect_set("period")).first()[0]).difference(renewed))
+    landed = landing.archives(settled).where(F.col("size") > 0).select("path", F.lit(True).alias("is_present"))
+    worklist = wanted.select("sector", "period", path).distinct().join(landed, "path", "left").fillna(False)
 
     def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = fs.FileSystem.from_uri(folder_url)
+        system, root = file_system(folder_url)
 
-        def one(sector: str, period: str, relative: str) -> tuple:
+        def one(sector: str, period: str, relative: str, is_present: bool) -> tuple:
+            if is_present:
+                return PRESENT, None, None
             if sector in ("", ".", "..") or relative.count("/") != 1:
                 return FAILED, None, "The path does not lie in a sector's folder."
             return _download(remote, remote.url_of(sector, period, relative), system, f"{root}/{relative}")
 
         with ThreadPoolExecutor(remote.connections) as pool:
             for batch in batches:
-                outcomes = pool.map(one, batch["sector"], batch["period"], batch["path"])
+                outcomes = pool.map(one, batch["sector"], batch["period"], batch["path"], batch.pop("is_present"))
                 yield batch.join(pd.DataFrame(outcomes, batch.index, ["status", "size_bytes", "error"]))
 
-    missing = worklist.where(F.col("status").isNull()).select("sector", "period", "path")
-    tried = materialize(missing.repartition(remote.tasks, "path").mapInPandas(download, REPORT_SCHEMA), "fetched")
-    report = tried.unionByName(worklist.where(F.col("status").isNotNull()), allowMissingColumns=True)
+    report = materialize(worklist.repartition(remote.tasks, "path").mapInPandas(download, REPORT_SCHEMA), "fetched")
     return report.select(F.lit(landing.feed.name).alias("feed"), "*")
 
 
+class NotPublishedError(Exception):
+    """The site has no such file, so asking again is of no use."""
+
+
 def _download(remote: Remote, url: str, system: fs.FileSystem, target: str) -> tuple[str, int | None, str | None]:
     """(status, bytes written, last error) after trying with growing pauses."""
     problem = None
@@ -88,33 +117,49 @@ def _download(remote: Remote, url: str, system: fs.FileSystem, target: str) -> t
             time.sleep(remote.pause_seconds * 2 ** (attempt - 1))
         try:
             return DOWNLOADED, _copy(url, remote.timeout_seconds, system, target), None
+        except NotPublishedError:
+            return UNAVAILABLE, None, None
+        except BadZipFile as error:
+            return BROKEN, None, str(error)
         except (OSError, HTTPException) as error:
-            if _is_not_published(error):
-                return UNAVAILABLE, None, None
             problem = f"{type(error).__name__}: {error}"
     return FAILED, None, problem
 
 
-def _is_not_published(error: Exception) -> bool:
-    if isinstance(error, HTTPError):
-        return error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE)
-    return isinstance(getattr(error, "reason", None), FileNotFoundError)
+def _open(url: str, timeout: float) -> tuple[BinaryIO, int]:
+    """A stream of the content, and the number of bytes that it is said to have at least."""
+    try:
+        if urlsplit(url).scheme not in ("http", "https"):
+            system, path = file_system(url)
+            return system.open_input_stream(path, compression=None), 0
+        response = urlopen(url, timeout=timeout)
+    except FileNotFoundError as error:
+        raise NotPublishedError from error
+    except HTTPError as error:
+        if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
+            raise NotPublishedError from error
+        raise
+    announced = response.headers.get("Content-Length", "")
+    return response, int(announced) if announced.isdigit() else 0
 
 
 def _copy(url: str, timeout: float, system: fs.FileSystem, target: str) -> int:
-    """Stream `url` to a hidden file beside `target`, and name it `target` when it is complete."""
+    """Stream `url` to a hidden file beside `target`, and name it `target` when it has proved an intact zip."""
     folder = os.path.dirname(target)
     partial = f"{folder}/.{uuid.uuid4().hex}.part"
-    with urlopen(url, timeout=timeout) as response:
+    source, announced = _open(url, timeout)
+    with source:
         system.create_dir(folder)
         sink = system.open_output_stream(partial)
         try:
             with sink:
-                shutil.copyfileobj(response, sink)
+                shutil.copyfileobj(source, sink)
                 size = sink.tell()
-            announced = response.headers.get("Content-Length", "")
-            if announced.isdigit() and size < int(announced):
+            if size < announced:
                 raise ContentTooShortError(f"Received {size} of {announced} bytes.", None)
+            with system.open_input_file(partial) as received:
+                if not unzip.is_intact(received):
+                    raise BadZipFile(f"The {size} bytes received are no intact zip.")
         except BaseException:
             system.delete_file(partial)
             raise

@@ -20,6 +20,9 @@ from pricefeed.sources import files
 
 PARTITION_COLUMN = "part"
 
+# The file systems that rename a folder in one step. Object stores copy its files one by one instead.
+ATOMIC_RENAME_SCHEMES = ("file", "hdfs", "swebhdfs", "viewfs", "webhdfs")
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that Spark knows to be empty, and so optimizes away."""
@@ -31,6 +34,11 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
+def partition_of(folder: str) -> str:
+    """The partition that a folder of a version holds; empty if the table has none."""
+    return folder.partition("=")[2]
+
+
 class Step(NamedTuple):
     """Names a change that must take effect only once, such as batch `number` of the stream `name`."""
 
@@ -52,7 +60,7 @@ class Version:
 
     def folders_of(self, partitions: Collection[str] | None) -> list[str]:
         """The folders of some partitions, or all folders for None."""
-        return [name for name in self.folders if partitions is None or name.rpartition("=")[2] in partitions]
+        return [name for name in self.folders if partitions is None or partition_of(name) in partitions]
 
 
 class Table:
@@ -123,6 +131,11 @@ class Table:
         step: Step | None = None,
     ) -> int:
         """Replace the rows of some partitions, by default of all, by `transform(these rows)`."""
+        if self.path.partition(":")[0] not in ATOMIC_RENAME_SCHEMES:
+            raise ValueError(
+                f"{self.path} cannot be published safely, as its file system has no atomic rename. "
+                "Keep the facts there in a catalog table of a format such as delta, and the ledger in a database."
+            )
         base = self.version()
         if base.includes(step):
             return 0

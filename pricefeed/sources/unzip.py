@@ -12,6 +12,7 @@ import lzma
 import zlib
 from collections import Counter
 from collections.abc import Generator, Iterator
+from typing import BinaryIO
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -50,6 +51,14 @@ def _last_chunk(archive: ZipFile, member: ZipInfo) -> bytes:
     return chunk
 
 
+def is_intact(file: BinaryIO) -> bool:
+    """Whether `file` is a zip whose members all unpack to their checksums."""
+    try:
+        return ZipFile(file).testzip() is None
+    except ZIP_ERRORS:
+        return False
+
+
 def _new_parser() -> expat.XMLParserType:
     return expat.ParserCreate(namespace_separator=":")
 

@@ -1,37 +1,89 @@
 """Downloading archives. A folder stands in for the remote site."""
 
 import io
-from datetime import date
+from datetime import date, datetime
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
 from pyarrow.fs import LocalFileSystem
 
+from pricefeed.errors import DownloadError
+from pricefeed.jobs.backfill import ResumableBackfill, run_backfill
+from pricefeed.jobs.loading import LoadOptions
+from pricefeed.jobs.warehouse import Warehouse
+from pricefeed.ledger.runs import fixed_clock
 from pricefeed.sources import fetch
-from pricefeed.sources.feeds import DAILY
+from pricefeed.sources.feeds import DAILY, YEARLY
 from pricefeed.sources.landing import Landing
-from tests.support import assert_same_rows, daily_path, frame, write_files
+from tests.support import archive_of, assert_same_rows, daily_path, document, frame, write_files, yearly_path, zipped
 
 DAY = date(2022, 6, 30)
+YEAR_PATH = yearly_path("nord", 2022)
+ZIP = zipped([("member", b"content")])
+# A made-up answer of a site that is out of order.
+ERROR_PAGE = b"<html>Back soon</html>"
 
 
 def test_only_missing_archives_are_downloaded(spark, tmp_path):
     new, old = daily_path("île 2%", DAY), daily_path("nord", DAY)
-    write_files(tmp_path / "remote", {new: b"new", old: b"changed"})
+    write_files(tmp_path / "remote", {new: ZIP, old: ZIP, daily_path("est", DAY): ERROR_PAGE})
     landing = Landing(spark, write_files(tmp_path / "landing zone", {old: b"old"}), DAILY)
     remote = fetch.Remote((tmp_path / "remote").as_uri() + "/{path}")
-    sectors = ["île 2%", "île 2%", "nord", "sud", "..", "a/b"]
+    sectors = ["île 2%", "île 2%", "nord", "sud", "est", "..", "a/b"]
     wanted = frame(spark, [(sector, "20220630") for sector in sectors], "sector string, period string")
 
-    others = [("nord", "present", None), ("sud", "unavailable", None), ("..", "failed", None), ("a/b", "failed", None)]
-    for outcome in [("île 2%", "downloaded", 3), ("île 2%", "present", None)]:
+    statuses = {"nord": "present", "sud": "unavailable", "est": "broken", "..": "failed", "a/b": "failed"}
+    others = [(*pair, None) for pair in statuses.items()]
+    for outcome in [("île 2%", "downloaded", len(ZIP)), ("île 2%", "present", None)]:
         report = fetch.fetch_archives(wanted, remote, landing)
         assert_same_rows(report.select("sector", "status", "size_bytes"), [outcome, *others])
-        assert_same_rows(landing.files().select("path", "content"), [(new, b"new"), (old, b"old")])
+        assert_same_rows(landing.files().select("path", "content"), [(new, ZIP), (old, b"old")])
 
 
-def response(body, announced_length):
+@pytest.fixture
+def site(spark, tmp_path):
+    sectors = frame(spark, [["nord"]], "sector string")
+    return fetch.Site(fetch.Remote((tmp_path / "remote").as_uri() + "/{path}"), sectors)
+
+
+def serve_2022(tmp_path, prices):
+    """`prices` are (fuel, price), all of one day."""
+    xml = document((fuel, "1", f"{DAY} 08:00:00", price) for fuel, price in prices)
+    write_files(tmp_path / "remote", {YEAR_PATH: archive_of(YEAR_PATH, xml)})
+
+
+def test_a_failed_download_fails_its_own_run_and_spares_the_landed_copy(spark, site, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "fetch_tests.facts")
+    job = Landing(spark, str(tmp_path / "landing"), YEARLY), warehouse, 2022, 2022, fixed_clock(datetime(2022, 7, 1))
+    serve_2022(tmp_path, [("A", "1.5")])
+    run_backfill(*job, LoadOptions(site=site))
+    landed = (tmp_path / "landing" / YEAR_PATH).read_bytes()
+
+    write_files(tmp_path / "remote", {YEAR_PATH: ERROR_PAGE})
+    with pytest.raises(DownloadError, match="no intact zip"):
+        run_backfill(*job, LoadOptions(site=site))
+    assert (tmp_path / "landing" / YEAR_PATH).read_bytes() == landed and warehouse.facts.read().count() == 1
+    assert_same_rows(warehouse.ledger.runs().select("status", "nb_rows"), [("OK", 1), ("FAILED", 0)])
+
+
+def test_a_refresh_replaces_just_what_the_new_edition_changes(spark, site, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "fetch_tests.facts")
+    landing = Landing(spark, str(tmp_path / "landing"), YEARLY)
+    first, second = datetime(2022, 7, 1), datetime(2022, 8, 1)
+    job = ResumableBackfill(landing, warehouse, 2022, 2022, str(tmp_path / "progress"), LoadOptions(site=site))
+    serve_2022(tmp_path, [("same", "1"), ("unpriced", "nan"), ("dearer", "1"), ("busier", "1"), ("gone", "1")])
+    job.run(fixed_clock(first))
+    serve_2022(tmp_path, [("same", "1"), ("unpriced", "nan"), ("dearer", "2"), ("new", "3"), *[("busier", "1")] * 2])
+
+    assert [job.refresh(fixed_clock(now)).run.rows_written for now in (second, datetime(2022, 9, 1))] == [3, 0]
+    kept, changed = [("same", 1.0), ("unpriced", None)], [("dearer", 2.0), ("busier", 1.0), ("new", 3.0)]
+    published = warehouse.facts.read().select("fuel_type", "average_price", "execution_date_time")
+    assert_same_rows(published, [(*row, first) for row in kept] + [(*row, second) for row in changed])
+    assert warehouse.facts.version().number == 2
+
+
+def response(body, announced_length=len(ZIP)):
     stream = io.BytesIO(body)
     stream.headers = {"Content-Length": str(announced_length)}
     return stream
@@ -44,8 +96,9 @@ def refusal(code):
 @pytest.mark.parametrize(
     "answers, status, landed",
     [
-        ([TimeoutError(), response(b"ha", 5), response(b"whole", 5)], "downloaded", [b"whole"]),
-        ([refusal(503), response(b"ha", 5), response(b"ha", 5)], "failed", []),
+        ([TimeoutError(), response(ZIP[:9]), response(ZIP)], "downloaded", [ZIP]),
+        ([refusal(503), response(ZIP[:9]), response(ZIP[:9])], "failed", []),
+        ([response(ERROR_PAGE, len(ERROR_PAGE))], "broken", []),
         ([refusal(404)], "unavailable", []),
     ],
 )

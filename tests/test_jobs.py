@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime, timedelta
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.incremental import CurrentPrices, RestatedMeans
 from pricefeed.jobs.loading import BadInput, LoadOptions
 from pricefeed.jobs.warehouse import Warehouse
-from pricefeed.ledger.database import Database, SqlLedger
+from pricefeed.ledger.database import SqlLedger
 from pricefeed.ledger.runs import fixed_clock
+from pricefeed.plans.worklists import plan_catchup
 from pricefeed.schemas import FACTS
 from pricefeed.sources.feeds import DAILY, YEARLY
+from pricefeed.sources.jdbc import Database
 from pricefeed.sources.landing import Landing
 from tests.support import (
     archive_of,
@@ -191,6 +194,50 @@ def test_a_late_sector_is_picked_up_by_one_reload(daily, warehouse, tmp_path):
     assert_same_rows(means(warehouse), [OLD_ROWS[2], ("A", DAY, 1.8)])
 
 
+def test_a_day_that_arrives_wholly_late_is_loaded_by_one_reload(daily, warehouse, tmp_path):
+    days = [date(2020, 12, 31), date(2022, 6, 2), date(2022, 7, 2)]
+    listed = {daily_path("sud", day): document([("A", "1", f"{day} 10:00:00", "2.1")]) for day in days}
+    write_files(tmp_path / "daily", {path: archive_of(path, xml) for path, xml in listed.items()})
+    for path in [*listed, daily_path("nord", DAY)]:
+        os.utime(tmp_path / "daily" / path, (0, 0))
+    assert [run_reload(daily, warehouse, CLOCK).run.rows_written for _ in range(2)] == [1, 0]
+    assert_same_rows(means(warehouse), [*OLD_ROWS, ("A", days[1], 2.1)])
+
+
+@pytest.mark.parametrize("holder", ["TABLE {} (x int) USING parquet", "VIEW {} AS SELECT 1 AS x"])
+def test_a_taken_name_fails_the_run_before_any_row_is_written(spark, yearly, tmp_path, holder):
+    schema = f"taken_by_{holder.split()[0]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{tmp_path}/schema'")
+    spark.sql(f"CREATE {holder.format(f'{schema}.facts')}")
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), f"{schema}.facts")
+    with pytest.raises(ValueError, match="is taken"):
+        run_backfill(yearly, warehouse, 2021, 2022, CLOCK)
+    assert not (tmp_path / "warehouse" / "facts").exists() and spark.table(f"{schema}.facts").columns == ["x"]
+    assert_same_rows(outcomes(warehouse), [("FAILED", 0)])
+
+
+def test_a_published_run_succeeds_even_if_the_catalog_then_fails(spark, daily, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.facts, "_update_view", Mock(side_effect=OSError("the catalog is away")))
+        run_daily(daily, warehouse, CLOCK)
+    assert_same_rows(outcomes(warehouse), [("OK", 1)])
+    warehouse.facts.register()
+    assert spark.table("job_tests.facts").count() == len(OLD_ROWS) + 1
+
+
+def test_a_backfill_that_moves_the_latest_date_leaves_a_planned_run_intact(spark, daily, warehouse, monkeypatch):
+    later_row = ("A", date(2022, 12, 31), 2.0)
+
+    def plan_and_be_overtaken(*arguments):
+        plan = plan_catchup(*arguments)
+        warehouse.facts.append(frame(spark, [(*later_row, 4, NOW, NOW)], FACTS))
+        return plan
+
+    monkeypatch.setattr("pricefeed.jobs.daily.plan_catchup", plan_and_be_overtaken)
+    run_daily(daily, warehouse, CLOCK)
+    assert_same_rows(means(warehouse), [*OLD_ROWS, NEW_ROW, later_row])
+
+
 def test_one_day_is_yesterday_unless_named(daily):
     assert rows_of(load_day(daily, clock=CLOCK)) == rows_of(load_day(daily, DAY)) == [NEW_ROW]
 
@@ -253,6 +300,7 @@ def test_a_resumed_backfill_skips_finished_years_and_publishes_once(yearly, new_
     job().run(CLOCK, stop_after_year=2021)
     assert job().unfinished_years() == [2022]
     assert means(new_warehouse).isEmpty()
+    assert_same_rows(outcomes(new_warehouse), [("FAILED", 0)])
 
     write_files(tmp_path / "yearly", {yearly_path("nord", 2021): b"would fail the run if it were read again"})
     assert [job().run(CLOCK).run.rows_written for _ in range(2)] == [2, 0]

@@ -1,7 +1,7 @@
 """Stored tables, exports and the shared folder."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.errors import ConcurrentWriteError
 from pricefeed.jobs.facts import FactTable
+from pricefeed.schemas import FACTS
 from pricefeed.sources import files
 from pricefeed.sources.exports import export_by_year, read_export
 from pricefeed.sources.tables import Step, Table
@@ -115,14 +116,36 @@ def test_an_empty_fact_table_can_be_queried_by_name(spark, tmp_path):
     assert spark.table("table_tests.empty").dtypes == facts.read().dtypes
 
 
+def test_a_reader_by_name_always_finds_whole_runs_while_several_writers_append(spark, tmp_path):
+    def append_three_runs(writer):
+        row = "A", date(2022, 1, 1), 1.5, writer, datetime(2022, 1, 2), datetime(2022, 1, 2)
+        for _ in range(3):
+            FactTable(spark, str(tmp_path), "table_tests.busy").publish(frame(spark, [row] * 10, FACTS))
+
+    FactTable(spark, str(tmp_path), "table_tests.busy").register()
+    with ThreadPoolExecutor(4) as pool:
+        writers = [pool.submit(append_three_runs, writer) for writer in range(4)]
+        while not all(writer.done() for writer in writers):
+            assert spark.table("table_tests.busy").count() % 10 == 0
+    assert [writer.exception() for writer in writers] == [None] * 4
+    assert spark.table("table_tests.busy").count() == 120
+
+
+def test_an_object_store_is_refused(spark, table):
+    table.path = "s3a://bucket/table"
+    with pytest.raises(ValueError, match="catalog table"):
+        table.append(labelled(spark, (0, 1), "a"))
+
+
 def test_an_export_has_one_ordered_file_per_year_and_replaces_the_last(spark, tmp_path):
     schema = "date date, price double"
     days = [(date(2021, 12, 1) + timedelta(days=offset * 7 % 60), None if offset == 3 else 1.5) for offset in range(60)]
-    export_by_year(frame(spark, [(date(1999, 1, 1), 9.0)], schema), str(tmp_path))
-    edition = Path(export_by_year(frame(spark, days, schema).repartition(4), str(tmp_path)))
+    path = export_by_year(frame(spark, [(date(1999, 1, 1), 9.0)], schema), str(tmp_path))
+    assert export_by_year(frame(spark, days, schema).repartition(4), str(tmp_path)) == path
 
-    assert_same_rows(read_export(spark, str(tmp_path), schema), days)
-    written = sorted(edition.glob("*/*.csv"))
+    assert_same_rows(read_export(spark, path, schema), days)
+    assert_same_rows(spark.read.csv(str(tmp_path), schema, header=True, recursiveFileLookup=True), days)
+    written = sorted(Path(path).rglob("*.csv"))
     assert [file.parent.name for file in written] == ["year=2021", "year=2022"]
     for file in written:
         header, *lines = file.read_text().splitlines()
