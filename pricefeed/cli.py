@@ -4,18 +4,20 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.catalog import parse_parameters, ready_made_queries
-from pricefeed.errors import LoadError
+from pricefeed.errors import DownloadError, LoadError
 from pricefeed.jobs.backfill import ResumableBackfill, run_backfill
 from pricefeed.jobs.daily import load_day, run_daily, run_reload
 from pricefeed.jobs.facts import Overlap
 from pricefeed.jobs.loading import BadInput, LoadOptions, Outcome
 from pricefeed.jobs.warehouse import DEFAULT_TABLE_NAME, Warehouse
-from pricefeed.ledger.database import Database, SqlLedger
+from pricefeed.ledger.database import SqlLedger
+from pricefeed.ledger.inherited import InheritedLedger
 from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock, Ledger, TableLedger, fixed_clock
 from pricefeed.ledger.states import STUCK_AFTER
 from pricefeed.plans.worklists import CATCHUP_WINDOW_DAYS, served_days, year_range
@@ -24,6 +26,7 @@ from pricefeed.session import build_session
 from pricefeed.sources import fetch, flatten
 from pricefeed.sources.feeds import DAILY, YEARLY, Feed, day_period, year_period
 from pricefeed.sources.inputs import file_stream
+from pricefeed.sources.jdbc import SETTINGS_PREFIX, Database
 from pricefeed.sources.landing import Landing
 from pricefeed.streaming.archives import ArchiveIngest
 from pricefeed.streaming.jumps import PriceJumpAlerts
@@ -52,18 +55,33 @@ def _landing(spark: SparkSession, args: Namespace, feed: Feed) -> Landing:
     return Landing(spark, args.landing, Feed(feed.name, args.prefix or feed.prefix, feed.is_daily))
 
 
-def _sql_ledger(spark: SparkSession) -> Ledger | None:
+def _sql_ledger(spark: SparkSession, args: Namespace) -> Ledger | None:
     database = Database.from_settings(spark)
+    if args.existing_ledger and not database:
+        raise ValueError(f"Set {SETTINGS_PREFIX}url to the database that holds {args.existing_ledger}.")
+    if args.existing_ledger:
+        return InheritedLedger(spark, database, args.existing_ledger)
     return SqlLedger(spark, database) if database else None
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark), args.format)
+    return Warehouse.at(spark, args.warehouse, args.table, _sql_ledger(spark, args), args.format)
 
 
-def _options(args: Namespace) -> LoadOptions:
+def _site(spark: SparkSession, args: Namespace) -> fetch.Site | None:
+    if not args.url:
+        return None
+    sectors = spark.range(1).select(F.explode(F.lit(args.sectors)).alias("sector"))
+    return fetch.Site(fetch.Remote(args.url, args.tasks), sectors)
+
+
+def _options(spark: SparkSession, args: Namespace) -> LoadOptions:
     return LoadOptions(
-        Overlap(args.on_overlap), BadInput(args.on_bad_input), source_id=args.source_id, triggered_at=args.triggered_at
+        Overlap(args.on_overlap),
+        BadInput(args.on_bad_input),
+        source_id=args.source_id,
+        triggered_at=args.triggered_at,
+        site=_site(spark, args),
     )
 
 
@@ -74,21 +92,27 @@ def _report(outcome: Outcome) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Load the days that the fact table lacks, up to yesterday."""
     landing, warehouse = _landing(spark, args, DAILY), _warehouse(spark, args)
-    _report(run_daily(landing, warehouse, _clock(args), _options(args), args.window_days))
+    _report(run_daily(landing, warehouse, _clock(args), _options(spark, args), args.window_days))
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace the days to which a sector has delivered since they were loaded."""
-    _report(run_reload(_landing(spark, args, DAILY), _warehouse(spark, args), _clock(args), _options(args)))
+    _report(run_reload(_landing(spark, args, DAILY), _warehouse(spark, args), _clock(args), _options(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of years from the yearly archives."""
     job = _landing(spark, args, YEARLY), _warehouse(spark, args), *args.years
     if args.progress:
-        _report(ResumableBackfill(*job, args.progress, _options(args)).run(_clock(args)))
+        _report(ResumableBackfill(*job, args.progress, _options(spark, args)).run(_clock(args)))
     else:
-        _report(run_backfill(*job, _clock(args), _options(args)))
+        _report(run_backfill(*job, _clock(args), _options(spark, args)))
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Load a new edition of one year's archives, by default the running year's, in place of the backfilled one."""
+    job = _landing(spark, args, YEARLY), _warehouse(spark, args), *args.years, args.progress, _options(spark, args)
+    _report(ResumableBackfill(*job).refresh(_clock(args), args.year))
 
 
 def _day(spark: SparkSession, args: Namespace) -> None:
@@ -102,12 +126,11 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         feed, periods = YEARLY, [year_period(year) for year in year_range(*args.years)]
     else:
         feed, periods = DAILY, [day_period(day) for day in served_days(_clock(args)().date())]
-    sectors = spark.range(1).select(F.explode(F.lit(args.sectors)).alias("sector"))
-    wanted = sectors.withColumn("period", F.explode(F.lit(periods)))
-    report = fetch.fetch_archives(wanted, fetch.Remote(args.url, args.tasks), _landing(spark, args, feed))
+    running_year = year_period(_clock(args)().year)
+    report = fetch.fetch_periods(_site(spark, args), _landing(spark, args, feed), periods, [running_year])
     report.groupBy("status").count().orderBy("status").show()
     if failure := report.where(F.col("status") == fetch.FAILED).first():
-        raise LoadError(f"{failure.path} could not be fetched. {failure.error}")
+        raise DownloadError(f"{failure.path} could not be fetched. {failure.error}")
 
 
 def _flatten(spark: SparkSession, args: Namespace) -> None:
@@ -116,9 +139,9 @@ def _flatten(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Fold daily archives into a table of means as they land."""
+    """Fold daily archives into the fact table as they land."""
     landing = _landing(spark, args, DAILY)
-    job = ArchiveIngest(spark, args.folder, _sql_ledger(spark), _clock(args), landing.feed)
+    job = ArchiveIngest(landing, _warehouse(spark, args), args.folder, _clock(args))
     job.run(landing.arrivals(args.max_files), args.every)
 
 
@@ -170,8 +193,15 @@ def _warehouse_options(command: ArgumentParser) -> None:
     command.add_argument("--table", default=DEFAULT_TABLE_NAME, help="the fact table's name in the catalog")
 
 
-def _format_option(command: ArgumentParser) -> None:
+def _takeover_options(command: ArgumentParser) -> None:
     command.add_argument("--format", help="use an ordinary catalog table of this format, such as delta")
+    command.add_argument("--existing-ledger", help="log in this table of the ledger database, keeping its columns")
+
+
+def _site_options(command: ArgumentParser, required: bool = False) -> None:
+    command.add_argument("--url", required=required, help="where to download; may use {sector}, {period} and {path}")
+    command.add_argument("--sectors", nargs="+", default=["all"])
+    command.add_argument("--tasks", type=int, default=fetch.Remote.tasks, help="how many tasks download at once")
 
 
 def _run_options(command: ArgumentParser) -> None:
@@ -200,7 +230,7 @@ def build_parser() -> ArgumentParser:
 
     def add(run: Callable, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
         command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, format=None, on_overlap=Overlap.APPEND.value)
+        command.set_defaults(run=run, url=None, format=None, existing_ledger=None, on_overlap=Overlap.APPEND.value)
         for add_options in options:
             add_options(command)
         return command
@@ -208,23 +238,24 @@ def build_parser() -> ArgumentParser:
     load = _landing_options, _warehouse_options, _run_options
     years = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
 
-    download = add(_fetch, _landing_options)
-    download.add_argument("--url", required=True, help="template that may use {sector}, {period} and {path}")
-    download.add_argument("--sectors", nargs="+", default=["all"])
-    download.add_argument("--years", **years)
-    download.add_argument("--tasks", type=int, default=fetch.Remote.tasks, help="how many tasks download at once")
+    add(_fetch, _landing_options, partial(_site_options, required=True)).add_argument("--years", **years)
 
-    backfill = add(_backfill, *load, _format_option, _overlap_option)
+    backfill = add(_backfill, *load, _site_options, _takeover_options, _overlap_option)
     backfill.add_argument("--years", required=True, **years)
     backfill.add_argument("--progress", help="save finished years in this folder, and resume from it")
 
-    daily = add(_daily, *load, _format_option, _overlap_option)
+    refresh = add(_refresh, *load, _site_options)
+    refresh.add_argument("--years", required=True, help="as given to the backfill", **years)
+    refresh.add_argument("--progress", required=True, help="as given to the backfill")
+    refresh.add_argument("--year", type=int)
+
+    daily = add(_daily, *load, _site_options, _takeover_options, _overlap_option)
     daily.add_argument("--window-days", type=int, default=CATCHUP_WINDOW_DAYS)
 
     add(_reload, *load)
     add(_day, _landing_options).add_argument("--day", type=date.fromisoformat)
     add(_flatten, _landing_options).add_argument("--data", required=True, help="folder for the new tables")
-    add(_watch, _landing_options, _stream_options)
+    add(_watch, _landing_options, _warehouse_options, _stream_options)
 
     stream = add(_stream, _stream_options)
     stream.add_argument("job", choices=list(STREAMS))
@@ -232,7 +263,7 @@ def build_parser() -> ArgumentParser:
 
     add(_compact, _warehouse_options)
     add(_sweep, _warehouse_options).add_argument("--after-hours", type=float, default=STUCK_AFTER / timedelta(hours=1))
-    add(_status, _warehouse_options, _format_option, _rows_option)
+    add(_status, _warehouse_options, _takeover_options, _rows_option)
 
     query = add(_query, _rows_option)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="one of: %(choices)s")

@@ -4,7 +4,8 @@ The feed knows no time zone, so all times are TIMESTAMP_NTZ. These expressions a
 that pass through the session's zone, which would shift times around a daylight-saving change.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +59,8 @@ def days_from(first: Column, last: Column) -> Column:
     """The dates from `first` through `last`, or null if `last` comes first."""
     numbers = F.sequence(F.unix_date(first), F.unix_date(last))
     return F.when(first <= last, F.transform(numbers, lambda number: F.date_from_unix_date(number)))
+
+
+def among_days(day: Column, days: Iterable[date]) -> Column:
+    """Whether `day` is one of `days`, as a filter that reaches the scan. Texts pass through no time zone."""
+    return day.isin([str(one) for one in days])

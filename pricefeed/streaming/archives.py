@@ -2,53 +2,64 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.jobs.warehouse import Quarantine
-from pricefeed.ledger.runs import Clock, Ledger, Run, TableLedger
-from pricefeed.operators.means import DAY_KEY, TOTALS_SCHEMA, pool_totals, with_average
-from pricefeed.operators.tallies import tallied_problems, tallied_totals, tally_archives
-from pricefeed.sources.feeds import DAILY, Feed
+from pricefeed.jobs.facts import Overlap
+from pricefeed.jobs.loading import LoadOptions, publish_totals
+from pricefeed.jobs.warehouse import Warehouse
+from pricefeed.ledger.runs import PUMP_PRICE_SOURCE, Clock
+from pricefeed.operators.means import DAY_KEY, TOTALS_SCHEMA, pool_totals
+from pricefeed.operators.tallies import read_archives
+from pricefeed.sources.landing import Landing
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
 from pricefeed.workspace import materialize
 
 
 class ArchiveIngest(StreamJob):
-    """Folds each landed daily archive (`path`, `content`) into the means of its day, however late it is.
+    """Folds each daily archive that arrives in `landing` into the warehouse's means of its day, however late it is.
 
-    Rows keep the exact totals behind their mean, so a late sector is added without reading the others
-    again. Broken input is quarantined, and every batch is a run in the ledger.
+    The exact totals behind the means are kept under `folder`, so a late sector is added without reading the
+    others again. Every batch is a run in the ledger, which upserts just the fuels and dates that it touches and
+    stamps them with its lineage. Broken input is quarantined.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        landing: Landing,
+        warehouse: Warehouse,
         folder: str,
-        ledger: Ledger | None = None,
         clock: Clock = datetime.now,
-        feed: Feed = DAILY,
+        source_id: int = PUMP_PRICE_SOURCE,
     ):
-        super().__init__(spark, folder)
-        self.means = Table(spark, f"{folder}/means", f"{TOTALS_SCHEMA}, average_price double", F.year("date"))
-        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self.ledger = ledger or TableLedger(spark, f"{folder}/ledger")
+        super().__init__(landing.spark, folder)
+        self.landing = landing
+        self.warehouse = warehouse
+        self.totals = Table(self.spark, f"{folder}/totals", TOTALS_SCHEMA, F.year("date"))
         self.clock = clock
-        self.feed = feed
+        self.options = LoadOptions(Overlap.UPSERT, source_id=source_id)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        archives = batch.withColumn("period", self.feed.period_of(F.col("path"))).dropna(subset="period")
-        with self.ledger.entry(Run.start(self.clock), self.clock) as run:
-            tally = materialize(tally_archives(archives, self.feed))
-            self.quarantine.keep(tallied_problems(tally), run.run_id, step)
-            totals = tallied_totals(tally)
+        # Other streams may write to the warehouse too, so its tables know the batches by this one's folder.
+        shared_step = Step(f"{self.folder}#{step.name}", step.number)
+        arrived = batch.unionByName(self._unreported_empty_files().select(batch.columns))
+        archives = arrived.withColumn("period", self.landing.feed.period_of(F.col("path"))).dropna(subset="period")
+        with self.warehouse.ledger.entry(self.options.start_run(self.clock), self.clock) as run:
+            reading = read_archives(archives, self.landing.feed)
+            self.warehouse.quarantine.keep(reading.problems, reading.reasons, run.run_id, shared_step)
+            added = materialize(reading.totals.drop("archives"), "totals")
+            years = self.totals.partitions_of(added)
 
-            def fold_in(stored: DataFrame) -> DataFrame:
-                return with_average(pool_totals(stored.unionByName(totals, allowMissingColumns=True)))
+            def touched() -> DataFrame:
+                return self.totals.read(years).join(added, list(DAY_KEY), "left_semi")
 
-            if self.means.merge(totals, fold_in, step):
-                run.rows_written = totals.count()
+            self.totals.upsert(materialize(pool_totals(touched().unionByName(added))), DAY_KEY, step)
+            publish_totals(touched(), self.warehouse, run, self.options, shared_step)
+
+    def _unreported_empty_files(self) -> DataFrame:
+        return self.landing.empty_files().join(self.warehouse.quarantine.archives.read(), "path", "left_anti")
 
     def result(self) -> DataFrame:
-        return self.means.read().select(*DAY_KEY, "average_price", "observations")
+        published = self.warehouse.facts.read().join(self.totals.read(), list(DAY_KEY))
+        return published.select(*DAY_KEY, "average_price", "observations")

@@ -1,14 +1,25 @@
 """What all streaming jobs share: saved progress, triggers and batches that count exactly once."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricefeed.sources import files
-from pricefeed.sources.tables import Step
+from pricefeed.sources.tables import Step, Table, partition_of
 from pricefeed.workspace import scratch_scope
 
+MOST_FOLDERS_PER_PARTITION = 32
+
+
+def gather_appends(table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Rewrite the partitions to which many batches have appended, so that later batches open few files."""
+    folders = Counter(map(partition_of, table.version().folders))
+    if scattered := {name for name, count in folders.items() if count > MOST_FOLDERS_PER_PARTITION}:
+        table.rewrite(reduce, scattered)
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and progress under `folder`. Starting it again there resumes it."""

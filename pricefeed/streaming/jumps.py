@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import local_time
-from pricefeed.operators.observations import QUOTE_SCHEMA, SERIES_KEY, accepted, quotable
+from pricefeed.operators.observations import QUOTE_SCHEMA, SERIES_KEY, accepted, last_quotes, quotable
 from pricefeed.operators.sequences import not_overtaken, with_previous
-from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, lookup_table
 from pricefeed.sources.tables import Step, Table
-from pricefeed.streaming.base import StreamJob
+from pricefeed.streaming.base import StreamJob, gather_appends
 from pricefeed.workspace import materialize
 
 JUMP_SHARE = Decimal("0.10")
@@ -23,7 +23,8 @@ class PriceJumpAlerts(StreamJob):
     Raw observations must arrive in order of `received_at`, with no `received_at` split over batches.
     A price becomes known only if it was set later than all that came before it. The known prices are
     kept in a table and compared by windows, where a stateful function would have to sort all of a busy
-    station's rows in one task.
+    station's rows in one task. A batch takes only its own series from that table and appends only the
+    prices that it changed; those they supersede are cleared out now and then.
     """
 
     ALERTS = (
@@ -36,25 +37,28 @@ class PriceJumpAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.known = Table(spark, f"{folder}/known", QUOTE_SCHEMA)
-        self.alerts = Table(spark, f"{folder}/alerts", self.ALERTS)
+        self.alerts = Table(spark, f"{folder}/alerts", self.ALERTS, F.year("received_at"))
         self.share = share
         self.group_limit = group_limit
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        # The known prices join the batch as if they had arrived before everything in it.
-        known = self.known.read().withColumn("received_at", local_time(datetime.min))
         first_seen = F.min(F.struct("received_at", (-F.col("price")).alias("negated"))).alias("first")
-        candidates = (
-            known.unionByName(quotable(accepted(batch)).select(*known.columns))
+        arrived = materialize(quotable(accepted(batch)).select(*self.known.schema.names, "received_at"))
+        touched = self.known.read().join(lookup_table(arrived.select(*SERIES_KEY).distinct()), [*SERIES_KEY], "semi")
+        # The known prices join the batch as if they had arrived before everything in it.
+        long_ago = local_time(datetime.min)
+        timelines = materialize(
+            arrived.unionByName(last_quotes(touched).withColumn("received_at", long_ago))
             .groupBy(*SERIES_KEY, "updated_at")
             .agg(first_seen)
             .select(*SERIES_KEY, "updated_at", (-F.col("first.negated")).alias("price"), "first.received_at")
         )
-        timelines = materialize(candidates)
         # Alerts go first: if the batch is repeated, they must come from the prices known before it.
         self.alerts.append(by_group_size(timelines, "station_id", self._jumps, self.group_limit), step)
-        latest = F.max("updated_at").alias("updated_at"), F.max_by("price", "updated_at").alias("price")
-        self.known.rewrite(lambda _: timelines.groupBy(*SERIES_KEY).agg(*latest), step=step)
+        latest = timelines.groupBy(*SERIES_KEY).agg(F.max(F.struct("updated_at", "price", "received_at")).alias("last"))
+        self.known.append(latest.select(*SERIES_KEY, "last.*").where(F.col("received_at") > long_ago), step)
+        gather_appends(self.known, last_quotes)
+        gather_appends(self.alerts)
 
     def _jumps(self, timelines: DataFrame, short: bool) -> DataFrame:
         becoming_known = not_overtaken(timelines, SERIES_KEY, "updated_at", "received_at", short)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricefeed.jobs.rehearsals import rehearsal_warehouse
 from pricefeed.sources.inputs import read_input
+from pricefeed.sources.landing import daily_landing
 from pricefeed.streaming.archives import ArchiveIngest
 from pricefeed.streaming.jumps import PriceJumpAlerts
 from pricefeed.streaming.means import LiveDailyMeans
@@ -16,7 +18,8 @@ from pricefeed.workspace import scratch_folder
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily means that result from picking up each daily archive as it lands."""
-    job = ArchiveIngest(spark, scratch_folder(spark, "archive-ingest"))
+    warehouse = rehearsal_warehouse(spark, "streamed")
+    job = ArchiveIngest(daily_landing(spark, data_dir), warehouse, scratch_folder(spark, "archive-ingest"))
     return replay(read_input(spark, data_dir, "daily_archives"), F.col("landed_at"), job)
 
 

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.functions.times import duration, month_of
+from pricefeed.functions.times import duration, week_of
 from pricefeed.ledger.states import CLOSED, OPEN
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob
@@ -18,6 +18,9 @@ class RunMonitor(StreamJob):
 
     A stored row keeps the earliest opening and the latest closing seen so far. Events may therefore
     repeat, and a closing may come before its opening or any time after it.
+
+    Rows are stored by the week of the start that their events name, and a batch reads and rewrites only
+    its own weeks. Events of one run that disagree on that week are therefore paired only in `result`.
     """
 
     SCHEMA = (
@@ -30,7 +33,7 @@ class RunMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, slow_after: timedelta = SLOW_AFTER):
         super().__init__(spark, folder)
-        self.verdicts = Table(spark, f"{folder}/verdicts", self.SCHEMA, month_of(F.col("started_at")))
+        self.verdicts = Table(spark, f"{folder}/verdicts", self.SCHEMA, week_of(F.col("started_at")))
         self.slow_after = slow_after
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -40,13 +43,13 @@ class RunMonitor(StreamJob):
             F.when(status == OPEN, F.struct(*origin)).alias("opening"),
             F.when(status != OPEN, F.struct(*origin, "end_date_time", "status")).alias("closing"),
         )
-        # Only months that already hold one of these runs are rewritten; new runs are just added.
-        months = self.verdicts.partitions_of(self.verdicts.read().join(events, "run_id", "left_semi"))
+        weeks = self.verdicts.partitions_of(batch.select(F.col("start_date_time").alias("started_at")))
+        week = week_of(F.coalesce("opening.start_date_time", "closing.start_date_time"))
         self.verdicts.rewrite(
-            lambda stored: self._pair_up(stored.select(*events.columns).unionByName(events)), months, step
+            lambda stored: self._pair_up(stored.select(*events.columns).unionByName(events), week), weeks, step
         )
 
-    def _pair_up(self, events: DataFrame) -> DataFrame:
+    def _pair_up(self, events: DataFrame, *within: Column) -> DataFrame:
         verdict = (
             F.when(F.col("closing").isNull(), "open")
             .when(F.col("opening").isNull(), "orphan")
@@ -54,7 +57,7 @@ class RunMonitor(StreamJob):
             .otherwise("on_time")
         )
         return (
-            events.groupBy("run_id")
+            events.groupBy("run_id", *within)
             .agg(F.min("opening").alias("opening"), F.max("closing").alias("closing"))
             .withColumns(
                 {
@@ -68,4 +71,4 @@ class RunMonitor(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().drop("opening", "closing")
+        return self._pair_up(self.verdicts.read()).drop("opening", "closing")

@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricefeed.functions.times import duration, month_of, time_slot
+from pricefeed.functions.times import duration, time_slot, week_of
 from pricefeed.operators.observations import accepted
-from pricefeed.sources.tables import Step, Table
+from pricefeed.operators.sizing import lookup_table
+from pricefeed.sources.tables import Step, Table, partition_of
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import materialize
+from pricefeed.workspace import materialize_with
 
 SESSION_GAP = timedelta(minutes=30)
-AT_MONTH_BORDER = "border"
 
 
 class UpdateSessions(StreamJob):
@@ -20,20 +20,20 @@ class UpdateSessions(StreamJob):
 
     A late row may extend a session or join two, so none is ever final. Observations are first reduced
     to one piece per half hour, which leaves even a station that never pauses 48 rows a day. Sessions
-    are stored by month, apart from those within reach of another month; a batch rewrites only its own
-    months and those border sessions.
+    are stored by the first and last week within their reach. A batch opens only the spans that hold one
+    of its weeks, and recomputes only the sessions of its own stations around its own times. Fuel names
+    are free text, so a session remembers them by their hashes.
     """
 
     SCHEMA = (
         "station_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "observations bigint, fuel_types array<string>"
+        "observations bigint, fuel_hashes array<bigint>"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        first_month = _month(F.col("session_start") - duration(SESSION_GAP))
-        last_month = _month(F.col("session_end") + duration(SESSION_GAP))
-        partition = F.when(first_month == last_month, first_month).otherwise(AT_MONTH_BORDER)
+        reach = F.col("session_start") - duration(SESSION_GAP), F.col("session_end") + duration(SESSION_GAP)
+        partition = F.concat_ws("_", *map(_week, reach))
         self.sessions = Table(spark, f"{folder}/sessions", self.SCHEMA, partition)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -44,22 +44,34 @@ class UpdateSessions(StreamJob):
                 F.min("updated_at").alias("session_start"),
                 F.max("updated_at").alias("session_end"),
                 F.count("*").alias("observations"),
-                F.sort_array(F.collect_set("fuel_type")).alias("fuel_types"),
+                F.sort_array(F.collect_set(F.xxhash64("fuel_type"))).alias("fuel_hashes"),
             )
             .drop("slot")
         )
-        pieces = materialize(half_hours)
-        months = pieces.agg(F.collect_set(_month(F.col("session_start")))).first()[0]
-        self.sessions.rewrite(
-            lambda stored: _join_pieces(stored.unionByName(pieces)), {*months, AT_MONTH_BORDER}, step
+        pieces, weeks = materialize_with(half_hours, F.collect_set(_week(F.col("session_start"))))
+        extents = pieces.groupBy("station_id").agg(
+            (F.min("session_start") - duration(SESSION_GAP)).alias("earliest"),
+            (F.max("session_end") + duration(SESSION_GAP)).alias("latest"),
         )
+        within_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+
+        def fold_in(stored: DataFrame) -> DataFrame:
+            placed = stored.join(lookup_table(extents), "station_id", "left")
+            touched, untouched = (
+                placed.where(within_reach.eqNullSafe(True) == side).select(pieces.columns) for side in (True, False)
+            )
+            return untouched.unionByName(_join_pieces(touched.unionByName(pieces)).drop("session"))
+
+        spans = {partition_of(folder) for folder in self.sessions.version().folders}
+        reached = {span for span in spans if any(span[: len(week)] <= week <= span[-len(week) :] for week in weeks)}
+        self.sessions.rewrite(fold_in, reached, step)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().withColumn("fuels", F.size("fuel_types").cast("bigint")).drop("fuel_types")
+        return self.sessions.read().withColumn("fuels", F.size("fuel_hashes").cast("bigint")).drop("fuel_hashes")
 
 
-def _month(time: Column) -> Column:
-    return month_of(time).cast("string")
+def _week(time: Column) -> Column:
+    return week_of(time).cast("string")
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
@@ -74,6 +86,6 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("observations").alias("observations"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("fuel_types")))).alias("fuel_types"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("fuel_hashes")))).alias("fuel_hashes"),
         )
     )

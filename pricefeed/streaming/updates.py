@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricefeed.functions.times import month_of, parse_time
+from pricefeed.functions.times import among_days, month_of
 from pricefeed.operators.observations import QUOTE_SCHEMA, accepted, priced
+from pricefeed.operators.sizing import lookup_table
 from pricefeed.sources.tables import Step, Table
-from pricefeed.streaming.base import StreamJob
+from pricefeed.streaming.base import StreamJob, gather_appends
+from pricefeed.workspace import materialize_with
 
 
 class DistinctUpdates(StreamJob):
     """Appends the priced updates of a stream of raw observations that it has not passed on before.
 
     A repeat may come at any time, so the memory of what was seen can never be cut short. The output
-    table itself serves as that memory, read only for the months that a batch touches. A streaming
-    `dropDuplicates` would hold a second copy of it as state, and send all copies of a row to one task.
+    table itself serves as that memory. It is scanned only for the days that a batch touches, and only the
+    rows that the batch repeats leave the scan. A streaming `dropDuplicates` would hold a second copy of it
+    as state, and send all copies of a row to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.updates = Table(spark, f"{folder}/updates", QUOTE_SCHEMA, month_of(F.col("updated_at")))
+        self.updates = Table(spark, f"{folder}/updates", f"{QUOTE_SCHEMA}, date date", month_of(F.col("date")))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         columns = self.updates.schema.names
-        months = self.updates.partitions_of(batch.select(parse_time(F.col("maj")).alias("updated_at")))
-        arrived = priced(accepted(batch)).select(*columns, F.lit(True).alias("is_new"))
-        seen = self.updates.read(months).withColumn("is_new", F.lit(False))
-        # One grouping drops both the repeats within the batch and those of earlier batches.
-        distinct = arrived.unionByName(seen).groupBy(*columns).agg(F.bool_and("is_new").alias("is_new"))
-        self.updates.append(distinct.where("is_new"), step)
+        arrived, days = materialize_with(priced(accepted(batch)).select(columns).distinct(), F.collect_set("date"))
+        seen = self.updates.read({str(day.replace(day=1)) for day in days}).where(among_days(F.col("date"), days))
+        digest, update = F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("update")
+        repeated = seen.select(digest, update).join(lookup_table(arrived.select(digest)), "digest", "left_semi")
+        self.updates.append(arrived.select(update).join(repeated, "update", "left_anti").select("update.*"), step)
+        gather_appends(self.updates)
 
     def result(self) -> DataFrame:
-        return self.updates.read().withColumn("price", F.col("price").cast("double"))
+        return self.updates.read().drop("date").withColumn("price", F.col("price").cast("double"))

@@ -1,13 +1,15 @@
 """A deployment from nothing, through the command line."""
 
+from datetime import datetime
+
 import pytest
 
 from pricefeed.cli import main
 from pricefeed.jobs.facts import latest_versions
 from pricefeed.jobs.queries import backfill_then_catchup, daily_load_quarantine, daily_mean_same_day
+from pricefeed.jobs.warehouse import Warehouse
 from pricefeed.quality.queries import fact_gaps
 from pricefeed.sources.inputs import read_input
-from pricefeed.streaming.archives import ArchiveIngest
 from pricefeed.streaming.runs import RunMonitor
 from tests import brute_force as plain
 from tests.support import assert_same_rows, stated_rows, write_files
@@ -44,10 +46,26 @@ def test_fetch_backfill_catch_up_and_compact(spark, awkward_dir, published, tmp_
     assert "2022-01-05" in capsys.readouterr().out
 
 
-def test_watching_a_folder_gives_the_means_of_a_batch_load(spark, awkward_dir, published, tmp_path):
-    folder = str(tmp_path / "stream")
-    assert main(["watch", "--landing", str(published), "--folder", folder, "--max-files", "50"], spark) == 0
-    assert_same_rows(ArchiveIngest(spark, folder).result(), daily_load_quarantine(spark, awkward_dir).drop("archives"))
+def test_watching_a_folder_gives_the_facts_of_a_batch_load(spark, awkward_dir, published, tmp_path):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--table", "cli_tests.watched", "--now", "2022-07-01"]
+    stream = ["--folder", str(tmp_path / "stream"), "--max-files", "50"]
+    assert main(["watch", "--landing", str(published), *warehouse, *stream], spark) == 0
+    files = plain.archives(awkward_dir, "daily")
+    assert_same_rows(spark.table("cli_tests.watched"), plain.fact_rows(files, datetime(2022, 7, 1)))
+
+    quarantined = Warehouse.at(spark, str(tmp_path / "warehouse")).quarantine.archives.read()
+    assert any(file.content == b"" for file in files)
+    assert_same_rows(quarantined.select("path"), [[file.path] for file in files if file.root is None])
+
+
+def test_a_backfill_downloads_for_itself_and_can_be_refreshed(spark, awkward_dir, published, tmp_path):
+    places = [f"--{name}={tmp_path / name}" for name in ("landing", "warehouse", "progress")]
+    job = [*places, "--table", "cli_tests.refreshed", "--years", "2022", "2022", "--now", "2022-12-31"]
+    source = ["--url", published.as_uri() + "/{path}", "--sectors", "nord"]
+    assert main(["backfill", *job, *source], spark) == 0
+    assert main(["refresh", *job, *source, "est"], spark) == 0
+    expected = plain.fact_rows(plain.archives(awkward_dir, "yearly", ["2022"]), datetime(2022, 12, 31))
+    assert_same_rows(spark.table("cli_tests.refreshed"), expected)
 
 
 def test_a_stream_reads_a_folder_a_few_files_at_a_time(spark, awkward_dir, tmp_path):

@@ -1,14 +1,18 @@
 """Streams that fail in the middle of a batch and are restarted."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricefeed.jobs.warehouse import Warehouse
 from pricefeed.operators.sizing import GROUP_LIMIT
+from pricefeed.schemas import PRICE_UPDATES, RUN_EVENTS
 from pricefeed.sources.inputs import file_stream, read_input
-from pricefeed.sources.tables import Table
+from pricefeed.sources.landing import daily_landing
+from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.archives import ArchiveIngest
 from pricefeed.streaming.jumps import PriceJumpAlerts
 from pricefeed.streaming.means import LiveDailyMeans
@@ -17,7 +21,7 @@ from pricefeed.streaming.runs import RunMonitor
 from pricefeed.streaming.sessions import UpdateSessions
 from pricefeed.streaming.updates import DistinctUpdates
 from tests import brute_force as plain
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, frame, rows_of, shuffled_rows, stated_rows, update
 
 
 def run_with_a_crash(spark, job_type, rows, is_early, folder, monkeypatch):
@@ -100,12 +104,53 @@ def test_archive_ingest(spark, sample_dir):
 
 def test_each_archive_counts_and_is_quarantined_once(spark, awkward_dir, tmp_path, monkeypatch):
     rows = read_input(spark, awkward_dir, "daily_archives")
-    job = run_with_a_crash(spark, ArchiveIngest, rows, F.col("path").startswith("nord"), tmp_path, monkeypatch)
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "stream_tests.facts")
+
+    def ingest(session, folder):
+        return ArchiveIngest(daily_landing(session, awkward_dir), warehouse, folder)
+
+    job = run_with_a_crash(spark, ingest, rows, F.col("path").startswith("nord"), tmp_path, monkeypatch)
     assert_same_rows(job.result(), expected_means(awkward_dir))
 
     files = plain.archives(awkward_dir, "daily")
     unreadable = [(file.path, file.status) for file in files if file.root is None]
     malformed = [(file.path, one.reason) for file in files for one in file.observations if one.is_malformed]
-    assert_same_rows(job.quarantine.archives.read().select("path", "reason"), unreadable)
-    assert_same_rows(job.quarantine.observations.read().select("path", "reason"), malformed)
-    assert dict(rows_of(job.ledger.runs().groupBy("status").count())) == {"OK": 2, "FAILED": 3}
+    assert_same_rows(warehouse.quarantine.archives.read().select("path", "reason"), unreadable)
+    assert_same_rows(warehouse.quarantine.observations.read().select("path", "reason"), malformed)
+    assert dict(rows_of(warehouse.ledger.runs().groupBy("status").count())) == {"OK": 2, "FAILED": 4}
+
+
+def price_update(number, time):
+    return update(number, "A", time, "1.5")
+
+
+def run_opening(number, time):
+    return f"run-{number}", 1, 4, time, time, datetime(1970, 1, 1), "WIP", 0, None, None
+
+
+@pytest.mark.parametrize(
+    "job_type, state, row, schema",
+    [
+        (DistinctUpdates, "updates", price_update, PRICE_UPDATES),
+        (UpdateSessions, "sessions", price_update, PRICE_UPDATES),
+        (PriceJumpAlerts, "known", price_update, PRICE_UPDATES),
+        (RunMonitor, "verdicts", run_opening, RUN_EVENTS),
+    ],
+)
+def test_a_small_batch_neither_shuffles_nor_rewrites_its_month(spark, tmp_path, job_type, state, row, schema):
+    job, first = job_type(spark, str(tmp_path)), datetime(2022, 3, 1, 12)
+    history = [row(number, first + timedelta(days=number % 20)) for number in range(2000)]
+    job.apply(frame(spark, history, schema), Step("batch", 0))
+    table, batch = getattr(job, state), frame(spark, [row(7, datetime(2022, 3, 30, 12))], schema)
+    before = table.version()
+    assert 0 < shuffled_rows(spark, lambda: job.apply(batch, Step("batch", 1))) < 50
+    assert table.written_since(before).count() == 1 and set(before.folders) < set(table.version().folders)
+
+
+def test_superseded_prices_are_cleared_out_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricefeed.streaming.base.MOST_FOLDERS_PER_PARTITION", 1)
+    job = PriceJumpAlerts(spark, str(tmp_path))
+    for day, price in enumerate(["1", "2", "2.1"], start=1):
+        job.apply(frame(spark, [update(1, "A", datetime(2022, 3, day), price)], PRICE_UPDATES), Step("batch", day))
+    assert job.known.read().count() == 1
+    assert rows_of(job.result().select("previous_price", "price")) == [(1.0, 2.0)]
