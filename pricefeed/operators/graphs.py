@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.operators.sizing import splittable
 from pricefeed.workspace import materialize, materialize_with, partitioned_by
 
 
@@ -34,7 +35,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    return splittable(links.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _relink_greater_neighbours(links: DataFrame) -> DataFrame:
