@@ -4,7 +4,8 @@ The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text
 element gets its characters per tag, weighted down by its share of links. The element whose children have the
 greatest sum of densities is the heart of the page, and the lowest density on the path from the body down to
 it is the threshold that other parts must reach. What the markup itself says is respected: furniture such as
-menus and comments counts as link text and is never returned, and an `article` is taken whole.
+menus and comments counts as link text and is never returned, the search starts from the page's title, and an
+`article` is taken whole.
 
 Odd input: a null, empty or textless page gives an empty text. Unclosed and stray tags are tolerated, at any
 depth and length. Every row gives one row, whatever its id; other columns pass through, and a column that is
@@ -48,8 +49,8 @@ FURNITURE_NAMES = frozenset(
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Text far from the heart of the page needs this share of its density sum, which a credit or a slogan lacks.
-LEAST_DISTANT_SHARE = 0.4
+# A part of the main text needs this share of the greatest density sum, which a notice or a slogan lacks.
+LEAST_SHARE = 0.15
 # A block of links is a menu if it has no more plain characters than a caption would.
 MENU_CAPTION_CHARS = 30
 
@@ -73,11 +74,13 @@ class Element:
     article: "Element | None" = None
     in_link: bool = False
     unseen: bool = False
+    style: str = ""
     furniture: bool = False
     suspect: bool = False
     has_title: bool = False
     own_chars: int = 0
     chars: int = 0
+    title_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
@@ -145,6 +148,7 @@ def _classify(element: Element, attributes: dict[str, str]) -> None:
     names = {word.lower() for word in NAME_WORD.findall(named)}
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         element.article = element.article or element
+    element.style = attributes.get("class", "")
     element.in_link |= tag == "a" and "href" in attributes
     element.unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     element.has_title = tag in ("h1", "main")
@@ -174,6 +178,7 @@ def _measure(elements: list[Element]) -> None:
         element.parent.link_chars += element.link_chars
         element.parent.link_tags += element.link_tags + linking
         element.parent.tags += element.tags + 1
+        element.parent.title_chars += element.chars if element.tag == "h1" else element.title_chars
     link_share = body.link_chars / max(body.chars, 1)
     for element in reversed(elements):
         if element.furniture or element.chars == element.link_chars:
@@ -197,31 +202,61 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_s
     return chars / tags * math.log(chars / link_chars * tags / link_tags, base)
 
 
-def _content_roots(elements: list[Element]) -> set[Element]:
-    """The peak of every subtree that can be reached from the body without falling under the threshold."""
-    body = elements[0]
-    path = [body.peak]
+def _path_to_body(element: Element) -> list[Element]:
+    path = [element]
     while path[-1].parent:
         path.append(path[-1].parent)
+    return path
+
+
+def _heart(elements: list[Element]) -> tuple[Element, Element | None]:
+    """The peak of the closest surroundings of a title that have a weighty one, and that title.
+
+    So a long discussion does not outweigh the short article above it. Without a title, the body's peak is taken.
+    """
+    body = elements[0]
+    closest, least_sum = {body: body.peak}, LEAST_SHARE * body.peak.density_sum
+    for element in elements[1:]:
+        is_weighty = element.peak and (element.article or element.peak.density_sum >= least_sum)
+        has_text = element.chars > element.title_chars
+        closest[element] = element.peak if is_weighty and has_text else closest[element.parent]
+    titles = [element for element in elements if element.tag == "h1" and element.chars and not element.furniture]
+    title = max(titles, key=lambda one: (one.article is not None, closest[one].density_sum, one.chars), default=None)
+    peak = closest[title or body]
+    return (peak.parent if title and title.parent is peak.parent is not body else peak), title
+
+
+def _content_roots(elements: list[Element]) -> set[Element]:
+    """The heart, and the peaks like it that can be reached from the body without falling under the threshold."""
+    body, (heart, title) = elements[0], _heart(elements)
+    path = _path_to_body(heart)
     threshold = min(element.density for element in path)
     dense = {body}
     for element in elements:
         if element.parent in dense and element.density >= threshold:
             dense.add(element)
-    peaks, least_sum = {element.peak for element in dense} - {None}, LEAST_DISTANT_SHARE * body.peak.density_sum
-    nearby = set(path[:3]) - {body}
-    roots = {peak.article or peak for peak in peaks if peak.parent in nearby or peak.density_sum >= least_sum}
-    if body.peak.article:
-        return {root for root in roots if root is body.peak.article or (root.article and root.has_title)}
+
+    def continues_heart(peak: Element) -> bool:
+        is_alike = (peak.tag, peak.style) == (heart.tag, heart.style) and peak.parent in path[:3]
+        is_weighty = not heart.has_title and peak.density_sum >= LEAST_SHARE * heart.density_sum
+        return is_alike and (bool(peak.style) or is_weighty)
+
+    if heart is body and not body.own_chars:
+        children = [element for element in elements if element.parent is body]
+        densest = max(children, key=lambda child: child.density)
+        return {child for child in children if child.tag in PROSE or (child.tag == densest.tag and child in dense)}
+    peaks = {heart, *filter(continues_heart, {element.peak for element in dense} - {None})}
+    if heart.article:
+        return {peak.article for peak in peaks if peak.article}
     # A title or a short paragraph has no density to speak of, so it goes with the container beside it.
-    parents = {root.parent for root in roots} - {body}
-    beside = (element for element in elements if element.tag in PROSE)
-    return roots | {item for item in beside if item.parent in parents or (item.tag == "h1" and item.parent in dense)}
+    parents = set() if heart.has_title else {peak.parent for peak in peaks} - {body}
+    return peaks | {item for item in elements if item is title or (item.tag in PROSE and item.parent in parents)}
 
 
 def _is_menu(element: Element) -> bool:
     plain_chars = element.chars - element.link_chars
-    return element.tag in LISTS and element.link_tags > 1 and plain_chars <= min(MENU_CAPTION_CHARS, element.chars / 3)
+    most_plain = min(MENU_CAPTION_CHARS, element.chars / 3) if element.link_tags > 1 else 0
+    return element.tag in LISTS and plain_chars <= most_plain
 
 
 def main_text(html: str) -> str:
@@ -230,7 +265,7 @@ def main_text(html: str) -> str:
     _measure(page.elements)
     if not page.elements[0].peak:
         return ""
-    content = _content_roots(page.elements)
+    content = {root for root in _content_roots(page.elements) if not root.furniture}
     for element in page.elements:
         if element.parent in content and not element.furniture and not _is_menu(element):
             content.add(element)

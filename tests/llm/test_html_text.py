@@ -12,6 +12,8 @@ from tests.llm.support import frame, table_rows
 
 LONG = " ".join(["The river rose through the night and the town kept watch."] * 5)
 MENU = "<div>" + "".join(f'<div><a href="/{number}">Section {number}</a></div>' for number in range(9)) + "</div>"
+NOTICE = "<div><p>This site stores small files on your device to count its visitors.</p></div>"
+THREAD = "<div>" + f'<div><a href="/reader">Reader</a><p>{LONG}</p></div>' * 3 + "</div>"
 
 
 @pytest.mark.parametrize(
@@ -30,10 +32,19 @@ MENU = "<div>" + "".join(f'<div><a href="/{number}">Section {number}</a></div>'
         ('<p>a &amp;amp; &#233;\n\t<b>b</b>c <a href="/">d</a><script>"</p>"</script><!-- e -->', "a &amp; é bc d"),
         ("<title>Name</title><style>p{}</style>just text", "just text"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div>{MENU}{NOTICE}<div><h1>T</h1><p>{LONG}</div>{THREAD}{NOTICE}</div>", f"T {LONG}"),
+        (f"<div>{MENU}{NOTICE}<div><h2>T</h2><p>{LONG}<p>{LONG}</div>{NOTICE}</div>", f"T {LONG} {LONG}"),
+        (f"<div><h1>T</h1></div>{MENU}<div><p>{LONG}<div><a href=/>Buy now</a></div></div>", f"T {LONG}"),
+        (f"{MENU}<h1>T</h1><p>{LONG}<p>End.{NOTICE}", f"T {LONG} End."),
+        (
+            f"{MENU}<div><h1>T</h1><div>{LONG} <b>a</b> <i>b</i> <i>c</i></div><div>End.</div></div>",
+            f"T {LONG} a b c End.",
+        ),
+        (f"{MENU}{NOTICE}<article><h1>T</h1><p>Hi.</article>{THREAD}", "T Hi."),
         (MENU, ""),
         ("", ""),
     ],
-    ids=range(12),
+    ids=range(18),
 )
 def test_layouts(page, expected):
     assert main_text(page) == expected
