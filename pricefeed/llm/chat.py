@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.llm.frames import bind, prefix_sums
-from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, splittable
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -87,7 +87,7 @@ def _place_across_tasks(turns: DataFrame) -> DataFrame:
     openings = placed.groupBy(F.col("conv_id").alias("opened")).agg(
         F.min("offset").alias("origin"), F.min_by(_as_system_turn(), "offset").alias("system")
     )
-    joined = placed.join(openings, F.col("conv_id").eqNullSafe(F.col("opened")))
+    joined = placed.join(splittable(openings), F.col("conv_id").eqNullSafe(F.col("opened")))
     return joined.withColumn("offset", F.col("offset") - F.col("origin"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.llm.frames import beside, bind, numbered, prefix_sums, ranked, row_key, unpacked
+from pricefeed.operators.sizing import splittable
 from pricefeed.workspace import materialize, stored_result
 
 
@@ -139,4 +140,5 @@ def _later_copies(slots: DataFrame, min_lines: int) -> DataFrame:
     members = counted.withColumn("interval", F.col("interval") + opens)
     run = F.min(F.when(opens == 0, F.col("common")))
     intervals = members.groupBy("interval").agg(F.min("place").alias("earliest"), run.alias("run"))
-    return members.join(intervals, "interval").where(F.col("place") > F.col("earliest")).select("place", "run")
+    placed = members.join(splittable(intervals), "interval")
+    return placed.where(F.col("place") > F.col("earliest")).select("place", "run")
