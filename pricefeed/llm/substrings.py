@@ -4,7 +4,8 @@
    phrase with no second occurrence cannot repeat. That leaves only the repetitive part of the corpus.
 2. The corpus order is split by content: a window's anchor is the least hash among its short substrings, so equal
    windows have equal anchors. Runs of windows with one anchor are cut out as segments, and equal segments are
-   counted instead of being sorted again and again. A crowded anchor is split by the hash of the whole window.
+   counted instead of being sorted again and again. The distinct segments of a crowded anchor are cut anew with
+   longer anchors, up to the whole window.
 3. Each shard of anchors combines the suffix arrays of its dictionary and its parse into the order of its windows.
    Neighbours in that order are compared byte for byte.
 
@@ -17,15 +18,18 @@ a new one. An empty table gives no rows.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricefeed.llm import prefix_free
 from pricefeed.llm.arrays import (
+    Rows,
     binary_array,
     differs_from_previous,
     eight_byte_windows,
@@ -34,18 +38,22 @@ from pricefeed.llm.arrays import (
     ranges,
     run_bounds,
     scramble,
+    slices_of_text,
     span_hashes,
 )
 from pricefeed.llm.frames import beside, bind, row_key, shuffle_width, unpacked
-from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
+from pricefeed.llm.repeat_counts import BYTES_AT_ONCE, Counter, map_with_repeat_counts
 from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize, materialize_with, stored_result
 
 ANCHOR_BYTES = 32
 MOST_WINDOWS_PER_SEGMENT = 4096
 SHARD_BYTES = 1 << 19
+# Each time that crowded segments are cut anew, the part of a window outside its anchor shrinks by this factor.
+ANCHOR_GROWTH = 6
 
-SEGMENT_SCHEMA = "doc_id long, text_hash long, origin long, anchor long, content binary"
+SEGMENT_COLUMNS = "count long, origin long, anchor long, content binary"
+MARK_SCHEMA = "anchor long, digest long, start long, stop long"
 
 
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -57,12 +65,10 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, shard_by
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}.")
 
     def build() -> DataFrame:
-        texts = documents.select(F.col("doc_id").cast("long"), row_key().text_hash.alias("text_hash"), "text")
-        cut = partial(_cut_segments, width=min_bytes)
-        segments = map_with_repeat_counts(texts, _phrase_hashes, cut, SEGMENT_SCHEMA)
-        described = {"digest": F.xxhash64("content"), "length": F.octet_length("content")}
-        segments = materialize(segments.withColumns(described), "segments")
-        return _merged(_repeated_spans(segments, min_bytes, shard_bytes))
+        texts = documents.select(row_key(), "text", F.lit(1).cast("long").alias("count"))
+        cut = partial(_candidate_segments, width=min_bytes)
+        segments = map_with_repeat_counts(texts, _phrase_hashes, cut, _segment_schema(texts))
+        return _repeated_spans(segments, ANCHOR_BYTES, min_bytes, shard_bytes)
 
     found = beside(documents, stored_result(documents.sparkSession, "repeated-spans", build))
     starts, stops = (F.coalesce(name, F.array()) for name in ("starts", "stops"))
@@ -92,8 +98,12 @@ def _phrase_hashes(rows: pa.Table) -> np.ndarray:
     return _whole_phrases(*joined_bytes(rows["text"]))[2]
 
 
-def _cut_segments(rows: pa.Table, count: Counter, width: int) -> pa.Table:
-    """Cover the windows that may repeat with segments: each has an `origin` in its text and one `anchor`."""
+def _segment_schema(texts: DataFrame) -> StructType:
+    return StructType([texts.schema["row"], *StructType.fromDDL(SEGMENT_COLUMNS)])
+
+
+def _candidate_segments(rows: pa.Table, count: Counter, width: int) -> pa.Table:
+    """The segments that cover the windows which may repeat."""
     data, bounds = joined_bytes(rows["text"])
     starts, stops, hashes = _whole_phrases(data, bounds)
     alone = count(hashes) == 1
@@ -102,17 +112,21 @@ def _cut_segments(rows: pa.Table, count: Counter, width: int) -> pa.Table:
     firsts = np.sort(np.concatenate([starts[alone] + 1, bounds[:-1]]))
     ends = np.sort(np.concatenate([stops[alone] - 1, bounds[1:]]))
     lengths = np.minimum(ends - firsts, np.diff(firsts, append=len(data)) + width - 1)
-    firsts, lengths = firsts[lengths >= width], lengths[lengths >= width]
+    return _segments(rows, firsts[lengths >= width], lengths[lengths >= width], ANCHOR_BYTES, width)
+
 
+def _segments(rows: Rows, firsts: np.ndarray, lengths: np.ndarray, anchor_bytes: int, width: int) -> pa.Table:
+    """Cut regions of the joined texts into segments, each with one `anchor` and an `origin` in its `row`."""
+    data, bounds = joined_bytes(rows["text"])
     n_windows = lengths - width + 1
-    anchors = _anchors(data[ranges(firsts, lengths)], width)[ranges(offsets_of(lengths)[:-1], n_windows)]
+    anchors = _anchors(data[ranges(firsts, lengths)], anchor_bytes, width)[ranges(offsets_of(lengths)[:-1], n_windows)]
     cuts = np.flatnonzero(differs_from_previous(anchors) | (ranges(0, n_windows) % MOST_WINDOWS_PER_SEGMENT == 0))
     origins = ranges(firsts, n_windows)[cuts]
     owners = np.searchsorted(bounds, origins, "right") - 1
     return pa.table(
         {
-            "doc_id": rows["doc_id"].take(owners),
-            "text_hash": rows["text_hash"].take(owners),
+            "row": rows["row"].take(owners),
+            "count": rows["count"].take(owners),
             "origin": origins - bounds[owners],
             "anchor": anchors[cuts].view(np.int64),
             "content": binary_array(data, origins, np.diff(cuts, append=len(anchors)) + width - 1),
@@ -120,53 +134,55 @@ def _cut_segments(rows: pa.Table, count: Counter, width: int) -> pa.Table:
     )
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """For the window at every position, the least hash of its substrings of `ANCHOR_BYTES`."""
+def _anchors(data: np.ndarray, anchor_bytes: int, width: int) -> np.ndarray:
+    """For the window at every position, the least hash of its substrings of `anchor_bytes`."""
     hashes, covered = eight_byte_windows(data), 8
-    while covered < ANCHOR_BYTES:
-        hashes, covered = scramble(scramble(hashes[:-covered]) + hashes[covered:]), 2 * covered
+    while covered < anchor_bytes:
+        step = min(covered, anchor_bytes - covered)
+        hashes, covered = scramble(scramble(hashes[:-step]) + hashes[step:]), covered + step
     while covered < width:
-        step = min(covered - ANCHOR_BYTES + 1, width - covered)
+        step = min(covered - anchor_bytes + 1, width - covered)
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
     return hashes
 
 
-def _repeated_spans(segments: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """Spans (`row`, `start`, `stop`) that cover just the repeated windows. They may overlap."""
-    loads = segments.select("anchor", "digest", "length").distinct().groupBy("anchor").agg(
-        F.sum("length").alias("load")
-    )
-    # Split into single windows, a segment grows by less than the width of one.
-    is_crowded = F.col("load") > shard_bytes
-    loads, total = materialize_with(loads, F.sum(F.col("load") * F.when(is_crowded, width).otherwise(1)), "loads")
-    crowded = loads.where(is_crowded).select("anchor")
-    if not crowded.isEmpty():
-        segments = _split_crowded(segments, lookup_table(crowded, "crowded-anchors"), width)
-
-    n_shards = max(shuffle_width(segments.sparkSession), math.ceil((total or 0) / shard_bytes))
-    marked = (
-        segments.groupBy("anchor", "digest", "content")
-        .count()
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _mark_shard(shard, width), "anchor long, digest long, start long, stop long")
-    )
+def _repeated_spans(segments: DataFrame, anchor_bytes: int, width: int, shard_bytes: int) -> DataFrame:
+    """Per `row`, the `starts` and `stops` of the runs of repeated windows. Each segment occurs `count` times."""
+    described = {"digest": F.xxhash64("content"), "length": F.octet_length("content")}
+    segments = materialize(segments.withColumns(described), "segments")
+    sizes = segments.select("anchor", "digest", "length").distinct()
+    loads = sizes.groupBy("anchor").agg(F.sum("length").alias("load"))
+    loads, total = materialize_with(loads, F.zeroifnull(F.sum("load")), "loads")
+    n_shards = max(shuffle_width(segments.sparkSession), math.ceil(total / shard_bytes))
+
+    def sorted_in_shards(distinct: DataFrame) -> DataFrame:
+        shards = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards))).groupBy("shard")
+        return shards.applyInArrow(lambda shard: _mark_shard(shard, width), MARK_SCHEMA)
+
+    distinct = segments.groupBy("anchor", "digest", "content").agg(F.sum("count").alias("count"))
+    crowded = loads.where(F.col("load") > shard_bytes).select("anchor")
+    if anchor_bytes == width or crowded.isEmpty():
+        marks = sorted_in_shards(distinct)
+    else:
+        crowded = lookup_table(crowded, "crowded-anchors")
+        light, heavy = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+        longer = width - (width - anchor_bytes) // ANCHOR_GROWTH
+        marks = sorted_in_shards(light).unionByName(_mark_anew(heavy, longer, width, shard_bytes))
     edges = ((F.col("origin") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "stop"))
-    return segments.join(marked, ["anchor", "digest"]).select(F.struct("doc_id", "text_hash").alias("row"), *edges)
-
-
-def _split_crowded(segments: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
-    """Make every window of the `crowded` anchors a segment, anchored by all of its bytes."""
-    shifts = F.explode(F.sequence(F.lit(0), F.col("length") - width))
-    window = F.substring("content", F.col("shift") + 1, width)
-    single = {
-        "origin": F.col("origin") + F.col("shift"),
-        "anchor": F.xxhash64("anchor", window),
-        "content": window,
-        "digest": F.xxhash64(window),
-    }
-    windows = segments.join(crowded, "anchor", "left_semi").withColumn("shift", shifts).withColumns(single)
-    return segments.join(crowded, "anchor", "left_anti").unionByName(windows.drop("shift"))
+    return _merged(segments.join(marks, ["anchor", "digest"]).select("row", *edges))
+
+
+def _mark_anew(distinct: DataFrame, anchor_bytes: int, width: int, shard_bytes: int) -> DataFrame:
+    """Treat distinct segments as a corpus of their own, whose windows a longer anchor tells apart."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (part for batch in batches for part in slices_of_text(batch, BYTES_AT_ONCE)):
+            bounds = joined_bytes(rows["text"])[1]
+            yield from _segments(rows, bounds[:-1], np.diff(bounds), anchor_bytes, width).to_batches()
+
+    texts = distinct.select(F.struct("anchor", "digest").alias("row"), F.col("content").alias("text"), "count")
+    spans = _repeated_spans(texts.mapInArrow(cut, _segment_schema(texts)), anchor_bytes, width, shard_bytes)
+    return spans.select("row.*", F.inline(F.arrays_zip("starts", "stops")).alias("start", "stop"))
 
 
 def _mark_shard(shard: pa.Table, width: int) -> pa.Table:
