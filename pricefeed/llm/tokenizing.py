@@ -1,6 +1,8 @@
 """Turn texts into token ids inside tasks, with a vocabulary file of the `tokenizers` library."""
 
 import os
+import string
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -8,17 +10,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pricefeed.llm.arrays import contiguous, flat_lists, list_array, offsets_of
+from pricefeed.llm.arrays import contiguous, flat_lists, list_array
 
-WORDS_PER_CALL = 4096
+TEXTS_PER_CALL = 4096
 MOST_REMEMBERED_WORDS = 2_000_000
 
-# If this text has the same ids as its words in a row, the vocabulary takes no notice of white space.
-SPACING_PROBE = " Two  words,\tit's\n\n12 é.\r\nEnd "
+# Latin letters followed by marks that can be part of no contraction or special token.
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+CLOSING_MARKS = '.,;:!?)"*#%&$'
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[{CLOSING_MARKS}]*$"
+
+# A vocabulary that gives this text the ids of its parts takes no notice of case or of white space.
+PROBE = ' Two  WORDS,\tit\'s\n\n12 Été.\r\nEnd?!") ' + " ".join(f"Mark{mark} x{mark * 3}" for mark in CLOSING_MARKS)
 
 
 class Encoder:
-    """Gives exactly the ids of the library. If the vocabulary drops white space, each word is encoded only once."""
+    """Gives exactly the ids of the library.
+
+    If the vocabulary drops case and white space, the library sees each word only once, and the rest is looked up.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs a task on every core.
@@ -26,37 +36,49 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, split = (self._ids(pa.array(texts)).flatten() for texts in ([SPACING_PROBE], SPACING_PROBE.split()))
-        self.by_word = whole.equals(split)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self.by_word = self._by_words(pa.array([PROBE])).equals(self._by_library(pa.array([PROBE])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and how many each has."""
-        if not self.by_word:
-            return flat_lists(self._ids(texts))
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        entries = self._entries(words.flatten())
-        ids, per_word = flat_lists(self._word_ids.take(entries))
-        return ids, np.diff(offsets_of(per_word)[words.offsets.to_numpy()])
-
-    def _entries(self, words: pa.Array) -> pa.Array:
-        """The place of each word among the remembered ones, to which the new ones are added."""
+        return flat_lists(self._by_words(texts) if self.by_word else self._by_library(texts))
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        return _chained(pc.ascii_split_whitespace(texts.cast(pa.string())), self._of_words)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """A plain word is looked up in lower case and apart from its closing marks, which halves the distinct ones."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        is_plain = pc.match_substring_regex(distinct, PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, CLOSING_MARKS)), distinct)
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LATIN_LETTERS), "")
+        in_pairs = pa.concat_arrays([stems, marks]).take(np.arange(2 * len(distinct)).reshape(2, -1).T.ravel())
+        return _chained(list_array(in_pairs, np.full(len(distinct), 2)), self._remembered).take(encoded.indices)
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
         if len(self._words) > MOST_REMEMBERED_WORDS:
             # The frequent words are among those met first.
-            self._words, self._word_ids = (
-                known[: MOST_REMEMBERED_WORDS // 2] for known in (self._words, self._word_ids)
-            )
+            earliest = slice(MOST_REMEMBERED_WORDS // 2)
+            self._words, self._word_ids = self._words[earliest], self._word_ids[earliest]
         n_known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._ids(encoded.dictionary[n_known:])])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._by_library(encoded.dictionary[n_known:])])
         self._words = encoded.dictionary
-        return encoded.indices[n_known:]
+        return self._word_ids.take(encoded.indices[n_known:])
 
-    def _ids(self, texts: pa.Array) -> pa.Array:
+    def _by_library(self, texts: pa.Array) -> pa.Array:
         parts = []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            batch = texts[start : start + WORDS_PER_CALL].to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            parts.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)))
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            batch = texts[start : start + TEXTS_PER_CALL].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+            parts.append(list_array(ids, np.fromiter(map(len, encodings), int)))
         return contiguous(pa.chunked_array(parts, pa.list_(pa.uint32())))
+
+
+def _chained(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
+    """For each list of strings, the ids of its strings in a row."""
+    ids = ids_of(parts.values)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)

@@ -13,6 +13,9 @@ from pricefeed.llm.token_store import pack_planes, read_id_range, read_tokens, u
 from tests.llm.support import documents, table_rows
 
 AWKWARD_PIECES = [
+    *tokenizing.CLOSING_MARKS,
+    "ÉTÉß",
+    "<|ENDOFTEXT|>",
     " ",
     "\n",
     "\x0b",
