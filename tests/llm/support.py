@@ -2,6 +2,8 @@
 
 import random
 from collections.abc import Hashable, Iterable, Sequence
+from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +47,21 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     return {node: min(members) for node, members in classes.items()}
 
 
+def expected_digests(rows: list[tuple]) -> dict:
+    """Per conversation: the number and digest of its turns, and the length and digest of its assistant texts."""
+    plain = sorted(
+        ((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows),
+        key=lambda row: (str(row[0]), row[1] is None, row[1] or 0, row[2:]),
+    )
+    digests = {}
+    for conv_id, group in groupby(plain, lambda row: row[0]):
+        turns = [row[2:] for row in group]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests[conv_id] = len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    return digests
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "InArrow"))

@@ -1,14 +1,12 @@
 """All chat turns here are made up for the tests."""
 
 import random
-from hashlib import sha256
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricefeed.llm.chat import TURN_START, conversation_digests, format_chats
-from tests.llm.support import frame, runs_python
+from tests.llm.support import expected_digests, frame, runs_python
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -26,20 +24,6 @@ def odd_turns() -> list[tuple]:
     return rows + [(None, 0, "user", "no id"), (4, 0, "system", "s " * 300), (4, 1, "assistant", "long " * 20_000)]
 
 
-def expected_digests(rows: list[tuple]) -> dict:
-    plain = sorted(
-        ((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows),
-        key=lambda row: (str(row[0]), row[1] is None, row[1] or 0, row[2:]),
-    )
-    digests = {}
-    for conv_id, group in groupby(plain, lambda row: row[0]):
-        turns = [row[2:] for row in group]
-        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-        loss = "".join(text for role, text in turns if role == "assistant")
-        digests[conv_id] = len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
-    return digests
-
-
 def test_turns_and_targets_come_back_exactly_once_however_the_work_is_split(spark):
     rows = odd_turns()
     plain, spread = (format_chats(frame(spark, rows, SCHEMA), 80, 30, turns_per_task=limit) for limit in (1000, 1))

@@ -41,3 +41,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, monkeypa
     assert set(mixed) == set(unleaked) and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in encoded) == mixed
     assert len({tuple(docs.dtypes) for docs in inputs.values()}) == 1
+
+
+def test_no_documents_pass_through_every_stage(spark, corpus_dir):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, frame(spark, [], SCHEMA), corpus_dir).collect() == []
