@@ -71,11 +71,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ids, lengths = shared.value["encoder"].encode(rows["text"])
                 yield from _chunks(rows, np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, block_ids)
 
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    )
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = texts.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    text, by_id = F.make_valid_utf8(F.coalesce("text", F.lit(""))), F.col("doc_id").asc_nulls_last()
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    # The opening of the text lets the rows of a null or much shared id spread over tasks, in the same order.
+    ordered = texts.repartitionByRange(by_id, F.substring("text", 1, 32)).sortWithinPartitions(by_id, "text")
     packed = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(chunks, CHUNK_SCHEMA)
     packed.write.options(**CHUNK_FILE_OPTIONS).parquet(f"{path}/chunks")
     shared.unpersist()
