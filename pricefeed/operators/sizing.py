@@ -18,9 +18,11 @@ MOST_LISTED_KEYS = 1000
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate: about how much memory the flat `rows` take, however long their texts are."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
-    return F.coalesce(F.sum(sum(texts, F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))), F.lit(0))
+    """An aggregate: about how much memory `rows` take, however long their texts and lists of numbers are."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    lists = [F.array_size(name).cast("bigint") * BYTES_PER_VALUE for name, kind in rows.dtypes if kind[:5] == "array"]
+    fixed = F.lit(BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, texts + lists), fixed)))
 
 
 def broadcast_if_small(rows: DataFrame, size: int, limit: int = BROADCAST_LIMIT) -> DataFrame:
