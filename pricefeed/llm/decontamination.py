@@ -146,7 +146,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
         matches = keyed.join(lookup_table(_item_windows(items, rule.window), "item-windows"), "key")
         return _best_matches(_consistent_alignments(matches, items, rule), items, rule)
 
-    return stored_result(documents.sparkSession, "leaks", build)
+    return lookup_table(stored_result(documents.sparkSession, "leaks", build), "leaks")
 
 
 def _consistent_alignments(matches: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
