@@ -3,8 +3,8 @@
 As a rule, each archive is read by one task and nothing is shuffled. One that would hold up all the
 others is only unzipped by one task, which is the cheap part; its document is cut into pieces that
 the whole cluster tokenizes. Rows leave Python in Arrow batches of bounded size, with their archive's
-`path` and any `carried` columns. Archives are weighed by file metadata or a `size` column, so their
-bytes are read once.
+`path` and any `carried` columns. Archives are weighed by file metadata where their scan has it, and
+otherwise by their `size` column.
 """
 
 from collections.abc import Callable, Iterator, Sequence
