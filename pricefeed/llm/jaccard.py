@@ -42,6 +42,7 @@ from pricefeed.llm.arrays import (
 )
 from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
 from pricefeed.operators.graphs import connected_components
+from pricefeed.operators.sizing import splittable
 from pricefeed.workspace import materialize, stored_result
 
 # Prefixes are long enough for this many common shingles, which is also the size of the enumerated subsets.
@@ -81,7 +82,7 @@ def jaccard_classes(
         sets = map_with_repeat_counts(texts, lambda rows: _shingle_sets(rows, shingle_words)[0], describe, SET_SCHEMA)
         sets = materialize(sets, "sets")
         linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-        originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+        originals = splittable(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         copies = linkable.join(originals.toDF("digest", "other"), "digest").select("doc_id", "other")
         distinct = linkable.join(originals, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]).drop("digest")
         links = _similar_links(materialize(distinct, "distinct-sets"), ratio, size_boundary, stripe_shingles)
@@ -204,7 +205,7 @@ def _similar_links(sets: DataFrame, ratio: Fraction, boundary: int | None, strip
     sets = _with_keys(sets, cheapest_boundary(size_classes) if boundary is None else boundary, ratio)
     postings = sets.select("doc_id", "rarest", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.max(F.struct("rarest", "doc_id")).alias("hub"), F.count("*").alias("length"))
-    accompanied = postings.join(lists.where(F.col("length") > 1), "key")
+    accompanied = postings.join(splittable(lists.where(F.col("length") > 1)), "key")
     postings = materialize(accompanied.select("key", "doc_id", "hub"), "postings")
     hub_links = materialize(_hub_links(sets, postings, ratio), "hub-links")
 
@@ -254,7 +255,7 @@ def _routes(postings: DataFrame, hub_links: DataFrame, n_stripes: int) -> DataFr
         .where(F.array_min("parts.least") != F.array_max("parts.greatest"))
     )
     foreign = F.filter("parts", lambda part: (part.least != F.col("label")) | (part.greatest != F.col("label")))
-    wanted = labelled.join(unsettled, "key").withColumn("foreign", F.sort_array(foreign.stripe))
+    wanted = labelled.join(splittable(unsettled), "key").withColumn("foreign", F.sort_array(foreign.stripe))
     stripes = F.array_distinct(F.flatten(F.collect_set("foreign")))
     return wanted.groupBy("doc_id", "stripe").agg(F.min("label").alias("label"), stripes.alias("stripes"))
 
