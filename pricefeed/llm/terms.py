@@ -16,7 +16,7 @@ from pricefeed.llm.arrays import flat_lists, list_array, owners_of, ranges, run_
 from pricefeed.workspace import materialize_with
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 # A text that repeats a term over and over says no more about it than one that has it this often.
 MOST_COUNTED = 3
