@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -12,16 +13,17 @@ from tokenizers import Tokenizer
 
 from pricefeed.llm.arrays import contiguous, flat_lists, list_array
 
-TEXTS_PER_CALL = 4096
+TEXTS_PER_CALL = 1024
 MOST_REMEMBERED_WORDS = 2_000_000
 
 # Latin letters followed by marks that can be part of no contraction or special token.
 LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LOWER_CASE = "".join(filter(str.islower, LATIN_LETTERS))
 CLOSING_MARKS = '.,;:!?)"*#%&$'
 PLAIN_WORD = f"^[{LATIN_LETTERS}]+[{CLOSING_MARKS}]*$"
 
 # A vocabulary that gives this text the ids of its parts takes no notice of case or of white space.
-PROBE = ' Two  WORDS,\tit\'s\n\n12 Été.\r\nEnd?!") ' + " ".join(f"Mark{mark} x{mark * 3}" for mark in CLOSING_MARKS)
+PROBE = " Two  WORDS,\tit's\n\n12 Été.\r\n" + " ".join(f"{LATIN_LETTERS}{mark} x{mark * 3}" for mark in CLOSING_MARKS)
 
 
 class Encoder:
@@ -36,6 +38,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _model_spelling(self._tokenizer)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
         self.by_word = self._by_words(pa.array([PROBE])).equals(self._by_library(pa.array([PROBE])))
@@ -64,18 +67,38 @@ class Encoder:
             self._words, self._word_ids = self._words[earliest], self._word_ids[earliest]
         n_known = len(self._words)
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids, self._by_library(encoded.dictionary[n_known:])])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._of_new_words(encoded.dictionary[n_known:])])
         self._words = encoded.dictionary
         return self._word_ids.take(encoded.indices[n_known:])
 
+    def _of_new_words(self, words: pa.Array) -> pa.Array:
+        """A run of lower-case letters needs no normalizing or splitting, so it goes straight to the subword model."""
+        model = self._tokenizer.model
+
+        def ids_of(word: str) -> list[int]:
+            if word.strip(LOWER_CASE):
+                return self._tokenizer.encode(word, add_special_tokens=False).ids
+            return [token.id for token in model.tokenize(word.translate(self._spelling))]
+
+        return _id_lists(words, lambda batch: list(map(ids_of, batch)))
+
     def _by_library(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            batch = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-            parts.append(list_array(ids, np.fromiter(map(len, encodings), int)))
-        return contiguous(pa.chunked_array(parts, pa.list_(pa.uint32())))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _id_lists(texts, lambda batch: [encoding.ids for encoding in encode(batch)])
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each lower-case letter reaches the subword model, which may work on bytes."""
+    splitter = tokenizer.pre_tokenizer
+    return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in LOWER_CASE} if splitter else {}
+
+
+def _id_lists(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+    parts = []
+    for start in range(0, len(texts), TEXTS_PER_CALL):
+        ids = encode(texts[start : start + TEXTS_PER_CALL].to_pylist())
+        parts.append(list_array(np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), int)))
+    return contiguous(pa.chunked_array(parts, pa.list_(pa.uint32())))
 
 
 def _chained(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.Array:
