@@ -46,6 +46,8 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that make a header the article's own.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -152,8 +154,9 @@ def _classify(element: Element, attributes: dict[str, str]) -> None:
     element.in_link |= tag == "a" and "href" in attributes
     element.unseen |= "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     element.has_title = tag in ("h1", "main")
-    element.furniture = tag in FURNITURE or (tag == "header" and not element.article)
-    named_furniture = not names.isdisjoint(FURNITURE_NAMES) or ("header" in names and not element.article)
+    heads_page = not element.article and names.isdisjoint(ARTICLE_NAMES)
+    element.furniture = tag in FURNITURE or (tag == "header" and heads_page)
+    named_furniture = not names.isdisjoint(FURNITURE_NAMES) or ("header" in names and heads_page)
     element.suspect = tag == "form" or (named_furniture and tag not in HEADINGS and element.parent.tag != "code")
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import count
 
 import pytest
 from hypothesis import given, strategies
@@ -41,10 +42,11 @@ THREAD = "<div>" + f'<div><a href="/reader">Reader</a><p>{LONG}</p></div>' * 3 +
             f"T {LONG} a b c End.",
         ),
         (f"{MENU}{NOTICE}<article><h1>T</h1><p>Hi.</article>{THREAD}", "T Hi."),
+        (f'<div id="header">Site</div><div><div class="post-header"><h1>T</h1></div><p>{LONG}</div>', f"T {LONG}"),
         (MENU, ""),
         ("", ""),
     ],
-    ids=range(18),
+    ids=count(),
 )
 def test_layouts(page, expected):
     assert main_text(page) == expected
