@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.llm.frames import beside, bind, numbered, prefix_sums, ranked, row_key, unpacked
-from pricefeed.operators.sizing import splittable
+from pricefeed.operators.sizing import lookup_table, splittable
 from pricefeed.workspace import materialize, stored_result
 
 
@@ -37,7 +37,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
 
     text = F.col("document.text")
     return unpacked(
-        beside(documents, removed),
+        beside(documents, lookup_table(removed, "removed-lines")),
         text=F.when(F.col("numbers").isNull(), text).otherwise(bind(F.split(text, "\n"), remaining)),
         removed_lines=F.coalesce("numbers", F.array()),
     )
