@@ -57,10 +57,11 @@ def stored_token_digests(documents: DataFrame, path: str | None = None, tokenize
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its size, its source's size and target, and the words and copies that the mix takes of it."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    drawn = mixing.draw_copies(documents, mix_targets(documents))
+    # A row's place in the scan keeps repeated rows apart when their copies are counted.
+    drawn = mixing.draw_copies(documents.withColumn("place", F.monotonically_increasing_id()), mix_targets(documents))
     taken = F.zeroifnull(F.sum(F.when(F.col("copy").isNotNull(), F.col("size"))))
-    per_document = drawn.groupBy("document.doc_id", "size", "source_size", "target")
-    return per_document.agg(taken.alias("taken"), F.count("copy").alias("copies"))
+    per_document = drawn.groupBy("document.place", "document.doc_id", "size", "source_size", "target")
+    return per_document.agg(taken.alias("taken"), F.count("copy").alias("copies")).drop("place")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

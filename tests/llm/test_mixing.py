@@ -62,3 +62,10 @@ def test_a_budget_beyond_all_ceilings_fills_every_weighted_source(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     corpus = frame(spark, [], SCHEMA)
     assert mixing.mix(corpus, queries.mix_targets(corpus)).collect() == []
+
+
+def test_repeated_rows_are_reported_one_by_one_within_their_ceiling(spark, tmp_path):
+    rows = [(1, "a", "one two")] * 3 + [(None, "a", "one two")] * 2 + [(2, "b", "word " * 100)]
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.source_mix(spark, str(tmp_path)).where("source_size = 10").select("doc_id", "size", "taken")
+    assert Counter(map(tuple, result.collect())) == {(1, 2, 4): 3, (None, 2, 4): 2}
