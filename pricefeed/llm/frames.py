@@ -5,11 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
 from pricefeed.workspace import materialize
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33
 
+# This many equal rows may meet in one task as they are.
+MOST_EQUAL_ROWS = 16
+
 
 def row_key() -> Column:
     """A small `row` value that tells documents apart even if ids repeat or are null. It sorts by id."""
@@ -27,6 +31,29 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(fields | {name: column.alias(name) for name, column in added.items()}).values())
 
 
+def counted_texts(documents: DataFrame, most_equal: int = MOST_EQUAL_ROWS) -> DataFrame:
+    """`doc_id`, `text` and the `count` of rows that each stands for, with at most `most_equal` rows alike.
+
+    No hash can spread rows that are equal, so they are counted where they lie. Only the ids are read to find
+    them, and only the texts of an id that has too many rows are shuffled.
+    """
+
+    def counted(rows: DataFrame, small: bool) -> DataFrame:
+        texts = rows.drop("key")
+        return texts.withColumn("count", F.lit(1).cast("long")) if small else texts.groupBy("doc_id", "text").count()
+
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+    return by_group_size(keyed, "key", counted, most_equal)
+
+
+def repeated_by_count(rows: DataFrame, rows_at_once: int = GROUP_LIMIT) -> DataFrame:
+    """Each of `rows` as often as its `count` says. The copies of one row are made by many tasks."""
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(rows_at_once)))
+    parts = rows.withColumn("first", firsts).repartition(*rows.columns, "first")
+    n_copies = F.least(F.lit(rows_at_once), F.col("count") - F.col("first")).cast("int")
+    return parts.withColumn("first", F.explode(F.array_repeat("first", n_copies))).drop("first", "count")
+
+
 def uniform(*values: Column) -> Column:
     """A number in [0, 1) that looks random but depends on `values` alone, so that retried tasks agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

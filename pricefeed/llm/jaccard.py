@@ -13,8 +13,8 @@ Words are runs of anything but ASCII white space, with A-Z in lower case. A text
 has the whole sequence as its only one. Shingles are compared by 64-bit hashes.
 
 Odd input: a null or wordless text has an empty set and links with nothing, as does a row without an id, whose
-class is null. Rows that share an id share a class. Long texts are used whole, other columns are ignored or
-passed through, and an empty table gives no rows.
+class is null. Rows that share an id share a class, and repeated rows each get their row. Long texts are used
+whole, other columns are ignored or passed through, and an empty table gives no rows.
 """
 
 import hashlib
@@ -40,9 +40,10 @@ from pricefeed.llm.arrays import (
     scramble,
     span_hashes,
 )
+from pricefeed.llm.frames import counted_texts, repeated_by_count
 from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
 from pricefeed.operators.graphs import connected_components
-from pricefeed.operators.sizing import splittable
+from pricefeed.operators.sizing import lookup_table, splittable
 from pricefeed.workspace import materialize, stored_result
 
 # Prefixes are long enough for this many common shingles, which is also the size of the enumerated subsets.
@@ -57,7 +58,9 @@ MOST_SUBSETS_PER_SHINGLE = 2
 STRIPE_SHINGLES = 1 << 20
 SHINGLES_PER_SET = 256
 
-SET_SCHEMA = "doc_id long, size long, digest binary, shared array<long>, prefix long, rarest long, scan_cost long"
+SET_SCHEMA = (
+    "doc_id long, count long, size long, digest binary, shared array<long>, prefix long, rarest long, scan_cost long"
+)
 
 
 def jaccard_classes(
@@ -77,30 +80,31 @@ def jaccard_classes(
         raise ValueError("threshold must lie in (0.5, 1], and a shingle needs at least one word.")
 
     def build() -> DataFrame:
-        texts = documents.select(F.col("doc_id").cast("long"), "text")
+        texts = counted_texts(documents.select(F.col("doc_id").cast("long"), "text"))
         describe = partial(_ordered_sets, shingle_words=shingle_words, ratio=ratio)
         sets = map_with_repeat_counts(texts, lambda rows: _shingle_sets(rows, shingle_words)[0], describe, SET_SCHEMA)
         sets = materialize(sets, "sets")
-        linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+        linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).drop("count")
         originals = splittable(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         copies = linkable.join(originals.toDF("digest", "other"), "digest").select("doc_id", "other")
         distinct = linkable.join(originals, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]).drop("digest")
         links = _similar_links(materialize(distinct, "distinct-sets"), ratio, size_boundary, stripe_shingles)
         classes = connected_components(links.union(copies)).toDF("doc_id", "component")
-        return sets.join(classes, "doc_id", "left").select(
-            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-        )
+        outcome = F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        return repeated_by_count(sets.join(classes, "doc_id", "left").select("doc_id", *outcome, "count"))
 
     return stored_result(documents.sparkSession, "jaccard-classes", build)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each class the row with the least id, and among those the least text. Rows without an id all stay."""
-    classes = jaccard_classes(documents, shingle_words, threshold)
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    first = documents.select("doc_id", F.struct("*").alias("document")).join(later, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    return first.withColumn("place", place).where((F.col("place") == 1) | F.col("doc_id").isNull()).select("document.*")
+    classes = jaccard_classes(documents, shingle_words, threshold).where(F.col("doc_id").isNotNull())
+    ids = classes.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("is_first")).count()
+    thinned = lookup_table(ids.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"), "thinned-ids")
+    packed = documents.select("doc_id", F.struct("*").alias("document"))
+    rivals = packed.join(thinned.where("is_first"), "doc_id", "left_semi").groupBy("doc_id")
+    chosen = rivals.agg(F.min_by("document", F.struct("document.text")).alias("document"))
+    return packed.join(thinned, "doc_id", "left_anti").union(chosen).select("document.*")
 
 
 def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +152,7 @@ def _ordered_sets(rows: pa.Table, count: Counter, shingle_words: int, ratio: Fra
     return pa.table(
         {
             "doc_id": rows["doc_id"],
+            "count": rows["count"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "shared": list_array(shingles[listed].view(np.int64), n_shared),

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import beside, bind, numbered, prefix_sums, ranked, row_key, unpacked
+from pricefeed.llm.frames import beside, bind, counted_texts, numbered, prefix_sums, ranked, row_key, unpacked
 from pricefeed.operators.sizing import lookup_table, splittable
 from pricefeed.workspace import materialize, stored_result
 
@@ -62,9 +62,8 @@ def _repeated_stretches(documents: DataFrame, min_lines: int) -> DataFrame:
         )
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    exploded = documents.select(row_key(), "text").select(
-        "row", F.posexplode(F.array_compact(F.transform(trimmed, described)))
-    )
+    texts = counted_texts(documents).select(row_key(), "text")
+    exploded = texts.select("row", F.posexplode(F.array_compact(F.transform(trimmed, described))))
     lines = materialize(exploded.select("row", "pos", "col.*"), "lines")
     repeated = lines.groupBy("hash", "check").count().where(F.col("count") > 1).drop("count")
     named = lines.join(ranked(repeated, ["hash", "check"], "name"), ["hash", "check"]).select(

@@ -41,7 +41,7 @@ from pricefeed.llm.arrays import (
     slices_of_text,
     span_hashes,
 )
-from pricefeed.llm.frames import beside, bind, row_key, shuffle_width, unpacked
+from pricefeed.llm.frames import beside, bind, counted_texts, row_key, shuffle_width, unpacked
 from pricefeed.llm.repeat_counts import BYTES_AT_ONCE, Counter, map_with_repeat_counts
 from pricefeed.operators.sizing import lookup_table
 from pricefeed.workspace import materialize, materialize_with, stored_result
@@ -65,7 +65,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 200, shard_by
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}.")
 
     def build() -> DataFrame:
-        texts = documents.select(row_key(), "text", F.lit(1).cast("long").alias("count"))
+        texts = counted_texts(documents).select(row_key(), "text", "count")
         cut = partial(_candidate_segments, width=min_bytes)
         segments = map_with_repeat_counts(texts, _phrase_hashes, cut, _segment_schema(texts))
         return _repeated_spans(segments, ANCHOR_BYTES, min_bytes, shard_bytes)
@@ -106,7 +106,7 @@ def _candidate_segments(rows: pa.Table, count: Counter, width: int) -> pa.Table:
     """The segments that cover the windows which may repeat."""
     data, bounds = joined_bytes(rows["text"])
     starts, stops, hashes = _whole_phrases(data, bounds)
-    alone = count(hashes) == 1
+    alone = (count(hashes) == 1) & (rows["count"].to_numpy()[np.searchsorted(bounds, starts, "right") - 1] == 1)
     # A region reaches from just inside one lone phrase, or a text's start, to just inside the next, or the text's
     # end. A window within a long phrase would so lie in two regions, and is left to the second.
     firsts = np.sort(np.concatenate([starts[alone] + 1, bounds[:-1]]))

@@ -1,11 +1,13 @@
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import numbered, prefix_sums
+from pricefeed.llm.frames import counted_texts, numbered, prefix_sums, repeated_by_count
 from pricefeed.sources import files
 from pricefeed.workspace import SHUFFLE_CLEANUP_SETTING, materialize, shared_folder, stored_result
+from tests.llm.support import documents
 
 
 @pytest.fixture
@@ -24,6 +26,14 @@ def test_numbers_and_sums_run_on_across_partitions(spark, many_partitions):
     assert sorted(summed.collect()) == list(enumerate(accumulate(range(199), initial=0)))
 
 
+def test_only_the_rows_of_crowded_ids_are_counted_and_all_can_be_restored(spark):
+    rows = Counter({(1, "a"): 2, (2, "a"): 40, (2, "b"): 1, (None, "a"): 21, (None, None): 7})
+    counted = counted_texts(documents(spark, list(rows.elements())), most_equal=2)
+    expected = [(1, "a", 1), (1, "a", 1), (2, "a", 40), (2, "b", 1), (None, "a", 21), (None, None, 7)]
+    assert Counter(map(tuple, counted.collect())) == Counter(expected)
+    assert Counter(map(tuple, repeated_by_count(counted, rows_at_once=7).collect())) == rows
+
+
 def test_a_stored_result_leaves_no_intermediate_table_or_setting_behind(spark):
     before, setting = files.names_in(spark, shared_folder(spark)), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     result = stored_result(spark, "result", lambda: materialize(spark.range(3), "intermediate"))

@@ -46,6 +46,7 @@ def drifting_copies() -> list[tuple]:
         *enumerate(texts + odd),
         (None, "a b"),
         (7, texts[7]),
+        *[(9, texts[9]), (None, texts[9]), (998, "only ever repeated as a whole row")] * 50,
         (8, "same id other text"),
         (999, "same id other text"),
     ]
@@ -68,13 +69,15 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 def test_a_large_group_of_near_copies_needs_only_a_link_each_and_one_stays(spark, monkeypatch):
     base = " ".join(invented_words(random.Random(1), 60))
     rows = [(doc_id, f"{base} ending{doc_id}") for doc_id in range(1, 2001)] + [(0, None), (0, None), (None, base)]
+    rows += [(5000, "b"), (5000, "a")] * 30
     n_links, components = [], jaccard.connected_components
     monkeypatch.setattr(
         jaccard, "connected_components", lambda links: n_links.append(links.count()) or components(links)
     )
     corpus = documents(spark, rows)
     kept = jaccard.drop_near_duplicates(corpus)
-    assert Counter(row.doc_id for row in kept.collect()) == {0: 1, 1: 1, None: 1} and kept.columns == corpus.columns
+    expected = [(0, None), rows[0], (5000, "a"), (None, base)]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(expected) and kept.columns == corpus.columns
     assert n_links[0] <= 2 * len(rows)
 
 

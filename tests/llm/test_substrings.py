@@ -57,6 +57,8 @@ def test_odd_texts_match_brute_force_even_if_anchors_are_split(spark, width, sha
     rows = [
         *enumerate(texts),
         *[(500, prose(60))] * 2,
+        *[(502, prose(60)), (503, "short")] * 50,
+        (502, prose(60)),
         (501, prose(60)),
         (501, twice),
         (None, twice),
