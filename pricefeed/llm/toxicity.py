@@ -7,9 +7,10 @@
    picks up terms that no voter knows. A score depends on the text alone.
 
 Odd input: a null or empty text gets the score of one without any telling term, and long texts are read whole.
-Null labels and labels of unknown documents are ignored; of several labels for one id the highest counts. Repeated
-rows get the same score, and ids may be null or shared. Without labels only the hand-written voters are used. Other
-columns pass through, except that `score` is replaced. An empty table gives a model that rejects nothing.
+Null labels, labels of unknown documents and those of an id that different texts share are ignored; of several
+labels for one id the highest counts. Repeated rows all vote and get the same score, but are one example. Ids may
+be null or shared. Without labels only the hand-written voters are used. Other columns pass through, except that
+`score` is replaced. An empty table gives a model that rejects nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricefeed.llm.frames import row_key, uniform
+from pricefeed.llm.frames import counted_texts, row_key, uniform
 from pricefeed.llm.label_model import LabelModel, fit_label_model, sigmoid
 from pricefeed.llm.terms import TermCounts, collect_counts, count_terms, telling_terms, text_slices
 from pricefeed.llm.voters import DENSE_WORDS, SEED_VOTERS, Voter, cast_votes, mine_voters
+from pricefeed.operators.sizing import crowded_groups
 from pricefeed.workspace import materialize, scratch_scope
 
 REJECTION_SCORE = 0.5
@@ -81,19 +83,23 @@ def train_toxicity_model(
     """
     if not 0 < len(seed_voters) <= MOST_SEED_VOTERS:
         raise ValueError(f"Give from 1 to {MOST_SEED_VOTERS} seed voters.")
-    texts = documents.select(row_key(), "doc_id", F.make_valid_utf8("text").alias("text"))
+    distinct = counted_texts(documents, most_equal=1)
+    texts = distinct.select(row_key(), "doc_id", "count", F.make_valid_utf8("text").alias("text"))
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).cast("double").alias("target")).dropna()
 
     def examples(targets: DataFrame, key: str) -> DataFrame:
         return texts.join(F.broadcast(_sample(targets, key, max_examples)), key).select("text", "target")
 
     with scratch_scope(documents.sparkSession):
+        # Each sampled key must stand for one text, or the examples would not be bounded by their sample.
+        known = materialize(known.join(crowded_groups(distinct, ["doc_id"], 1), "doc_id", "left_anti"), "labels")
         labelled = examples(known, "doc_id")
         candidates = telling_terms(labelled, max_terms)
         voters = (*seed_voters, *mine_voters(candidates, *collect_counts(labelled, candidates)))
 
         votes = materialize(_votes(texts, voters).join(known, "doc_id", "left"), "votes")
-        patterns = votes.groupBy("votes", "target").count().orderBy("votes", "target").toArrow()
+        tallies = votes.groupBy("votes", "target").agg(F.sum("count").alias("count"))
+        patterns = tallies.orderBy("votes", "target").toArrow()
         label_model = fit_label_model(
             *(patterns[name].to_numpy() for name in ("votes", "count", "target")), len(voters)
         )

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricefeed.llm import queries
+from pricefeed.llm import queries, toxicity
 from pricefeed.llm.label_model import fit_label_model
-from pricefeed.llm.terms import count_terms
+from pricefeed.llm.terms import collect_counts, count_terms
 from pricefeed.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
 from tests.llm.support import documents, frame, table_rows
 
@@ -55,6 +55,21 @@ def test_without_labels_the_seeds_teach_new_words_and_odd_rows_get_scores(spark)
     assert unseen > empty > 0
 
 
+def test_repeated_rows_and_shared_ids_cannot_swell_the_examples(spark, monkeypatch):
+    rows = [(1, "you idiot")] * 300 + [(2, f"note {number}") for number in range(300)] + [(3, "calm")]
+    fetched = []
+
+    def watched(examples, terms):
+        found, targets = collect_counts(examples, terms)
+        fetched.append(len(targets))
+        return found, targets
+
+    monkeypatch.setattr(toxicity, "collect_counts", watched)
+    labels = frame(spark, [(1, 1), (2, 0), (3, 0)], LABEL_SCHEMA)
+    train_toxicity_model(documents(spark, rows), labels, max_examples=20)
+    assert fetched == [2, 20]
+
+
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABEL_SCHEMA))
     assert drop_toxic(documents(spark, [(1, "idiot")]), model).count() == 1
