@@ -8,21 +8,23 @@ Only pairs that reach it are verified, by their cosine in double precision.
 A window holds a fixed share of a line, so counting over the whole table would be quadratic. It is done within cells
 instead: the signs of further projections split the table several times over, as often as the recall needs. A pair
 is counted in the first split that keeps it together. Equal vectors are collapsed first, crowded cells are tiled,
-and a tile returns only degrees and a spanning forest, never its pairs.
+and a tile returns only degrees and a spanning forest, never its pairs. The splits run a few at a time, so the disk
+holds a fixed multiple of the table however many of them a large table needs.
 
 Odd input: a vector that is null, empty or zero, or has a null or non-finite component, links with nothing; so does
 a row without an id, whose class is null and which is kept. Vectors of different lengths never link. Rows that share
-an id count as one, with the greatest of their vectors. Other columns are ignored, and no rows give no rows.
+an id count as one, whose vector is chosen by a hash. Other columns are ignored, and no rows give no rows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import flat_lists, list_array
@@ -36,6 +38,8 @@ WINDOW_RADIUS = 1.5
 CELL_VECTORS = 512
 # A cell is tiled once it is this many times its planned size.
 CROWDING = 3
+# Every split shuffles all vectors once.
+SPLITS_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -77,24 +81,22 @@ def embedding_classes(
     """
 
     def build() -> DataFrame:
-        vector = F.col("embedding")
-        is_finite = F.forall(vector, lambda value: F.ifnull(F.abs(value) < math.inf, F.lit(False)))
-        usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
-        rows = embeddings.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max(usable).alias("vector"))
-        distinct = rows.where(F.col("vector").isNotNull()).groupBy("vector")
-        distinct = distinct.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
-        distinct, n_vectors = materialize_with(distinct, F.count("*"), "vectors")
+        rows = embeddings.where(F.col("vec_id").isNotNull()).select(
+            "vec_id", F.col("embedding").alias("vector"), _digest(F.col("embedding")).alias("digest")
+        )
+        members = materialize(rows.groupBy("vec_id").agg(F.max("digest").alias("digest")), "members")
+        groups = members.where(F.col("digest").isNotNull()).groupBy("digest")
+        groups = groups.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
+        groups, n_vectors = materialize_with(groups, F.count("*"), "equal-vectors")
+        distinct = rows.select("digest", "vector").dropDuplicates(["digest"]).join(groups, "digest").drop("digest")
 
         plan = calibrate(n_vectors, threshold, recall, cell_vectors, seed)
-        tiles = _tiles(distinct, plan, CROWDING * cell_vectors).groupBy("split", "cell", "low", "high")
-        found = materialize(
-            tiles.applyInArrow(lambda tile: _link_tile(tile, plan), "node long, other long, links long")
-        )
+        found = _links(_tiles(distinct, plan, CROWDING * cell_vectors), plan)
         originals = (
-            distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+            groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(found.select("node", "other")), "node", "left")
         )
-        named = rows.join(originals, "vector", "left").select(
+        named = members.join(originals, "digest", "left").select(
             "vec_id",
             (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             F.coalesce("component", "node", "vec_id").alias("component_id"),
@@ -106,6 +108,13 @@ def embedding_classes(
     return stored_result(embeddings.sparkSession, "embedding-classes", build)
 
 
+def _digest(vector: Column) -> Column:
+    """96 bits of hash that stand for a vector in joins, or null if it can link with nothing."""
+    is_finite = F.forall(vector, lambda value: F.ifnull(F.abs(value) < math.inf, F.lit(False)))
+    digest = F.struct(F.xxhash64(vector).alias("hash"), F.hash(vector).alias("check"))
+    return F.when(is_finite & F.exists(vector, lambda value: value != 0), digest)
+
+
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = flat_lists(vectors)[0].astype(np.float64).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
@@ -139,7 +148,25 @@ def _tiles(vectors: DataFrame, plan: CollisionPlan, stripe_vectors: int) -> Data
     visits = striped.withColumn("stripe", F.pmod(F.xxhash64("node"), stripes)).withColumn(
         "visited", F.explode(F.sequence(F.lit(0), stripes - 1))
     )
-    return visits.withColumns({"low": F.least("stripe", "visited"), "high": F.greatest("stripe", "visited")})
+    return visits.select(
+        *("split", "cell", "stripe", "node", "copies", "vector"),
+        F.least("stripe", "visited").alias("low"),
+        F.greatest("stripe", "visited").alias("high"),
+        F.slice("cells", 1, F.col("split")).alias("earlier_cells"),
+    )
+
+
+def _links(tiles: DataFrame, plan: CollisionPlan) -> DataFrame:
+    """What all tiles find. Each batch of splits is stored, which frees its shuffle before the next one starts."""
+
+    def of_splits(first: int) -> DataFrame:
+        batch = tiles.where(F.col("split").between(first, first + SPLITS_AT_ONCE - 1))
+        found = batch.groupBy("split", "cell", "low", "high").applyInArrow(
+            lambda tile: _link_tile(tile, plan), "node long, other long, links long"
+        )
+        return materialize(found, "links")
+
+    return reduce(DataFrame.unionByName, map(of_splits, range(0, plan.splits, SPLITS_AT_ONCE)))
 
 
 def count_collisions(queries: np.ndarray, others: np.ndarray, radius: float) -> np.ndarray:
@@ -164,7 +191,7 @@ def _link_tile(tile: pa.Table, plan: CollisionPlan) -> pa.Table:
     nodes, copies, stripes = (tile[name].to_numpy() for name in ("node", "copies", "stripe"))
     queries, others = np.flatnonzero(stripes == low), np.flatnonzero(stripes == high)
     is_candidate = (queries[:, None] < others) | (low != high)
-    for cells in flat_lists(tile["cells"])[0].reshape(len(tile), -1).T[:split]:
+    for cells in flat_lists(tile["earlier_cells"])[0].reshape(len(tile), split).T:
         is_candidate &= cells[queries, None] != cells[others]
 
     units = _unit_vectors(tile["vector"])
