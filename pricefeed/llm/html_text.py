@@ -215,7 +215,8 @@ def _path_to_body(element: Element) -> list[Element]:
 def _heart(elements: list[Element]) -> tuple[Element, Element | None]:
     """The peak of the closest surroundings of a title that have a weighty one, and that title.
 
-    So a long discussion does not outweigh the short article above it. Without a title, the body's peak is taken.
+    So a long discussion does not outweigh the short article above it. Without a title, the body's peak is taken,
+    and the page's only `h2` serves as the title if it heads that peak or the sections beside it.
     """
     body = elements[0]
     closest, least_sum = {body: body.peak}, LEAST_SHARE * body.peak.density_sum
@@ -226,12 +227,16 @@ def _heart(elements: list[Element]) -> tuple[Element, Element | None]:
     titles = [element for element in elements if element.tag == "h1" and element.chars and not element.furniture]
     title = max(titles, key=lambda one: (one.article is not None, closest[one].density_sum, one.chars), default=None)
     peak = closest[title or body]
+    lesser = [element for element in elements if element.tag == "h2" and not element.furniture]
+    if not title and len(lesser) == 1 and lesser[0].parent is (peak.parent if peak.tag == "section" else peak):
+        title = lesser[0]
     return (peak.parent if title and title.parent is peak.parent is not body else peak), title
 
 
 def _content_roots(elements: list[Element]) -> set[Element]:
     """The heart, and the peaks like it that can be reached from the body without falling under the threshold."""
     body, (heart, title) = elements[0], _heart(elements)
+    is_titled = heart.has_title or (title is not None and title.parent is heart)
     path = _path_to_body(heart)
     threshold = min(element.density for element in path)
     dense = {body}
@@ -241,7 +246,7 @@ def _content_roots(elements: list[Element]) -> set[Element]:
 
     def continues_heart(peak: Element) -> bool:
         is_alike = (peak.tag, peak.style) == (heart.tag, heart.style) and peak.parent in path[:3]
-        is_weighty = not heart.has_title and peak.density_sum >= LEAST_SHARE * heart.density_sum
+        is_weighty = not is_titled and peak.density_sum >= LEAST_SHARE * heart.density_sum
         return is_alike and (bool(peak.style) or is_weighty)
 
     if heart is body and not body.own_chars:
@@ -252,7 +257,7 @@ def _content_roots(elements: list[Element]) -> set[Element]:
     if heart.article:
         return {peak.article for peak in peaks if peak.article}
     # A title or a short paragraph has no density to speak of, so it goes with the container beside it.
-    parents = set() if heart.has_title else {peak.parent for peak in peaks} - {body}
+    parents = set() if is_titled else {peak.parent for peak in peaks} - {body}
     return peaks | {item for item in elements if item is title or (item.tag in PROSE and item.parent in parents)}
 
 

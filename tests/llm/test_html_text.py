@@ -43,6 +43,7 @@ THREAD = "<div>" + f'<div><a href="/reader">Reader</a><p>{LONG}</p></div>' * 3 +
         ),
         (f"{MENU}{NOTICE}<article><h1>T</h1><p>Hi.</article>{THREAD}", "T Hi."),
         (f'<div id="header">Site</div><div><div class="post-header"><h1>T</h1></div><p>{LONG}</div>', f"T {LONG}"),
+        (f"{MENU}{NOTICE}<div><h2>T</h2><section><p>{LONG}</section><section>End.</div>", f"T {LONG} End."),
         (MENU, ""),
         ("", ""),
     ],
