@@ -7,9 +7,9 @@ A store is a folder with two tables, both written by Spark, so any file system a
   planes, and each plane is one zstandard frame. High bytes vary little or not at all, so they cost little.
 - `index`: per `chunk`, the `start` of its ids in the corpus, `n_ids`, and its first and last document id.
 
-Odd input: a null or empty text is the end id alone. Documents go by `doc_id`, nulls last, then by text;
-repeated rows are all stored. A long text spans as many blocks as it needs. Other columns are ignored, and an
-empty table gives an empty store.
+Odd input: a null or empty text is the end id alone. Documents go by `doc_id`, nulls last; texts that share an id
+go by their opening and then by a hash. Repeated rows are all stored. A long text spans as many blocks as it needs.
+Other columns are ignored, and an empty table gives an empty store.
 """
 
 import zlib
@@ -57,6 +57,19 @@ def unpack_planes(frames: Sequence[bytes]) -> np.ndarray:
     return np.concatenate(blocks).view("<u4").ravel()
 
 
+def in_store_order(documents: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, sorted across partitions.
+
+    Equal rows may follow each other in any order, so the partition that they come from breaks their tie. A range
+    can then end among them, and no id, however often it repeats, has to fit into one task.
+    """
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
+    ties = {"opening": F.substring("text", 1, 32), "text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.col("doc_id").asc_nulls_last(), *ties]
+    return texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order).drop(*ties)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Write a new store at `path`, with `end_id` after each document. Only the submitting machine reads the file."""
     spark = documents.sparkSession
@@ -71,11 +84,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                 ids, lengths = shared.value["encoder"].encode(rows["text"])
                 yield from _chunks(rows, np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, block_ids)
 
-    text, by_id = F.make_valid_utf8(F.coalesce("text", F.lit(""))), F.col("doc_id").asc_nulls_last()
-    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
-    # The opening of the text lets the rows of a null or much shared id spread over tasks, in the same order.
-    ordered = texts.repartitionByRange(by_id, F.substring("text", 1, 32)).sortWithinPartitions(by_id, "text")
-    packed = ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(chunks, CHUNK_SCHEMA)
+    ordered = in_store_order(documents).withColumn("place", F.monotonically_increasing_id())
+    packed = ordered.mapInArrow(chunks, CHUNK_SCHEMA)
     packed.write.options(**CHUNK_FILE_OPTIONS).parquet(f"{path}/chunks")
     shared.unpersist()
 

@@ -6,10 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricefeed.llm import queries, tokenizing
-from pricefeed.llm.token_store import pack_planes, read_id_range, read_tokens, unpack_planes, write_tokens
+from pricefeed.llm.token_store import (
+    in_store_order,
+    pack_planes,
+    read_id_range,
+    read_tokens,
+    unpack_planes,
+    write_tokens,
+)
 from tests.llm.support import documents, table_rows
 
 AWKWARD_PIECES = [
@@ -77,5 +85,17 @@ def test_a_store_gives_back_every_document_and_any_range(spark, small_dir, tmp_p
         assert read_id_range(spark, str(tmp_path), start, stop).tolist() == stream[start:stop]
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_and_stored_each_time(spark):
+    corpus = spark.range(0, 4000, 1, 8).select(F.lit(7).alias("doc_id"), F.lit("again").alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = in_store_order(corpus).groupBy(F.spark_partition_id()).count().collect()
+        stored = queries.stored_token_digests(corpus).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(row["count"] for row in per_task) <= 1000
+    assert sorted(row.start for row in stored) == list(range(0, 8000, 2))
+
+
 def test_an_empty_table_gives_an_empty_store(spark):
     assert queries.stored_token_digests(documents(spark, [])).collect() == []
