@@ -88,7 +88,9 @@ def train_toxicity_model(
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).cast("double").alias("target")).dropna()
 
     def examples(targets: DataFrame, key: str) -> DataFrame:
-        return texts.join(F.broadcast(_sample(targets, key, max_examples)), key).select("text", "target")
+        """They are read twice, so storing them saves a pass over the corpus."""
+        sampled = texts.join(F.broadcast(_sample(targets, key, max_examples)), key)
+        return materialize(sampled.select("text", "target"), "examples")
 
     with scratch_scope(documents.sparkSession):
         # Each sampled key must stand for one text, or the examples would not be bounded by their sample.
