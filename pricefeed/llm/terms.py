@@ -3,6 +3,7 @@
 A term is a lower-case word such as `idiot`, or a beginning such as `idio*`, which catches inflected forms.
 """
 
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -34,16 +35,21 @@ class TermCounts(NamedTuple):
 
 
 class _Words:
-    """The words of some texts. Terms are spelled out once for each distinct string between white space."""
+    """The words of some texts. Terms are spelled out once for each distinct string between white space.
 
-    def __init__(self, texts: pa.Array) -> None:
+    If only some terms are `wanted`, words that begin like none of them are passed over.
+    """
+
+    def __init__(self, texts: pa.Array, wanted: Sequence[str] | None = None) -> None:
         strings = pc.ascii_split_whitespace(texts.fill_null(""))
         encoded = strings.flatten().dictionary_encode()
         self._n_words = strings.value_lengths().to_numpy().astype(np.int64)
         self._strings, self._n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-        spaced = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\pL\pM\pN]+", " ")
-        split = pc.ascii_split_whitespace(spaced)
-        words, sources = split.flatten(), split.value_parent_indices().to_numpy()
+        words, sources = _words_of(encoded.dictionary)
+        if wanted is not None:
+            openings = pa.array({term[: STEM_LENGTHS[0]] for term in wanted}, words.type)
+            may_match = pc.is_in(pc.utf8_slice_codeunits(words, 0, STEM_LENGTHS[0]), openings)
+            words, sources = words.filter(may_match), sources[may_match.to_numpy(zero_copy_only=False)]
         lengths = pc.utf8_length(words).to_numpy()
         stems = (pc.utf8_replace_slice(words.filter(lengths >= size), size, 2**31, "*") for size in STEM_LENGTHS)
         self.terms = pa.concat_arrays([words.filter(lengths > 0), *stems])
@@ -62,8 +68,20 @@ class _Words:
         return TermCounts(*np.divmod(cells[bounds[:-1]], 1 << 32), np.diff(bounds), self._n_words)
 
 
+def _words_of(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case runs of letters, marks and digits in `strings`, and which string each comes from.
+
+    Most strings are one word with at most some punctuation around it, and are spared the slow pattern.
+    """
+    trimmed = pc.ascii_trim(pc.utf8_lower(strings), string.punctuation)
+    is_word = pc.utf8_is_alpha(trimmed).to_numpy(zero_copy_only=False)
+    split = pc.ascii_split_whitespace(pc.replace_substring_regex(trimmed.filter(~is_word), r"[^\pL\pM\pN]+", " "))
+    sources = np.flatnonzero(is_word), np.flatnonzero(~is_word)[split.value_parent_indices().to_numpy()]
+    return pa.concat_arrays([trimmed.filter(is_word), split.flatten()]), np.concatenate(sources)
+
+
 def count_terms(texts: pa.Array, terms: Sequence[str]) -> TermCounts:
-    words = _Words(texts)
+    words = _Words(texts, terms)
     return words.count(pc.index_in(words.terms, pa.array(terms, words.terms.type)).fill_null(-1).to_numpy())
 
 

@@ -1,8 +1,12 @@
 """The abusive sentences here are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings, strategies
 
 from pricefeed.llm import queries, toxicity
 from pricefeed.llm.label_model import fit_label_model
@@ -18,6 +22,21 @@ def test_terms_are_found_through_case_and_punctuation():
     assert list(zip(found.rows, found.terms, found.counts, strict=True)) == [(0, 0, 1), (0, 1, 2), (0, 2, 1)]
 
 
+@settings(deadline=None)
+@given(strategies.lists(strategies.text("aAbÉ7\u0301*.'“\xa0 \n", max_size=40), min_size=1))
+def test_terms_are_counted_as_by_reading_word_for_word(texts):
+    terms = ["a", "ab", "é", "a7", "aa\u0301", "aab", "aab*", "aaaa*"]
+    expected = Counter(
+        (row, number)
+        for row, text in enumerate(texts)
+        for word in regex.findall(r"[\pL\pM\pN]+", text.lower())
+        for number, term in enumerate(terms)
+        if word == term or (term.endswith("*") and word.startswith(term[:-1]))
+    )
+    found = count_terms(pa.array(texts), terms)
+    assert dict(zip(zip(found.rows, found.terms, strict=True), found.counts, strict=True)) == expected
+
+
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     generator = np.random.default_rng(0)
     truth = generator.random(50_000) < 0.2
