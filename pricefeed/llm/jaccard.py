@@ -82,7 +82,7 @@ def jaccard_classes(
     def build() -> DataFrame:
         texts = counted_texts(documents.select(F.col("doc_id").cast("long"), "text"))
         describe = partial(_ordered_sets, shingle_words=shingle_words, ratio=ratio)
-        sets = map_with_repeat_counts(texts, lambda rows: _shingle_sets(rows, shingle_words)[0], describe, SET_SCHEMA)
+        sets = map_with_repeat_counts(texts, lambda rows: shingle_sets(rows, shingle_words)[0], describe, SET_SCHEMA)
         sets = materialize(sets, "sets")
         linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).drop("count")
         originals = splittable(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
@@ -107,7 +107,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return packed.join(thinned, "doc_id", "left_anti").union(chosen).select("document.*")
 
 
-def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts in a row, and the size of each set."""
     data, bounds = joined_bytes(rows["text"])
     data = np.insert(data, bounds, ord(" "))
@@ -135,7 +135,7 @@ def _ordered_sets(rows: pa.Table, count: Counter, shingle_words: int, ratio: Fra
 
     `shared` lists the shingles that other sets have too, rarest first, of which `prefix` belong to the prefix.
     """
-    shingles, sizes = _shingle_sets(rows, shingle_words)
+    shingles, sizes = shingle_sets(rows, shingle_words)
     frequencies, offsets, owners = count(shingles), offsets_of(sizes), owners_of(sizes)
     n_shared = np.diff(offsets_of(frequencies > 1)[offsets])
     needed = -(-sizes * ratio.numerator // ratio.denominator)

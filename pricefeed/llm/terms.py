@@ -89,8 +89,8 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (rows for batch in batches for rows in slices_of_text(batch, TEXT_BYTES_AT_ONCE))
 
 
-def telling_terms(examples: DataFrame, most_terms: int) -> list[str]:
-    """The terms of `examples` (`text`, `target` from 0 to 1) that most surely point to a high target, by a G-test."""
+def telling_terms(examples: DataFrame) -> list[str]:
+    """All terms of `examples` (`text`, `target` from 0 to 1) that point to a high target, ranked by a G-test."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -113,7 +113,8 @@ def telling_terms(examples: DataFrame, most_terms: int) -> list[str]:
 
     strength = surprise(F.col("hits"), base_rate) + surprise(F.col("uses") - F.col("hits"), 1 - base_rate)
     is_telling = (F.col("texts") >= FEWEST_TEXTS) & (F.col("hits") > max(LEAST_PRECISION, base_rate) * F.col("uses"))
-    return [row.term for row in totals.where(is_telling).orderBy(strength.desc(), "term").take(most_terms)]
+    telling = totals.where(is_telling).select("term", strength.alias("strength")).toArrow()
+    return telling.sort_by([("strength", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def collect_counts(examples: DataFrame, terms: Sequence[str]) -> tuple[TermCounts, np.ndarray]:

@@ -6,6 +6,9 @@
 3. Its posteriors are the soft labels of a sparse logistic regression on words and word beginnings, which also
    picks up terms that no voter knows. A score depends on the text alone.
 
+Mining and the classifier use every telling term and every term of a seed lexicon. In the term statistics and for the
+classifier, the exact and near copies of a text are one example, whatever their ids.
+
 Odd input: a null or empty text gets the score of one without any telling term, and long texts are read whole.
 Null labels, labels of unknown documents and those of an id that different texts share are ignored; of several
 labels for one id the highest counts. Repeated rows all vote and get the same score, but are one example. Ids may
@@ -21,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricefeed.llm.copies import distinct_examples
 from pricefeed.llm.frames import counted_texts, row_key, uniform
 from pricefeed.llm.label_model import LabelModel, fit_label_model, sigmoid
 from pricefeed.llm.terms import TermCounts, collect_counts, count_terms, telling_terms, text_slices
@@ -74,12 +78,11 @@ def train_toxicity_model(
     labels: DataFrame,
     seed_voters: Sequence[Voter] = SEED_VOTERS,
     max_examples: int = 40_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from `documents` and from `labels` (`doc_id`, `toxic`), which may cover few of them or none.
 
     Lexicons are mined from at most `max_examples` labelled rows, and the classifier is fitted on at most as many
-    rows with posterior labels, both drawn by hash, over at most `max_terms` terms. Votes cover every document.
+    rows with posterior labels, both drawn by hash. Votes cover every document.
     """
     if not 0 < len(seed_voters) <= MOST_SEED_VOTERS:
         raise ValueError(f"Give from 1 to {MOST_SEED_VOTERS} seed voters.")
@@ -88,15 +91,15 @@ def train_toxicity_model(
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).cast("double").alias("target")).dropna()
 
     def examples(targets: DataFrame, key: str) -> DataFrame:
-        """They are read twice, so storing them saves a pass over the corpus."""
+        """They are read several times, so storing them saves passes over the corpus."""
         sampled = texts.join(F.broadcast(_sample(targets, key, max_examples)), key)
-        return materialize(sampled.select("text", "target"), "examples")
+        return materialize(sampled.select("text", "target", F.monotonically_increasing_id().alias("place")), "examples")
 
     with scratch_scope(documents.sparkSession):
         # Each sampled key must stand for one text, or the examples would not be bounded by their sample.
         known = materialize(known.join(crowded_groups(distinct, ["doc_id"], 1), "doc_id", "left_anti"), "labels")
         labelled = examples(known, "doc_id")
-        candidates = telling_terms(labelled, max_terms)
+        candidates = _vocabulary(distinct_examples(labelled), seed_voters)
         voters = (*seed_voters, *mine_voters(candidates, *collect_counts(labelled, candidates)))
 
         votes = materialize(_votes(texts, voters).join(known, "doc_id", "left"), "votes")
@@ -110,12 +113,18 @@ def train_toxicity_model(
         def posterior(cast: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(cast.to_numpy()))
 
-        weakly_labelled = examples(votes.withColumn("target", F.coalesce("target", posterior("votes"))), "row")
-        terms = telling_terms(weakly_labelled, max_terms)
+        beliefs = votes.withColumn("target", F.coalesce("target", posterior("votes")))
+        weakly_labelled = distinct_examples(examples(beliefs, "row"))
+        terms = _vocabulary(weakly_labelled, voters)
         weights, bias = _fit_classifier(*collect_counts(weakly_labelled, terms), len(terms))
     return ToxicityModel(tuple(terms), weights, bias, voters, label_model)
 
 
+def _vocabulary(examples: DataFrame, voters: Sequence[Voter]) -> list[str]:
+    """The telling terms of `examples`, and then the other terms that `voters` know."""
+    return list(dict.fromkeys([*telling_terms(examples), *(term for voter in voters for term in voter.terms)]))
+
+
 def _sample(targets: DataFrame, key: str, most_rows: int) -> DataFrame:
     """The `most_rows` keys with the least hashes. Thinning first keeps the final choice small."""
     draw = uniform(F.col(key))

@@ -1,5 +1,6 @@
 """The abusive sentences here are made up for the tests."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,8 @@ from pricefeed.llm import queries, toxicity
 from pricefeed.llm.label_model import fit_label_model
 from pricefeed.llm.terms import collect_counts, count_terms
 from pricefeed.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
-from tests.llm.support import documents, frame, table_rows
+from pricefeed.llm.voters import SEED_VOTERS
+from tests.llm.support import documents, frame, invented_words, table_rows
 
 LABEL_SCHEMA = "doc_id long, toxic int"
 
@@ -89,6 +91,40 @@ def test_repeated_rows_and_shared_ids_cannot_swell_the_examples(spark, monkeypat
     assert fetched == [2, 20]
 
 
+def test_every_telling_term_and_every_seed_term_reaches_the_classifier(spark):
+    generator = random.Random(4)
+    abuse = [f"{word}ox" for word in invented_words(generator, 1200)]
+    shuffled = [word for _ in range(3) for word in generator.sample(abuse, len(abuse))]
+    toxic = [" ".join(shuffled[at : at + 10]) for at in range(0, len(shuffled), 10)] + ["such vermin"]
+    rows = list(enumerate(toxic + [f"such a calm note{number}" for number in range(900)]))
+    labels = frame(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows], LABEL_SCHEMA)
+    model = train_toxicity_model(documents(spark, rows), labels)
+    assert set(model.terms) >= {*abuse, *(term for voter in SEED_VOTERS for term in voter.terms)}
+    assert model.weights[:, model.terms.index("vermin")].any()
+
+
+@pytest.mark.parametrize("n_edits", [0, 3])
+def test_a_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, n_edits):
+    generator = random.Random(6)
+    ordinary, abuse = invented_words(generator, 2000), ["zorblat", "snarglu", "mulgrot", "tralgon"]
+
+    def note(number: int) -> str:
+        return " ".join(generator.sample(ordinary, 30) + [generator.choice(abuse)] * (number % 5 == 0))
+
+    def copy() -> str:
+        words = ordinary[:600]
+        for at in generator.sample(range(len(words)), n_edits):
+            words[at] = generator.choice(ordinary)
+        return " ".join([*words, "idiot"])
+
+    rows = [(number, note(number) if number < 600 else copy()) for number in range(900)]
+    labels = frame(spark, [(number, int(number % 5 == 0 or number >= 600)) for number, _ in rows], LABEL_SCHEMA)
+    model = train_toxicity_model(documents(spark, rows), labels)
+    unseen = documents(spark, [*((number, note(number)) for number in range(200)), (200, copy())])
+    kept = {row.doc_id for row in drop_toxic(unseen, model).collect()}
+    assert Counter(number % 5 == 0 for number in kept) == {False: 160}
+
+
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABEL_SCHEMA))
     assert drop_toxic(documents(spark, [(1, "idiot")]), model).count() == 1
