@@ -25,7 +25,7 @@ from pricefeed.operators.sizing import lookup_table, splittable
 from pricefeed.workspace import materialize, stored_result
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """`documents` with the shortened `text`, and the zero-based numbers of the `removed_lines`."""
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")

@@ -93,8 +93,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its text without later copies of runs of two lines or more, and which lines went."""
-    shortened = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=2)
+    """Per document its text without later copies of repeated lines and runs of lines, and which lines went."""
+    shortened = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_lines=1)
     return shortened.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 

@@ -2,6 +2,9 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
+from pricefeed.llm import queries
 from pricefeed.llm.lines import remove_repeated_lines, suffix_array, with_common_prefixes
 from tests.llm.support import documents, frame, runs_python, table_rows
 
@@ -34,17 +37,24 @@ def test_suffixes_come_in_order_with_exact_common_prefixes(spark):
     assert [slot.common for slot in slots] == [len(os.path.commonprefix(pair)) for pair in zip([[], *ordered], ordered)]
 
 
-def test_later_copies_go_as_brute_force_says(spark, small_dir):
+@pytest.mark.parametrize("options, min_lines", [({}, 1), ({"min_lines": 2}, 2)])
+def test_later_copies_go_as_brute_force_says(spark, small_dir, options, min_lines):
     generator = random.Random(3)
     texts = ["\n".join(generator.choices(["a", "b", "c ", "c", "d\r", "", "e"], k=9)) for _ in range(20)]
     texts += [None, "", "\n\n", "same\n" * 5, "x\n" + "long " * 50_000, "x\n" + "long " * 50_000 + "\nnew"]
     rows = table_rows(small_dir, "documents", "doc_id", "text") + list(enumerate(texts, 1000))
     rows += [(None, "e\ne"), (2000, "one\ntwo"), (2000, "one\ntwo"), (2001, "one\ntwo"), (2001, "one\ntwo")]
     corpus = documents(spark, rows)
-    result = remove_repeated_lines(corpus)
-    assert Counter((row.doc_id, row.text, tuple(row.removed_lines)) for row in result.collect()) == brute_force(rows, 2)
+    result, expected = remove_repeated_lines(corpus, **options), brute_force(rows, min_lines)
+    assert Counter((row.doc_id, row.text, tuple(row.removed_lines)) for row in result.collect()) == expected
     assert result.columns == [*corpus.columns, "removed_lines"] and not runs_python(result)
 
 
+def test_the_query_leaves_no_later_copy_of_any_line(spark, sample_dir):
+    expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), 1)
+    result = queries.repeated_lines(spark, sample_dir).collect()
+    assert Counter((row.doc_id, row.text, tuple(row.removed_lines)) for row in result) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
