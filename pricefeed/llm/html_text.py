@@ -4,8 +4,8 @@ The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text
 element gets its characters per tag, weighted down by its share of links. The element whose children have the
 greatest sum of densities is the heart of the page, and the lowest density on the path from the body down to
 it is the threshold that other parts must reach. What the markup itself says is respected: furniture such as
-menus and comments counts as link text and is never returned, the search starts from the page's title, and an
-`article` is taken whole.
+menus and comments counts as link text and is never returned, and a heart inside an `article` is widened to all of
+it. A heart that merely wraps the titled story is narrowed to it, and a discussion yields to the text under the title.
 
 Odd input: a null, empty or textless page gives an empty text. Unclosed and stray tags are tolerated, at any
 depth and length. Every row gives one row, whatever its id; other columns pass through, and a column that is
@@ -14,7 +14,7 @@ already called `text` is replaced.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -80,6 +80,7 @@ class Element:
     furniture: bool = False
     suspect: bool = False
     has_title: bool = False
+    opens_with_link: bool | None = None
     own_chars: int = 0
     chars: int = 0
     title_chars: int = 0
@@ -130,6 +131,10 @@ class Page(HTMLParser):
         if not element.unseen:
             element.own_chars += len(data.strip())
             self.texts.append((element, data))
+            opened = element if data.strip() else None
+            while opened and opened.opens_with_link is None:
+                opened.opens_with_link = element.in_link
+                opened = opened.parent
 
     def _close_implied(self, tag: str) -> None:
         if tag == "a":
@@ -212,20 +217,40 @@ def _path_to_body(element: Element) -> list[Element]:
     return path
 
 
+def _peaks_in_discussion(elements: list[Element]) -> bool:
+    """Whether the greatest sum draws on a block made mostly of like posts, each opening with a link to its author."""
+    peak, posts = elements[0].peak, defaultdict(list)
+    blocks = {*_path_to_body(peak), *(element for element in elements if element.parent is peak)}
+    for element in elements:
+        is_post = element.opens_with_link and element.peak and not element.has_title
+        if is_post and element.parent in blocks:
+            posts[element.parent, element.tag].append(element.chars)
+    return any(len(sizes) > 1 and 2 * sum(sizes) > block.chars for (block, _), sizes in posts.items())
+
+
 def _heart(elements: list[Element]) -> tuple[Element, Element | None]:
-    """The peak of the closest surroundings of a title that have a weighty one, and that title.
+    """The container with the greatest density sum, and the page's title, which is never that of another article.
 
-    So a long discussion does not outweigh the short article above it. Without a title, the body's peak is taken,
-    and the page's only `h2` serves as the title if it heads that peak or the sections beside it.
+    It yields to the closest weighty peak around a title only if that is its own heaviest part, or if a long discussion
+    would outweigh the short article above it. Without an `h1`, the page's only `h2` serves as the title if it heads
+    the peak or the sections beside it.
     """
-    body = elements[0]
+    body, in_discussion = elements[0], _peaks_in_discussion(elements)
     closest, least_sum = {body: body.peak}, LEAST_SHARE * body.peak.density_sum
+    parts = (element.peak or element for element in elements if element.parent is body.peak)
+    heaviest = max(parts, key=lambda part: part.density_sum, default=None)
     for element in elements[1:]:
+        may_lead = in_discussion or element.peak is heaviest
         is_weighty = element.peak and (element.article or element.peak.density_sum >= least_sum)
         has_text = element.chars > element.title_chars
-        closest[element] = element.peak if is_weighty and has_text else closest[element.parent]
-    titles = [element for element in elements if element.tag == "h1" and element.chars and not element.furniture]
-    title = max(titles, key=lambda one: (one.article is not None, closest[one].density_sum, one.chars), default=None)
+        closest[element] = element.peak if may_lead and is_weighty and has_text else closest[element.parent]
+
+    def heads_teaser(title: Element) -> bool:
+        return title.article not in (None, closest[title].article) and title.article.chars > title.article.title_chars
+
+    headings = (element for element in elements if element.tag == "h1" and element.chars and not element.furniture)
+    titles = [heading for heading in headings if not heads_teaser(heading)]
+    title = max(titles, key=lambda one: (closest[one].density_sum, one.article is not None, one.chars), default=None)
     peak = closest[title or body]
     lesser = [element for element in elements if element.tag == "h2" and not element.furniture]
     if not title and len(lesser) == 1 and lesser[0].parent is (peak.parent if peak.tag == "section" else peak):

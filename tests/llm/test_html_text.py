@@ -15,6 +15,7 @@ LONG = " ".join(["The river rose through the night and the town kept watch."] *
 MENU = "<div>" + "".join(f'<div><a href="/{number}">Section {number}</a></div>' for number in range(9)) + "</div>"
 NOTICE = "<div><p>This site stores small files on your device to count its visitors.</p></div>"
 THREAD = "<div>" + f'<div><a href="/reader">Reader</a><p>{LONG}</p></div>' * 3 + "</div>"
+TEASER = "<article><h1>Also in the news</h1><p>The mill will open its doors again in the spring.</p></article>"
 
 
 @pytest.mark.parametrize(
@@ -44,6 +45,11 @@ THREAD = "<div>" + f'<div><a href="/reader">Reader</a><p>{LONG}</p></div>' * 3 +
         (f"{MENU}{NOTICE}<article><h1>T</h1><p>Hi.</article>{THREAD}", "T Hi."),
         (f'<div id="header">Site</div><div><div class="post-header"><h1>T</h1></div><p>{LONG}</div>', f"T {LONG}"),
         (f"{MENU}{NOTICE}<div><h2>T</h2><section><p>{LONG}</section><section>End.</div>", f"T {LONG} End."),
+        (f"{MENU}<div><h1>T</h1><p>{LONG}<p>{LONG}</div>{TEASER}", f"T {LONG} {LONG}"),
+        (f"{MENU}{TEASER}<div><h2>T</h2><p>{LONG}<p>{LONG}</div>", f"T {LONG} {LONG}"),
+        (f"<div>{TEASER}<div><p>{LONG}<p>{LONG}</div></div>", f"{LONG} {LONG}"),
+        (f"{TEASER}<div><p>{LONG}</div>", LONG),
+        (f"{MENU}{TEASER}<div><h1>T</h1><p>{LONG}</div>{THREAD}", f"T {LONG}"),
         (MENU, ""),
         ("", ""),
     ],
