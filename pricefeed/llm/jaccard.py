@@ -8,13 +8,15 @@ sets scan the inverted lists of their prefix and count. The boundary between the
 No step lists the pairs of a group. Equal sets are collapsed first. Each set is then verified against one hub,
 the most central set on its lists, which settles tight groups of any size. Lists that still hold sets not known
 to be connected are scanned in tiles of bounded size, which return only the links that join two classes.
+Counting links takes more: the tiles then verify every candidate pair, connected or not, and add a total per set.
+That work grows with the square of a group of distinct near copies, but no more pairs leave a task.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a shingle
 has the whole sequence as its only one. Shingles are compared by 64-bit hashes.
 
 Odd input: a null or wordless text has an empty set and links with nothing, as does a row without an id, whose
-class is null. Rows that share an id share a class, and repeated rows each get their row. Long texts are used
-whole, other columns are ignored or passed through, and an empty table gives no rows.
+class is null. Rows that share an id share a class, and repeated rows each get their row and link with each other.
+Long texts are used whole, other columns are ignored or passed through, and an empty table gives no rows.
 """
 
 import hashlib
@@ -61,6 +63,7 @@ SHINGLES_PER_SET = 256
 SET_SCHEMA = (
     "doc_id long, count long, size long, digest binary, shared array<long>, prefix long, rarest long, scan_cost long"
 )
+FINDING_SCHEMA = "node long, others array<long>, number long, partners long"
 
 
 def jaccard_classes(
@@ -69,9 +72,11 @@ def jaccard_classes(
     threshold: float = 0.8,
     size_boundary: int | None = None,
     stripe_shingles: int = STRIPE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document `doc_id`, `n_shingles` and `component_id`, the least id reachable through similar pairs.
 
+    With `count_links` also `n_links`, the number of other rows that the document is similar to.
     `threshold` must lie above one half and counts as the decimal it is written as. Sets of up to
     `size_boundary` shingles are light; by default the boundary with the least estimated cost is taken.
     """
@@ -84,13 +89,17 @@ def jaccard_classes(
         describe = partial(_ordered_sets, shingle_words=shingle_words, ratio=ratio)
         sets = map_with_repeat_counts(texts, lambda rows: shingle_sets(rows, shingle_words)[0], describe, SET_SCHEMA)
         sets = materialize(sets, "sets")
-        linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull()).drop("count")
-        originals = splittable(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        copies = linkable.join(originals.toDF("digest", "other"), "digest").select("doc_id", "other")
-        distinct = linkable.join(originals, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]).drop("digest")
-        links = _similar_links(materialize(distinct, "distinct-sets"), ratio, size_boundary, stripe_shingles)
+        linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+        totals = F.min("doc_id").alias("doc_id"), F.sum("count").alias("weight")
+        originals = splittable(linkable.groupBy("digest").agg(*totals))
+        copies = linkable.join(originals.toDF("digest", "other", "weight"), "digest").select("doc_id", "other")
+        distinct = linkable.drop("count").join(originals, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
+        distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct-sets")
+        links, partners = _similar_links(distinct, ratio, size_boundary, stripe_shingles, count_links)
         classes = connected_components(links.union(copies)).toDF("doc_id", "component")
         outcome = F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        if count_links:
+            sets, outcome = _with_link_counts(sets, distinct, partners), (*outcome, "n_links")
         return repeated_by_count(sets.join(classes, "doc_id", "left").select("doc_id", *outcome, "count"))
 
     return stored_result(documents.sparkSession, "jaccard-classes", build)
@@ -98,7 +107,7 @@ def jaccard_classes(
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each class the row with the least id, and among those the least text. Rows without an id all stay."""
-    classes = jaccard_classes(documents, shingle_words, threshold).where(F.col("doc_id").isNotNull())
+    classes = jaccard_classes(documents, shingle_words, threshold, count_links=False).where(F.col("doc_id").isNotNull())
     ids = classes.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("is_first")).count()
     thinned = lookup_table(ids.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"), "thinned-ids")
     packed = documents.select("doc_id", F.struct("*").alias("document"))
@@ -107,6 +116,17 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold
     return packed.join(thinned, "doc_id", "left_anti").union(chosen).select("document.*")
 
 
+def _with_link_counts(sets: DataFrame, distinct: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add `n_links`: the other rows that have the same set, and all rows that have a similar one."""
+    amounts = partners.union(distinct.select("number", "weight"))
+    totals = amounts.groupBy("number").agg(F.sum("partners").alias("alike"))
+    alike = distinct.join(totals, "number").select("digest", "alike")
+    lone = sets.where(F.col("digest").isNull()).withColumn("alike", F.col("count"))
+    n_links = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("alike") - 1).otherwise(0)
+    matched = sets.where(F.col("digest").isNotNull()).join(alike, "digest", "left")
+    return matched.unionByName(lone).withColumn("n_links", n_links)
+
+
 def shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of all texts in a row, and the size of each set."""
     data, bounds = joined_bytes(rows["text"])
@@ -204,27 +224,37 @@ def _with_keys(sets: DataFrame, boundary: int, ratio: Fraction) -> DataFrame:
     return keyed.withColumns({"keys": F.concat("subsets", singles), "n_subsets": F.size("subsets")})
 
 
-def _similar_links(sets: DataFrame, ratio: Fraction, boundary: int | None, stripe_shingles: int) -> DataFrame:
-    """Links (`node`, `other`) between similar sets, enough of them to connect every similar pair."""
+def _similar_links(
+    sets: DataFrame, ratio: Fraction, boundary: int | None, stripe_shingles: int, count_links: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """Links (`node`, `other`) between similar sets, enough of them to connect every similar pair.
+
+    With `count_links` also, per tile and `number` of a set, the total weight of its similar `partners` there.
+    """
     size_classes = _size_classes(sets)
     sets = _with_keys(sets, cheapest_boundary(size_classes) if boundary is None else boundary, ratio)
-    postings = sets.select("doc_id", "rarest", F.explode("keys").alias("key"))
+    postings = sets.select("doc_id", "number", "rarest", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.max(F.struct("rarest", "doc_id")).alias("hub"), F.count("*").alias("length"))
     accompanied = postings.join(splittable(lists.where(F.col("length") > 1)), "key")
-    postings = materialize(accompanied.select("key", "doc_id", "hub"), "postings")
+    postings = materialize(accompanied.select("key", "doc_id", "number", "hub"), "postings")
     hub_links = materialize(_hub_links(sets, postings, ratio), "hub-links")
 
     load = sum(sizes.shingles + SHINGLES_PER_SET * sizes.sets for sizes in size_classes)
     cores = sets.sparkSession.sparkContext.defaultParallelism
     n_stripes = max(math.isqrt(2 * cores), math.ceil(load / stripe_shingles))
-    visits = sets.join(_routes(postings, hub_links, n_stripes), "doc_id").withColumn("visited", F.explode("stripes"))
+    routes = _routes(postings, hub_links, n_stripes, "number" if count_links else "label")
+    visits = sets.join(routes, "doc_id").withColumn("visited", F.explode("stripes"))
     tiles = visits.select(
         F.least("stripe", "visited").alias("low"),
         F.greatest("stripe", "visited").alias("high"),
-        *("stripe", "doc_id", "label", "size", "shared", "keys", "n_subsets"),
+        *("stripe", "doc_id", "number", "weight", "label", "size", "shared", "keys", "n_subsets"),
     )
-    scanned = tiles.groupBy("low", "high").applyInArrow(lambda tile: _scan_tile(tile, ratio), "node long, other long")
-    return hub_links.unionByName(scanned)
+    scanned = tiles.groupBy("low", "high").applyInArrow(
+        lambda tile: _scan_tile(tile, ratio, count_links), FINDING_SCHEMA
+    )
+    scanned = materialize(scanned, "tile-findings") if count_links else scanned
+    links = hub_links.unionByName(scanned.select("node", F.explode("others").alias("other")))
+    return links, scanned.select("number", "partners") if count_links else None
 
 
 def _hub_links(sets: DataFrame, postings: DataFrame, ratio: Fraction) -> DataFrame:
@@ -244,29 +274,33 @@ def _are_similar(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray,
     return overlap * (ratio.numerator + ratio.denominator) >= both_sizes * ratio.numerator
 
 
-def _routes(postings: DataFrame, hub_links: DataFrame, n_stripes: int) -> DataFrame:
-    """Per set its `stripe`, its hub as `label`, and the `stripes` in which one of its lists holds another label."""
+def _routes(postings: DataFrame, hub_links: DataFrame, n_stripes: int, mark: str) -> DataFrame:
+    """Per set its `stripe`, its hub as `label`, and the `stripes` in which one of its lists holds another `mark`."""
     labelled = postings.join(hub_links.toDF("doc_id", "label"), "doc_id", "left").select(
         "key",
         "doc_id",
+        "number",
         F.coalesce("label", "doc_id").alias("label"),
         F.pmod(F.xxhash64("doc_id"), F.lit(n_stripes)).alias("stripe"),
     )
     unsettled = (
         labelled.groupBy("key", "stripe")
-        .agg(F.min("label").alias("least"), F.max("label").alias("greatest"))
+        .agg(F.min(mark).alias("least"), F.max(mark).alias("greatest"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("stripe", "least", "greatest")).alias("parts"))
         .where(F.array_min("parts.least") != F.array_max("parts.greatest"))
     )
-    foreign = F.filter("parts", lambda part: (part.least != F.col("label")) | (part.greatest != F.col("label")))
+    foreign = F.filter("parts", lambda part: (part.least != F.col(mark)) | (part.greatest != F.col(mark)))
     wanted = labelled.join(splittable(unsettled), "key").withColumn("foreign", F.sort_array(foreign.stripe))
     stripes = F.array_distinct(F.flatten(F.collect_set("foreign")))
     return wanted.groupBy("doc_id", "stripe").agg(F.min("label").alias("label"), stripes.alias("stripes"))
 
 
-def _scan_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
-    """Let each set of the low stripe scan the lists of the high one, and verify the sets of other classes it meets."""
+def _scan_tile(tile: pa.Table, ratio: Fraction, count_links: bool) -> pa.Table:
+    """Let each set of the low stripe scan the lists of the high one, and verify the sets it meets, each pair once.
+
+    Sets of its own class are verified only to `count_links`.
+    """
     ids, sizes, stripes, n_subsets = (tile[name].to_numpy() for name in ("doc_id", "size", "stripe", "n_subsets"))
     classes = tile["label"].to_numpy().copy()
     keys, n_keys = flat_lists(tile["keys"])
@@ -281,13 +315,14 @@ def _scan_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
     list_lengths = np.searchsorted(keys[indexed], keys, "right") - list_starts
     worth = np.where(ranges(0, n_keys) < n_subsets[key_owners], OVERLAP, 1)
 
-    links = []
+    others, weights, partners = [[] for _ in ids], tile["weight"].to_numpy(), np.zeros(len(ids), np.int64)
     for probe in np.flatnonzero(stripes == tile["low"][0].as_py()):
         own = slice(key_offsets[probe], key_offsets[probe + 1])
         met = members[ranges(list_starts[own], list_lengths[own])]
         found = np.flatnonzero(np.bincount(met, np.repeat(worth[own], list_lengths[own])) >= OVERLAP)
         may_match = _are_similar(np.minimum(n_shared[found], n_shared[probe]), sizes[found] + sizes[probe], ratio)
-        found = found[may_match & (classes[found] != classes[probe])]
+        is_new = (stripes[found] != stripes[probe]) | (found > probe)
+        found = found[may_match & is_new & (count_links | (classes[found] != classes[probe]))]
         if not len(found):
             continue
         probe_shingles = shingles[shared_offsets[probe] : shared_offsets[probe + 1]]
@@ -296,7 +331,11 @@ def _scan_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
         in_probe[probe_shingles] = False
         overlaps = np.add.reduceat(common, offsets_of(n_shared[found])[:-1], dtype=np.int64)
         similar = found[_are_similar(overlaps, sizes[found] + sizes[probe], ratio)]
-        joined, one_each = np.unique(classes[similar], return_index=True)
-        links += [(ids[probe], other) for other in ids[similar[one_each]]]
+        partners[probe] += weights[similar].sum()
+        partners[similar] += weights[probe]
+        foreign = similar[classes[similar] != classes[probe]]
+        joined, one_each = np.unique(classes[foreign], return_index=True)
+        others[probe] = ids[foreign[one_each]].tolist()
         classes[np.isin(classes, joined)] = classes[probe]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "other"])
+    links = {"node": ids, "others": pa.array(others, pa.list_(pa.int64()))}
+    return pa.table(links | {"number": tile["number"], "partners": partners}).filter(partners > 0)

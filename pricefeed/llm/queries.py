@@ -83,7 +83,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its class under a Jaccard similarity of 0.85 on four-word shingles."""
+    """Per document its class and its number of links under a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 

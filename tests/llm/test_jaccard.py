@@ -16,14 +16,15 @@ def brute_force(rows: list[tuple], shingle_words: int, threshold: float) -> Coun
         return {tuple(words[at : at + shingle_words]) for at in range(max(len(words) - shingle_words + 1, 1)) if words}
 
     sets, ratio = [(doc_id, shingles(text)) for doc_id, text in rows], Fraction(str(threshold))
-    named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
+    named = [(at, own) for at, (doc_id, own) in enumerate(sets) if doc_id is not None]
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(named, 2)
         if one & other and len(one & other) >= ratio * len(one | other)
     ]
-    classes = least_reachable(dict(named), links)
-    return Counter((doc_id, len(own), classes.get(doc_id)) for doc_id, own in sets)
+    classes = least_reachable({rows[at][0] for at, _ in named}, [(rows[a][0], rows[b][0]) for a, b in links])
+    n_links = Counter(at for link in links for at in link)
+    return Counter((doc_id, len(own), classes.get(doc_id), n_links[at]) for at, (doc_id, own) in enumerate(sets))
 
 
 def drifting_copies() -> list[tuple]:
@@ -61,6 +62,16 @@ def test_classes_are_exact_wherever_the_boundary_lies(spark, shingle_words, thre
     assert Counter(map(tuple, classes.collect())) == brute_force(rows, shingle_words, threshold)
 
 
+@pytest.mark.parametrize("shingle_words, threshold, boundary", [(4, 0.85, None), (5, 0.8, 0), (2, 0.6, 45)])
+def test_classes_are_the_same_without_link_counts(spark, shingle_words, threshold, boundary):
+    rows = drifting_copies()
+    classes = jaccard.jaccard_classes(
+        documents(spark, rows), shingle_words, threshold, boundary, stripe_shingles=20_000, count_links=False
+    )
+    expected = brute_force(rows, shingle_words, threshold).elements()
+    assert Counter(map(tuple, classes.collect())) == Counter(row[:3] for row in expected)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = brute_force(table_rows(sample_dir, "documents", "doc_id", "text"), 4, 0.85)
     assert Counter(map(tuple, queries.shingle_duplicates(spark, sample_dir).collect())) == expected
