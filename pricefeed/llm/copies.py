@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import GOLDEN, flat_lists, list_array, offsets_of, scramble
 from pricefeed.llm.jaccard import shingle_sets
+from pricefeed.llm.memory import releasing
 from pricefeed.llm.terms import text_slices
 
 # With these, two texts of Jaccard similarity 0.8 are taken for copies more than 999 times in 1,000.
@@ -30,6 +31,7 @@ def distinct_examples(examples: DataFrame) -> DataFrame:
     Copies with targets on both sides of one half give one example each, as their difference may be the evidence.
     """
 
+    @releasing
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             signatures = list_array(_signatures(rows).view(np.int64).ravel(), np.full(len(rows), HASHES))

@@ -43,6 +43,7 @@ from pricefeed.llm.arrays import (
     span_hashes,
 )
 from pricefeed.llm.frames import counted_texts, repeated_by_count
+from pricefeed.llm.memory import released
 from pricefeed.llm.repeat_counts import Counter, map_with_repeat_counts
 from pricefeed.operators.graphs import connected_components
 from pricefeed.operators.sizing import lookup_table, splittable
@@ -250,7 +251,7 @@ def _similar_links(
         *("stripe", "doc_id", "number", "weight", "label", "size", "shared", "keys", "n_subsets"),
     )
     scanned = tiles.groupBy("low", "high").applyInArrow(
-        lambda tile: _scan_tile(tile, ratio, count_links), FINDING_SCHEMA
+        lambda tile: released(_scan_tile(tile, ratio, count_links)), FINDING_SCHEMA
     )
     scanned = materialize(scanned, "tile-findings") if count_links else scanned
     links = hub_links.unionByName(scanned.select("node", F.explode("others").alias("other")))

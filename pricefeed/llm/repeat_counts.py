@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import joined_bytes, offsets_of, run_bounds, slices_of_text
 from pricefeed.llm.frames import shuffle_width
+from pricefeed.llm.memory import released
 
 BLOCK_BYTES = 12 << 20
 BYTES_AT_ONCE = 1 << 19
@@ -62,9 +63,14 @@ def map_with_repeat_counts(
 
         return pa.concat_tables(use(part, count) for part in slices_of_text(rows, BYTES_AT_ONCE))
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "bucket long, asker long, residues binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answers, "asker long, slots binary, counts binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(finish, schema)
+    questions = blocks.groupBy("block").applyInArrow(
+        lambda rows: released(ask(rows)), "bucket long, asker long, residues binary, counts binary"
+    )
+    answers = questions.groupBy("bucket").applyInArrow(
+        lambda asked: released(_answers(asked)), "asker long, slots binary, counts binary"
+    )
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(lambda rows, heard: released(finish(rows, heard)), schema)
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import flat_lists, list_array, owners_of, ranges, run_bounds, slices_of_text
+from pricefeed.llm.memory import releasing
 from pricefeed.workspace import materialize_with
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -92,6 +93,7 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def telling_terms(examples: DataFrame) -> list[str]:
     """All terms of `examples` (`text`, `target` from 0 to 1) that point to a high target, ranked by a G-test."""
 
+    @releasing
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = _Words(rows["text"])
@@ -120,6 +122,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
 def collect_counts(examples: DataFrame, terms: Sequence[str]) -> tuple[TermCounts, np.ndarray]:
     """Fetch the counts of `terms` in a bounded sample of `examples`, and their targets, in a fixed order."""
 
+    @releasing
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             found = count_terms(rows["text"], terms)

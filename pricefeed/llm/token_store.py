@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pricefeed.llm.arrays import list_array, offsets_of, runs, slices_of_text
 from pricefeed.llm.frames import prefix_sums
+from pricefeed.llm.memory import released, releasing
 from pricefeed.llm.tokenizing import Encoder
 from pricefeed.operators.sizing import lookup_table
 
@@ -75,13 +76,14 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
+    @releasing
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps a broadcast value between tasks, and with it the words that it has encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in batches:
             for rows in slices_of_text(batch, TEXT_BYTES_AT_ONCE):
-                ids, lengths = shared.value["encoder"].encode(rows["text"])
+                ids, lengths = released(shared.value["encoder"].encode(rows["text"]))
                 yield from _chunks(rows, np.insert(ids, np.cumsum(lengths), end_id), lengths + 1, block_ids)
 
     ordered = in_store_order(documents).withColumn("place", F.monotonically_increasing_id())
@@ -121,6 +123,7 @@ def _read_chunks(spark: SparkSession, path: str) -> DataFrame:
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Decode a store: per document `doc_id`, `start`, `n_tokens`, `ids_crc32` and, if wanted, the `ids`."""
 
+    @releasing
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, doc_ids, lengths, frames in zip(*batch.columns, strict=True):

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pricefeed.llm.copies import distinct_examples
 from pricefeed.llm.frames import counted_texts, row_key, uniform
 from pricefeed.llm.label_model import LabelModel, fit_label_model, sigmoid
+from pricefeed.llm.memory import released, releasing
 from pricefeed.llm.terms import TermCounts, collect_counts, count_terms, telling_terms, text_slices
 from pricefeed.llm.voters import DENSE_WORDS, SEED_VOTERS, Voter, cast_votes, mine_voters
 from pricefeed.operators.sizing import crowded_groups
@@ -60,7 +61,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
             counted = (count_terms(rows["text"], terms) for rows in text_slices([pa.record_batch({"text": texts})]))
-            return pa.array(np.concatenate([_chances(found, _features(found), weights, bias) for found in counted]))
+            chances = [_chances(found, _features(found), weights, bias) for found in counted]
+            return released(pa.array(np.concatenate(chances)))
 
         return scores(F.make_valid_utf8(text))
 
@@ -133,6 +135,7 @@ def _sample(targets: DataFrame, key: str, most_rows: int) -> DataFrame:
 
 
 def _votes(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
+    @releasing
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             yield rows.drop_columns("text").append_column("votes", pa.array(cast_votes(rows["text"], voters)))
