@@ -16,7 +16,7 @@ from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import count_values, medians, percentiles
 from pricefeed.operators.sequences import stretches, with_previous
 from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, lookup_table
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.workspace import materialize, materialize_with, spread_by
 
 SHORTEST_SILENCE_DAYS = 14
 
@@ -31,7 +31,8 @@ def successive_quotes(raw: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFra
     """Every quote with the `previous` one of its station and fuel."""
 
     def follow(part: DataFrame, short: bool) -> DataFrame:
-        return with_previous(quotes(accepted(part), short), SERIES_KEY, "updated_at", ["price"], short)
+        observations = spread_by(accepted(part), SERIES_KEY, raw.count()) if short else accepted(part)
+        return with_previous(quotes(observations, short), SERIES_KEY, "updated_at", ["price"], short)
 
     return by_group_size(raw.dropna(subset="station_id"), "station_id", follow, group_limit)
 

@@ -1,8 +1,8 @@
 """Price leaders: PageRank over who follows whose price changes.
 
-Time is cut into slots as long as a follower may take, and a leader is reduced to one row per slot: its first
-change in that slot and its last in the one before. A change then meets each neighbour at most once, and only
-if that neighbour moved the same fuel the same way at about that time.
+Time is cut into slots as long as a follower may take. A change follows a neighbour if it comes after that
+neighbour's first like change in the slot, or soon enough after its last in the one before. Changes are packed into
+pages, one number each, so two neighbours are brought together once per page rather than once per change.
 
 In a crowd nearly everyone follows everyone, so those pairs are counted once, in split joins, and never stored.
 What they carry in each pass comes from running sums along the timeline of the crowd's block instead.
@@ -15,15 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.places import are_within
-from pricefeed.functions.times import duration, local_time, time_slot
+from pricefeed.functions.times import duration, local_time, microseconds_between, time_slot
 from pricefeed.operators.graphs import page_rank
 from pricefeed.operators.observations import SERIES_KEY
 from pricefeed.operators.proximity import neighbourhoods, with_cells
-from pricefeed.operators.sizing import crowded_groups
+from pricefeed.operators.sizing import crowded_groups, lookup_table
 from pricefeed.stations.competition import COMPETITION_RADIUS_KM
 from pricefeed.stations.descriptions import located_stations
 from pricefeed.stations.histories import successive_quotes
-from pricefeed.workspace import materialize, materialize_with
+from pricefeed.workspace import materialize, materialize_with, spread_by
 
 FOLLOWS_WITHIN = timedelta(hours=12)
 RANK_PASSES = 20
@@ -34,6 +34,15 @@ CROWD_STATIONS = 256
 
 MOVE = ("slot", "is_rise", "fuel_type")
 
+# A page holds a station's changes of so many fuels over so many slots. Each fuel and direction has a lane there,
+# which opens with the last slot of the page before.
+PAGE = ("span", "fuels")
+FUELS_PER_PAGE = 16
+SLOTS_PER_PAGE = 128
+SLOTS_PER_LANE = SLOTS_PER_PAGE + 1
+SLOT_LENGTH = FOLLOWS_WITHIN // timedelta(microseconds=1)
+CHANGES_PER_SHEET = 1024
+
 
 def price_leaders(
     raw: DataFrame, snapshots: DataFrame, radius_km: float = COMPETITION_RADIUS_KM, crowd: int = CROWD_STATIONS
@@ -95,24 +104,61 @@ def _split_cells(stations: DataFrame, radius_km: float, crowd: int) -> DataFrame
     )
 
 
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
+
+
+def _pages(changes: DataFrame) -> DataFrame:
+    """Per station and page the ascending `moments` of its changes: microseconds along the lanes, laid end to end.
+
+    The first and last change of each slot, which are all that a leader needs, are on `sheet` 0. Those in between
+    fill further sheets, so a row is bounded however often a station changes its prices.
+    """
+    fuels = changes.select("fuel_type").distinct().withColumn("fuel", F.monotonically_increasing_id())
+    spans = F.sequence(_div(F.col("slot"), SLOTS_PER_PAGE), _div(F.col("slot") + 1, SLOTS_PER_PAGE))
+    lane = F.col("fuel") % FUELS_PER_PAGE * 2 + F.col("is_rise").cast("int")
+    slots_moved = lane * SLOTS_PER_LANE + 1 - F.col("span") * SLOTS_PER_PAGE
+    moment = microseconds_between(local_time(datetime.min), F.col("updated_at")) + slots_moved * SLOT_LENGTH
+    placed = (
+        changes.join(lookup_table(fuels, "fuels"), "fuel_type")
+        .withColumn("span", F.explode(spans))
+        .select("station_id", "span", _div(F.col("fuel"), FUELS_PER_PAGE).alias("fuels"), moment.alias("moment"))
+    )
+    own_page = ["station_id", *PAGE]
+    in_order, slot = Window.partitionBy(*own_page).orderBy("moment"), _div(F.col("moment"), SLOT_LENGTH)
+    is_between = F.lag(slot).over(in_order) == F.lead(slot).over(in_order)
+    sheet = F.when(is_between, 1 + _div(F.row_number().over(in_order), CHANGES_PER_SHEET)).otherwise(0)
+    return (
+        spread_by(placed, own_page, changes.count())
+        .withColumn("sheet", sheet)
+        .groupBy(*own_page, "sheet")
+        .agg(F.sort_array(F.collect_list("moment")).alias("moments"))
+    )
+
+
 def _followed_changes(changes: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
     """How many price changes (`weight`) of a `source` came soon after a like one by its neighbour `target`."""
+    pages = materialize(_pages(changes), "pages")
+    slots = F.transform("moments", lambda moment: _div(moment, SLOT_LENGTH).cast("short"))
+    keys = ["cell", "part", *PAGE]
     leads = (
-        _leads(changes)
-        .join(cells.where("is_home").select("station_id", "site", "cell", "part"), "station_id")
-        .withColumnsRenamed({"station_id": "target", "site": "target_site"})
+        pages.where(F.col("sheet") == 0)
+        .join(cells.where("is_home"), "station_id")
+        .select(*keys, "station_id", "site", "moments", slots.alias("slots"))
+        .withColumnsRenamed({"station_id": "target", "site": "target_site", "moments": "leads"})
+        .withColumn("slots_backward", F.reverse("slots"))
     )
-    follows = (F.col("updated_at") <= F.col("until")) | (F.col("updated_at") > F.col("since"))
-    # Spark sorts fastest on the first key, so the join leads with one that tells nearly all rows apart.
-    keys = ["cell", "part", *MOVE]
-    digest = F.xxhash64(*keys)
+    moment, slot = F.col("moment"), _div(F.col("moment"), SLOT_LENGTH)
+    first_in_slot = F.get("leads", F.array_position("slots", slot.cast("short")) - 1)
+    last_before = F.get("leads", F.size("leads") - F.array_position("slots_backward", (slot - 1).cast("short")))
+    follows = (moment > first_in_slot) | (moment <= last_before + SLOT_LENGTH)
     return (
-        changes.join(cells, "station_id")
+        pages.join(cells, "station_id")
         .withColumnRenamed("station_id", "source")
-        .withColumn("digest", digest)
-        .join(leads.withColumn("digest", digest), ["digest", *keys])
-        .where(follows & (F.col("source") != F.col("target")))
-        .where(are_within(F.col("site"), F.col("target_site"), radius_km))
+        .join(leads, keys)
+        .where((F.col("source") != F.col("target")) & are_within(F.col("site"), F.col("target_site"), radius_km))
+        .withColumn("moment", F.explode("moments"))
+        .where((slot % SLOTS_PER_LANE > 0) & follows)
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

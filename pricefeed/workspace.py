@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,9 @@ from pricefeed.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task can sort or aggregate this many narrow rows several times over without spilling.
+ROWS_PER_TASK = 500_000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -60,10 +64,20 @@ def materialize_with(rows: DataFrame, measure: Column, label: str = "step") -> t
     return stored, observation.get["measure"]
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle `rows` by `keys` over as many tasks as `row_count` rows need, so that more input makes more tasks.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory that rows take once they are unpacked.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
 @contextmanager
-def partitioned_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Store `rows`, then shuffle, sort and cache them once for all passes of a loop."""
-    cached = materialize(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
+def partitioned_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Store `rows`, then shuffle them, sort them by `keys` and `order`, and cache them once for many passes."""
+    stored = materialize(rows)
+    cached = spread_by(stored, keys, stored.count()).sortWithinPartitions(*keys, *order).persist()
     try:
         yield cached
     finally:

@@ -3,15 +3,16 @@
 from bisect import bisect_left
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pricefeed.schemas import PRICE_UPDATES, STATION_SNAPSHOTS
 from pricefeed.sources.inputs import read_input
 from pricefeed.stations import competition, leaders, queries
 from pricefeed.stations.areas import prices_on_display
-from pricefeed.workspace import store
+from pricefeed.stations.descriptions import located_stations
+from pricefeed.workspace import materialize, store
 from tests import brute_force as plain
-from tests.support import assert_same_rows, frame, update
+from tests.support import assert_same_rows, frame, shuffled_rows, update
 
 
 def located(data_dir):
@@ -72,6 +73,28 @@ def test_the_rows_stored_for_a_crowd_grow_about_linearly(spark, monkeypatch):
     assert stored_rows(2000) < 6 * stored_rows(500)
 
 
+def followed_changes(spark, quotes, n_stations):
+    """The weights between stations that all stand on one spot, with their changes and cells stored beforehand."""
+    snapshots = [(n, date(2022, 1, 1), 45.0, 2.0, *[None] * 5) for n in range(n_stations)]
+    stations = located_stations(frame(spark, snapshots, STATION_SNAPSHOTS))
+    cells = materialize(leaders._split_cells(stations, 5, leaders.CROWD_STATIONS))
+    return leaders._followed_changes(materialize(leaders._price_changes(frame(spark, quotes, PRICE_UPDATES))), cells, 5)
+
+
+def test_neighbours_meet_without_shuffling_a_row_per_change(spark):
+    start = datetime(2022, 1, 1, 23)
+    quotes = [update(n, "A", start + timedelta(day, hours=12 * n), f"{day + 1}") for n in (0, 1) for day in range(401)]
+    pairs = followed_changes(spark, quotes, 2)
+    assert shuffled_rows(spark, lambda: assert_same_rows(pairs, [(1, 0, 400), (0, 1, 399)])) < 100
+
+
+def test_bursts_of_changes_in_more_fuels_than_fit_a_page_all_count(spark, monkeypatch):
+    monkeypatch.setattr(leaders, "CHANGES_PER_SHEET", 3)
+    start, steps = datetime(2022, 1, 1), product((0, 1), range(20), range(11))
+    quotes = [update(n, f"{fuel}", start + timedelta(minutes=2 * step + n), f"{step + 1}") for n, fuel, step in steps]
+    assert_same_rows(followed_changes(spark, quotes, 2), [(1, 0, 20 * 10), (0, 1, 20 * 9)])
+
+
 def test_treating_every_place_as_a_crowd_changes_no_result(spark, awkward_dir):
     snapshots = read_input(spark, awkward_dir, "station_snapshots")
     prices = prices_on_display(read_input(spark, awkward_dir, "price_updates"), date(2022, 6, 30))
