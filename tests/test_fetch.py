@@ -13,9 +13,10 @@ from pricefeed.jobs.backfill import ResumableBackfill, run_backfill
 from pricefeed.jobs.loading import LoadOptions
 from pricefeed.jobs.warehouse import Warehouse
 from pricefeed.ledger.runs import fixed_clock
-from pricefeed.sources import fetch
+from pricefeed.sources import archives, fetch
 from pricefeed.sources.feeds import DAILY, YEARLY
 from pricefeed.sources.landing import Landing
+from pricefeed.sources.listing import listed_in_tasks
 from tests.support import archive_of, assert_same_rows, daily_path, document, frame, write_files, yearly_path, zipped
 
 DAY = date(2022, 6, 30)
@@ -67,6 +68,25 @@ def test_a_failed_download_fails_its_own_run_and_spares_the_landed_copy(spark, s
     assert_same_rows(warehouse.ledger.runs().select("status", "nb_rows"), [("OK", 1), ("FAILED", 0)])
 
 
+def test_a_downloading_run_lists_no_archives_in_the_submitting_process(spark, site, tmp_path, monkeypatch):
+    monkeypatch.setattr(Landing, "_load", Mock(side_effect=AssertionError("The folder was listed centrally.")))
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "fetch_tests.facts")
+    landing = Landing(spark, str(tmp_path / "landing"), YEARLY)
+    serve_2022(tmp_path, [("A", "1.5")])
+    run_backfill(landing, warehouse, 2022, 2022, fixed_clock(datetime(2023, 1, 1)), LoadOptions(site=site))
+    assert_same_rows(warehouse.facts.read().select("fuel_type", "average_price"), [("A", 1.5)])
+
+
+def test_tasks_find_the_same_archives_as_a_scan_and_weigh_them_by_their_own_size(spark, tmp_path):
+    wanted = {daily_path("île 2%", DAY): ZIP, daily_path("nord", DAY): b""}
+    others = {daily_path("nord", date(2022, 6, 1)): ZIP, daily_path("sud/deeper", DAY): ZIP, "notes.txt": b"text"}
+    landing = Landing(spark, write_files(tmp_path / "landing zone", wanted | others), DAILY)
+    found = listed_in_tasks(landing).archives(["20220630"])
+    assert_same_rows(found, landing.archives(["20220630"]))
+    assert_same_rows(found.select("path", "content"), wanted.items())
+    assert archives._weigh(found, archives._extent(found))[0] == len(ZIP)
+
+
 def test_a_refresh_replaces_just_what_the_new_edition_changes(spark, site, tmp_path):
     warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"), "fetch_tests.facts")
     landing = Landing(spark, str(tmp_path / "landing"), YEARLY)
