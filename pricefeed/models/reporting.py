@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricefeed.functions.times import days_from
 from pricefeed.models.linear import LinearModel, bounded, evaluated
 from pricefeed.operators.observations import quotable
-from pricefeed.workspace import materialize_with
+from pricefeed.workspace import materialize, materialize_with, spread_by
 
 RECENT_SPANS = (7, 28, 365)
 FEATURES = (
@@ -33,14 +33,18 @@ def _share(reports: Column, days: Column) -> Column:
 
 
 def _station_calendars(observations: DataFrame, cutoff: date, last_day: date) -> DataFrame:
-    """Every day from the first quote on of each station known before `cutoff`, and whether it `reported`."""
+    """Every day from the first quote on of each station known before `cutoff`, and whether it `reported`.
+
+    The calendars are many times as long as the lists of quoted days, so it is their length that sizes the tasks.
+    """
     in_order = Window.partitionBy("station_id").orderBy("quoted_on")
     quoted_on = F.col("quoted_on")
+    quoted = quotable(observations).select("station_id", F.col("date").alias("quoted_on"))
+    quoted = materialize(quoted.where(quoted_on <= last_day).distinct(), "quoted-days")
+    lengths = quoted.groupBy("station_id").agg((F.datediff(F.lit(last_day), F.min(quoted_on)) + 1).alias("days"))
+    (all_days,) = lengths.agg(F.zeroifnull(F.sum("days"))).first()
     return (
-        quotable(observations)
-        .where(F.col("date") <= last_day)
-        .select("station_id", F.col("date").alias("quoted_on"))
-        .distinct()
+        spread_by(quoted, ["station_id"], all_days)
         .withColumns(
             {
                 "until": F.coalesce(F.date_sub(F.lead(quoted_on).over(in_order), 1), F.lit(last_day)),

@@ -32,6 +32,12 @@ def tiny_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("pricefeed.operators.sequences.ROWS_PER_SLICE", 7)
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Give a task 100 rows, so that small inputs need more tasks than there are cores."""
+    monkeypatch.setattr("pricefeed.workspace.ROWS_PER_TASK", 100)
+
+
 @pytest.fixture(scope="session")
 def tables_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
