@@ -6,7 +6,7 @@ A quote's score is its distance from that price in units of the typical miss. So
 that is always dear scores low, while a cheap one that suddenly charges as much scores high.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.places import postal_area, road_type
@@ -15,7 +15,7 @@ from pricefeed.models.linear import LinearModel, bounded
 from pricefeed.models.premiums import (
     LARGEST_PREMIUM,
     LARGEST_SURPRISE,
-    closing_prices,
+    closing_prices_and_ranges,
     market_levels,
     with_recent_medians,
 )
@@ -24,10 +24,14 @@ from pricefeed.operators.observations import SERIES_KEY, quotes
 from pricefeed.operators.quantiles import count_values, medians, rank_values
 from pricefeed.operators.sizing import lookup_table
 from pricefeed.stations.descriptions import latest_snapshots
-from pricefeed.workspace import materialize, store
+from pricefeed.workspace import materialize, partitioned_by, store
 
 FEATURES = ("own_premium", "area_premium", "newcomer_area_premium", "on_motorway", "newcomer_on_motorway")
 REVIEW_SCORE = 6.0
+SCORE_DECIMALS = 3
+
+# Misses are counted in this many steps to one, which keeps their distinct values few.
+MISS_STEPS = 10_000
 
 # The median absolute miss times this estimates a standard deviation; the floor is half a percent.
 MEDIAN_TO_DEVIATION = 1.4826
@@ -46,22 +50,28 @@ def _steady_market(closes: DataFrame) -> DataFrame:
 
 def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per station, fuel and day: its `premium` over the `market`, and the features that explain it."""
-    closes = closing_prices(all_quotes)
     places = latest_snapshots(snapshots, ["cp", "pop"]).select(
         "station_id", postal_area(F.col("cp")).alias("area"), road_type(F.col("pop")).alias("road")
     )
     premium = F.col("premium")
     credible = F.when(F.abs(premium) <= LARGEST_PREMIUM, premium)
     own_week = Window.partitionBy(*SERIES_KEY, "week")
-    days = materialize(
-        closes.join(_steady_market(closes), list(DAY_KEY))
-        .join(places, "station_id", "left")
-        .fillna("unknown", ["area", "road"])
-        .withColumns({"premium": F.log("price") - F.col("market"), "week": week_of(F.col("date"))})
-        .transform(with_recent_medians, credible, {"usual": 9})
-        .withColumns({"own_sum": F.sum(credible).over(own_week), "own_reports": F.count(credible).over(own_week)}),
-        "premiums",
-    )
+    # Most days have a single price, and nulls take no room.
+    extremes = {
+        f"{end}_premium": F.when(F.col(end) != F.col("price"), F.log(end) - F.col("market"))
+        for end in ("lowest", "highest")
+    }
+    with partitioned_by(closing_prices_and_ranges(all_quotes), ["station_id"], ["fuel_type", "date"]) as closes:
+        days = materialize(
+            closes.join(_steady_market(closes), list(DAY_KEY))
+            .withColumns({"premium": F.log("price") - F.col("market"), "week": week_of(F.col("date")), **extremes})
+            .drop("price", "lowest", "highest")
+            .transform(with_recent_medians, credible, {"usual": 9})
+            .withColumns({"own_sum": F.sum(credible).over(own_week), "own_reports": F.count(credible).over(own_week)})
+            .join(places, "station_id", "left")
+            .fillna("unknown", ["area", "road"]),
+            "premiums",
+        )
 
     area_key = ["area", "fuel_type", "week"]
     areas = days.groupBy(*area_key).agg(F.sum(credible).alias("area_sum"), F.count(credible).alias("area_reports"))
@@ -73,6 +83,8 @@ def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
         "date",
         "market",
         "premium",
+        "lowest_premium",
+        "highest_premium",
         is_newcomer.alias("is_newcomer"),
         F.coalesce("usual", F.lit(0.0)).alias("own_premium"),
         area_premium.alias("area_premium"),
@@ -82,29 +94,40 @@ def examples(all_quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def score_quotes(observations: DataFrame, snapshots: DataFrame, model_dir: str) -> DataFrame:
-    """Every quote with its `expected_price` and `score`. The weights and typical misses are saved."""
+def score_quotes(observations: DataFrame, snapshots: DataFrame, model_dir: str, lowest_score: float = 0.0) -> DataFrame:
+    """Every quote from `lowest_score` up with its `expected_price` and `score`. Weights and typical misses are saved.
+
+    No quote is further off than its day's lowest or highest, so only the days on which one of these reaches
+    `lowest_score` are joined with their quotes.
+    """
     spark, all_quotes = observations.sparkSession, materialize(quotes(observations), "quotes")
     days = examples(all_quotes, snapshots)
     ordinary = days.where(F.abs("premium") <= LARGEST_PREMIUM)
     LinearModel.least_squares(ordinary, FEATURES, F.col("premium")).save(spark, model_dir)
     expected_premium = bounded(LinearModel.load(spark, model_dir).score(), LARGEST_PREMIUM)
 
+    def miss(premium: str) -> Column:
+        return F.abs(F.col(premium) - expected_premium)
+
     kind = ["fuel_type", "is_newcomer"]
-    misses = medians(days, kind, F.round(F.abs(F.col("premium") - expected_premium), 4), "miss")
+    misses = medians(days, kind, F.floor(miss("premium") * MISS_STEPS + 0.5) / MISS_STEPS, "miss")
     typical_miss = F.greatest(F.col("miss") * MEDIAN_TO_DEVIATION, F.lit(SMALLEST_TYPICAL_MISS))
     typical_misses = store(misses.select(*kind, typical_miss.alias("typical_miss")), f"{model_dir}/typical_misses")
 
-    expectations = days.join(lookup_table(typical_misses, "typical-misses"), kind).select(
-        *SERIES_KEY, "date", (F.col("market") + expected_premium).alias("expected"), "typical_miss"
+    widest_miss = F.greatest(*map(miss, ("premium", "lowest_premium", "highest_premium")))
+    expectations = (
+        days.join(lookup_table(typical_misses, "typical-misses"), kind)
+        .where(widest_miss / F.col("typical_miss") >= lowest_score - 10**-SCORE_DECIMALS)
+        .select(*SERIES_KEY, "date", (F.col("market") + expected_premium).alias("expected"), "typical_miss")
     )
-    return all_quotes.join(expectations, [*SERIES_KEY, "date"]).select(
+    scored = all_quotes.join(lookup_table(expectations, "expectations"), [*SERIES_KEY, "date"]).select(
         *SERIES_KEY,
         "updated_at",
         F.col("price").cast("double"),
         F.round(F.exp("expected"), 4).alias("expected_price"),
-        F.round(F.abs(F.log("price") - F.col("expected")) / F.col("typical_miss"), 3).alias("score"),
+        F.round(F.abs(F.log("price") - F.col("expected")) / F.col("typical_miss"), SCORE_DECIMALS).alias("score"),
     )
+    return scored.where(F.col("score") >= lowest_score)
 
 
 def review_queue(scored: DataFrame, lowest_score: float = REVIEW_SCORE) -> DataFrame:

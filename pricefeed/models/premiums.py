@@ -28,6 +28,17 @@ def closing_prices(observations: DataFrame) -> DataFrame:
     return materialize(closes.select(*SERIES_KEY, "date", F.col("price").cast("double")), "closing-prices")
 
 
+def closing_prices_and_ranges(all_quotes: DataFrame) -> DataFrame:
+    """The `closing_prices` of quotes, with each day's `lowest` and `highest` price.
+
+    No two quotes of a series share a time, so the last one is found without sorting.
+    """
+    price = F.col("price")
+    days = all_quotes.withColumn("price", price.cast("double")).groupBy(*SERIES_KEY, "date")
+    closing = F.max_by(price, "updated_at").alias("price")
+    return days.agg(closing, F.min(price).alias("lowest"), F.max(price).alias("highest"))
+
+
 def with_recent_medians(closes: DataFrame, value: Column, lengths: Mapping[str, int]) -> DataFrame:
     """Add named medians of `value` over so many of the station's previous reporting days; null on its first."""
 

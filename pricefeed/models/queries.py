@@ -64,6 +64,8 @@ def learned_anomaly_scores(
     """The quotes that a person should look at, ranked by how far they are from the station's expected price."""
     model_dir = model_dir or scratch_folder(spark, "anomalies")
     inputs = read_observations(spark, data_dir), read_input(spark, data_dir, "station_snapshots")
-    return stored_result(
-        spark, "review-queue", lambda: anomalies.review_queue(anomalies.score_quotes(*inputs, model_dir), lowest_score)
-    )
+
+    def queue() -> DataFrame:
+        return anomalies.review_queue(anomalies.score_quotes(*inputs, model_dir, lowest_score), lowest_score)
+
+    return stored_result(spark, "review-queue", queue)
