@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricefeed.sources import files
 from pricefeed.sources.inputs import file_stream
 from pricefeed.streaming.base import StreamJob
+from pricefeed.workspace import store
 
 DELIVERIES = 3
 
@@ -24,10 +25,10 @@ def replay(history: DataFrame, arrival: Column, job: StreamJob, deliveries: int
 
     waiting, inbox = f"{job.folder}/undelivered", f"{job.folder}/inbox"
     delivery = F.floor((day - first) * deliveries / (last - first + 1))
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     files.make_folder(spark, inbox)
     for number in range(deliveries):
-        if files.exists(spark, f"{waiting}/delivery={number}"):
-            files.rename(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
+        # A filter lets the rows stream through, where a partitioned write would sort all that a task reads.
+        if not store(history.where(delivery == number), f"{waiting}/delivery-{number}").isEmpty():
+            files.rename(spark, f"{waiting}/delivery-{number}", f"{inbox}/delivery-{number}")
             job.run(file_stream(spark).schema(history.schema).parquet(inbox))
     return job.result()

@@ -13,6 +13,7 @@ from xml.sax.saxutils import quoteattr
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,8 +93,8 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the Spark jobs of `work` write to shuffles."""
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[JavaObject]:
+    """What Spark has recorded about each stage of the jobs of `work`."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -104,7 +105,17 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of `work` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def rows_per_task(spark: SparkSession, work: Callable[[], object]) -> float:
+    """How many shuffled rows a task of `work` reads on average, in the stage where that is most."""
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages_of(spark, work))
 
 
 def stated_result(data_dir: str, query: str) -> pa.Table:
