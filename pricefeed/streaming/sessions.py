@@ -10,7 +10,7 @@ from pricefeed.operators.observations import accepted
 from pricefeed.operators.sizing import lookup_table
 from pricefeed.sources.tables import Step, Table, partition_of
 from pricefeed.streaming.base import StreamJob
-from pricefeed.workspace import materialize_with
+from pricefeed.workspace import materialize_with, spread_by
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -60,7 +60,8 @@ class UpdateSessions(StreamJob):
             touched, untouched = (
                 placed.where(within_reach.eqNullSafe(True) == side).select(pieces.columns) for side in (True, False)
             )
-            return untouched.unionByName(_join_pieces(touched.unionByName(pieces)).drop("session"))
+            by_station = spread_by(touched.unionByName(pieces), ["station_id"], stored.count() + pieces.count())
+            return untouched.unionByName(_join_pieces(by_station).drop("session"))
 
         spans = {partition_of(folder) for folder in self.sessions.version().folders}
         reached = {span for span in spans if any(span[: len(week)] <= week <= span[-len(week) :] for week in weeks)}
