@@ -12,7 +12,7 @@ from pricefeed.operators.sequences import not_overtaken, with_previous
 from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, lookup_table
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob, gather_appends
-from pricefeed.workspace import materialize
+from pricefeed.workspace import materialize, spread_by
 
 JUMP_SHARE = Decimal("0.10")
 
@@ -61,6 +61,8 @@ class PriceJumpAlerts(StreamJob):
         gather_appends(self.alerts)
 
     def _jumps(self, timelines: DataFrame, short: bool) -> DataFrame:
+        if short:
+            timelines = spread_by(timelines, SERIES_KEY, timelines.count())
         becoming_known = not_overtaken(timelines, SERIES_KEY, "updated_at", "received_at", short)
         before = F.col("previous.price")
         return (
