@@ -7,14 +7,15 @@ from pricefeed.functions.times import week_of
 from pricefeed.operators.observations import SERIES_KEY, accepted, quotes
 from pricefeed.operators.quantiles import medians
 from pricefeed.operators.sizing import BROADCAST_LIMIT, GROUP_LIMIT, broadcast_if_small, by_group_size, total_bytes
-from pricefeed.workspace import materialize, materialize_with, partitioned_by
+from pricefeed.workspace import materialize, materialize_with, partitioned_by, spread_by
 
 SWEEPS = 10
 WEEK_KEY = ["fuel_type", "week"]
 
 
 def _weekly_cells(raw: DataFrame, short: bool) -> DataFrame:
-    weekly = quotes(accepted(raw), short).withColumn("week", week_of(F.col("date")))
+    observations = spread_by(accepted(raw), SERIES_KEY, raw.count()) if short else accepted(raw)
+    weekly = quotes(observations, short).withColumn("week", week_of(F.col("date")))
     prices = medians(weekly, [*SERIES_KEY, "week"], F.col("price").cast("double"), "price", small=short)
     return prices.select(*SERIES_KEY, "week", F.log("price").alias("value"))
 
