@@ -10,12 +10,17 @@ from pricefeed.functions.prices import PLAUSIBLE_PRICES, UnitChange, mean_of
 from pricefeed.functions.times import month_of
 from pricefeed.operators.means import DAY_KEY
 from pricefeed.operators.observations import INCOMPLETE, RAW_COLUMNS, SERIES_KEY, classify, is_malformed, priced
-from pricefeed.workspace import materialize
+from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size
+from pricefeed.workspace import materialize, spread_by
 
 # The range of euros per litre within which a price is believable.
 
-def quality_by_day(raw: DataFrame) -> DataFrame:
-    """Account for every raw row of each `file_date`: six kinds that add up to the total, and repeats."""
+def quality_by_day(raw: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """Account for every raw row of each `file_date`: six kinds that add up to the total, and repeats.
+
+    Nearly all rows are distinct, so they are dealt out to tasks of a bounded size before their copies are counted.
+    Only those of a station that floods the feed, which may all be equal, are first counted where they lie.
+    """
     is_accepted = F.col("reason").isNull()
     is_priced = is_accepted & F.col("price").isNotNull()
     kinds = {
@@ -27,16 +32,18 @@ def quality_by_day(raw: DataFrame) -> DataFrame:
         "earlier_day": is_priced & (F.col("date") < F.col("file_date")),
         "later_day": is_priced & (F.col("date") > F.col("file_date")),
     }
-    distinct_rows = raw.groupBy("file_date", "station_id", *RAW_COLUMNS).agg(F.count("*").alias("copies"))
-    return (
-        classify(distinct_rows)
-        .groupBy("file_date")
-        .agg(
-            *(F.sum(F.when(kind, F.col("copies")).otherwise(0)).alias(name) for name, kind in kinds.items()),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            F.count_distinct("station_id").alias("stations"),
-        )
-    )
+    station_day = ["file_date", "station_id"]
+
+    def per_station(rows: DataFrame, small: bool) -> DataFrame:
+        if small:
+            rows = spread_by(rows, station_day, raw.count())
+        distinct_rows = rows.groupBy(*station_day, *RAW_COLUMNS).agg(F.count("*").alias("copies"))
+        counts = (F.sum(F.when(kind, F.col("copies")).otherwise(0)).alias(name) for name, kind in kinds.items())
+        return classify(distinct_rows).groupBy(*station_day).agg(*counts, F.sum(F.col("copies") - 1).alias("repeats"))
+
+    stations = by_group_size(raw.withColumn("sender", F.xxhash64("station_id")), "sender", per_station, group_limit)
+    sums = (F.sum(name).alias(name) for name in [*kinds, "repeats"])
+    return stations.groupBy("file_date").agg(*sums, F.count("station_id").alias("stations"))
 
 
 def arrival_delays(observations: DataFrame) -> DataFrame:
