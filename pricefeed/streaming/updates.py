@@ -1,23 +1,27 @@
 """Each price update once, although files list it again and deliveries repeat."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import among_days, month_of
 from pricefeed.operators.observations import QUOTE_SCHEMA, accepted, priced
-from pricefeed.operators.sizing import lookup_table
+from pricefeed.operators.sizing import BROADCAST_LIMIT, BYTES_PER_VALUE, GROUP_LIMIT, by_group_size
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob, gather_appends
-from pricefeed.workspace import materialize_with
+from pricefeed.workspace import materialize_with, spread_by
+
+# Much-repeated updates are found by counting buckets of about this many rows, which takes little memory.
+ROWS_PER_BUCKET = 1000
 
 
 class DistinctUpdates(StreamJob):
     """Appends the priced updates of a stream of raw observations that it has not passed on before.
 
     A repeat may come at any time, so the memory of what was seen can never be cut short. The output
-    table itself serves as that memory. It is scanned only for the days that a batch touches, and only the
-    rows that the batch repeats leave the scan. A streaming `dropDuplicates` would hold a second copy of it
-    as state, and send all copies of a row to one task.
+    table itself serves as that memory. It is scanned only for the days that a batch touches. A streaming
+    `dropDuplicates` would hold a second copy of it as state, and send all copies of a row to one task.
+
+    Nearly all updates are distinct, so they are dealt out to tasks of a bounded size before they are compared.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,12 +30,41 @@ class DistinctUpdates(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         columns = self.updates.schema.names
-        arrived, days = materialize_with(priced(accepted(batch)).select(columns).distinct(), F.collect_set("date"))
-        seen = self.updates.read({str(day.replace(day=1)) for day in days}).where(among_days(F.col("date"), days))
-        digest, update = F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("update")
-        repeated = seen.select(digest, update).join(lookup_table(arrived.select(digest)), "digest", "left_semi")
-        self.updates.append(arrived.select(update).join(repeated, "update", "left_anti").select("update.*"), step)
+        extent = F.struct(F.collect_set("date"), F.count("*"))
+        arrived, (days, n_arrived) = materialize_with(priced(accepted(batch)).select(columns), extent)
+        stored = self.updates.read({str(day.replace(day=1)) for day in days}).where(among_days(F.col("date"), days))
+        seen, n_seen = _possibly_repeated(stored, arrived)
+        both = _without_floods(arrived, n_arrived).withColumn("is_new", F.lit(True))
+        both = both.unionByName(seen.withColumn("is_new", F.lit(False)))
+        updates = spread_by(both, columns, n_arrived + n_seen).groupBy(*columns).agg(F.every("is_new").alias("is_new"))
+        self.updates.append(updates.where("is_new"), step)
         gather_appends(self.updates)
 
     def result(self) -> DataFrame:
         return self.updates.read().drop("date").withColumn("price", F.col("price").cast("double"))
+
+
+def _digest(updates: DataFrame) -> Column:
+    return F.xxhash64(*updates.columns).alias("digest")
+
+
+def _without_floods(updates: DataFrame, row_count: int) -> DataFrame:
+    """Merge the copies of an update where they lie if they are too many for one task. No update is lost."""
+    bucketed = updates.withColumn("bucket", F.pmod(_digest(updates), F.lit(row_count // ROWS_PER_BUCKET + 1)))
+    thinned = by_group_size(bucketed, "bucket", lambda rows, small: rows if small else rows.distinct(), GROUP_LIMIT)
+    return thinned.drop("bucket")
+
+
+def _possibly_repeated(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, int]:
+    """The `stored` updates that those which `arrived` must be compared with, and about how many they are at most.
+
+    Only arrivals for a day that is already stored can be repeats. If their digests are few enough to be
+    broadcast, only the rows that match one leave the scan.
+    """
+    days, n_stored = stored.agg(F.collect_set("date"), F.count("*")).first()
+    late = arrived.where(among_days(F.col("date"), days)).select(_digest(arrived))
+    n_late = late.count()
+    if n_late * BYTES_PER_VALUE > BROADCAST_LIMIT:
+        return stored, n_stored
+    matching = stored.select("*", _digest(stored)).join(F.broadcast(late), "digest", "left_semi")
+    return matching.drop("digest"), min(n_late, n_stored)
