@@ -1,17 +1,42 @@
-"""Hand the memory that a task has finished with back to the machine.
+"""Keep the buffers of a task small, and hand the memory that it has finished with back to the machine.
 
 Spark reuses its Python workers, and the allocators of Arrow and NumPy each keep what they once needed. Without this,
 an idle worker holds the peaks of all earlier steps while the executor's JVM grows beside it.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# Spark's defaults suit narrow rows. With whole texts, a task fills tens of megabytes at each of these three points.
+SMALL_BUFFERS = {
+    "spark.sql.parquet.columnarReaderBatchSize": 64,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20,
+    "parquet.block.size": 4 << 20,
+}
+
+
+@contextmanager
+def small_buffers(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run in a block read texts, pass them to Python and store them a few at a time."""
+    earlier = {name: spark.conf.get(name, None) for name in SMALL_BUFFERS}
+    try:
+        for name, size in SMALL_BUFFERS.items():
+            spark.conf.set(name, size)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def release_memory() -> None:
     """NumPy shares its allocator with Arrow's system pool."""

@@ -11,11 +11,12 @@ from pricefeed.llm.embeddings import embedding_classes
 from pricefeed.llm.html_text import extract_main_text
 from pricefeed.llm.jaccard import jaccard_classes
 from pricefeed.llm.lines import remove_repeated_lines
+from pricefeed.llm.memory import small_buffers
 from pricefeed.llm.substrings import remove_repeated_strings
 from pricefeed.llm.token_store import read_tokens, write_tokens
 from pricefeed.llm.toxicity import REJECTION_SCORE, ToxicityModel, train_toxicity_model, with_toxicity
 from pricefeed.sources.inputs import input_path
-from pricefeed.workspace import scratch_folder
+from pricefeed.workspace import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
@@ -79,7 +80,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     scored = with_toxicity(documents, toxicity_model(documents, data_dir))
     predicted = (F.col("score") >= REJECTION_SCORE).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    verdicts = scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    with small_buffers(spark):
+        return materialize(verdicts, "toxicity-scores")
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

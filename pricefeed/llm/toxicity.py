@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricefeed.llm.copies import distinct_examples
 from pricefeed.llm.frames import counted_texts, row_key, uniform
 from pricefeed.llm.label_model import LabelModel, fit_label_model, sigmoid
-from pricefeed.llm.memory import released, releasing
+from pricefeed.llm.memory import released, releasing, small_buffers
 from pricefeed.llm.terms import TermCounts, collect_counts, count_terms, telling_terms, text_slices
 from pricefeed.llm.voters import DENSE_WORDS, SEED_VOTERS, Voter, cast_votes, mine_voters
 from pricefeed.operators.sizing import crowded_groups
@@ -97,7 +97,7 @@ def train_toxicity_model(
         sampled = texts.join(F.broadcast(_sample(targets, key, max_examples)), key)
         return materialize(sampled.select("text", "target", F.monotonically_increasing_id().alias("place")), "examples")
 
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(documents.sparkSession), small_buffers(documents.sparkSession):
         # Each sampled key must stand for one text, or the examples would not be bounded by their sample.
         known = materialize(known.join(crowded_groups(distinct, ["doc_id"], 1), "doc_id", "left_anti"), "labels")
         labelled = examples(known, "doc_id")

@@ -1,10 +1,11 @@
-"""Giving back the memory of finished tasks."""
+"""Keeping buffers small, and giving back the memory of finished tasks."""
 
 from unittest.mock import Mock
 
 import pyarrow as pa
+import pytest
 
-from pricefeed.llm.memory import released, releasing
+from pricefeed.llm.memory import released, releasing, small_buffers
 
 
 def test_both_allocators_are_trimmed_once_the_work_is_done(monkeypatch):
@@ -20,3 +21,13 @@ def test_both_allocators_are_trimmed_once_the_work_is_done(monkeypatch):
     assert next(output) is batches[0] and releases() == [0, 0]
     assert list(output) == batches[1:] and releases() == [1, 1]
     assert released(batches) is batches and releases() == [2, 2]
+
+
+def test_small_buffers_leave_the_settings_as_they_were_even_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "1000")
+    before = session.conf.getAll
+    with pytest.raises(RuntimeError), small_buffers(session):
+        assert session.conf.getAll != before
+        raise RuntimeError
+    assert session.conf.getAll == before

@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 
 from pricefeed.llm import queries, toxicity
 from pricefeed.llm.label_model import fit_label_model
-from pricefeed.llm.terms import collect_counts, count_terms
+from pricefeed.llm.terms import collect_counts, count_terms, text_slices
 from pricefeed.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
 from pricefeed.llm.voters import SEED_VOTERS
 from tests.llm.support import documents, frame, invented_words, table_rows
@@ -128,3 +128,20 @@ def test_a_toxic_text_in_a_third_of_the_rows_hides_no_other_abuse(spark, n_edits
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, [], LABEL_SCHEMA))
     assert drop_toxic(documents(spark, [(1, "idiot")]), model).count() == 1
+
+
+def test_texts_reach_the_voters_and_the_classifier_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    rows = [(number, f"note{number} " * 500 + "you idiot" * (number % 4 == 0)) for number in range(2000)]
+    labels = [(number, int(number % 4 == 0)) for number, _ in rows]
+    documents(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, labels, LABEL_SCHEMA).write.parquet(f"{tmp_path}/labels.parquet")
+
+    def only_small(batches):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from text_slices([batch])
+
+    monkeypatch.setattr(toxicity, "text_slices", only_small)
+    verdicts = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "predicted")
+    assert sorted(map(tuple, verdicts.collect())) == labels
