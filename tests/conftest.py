@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        # Tests look up the stages of their jobs. Past this many, Spark forgets skipped ones, however new they are.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
