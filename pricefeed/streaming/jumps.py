stream_price_jumps: compare each series in one pass

Symptom: Every batch was stored twice, shuffled twice and scanned six more times after it was parsed.
Evidence: On 8.4 million updates the query read 95.5 million rows. Dropping repeats, counting rows, finding jumps and finding last prices each had a pass, and a busy station was sliced although its series were short.
Fix: One shuffle by station and fuel now drops repeats and yields both the alerts and the last prices. Rows are counted as they are stored, and only a series that is itself too long is sliced.
Effect: at 1 GB of input CPU 1683 -> 1243 s, shuffle 4.97 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 4.25 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 138 MB; at 6 GB of input CPU 7812 -> 5621 s, shuffle 33.26 -> 14.35 GB, spill 7.31 -> 8.80 GB, read 34.94 -> 25.72 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 1309 -> 1007 MB; with hot keys, at 1 GB of input CPU 1644 -> 1388 s, shuffle 4.94 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 4.73 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 138 MB.

@@ -2,8 +2,9 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import local_time
@@ -12,7 +13,7 @@ from pricefeed.operators.sequences import not_overtaken, with_previous
 from pricefeed.operators.sizing import GROUP_LIMIT, by_group_size, lookup_table
 from pricefeed.sources.tables import Step, Table
 from pricefeed.streaming.base import StreamJob, gather_appends
-from pricefeed.workspace import materialize, spread_by
+from pricefeed.workspace import materialize, materialize_with, spread_by
 
 JUMP_SHARE = Decimal("0.10")
 
@@ -42,34 +43,59 @@ class PriceJumpAlerts(StreamJob):
         self.group_limit = group_limit
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        first_seen = F.min(F.struct("received_at", (-F.col("price")).alias("negated"))).alias("first")
-        arrived = materialize(quotable(accepted(batch)).select(*self.known.schema.names, "received_at"))
-        touched = self.known.read().join(lookup_table(arrived.select(*SERIES_KEY).distinct()), [*SERIES_KEY], "semi")
+        arrived = quotable(accepted(batch)).select(*self.known.schema.names, "received_at")
+        prices, n_prices = materialize_with(arrived, F.count("*"))
         # The known prices join the batch as if they had arrived before everything in it.
         long_ago = local_time(datetime.min)
-        timelines = materialize(
-            arrived.unionByName(last_quotes(touched).withColumn("received_at", long_ago))
-            .groupBy(*SERIES_KEY, "updated_at")
-            .agg(first_seen)
-            .select(*SERIES_KEY, "updated_at", (-F.col("first.negated")).alias("price"), "first.received_at")
-        )
+        if self.known.version().folders:
+            touched = self.known.read().join(lookup_table(prices.select(*SERIES_KEY).distinct()), [*SERIES_KEY], "semi")
+            known, n_known = materialize_with(last_quotes(touched), F.count("*"))
+            prices, n_prices = prices.unionByName(known.withColumn("received_at", long_ago)), n_prices + n_known
+        keyed = prices.withColumn("series", F.xxhash64(*SERIES_KEY))
+        changes = materialize(by_group_size(keyed, "series", partial(self._jumps, n_prices=n_prices), self.group_limit))
         # Alerts go first: if the batch is repeated, they must come from the prices known before it.
-        self.alerts.append(by_group_size(timelines, "station_id", self._jumps, self.group_limit), step)
-        latest = timelines.groupBy(*SERIES_KEY).agg(F.max(F.struct("updated_at", "price", "received_at")).alias("last"))
-        self.known.append(latest.select(*SERIES_KEY, "last.*").where(F.col("received_at") > long_ago), step)
+        self.alerts.append(changes.where("is_jump"), step)
+        self.known.append(changes.where(F.col("is_last") & (F.col("received_at") > long_ago)), step)
         gather_appends(self.known, last_quotes)
         gather_appends(self.alerts)
 
-    def _jumps(self, timelines: DataFrame, short: bool) -> DataFrame:
+    def _jumps(self, keyed: DataFrame, short: bool, n_prices: int) -> DataFrame:
+        """The prices that raise an alert, marked `is_jump`, and those that end their series, marked `is_last`."""
+        prices = keyed.drop("series")
         if short:
-            timelines = spread_by(timelines, SERIES_KEY, timelines.count())
-        becoming_known = not_overtaken(timelines, SERIES_KEY, "updated_at", "received_at", short)
+            # A task holds each row twice: sorted latest first, and sorted earliest first.
+            prices = spread_by(prices, SERIES_KEY, 2 * n_prices)
+        becoming_known = not_overtaken(_timelines(prices, short), SERIES_KEY, "updated_at", "received_at", short)
         before = F.col("previous.price")
         return (
             with_previous(becoming_known, SERIES_KEY, "updated_at", ["price"], short)
-            .where(F.abs(F.col("price") - before) > before * self.share)
+            .withColumn("is_jump", F.abs(F.col("price") - before) > before * self.share)
+            .where("is_jump OR is_last")
             .withColumns({"previous_at": F.col("previous.updated_at"), "previous_price": before})
+            .drop("previous")
         )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _timelines(prices: DataFrame, short: bool) -> DataFrame:
+    """One row per series and time: the highest price among those received first. `is_last` marks the latest time.
+
+    Series that are `short` are sorted latest first, so that `not_overtaken` needs no shuffle or sort of its own.
+    """
+    if short:
+        latest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("updated_at"), "received_at", F.desc("price"))
+        return (
+            prices.withColumn("next_time", F.lag("updated_at").over(latest_first))
+            .withColumn("is_last", F.col("next_time").isNull())
+            .where("is_last OR next_time > updated_at")
+            .drop("next_time")
+        )
+    key = [*SERIES_KEY, "updated_at"]
+    first_seen = F.min(F.struct("received_at", (-F.col("price")).alias("negated"))).alias("first")
+    timelines = materialize(
+        prices.groupBy(*key).agg(first_seen).select(*key, (-F.col("first.negated")).alias("price"), "first.received_at")
+    )
+    ends = timelines.groupBy(*SERIES_KEY).agg(F.max("updated_at").alias("updated_at"))
+    return timelines.join(lookup_table(ends.withColumn("is_last", F.lit(True))), key, "left")

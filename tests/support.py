@@ -113,6 +113,11 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
 
 
+def scanned_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of `work` read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
 def rows_per_task(spark: SparkSession, work: Callable[[], object]) -> float:
     """How many shuffled rows a task of `work` reads on average, in the stage where that is most."""
     return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages_of(spark, work))

@@ -5,10 +5,19 @@ from itertools import product
 
 import pytest
 
+from pricefeed.operators.sizing import GROUP_LIMIT
 from pricefeed.schemas import PRICE_UPDATES
 from pricefeed.sources.tables import Step
 from pricefeed.streaming.jumps import PriceJumpAlerts
-from tests.support import frame, stages_of, update
+from tests.support import assert_same_rows, frame, scanned_rows, stages_of, update
+
+
+def at(hour):
+    return datetime(2022, 3, 1) + timedelta(hours=hour)
+
+
+def deliver(job, number, rows):
+    job.apply(frame(job.spark, rows, PRICE_UPDATES), Step("batch", number))
 
 
 @pytest.mark.usefixtures("tiny_tasks")
@@ -18,3 +27,43 @@ def test_a_large_batch_gets_more_tasks_rather_than_larger_ones(spark, tmp_path):
     job, batch = PriceJumpAlerts(spark, str(tmp_path)), frame(spark, rows, PRICE_UPDATES)
     assert max(stage.numTasks() for stage in stages_of(spark, lambda: job.apply(batch, Step("batch", 0)))) >= 40
     assert job.result().count() == 3900
+
+
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 300], ids=["quiet_stations", "busy_stations_with_short_series"])
+def test_a_batch_is_scanned_only_to_list_to_measure_and_to_compare_its_series(spark, tmp_path, group_limit):
+    def hourly(hours):
+        return [update(*series, at(hour), "1.5") for *series, hour in product(range(5), "AB", hours)]
+
+    job = PriceJumpAlerts(spark, str(tmp_path), group_limit=group_limit)
+    first, second = hourly(range(200)), hourly(range(200, 400))
+    assert scanned_rows(spark, lambda: deliver(job, 0, first)) < 2.1 * len(first)
+    assert scanned_rows(spark, lambda: deliver(job, 1, second)) < 3.1 * len(second)
+    assert job.known.read().count() == 20
+
+
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 3], ids=["short_series", "crowded_series"])
+def test_ties_repeats_nulls_and_empty_batches(spark, tmp_path, group_limit):
+    # The broken rows are made up for the test.
+    unusable = [update(None, "A", at(1), "9"), update(1, None, at(1), "9"), update(1, "A", at(1), None)]
+    unusable += [update(1, "A", at(1), price) for price in ("", "nan", "0")]
+    tied = [update(1, "A", at(2), price, at(received)) for price, received in [("2", 3), ("3", 3), ("4", 4)]]
+    never_received = (*update(2, "A", at(9), "9")[:-1], None)
+    batches = [
+        unusable,
+        [update(1, "A", at(0), "1", at(0)), update(2, "A", at(0), "1", at(0)), *tied * 2, *unusable],
+        [],
+        [update(3, "", at(0), "1", at(5)), never_received],
+        [update(1, "A", at(hour), "5", at(6)) for hour in (1, 2, 2)],
+        [update(*series, at(7), "6", at(7)) for series in [(1, "A"), (2, "A"), (3, "")]] * 3,
+    ]
+    job = PriceJumpAlerts(spark, str(tmp_path), group_limit=group_limit)
+    for number, rows in enumerate(batches):
+        deliver(job, number, rows)
+    expected = [
+        (1, "A", at(2), 3.0, at(3), at(0), 1.0),
+        (1, "A", at(7), 6.0, at(7), at(2), 3.0),
+        (2, "A", at(7), 6.0, at(7), at(0), 1.0),
+        (3, "", at(7), 6.0, at(7), at(0), 1.0),
+    ]
+    assert_same_rows(job.result(), expected)
+    assert job.known.read().count() == 6
