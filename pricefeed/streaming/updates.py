@@ -1,18 +1,28 @@
 """Each price update once, although files list it again and deliveries repeat."""
 
+from collections import Counter
+from collections.abc import Collection, Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricefeed.functions.times import among_days, month_of
 from pricefeed.operators.observations import QUOTE_SCHEMA, accepted, priced
 from pricefeed.operators.sizing import BROADCAST_LIMIT, BYTES_PER_VALUE, GROUP_LIMIT, by_group_size
-from pricefeed.sources.tables import Step, Table
+from pricefeed.sources.tables import Step, Table, partition_of
 from pricefeed.streaming.base import StreamJob, gather_appends
 from pricefeed.workspace import materialize_with, spread_by
 
 # Much-repeated updates are found by counting buckets of about this many rows, which takes little memory.
 ROWS_PER_BUCKET = 1000
 
+# `approx_top_k` is exact for up to this many distinct values. A batch with more days is counted in a pass of its own.
+DAYS_COUNTED = 10_000
+
+# The digests of this many arrivals cost less to broadcast than a stored month costs to scan for its days.
+FEW_ARRIVALS = 10_000
+
 
 class DistinctUpdates(StreamJob):
     """Appends the priced updates of a stream of raw observations that it has not passed on before.
@@ -30,10 +40,10 @@ class DistinctUpdates(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         columns = self.updates.schema.names
-        extent = F.struct(F.collect_set("date"), F.count("*"))
-        arrived, (days, n_arrived) = materialize_with(priced(accepted(batch)).select(columns), extent)
-        stored = self.updates.read({str(day.replace(day=1)) for day in days}).where(among_days(F.col("date"), days))
-        seen, n_seen = _possibly_repeated(stored, arrived)
+        extent = F.struct(F.collect_set("date"), F.count("*"), F.expr(f"approx_top_k(date, {DAYS_COUNTED})"))
+        arrived, (days, n_arrived, counts) = materialize_with(priced(accepted(batch)).select(columns), extent)
+        per_day = dict(counts if len(days) <= DAYS_COUNTED else arrived.groupBy("date").count().collect())
+        seen, n_seen = _possibly_repeated(self.updates, arrived, per_day)
         both = _without_floods(arrived, n_arrived).withColumn("is_new", F.lit(True))
         both = both.unionByName(seen.withColumn("is_new", F.lit(False)))
         updates = spread_by(both, columns, n_arrived + n_seen).groupBy(*columns).agg(F.every("is_new").alias("is_new"))
@@ -55,16 +65,32 @@ def _without_floods(updates: DataFrame, row_count: int) -> DataFrame:
     return thinned.drop("bucket")
 
 
-def _possibly_repeated(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, int]:
-    """The `stored` updates that those which `arrived` must be compared with, and about how many they are at most.
+def _month(day: date) -> str:
+    return str(day.replace(day=1))
+
+
+def _stored_on(updates: Table, days: Collection[date]) -> DataFrame:
+    return updates.read(set(map(_month, days))).where(among_days(F.col("date"), days))
+
+
+def _possibly_repeated(updates: Table, arrived: DataFrame, per_day: Mapping[date, int]) -> tuple[DataFrame, int]:
+    """The stored `updates` that those which `arrived` must be compared with, and about how many they are at most.
 
     Only arrivals for a day that is already stored can be repeats. If their digests are few enough to be
-    broadcast, only the rows that match one leave the scan.
+    broadcast, only the rows that match one leave the scan. `per_day` counts the arrivals. A stored month that
+    gets few of them is not worth a scan for its days, so all of those are taken to be stored.
     """
-    days, n_stored = stored.agg(F.collect_set("date"), F.count("*")).first()
-    late = arrived.where(among_days(F.col("date"), days)).select(_digest(arrived))
-    n_late = late.count()
+    per_month = Counter()
+    for day, count in per_day.items():
+        per_month[_month(day)] += count
+    quiet = {month for month in map(partition_of, updates.version().folders) if per_month[month] <= FEW_ARRIVALS}
+    assumed = {day for day in per_day if _month(day) in quiet}
+    found, n_found = _stored_on(updates, per_day.keys() - assumed).agg(F.collect_set("date"), F.count("*")).first()
+
+    days = assumed.union(found)
+    stored, n_late = _stored_on(updates, days), sum(per_day[day] for day in days)
     if n_late * BYTES_PER_VALUE > BROADCAST_LIMIT:
-        return stored, n_stored
+        return stored, n_found + _stored_on(updates, assumed).count()
+    late = arrived.where(among_days(F.col("date"), days)).select(_digest(arrived))
     matching = stored.select("*", _digest(stored)).join(F.broadcast(late), "digest", "left_semi")
-    return matching.drop("digest"), min(n_late, n_stored)
+    return matching.drop("digest"), n_late

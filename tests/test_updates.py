@@ -1,15 +1,15 @@
 """How the work of passing on each update once is shared out."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
 
-from pricefeed.operators.sizing import BROADCAST_LIMIT
+from pricefeed.operators.sizing import BROADCAST_LIMIT, BYTES_PER_VALUE
 from pricefeed.schemas import PRICE_UPDATES
 from pricefeed.sources.tables import Step
 from pricefeed.streaming.updates import DistinctUpdates
-from tests.support import assert_same_rows, frame, shuffled_rows, stages_of, update
+from tests.support import assert_same_rows, frame, scanned_rows, shuffled_rows, stages_of, update
 
 
 def hourly(stations):
@@ -44,3 +44,39 @@ def test_the_copies_of_a_much_repeated_update_are_not_shuffled(spark, tmp_path,
     job, updates = DistinctUpdates(spark, str(tmp_path)), hourly([None, 1])
     assert shuffled_rows(spark, lambda: deliver(job, 0, updates + updates[:1] * 5000)) < 500
     assert_same_rows(job.result(), updates)
+
+
+def test_a_few_late_updates_cost_one_scan_of_their_month_and_none_to_count_them(spark, tmp_path):
+    job, stored, late = DistinctUpdates(spark, str(tmp_path)), hourly(range(200)), hourly(range(190, 210))
+    deliver(job, 0, stored)
+    assert scanned_rows(spark, lambda: deliver(job, 1, late)) <= len(stored) + 3 * len(late)
+    assert_same_rows(job.result(), hourly(range(210)))
+
+
+def test_many_arrivals_for_a_new_day_do_not_count_as_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pricefeed.streaming.updates.FEW_ARRIVALS", 100)
+    monkeypatch.setattr("pricefeed.streaming.updates.BROADCAST_LIMIT", 100 * BYTES_PER_VALUE)
+    job, stored = DistinctUpdates(spark, str(tmp_path)), hourly(range(200))
+    next_day = [(station, "A", datetime(2022, 3, 2), 1.5) for station in range(200)]
+    deliver(job, 0, stored)
+    assert shuffled_rows(spark, lambda: deliver(job, 1, next_day + stored[:5])) < 500
+    assert_same_rows(job.result(), stored + next_day)
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {"BROADCAST_LIMIT": 0}, {"FEW_ARRIVALS": 2}, {"DAYS_COUNTED": 1}],
+    ids=["few_late", "many_late", "busy_and_quiet_months", "more_days_than_are_counted"],
+)
+def test_repeats_nulls_and_empty_batches(spark, tmp_path, monkeypatch, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(f"pricefeed.streaming.updates.{name}", value)
+    # The broken rows and far-off times are made up for the test.
+    noon = datetime(2022, 3, 1, 12)
+    unusable = [(1, None, noon, 1.5), (1, "A", noon, "nan"), (1, "A", noon, "")]
+    first = [(None, "A", noon, 1.5), (1, "", noon, 1.5), (1, "A", noon, 1.5), (1, "A", datetime(9999, 1, 1), 1.5)]
+    second = [(1, "A", noon, 1.6), *((None, "A", noon + timedelta(days=days), 1.5) for days in (1, 40))]
+    job = DistinctUpdates(spark, str(tmp_path))
+    for number, updates in enumerate([unusable, first * 2, [], first + second + unusable, second]):
+        deliver(job, number, updates)
+    assert_same_rows(job.result(), first + second)
