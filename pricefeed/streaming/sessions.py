@@ -48,24 +48,14 @@ class UpdateSessions(StreamJob):
             )
             .drop("slot")
         )
-        pieces, weeks = materialize_with(half_hours, F.collect_set(_week(F.col("session_start"))))
-        extents = pieces.groupBy("station_id").agg(
-            (F.min("session_start") - duration(SESSION_GAP)).alias("earliest"),
-            (F.max("session_end") + duration(SESSION_GAP)).alias("latest"),
-        )
-        within_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-
-        def fold_in(stored: DataFrame) -> DataFrame:
-            placed = stored.join(lookup_table(extents), "station_id", "left")
-            touched, untouched = (
-                placed.where(within_reach.eqNullSafe(True) == side).select(pieces.columns) for side in (True, False)
-            )
-            by_station = spread_by(touched.unionByName(pieces), ["station_id"], stored.count() + pieces.count())
-            return untouched.unionByName(_join_pieces(by_station).drop("session"))
-
+        measures = F.struct(F.collect_set(_week(F.col("session_start"))), F.count("*"))
+        pieces, (weeks, n_pieces) = materialize_with(half_hours, measures)
         spans = {partition_of(folder) for folder in self.sessions.version().folders}
         reached = {span for span in spans if any(span[: len(week)] <= week <= span[-len(week) :] for week in weeks)}
-        self.sessions.rewrite(fold_in, reached, step)
+        if reached:
+            self.sessions.rewrite(lambda stored: _fold_in(stored, pieces, n_pieces), reached, step)
+        else:
+            self.sessions.append(_join_pieces(spread_by(pieces, ["station_id"], n_pieces)), step)
 
     def result(self) -> DataFrame:
         return self.sessions.read().withColumn("fuels", F.size("fuel_hashes").cast("bigint")).drop("fuel_hashes")
@@ -75,6 +65,21 @@ def _week(time: Column) -> Column:
     return week_of(time).cast("string")
 
 
+def _fold_in(stored: DataFrame, pieces: DataFrame, n_pieces: int) -> DataFrame:
+    """Join `pieces` with the `stored` sessions within their reach, and pass the other sessions through."""
+    extents = pieces.groupBy("station_id").agg(
+        (F.min("session_start") - duration(SESSION_GAP)).alias("earliest"),
+        (F.max("session_end") + duration(SESSION_GAP)).alias("latest"),
+    )
+    within_reach = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    placed = stored.join(lookup_table(extents), "station_id", "left")
+    touched, untouched = (
+        placed.where(within_reach.eqNullSafe(True) == side).select(pieces.columns) for side in (True, False)
+    )
+    by_station = spread_by(touched.unionByName(pieces), ["station_id"], stored.count() + n_pieces)
+    return untouched.unionByName(_join_pieces(by_station).drop("session"))
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Merge the pieces of a station that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("station_id").orderBy("session_start")

@@ -8,7 +8,15 @@ import pytest
 from pricefeed.schemas import PRICE_UPDATES
 from pricefeed.sources.tables import Step
 from pricefeed.streaming.sessions import UpdateSessions
-from tests.support import frame, stages_of, update
+from tests.support import assert_same_rows, frame, scanned_rows, stages_of, update
+
+
+def at(hour):
+    return datetime(2022, 3, 1) + timedelta(hours=hour)
+
+
+def deliver(job, number, rows):
+    job.apply(frame(job.spark, rows, PRICE_UPDATES), Step("batch", number))
 
 
 @pytest.mark.usefixtures("tiny_tasks")
@@ -18,3 +26,30 @@ def test_a_large_batch_gets_more_tasks_rather_than_larger_ones(spark, tmp_path):
     job, batch = UpdateSessions(spark, str(tmp_path)), frame(spark, rows, PRICE_UPDATES)
     assert max(stage.numTasks() for stage in stages_of(spark, lambda: job.apply(batch, Step("batch", 0)))) >= 40
     assert job.result().count() == 4000
+
+
+def test_pieces_are_scanned_a_second_time_only_if_stored_sessions_are_in_reach(spark, tmp_path):
+    def hourly(hours):
+        return [update(station, "A", at(hour), "1.5") for station, hour in product(range(10), hours)]
+
+    job, same_week, later_week = UpdateSessions(spark, str(tmp_path)), hourly(range(100)), hourly(range(400, 500))
+    deliver(job, 0, hourly([0]))
+    assert scanned_rows(spark, lambda: deliver(job, 1, same_week)) < 2.1 * len(same_week)
+    assert scanned_rows(spark, lambda: deliver(job, 2, later_week)) == len(later_week)
+    assert job.result().count() == 2000
+
+
+def test_repeats_nulls_and_empty_batches(spark, tmp_path):
+    # The broken rows are made up for the test.
+    unusable = [update(None, "A", at(1), "1.5"), update(1, None, at(1), "1.5"), update(1, "A", at(1), "")]
+    batches = [
+        unusable,
+        [update(1, "A", at(1), "1.5"), update(1, "", at(2), "nan")] * 2,
+        [],
+        [update(1, "A", at(400), "1.5"), update(1, "B", at(400.5), "1.5"), *unusable],
+        [update(1, "A", at(1.5), "1.5"), update(2, "A", at(1), "1.5")],
+    ]
+    job = UpdateSessions(spark, str(tmp_path))
+    for number, rows in enumerate(batches):
+        deliver(job, number, rows)
+    assert_same_rows(job.result(), [(1, at(1), at(2), 5, 2), (1, at(400), at(400.5), 2, 2), (2, at(1), at(1), 1, 1)])
